@@ -100,6 +100,16 @@ def searched_month(ds: Column | str) -> Column:
     return F.concat(F.substring(ds, 1, 4), F.substring(ds, 6, 2))
 
 
+def month_before(day: Column) -> Column:
+    """:func:`previous_month` of a date column."""
+    return F.date_format(F.add_months(day, -1), "yyyyMM")
+
+
+def utc_date(moment: Column | str) -> Column:
+    """A timestamp's UTC day, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+
+
 def utc_hour(moment: Column | str) -> Column:
     """The start of a timestamp's UTC hour, whatever the session's time zone."""
     micros = F.unix_micros(moment)

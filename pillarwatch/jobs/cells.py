@@ -50,10 +50,14 @@ def publish_score_cells(
     """Score a year with a saved model, make its cells the companies' only ones, return the table."""
     model = models.load(model_name)
     scores = history_scores(articles, terms, companies, MonthRange.of_year(year), model)
-    table = score_cells(articles.sparkSession, output)
+    return replace_score_cells(scores_to_cells(scores, metrics), companies, output)
+
+
+def replace_score_cells(cells: DataFrame, companies: DataFrame, output: str) -> DataFrame:
+    """Put ``cells`` in the place of all stored cells of the companies, and return the table."""
+    table = score_cells(cells.sparkSession, output)
     others = table.read().join(companies, "corp", "left_anti")
-    cells = scores_to_cells(scores, metrics).unionByName(others)
-    return table.replace(cells.orderBy("row_key"))
+    return table.replace(cells.unionByName(others).orderBy("row_key"))
 
 
 def load_ratings(writes: DataFrame, output: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.periods import month_start
-from pillarwatch.operators.scores import SCORE_KEY, current_scores, has_possible_month
+from pillarwatch.operators.scores import SCORE_KEY, current_scores, has_possible_month, with_numeric_months
 from pillarwatch.schemas import COUNTER_COLUMNS, COUNTERS, TABLES
 from pillarwatch.sources.stored import KeyedTable, StoredTable
 
@@ -54,7 +54,7 @@ def merge_scores(scores: DataFrame, output: str) -> DataFrame:
     """
     table = current_table(scores.sparkSession, output)
     before = table.read().select(*SCORE_KEY, F.struct(*COUNTERS).alias("before"))
-    merged = table.upsert(scores.withColumns({n: F.col(n).cast("int") for n in ("year", "month")}))
+    merged = table.upsert(with_numeric_months(scores))
     action = (
         F.when(F.col("before").isNull(), "inserted")
         .when(F.col("before") == F.struct(*COUNTERS), "unchanged")

@@ -6,7 +6,7 @@ Every job here reads the text once, whatever the number of companies and months.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.periods import MonthRange
@@ -22,14 +22,12 @@ from pillarwatch.operators.scores import (
     select_companies,
 )
 from pillarwatch.operators.sentiment import PER_COMPANY, SentimentModel, classify
-from pillarwatch.schemas import COUNTER_COLUMNS, COUNTERS
-from pillarwatch.sources.csv_files import write_ordered_files
+from pillarwatch.schemas import COUNTER_COLUMNS
+from pillarwatch.sources.csv_files import write_month_files, write_series_files
 from pillarwatch.sources.models import ModelStore
 from pillarwatch.sources.scratch import checkpoint
 from pillarwatch.sources.stored import KeyedTable, StoredTable
 
-_FILE_COLUMNS = (*SCORE_KEY, *COUNTERS)
-
 
 def score_table(spark: SparkSession, output: str) -> KeyedTable:
     """The scores that backfills and monthly runs have published in ``output``."""
@@ -97,7 +95,7 @@ def publish_history(scores: DataFrame, months: MonthRange, output: str) -> DataF
     table = score_table(scores.sparkSession, output)
     others = table.read().where(~_is_in(months))
     stored = table.replace(others.unionByName(scores.select(table.columns)))
-    write_ordered_files(stored, f"{output}/series", ["slug"], _FILE_COLUMNS, SCORE_KEY, header=False)
+    write_series_files(stored, f"{output}/series")
     return stored.where(_is_in(months))
 
 
@@ -124,10 +122,7 @@ def score_month(
     chosen = select_companies(companies, company_names)
     scores = month_scores(articles, terms, chosen, run_date, models.load(model_name))
     stored = score_table(articles.sparkSession, output).upsert(scores)
-    # Companies may share a slug, and one's rerun must not replace the other's file.
-    entry = F.concat("year", "month", F.lit("-"), F.substring(F.md5("corp"), 1, 12))
-    files = stored.withColumn("entry", entry)
-    write_ordered_files(files, f"{output}/monthly", ["slug", "entry"], _FILE_COLUMNS, [], header=True)
+    write_month_files(stored, f"{output}/monthly")
     return stored
 
 
@@ -140,7 +135,7 @@ def classify_and_store(articles: DataFrame, models: ModelStore, model_name: str,
     return stored
 
 
-def _is_in(months: MonthRange):
+def _is_in(months: MonthRange) -> Column:
     return F.concat("year", "month").between(months.first, months.last)
 
 

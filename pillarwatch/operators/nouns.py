@@ -17,19 +17,19 @@ from pillarwatch.operators.joins import join_lookup, small_word_list, translate_
 
 
 class NounDictionary:
-    """The known nouns, from a table with a ``noun`` column; repeats and empty text are ignored.
+    """The known nouns, from a table with a ``noun`` column; repeated and empty entries do no harm.
 
     A dictionary within the session's word list limit is matched inside the scan, with no shuffle.
     A larger one is joined to the distinct words of the text.
     """
 
     def __init__(self, dictionary: DataFrame):
-        self._rows = dictionary.select("noun").where(F.col("noun") != "")
+        self._rows = dictionary.select("noun")
         self.nouns = self._rows.distinct()
 
     @cached_property
     def _local(self) -> pa.Table | None:
-        return small_word_list(self._rows)
+        return small_word_list(self._rows.where(F.col("noun") != ""))
 
     def longest(self) -> int:
         """The length of the longest noun; 0 if there is none."""

@@ -27,17 +27,20 @@ def plan_requests(
     if pages_per_search < 1:
         raise ValueError("a search needs at least one page")
     offsets = F.sequence(F.lit(1), F.lit(pages_per_search * PAGE_SIZE), F.lit(PAGE_SIZE))
-    parameters = [F.concat(F.lit(f"{name}="), name) for name in ("query", "ds", "de", "start")]
-    url = F.concat(F.lit(f"{endpoint}?"), F.concat_ws("&", *parameters))
     return (
-        companies.select("corp", F.url_encode("corp").alias("query"))
-        .withColumn("time", F.explode(months.as_array()))
+        companies.select("corp", F.explode(months.as_array()).alias("time"))
         .select("*", F.inline(half_months("time")))
         .withColumn("start", F.explode(offsets))
-        .select("corp", "time", "ds", "de", "start", url.alias("url"))
+        .withColumn("url", request_url(endpoint))
     )
 
 
+def request_url(endpoint: str) -> Column:
+    """The URL of a row's ``corp``, form-encoded, its window ``ds`` to ``de``, and its ``start``."""
+    template = "%s?query=%s&ds=%s&de=%s&start=%d"
+    return F.format_string(template, F.lit(endpoint), F.url_encode("corp"), "ds", "de", "start")
+
+
 def pages_of(pages: DataFrame, months: MonthRange) -> DataFrame:
     """The pages of searches in these months. The test is on ``ds``, so that it reaches the scan."""
     first, last = (f"{key[:4]}.{key[4:]}" for key in (months.first, months.last))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pillarwatch.functions.periods import MonthRange
+from pillarwatch.functions.periods import MonthRange, month_key
 from pillarwatch.operators.cleaning import tokenized, with_summary
 from pillarwatch.operators.dedup import latest_per_key
 from pillarwatch.operators.lexicon import Lexicon
@@ -52,6 +52,16 @@ def with_year_and_month(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"year": F.substring("time", 1, 4), "month": F.substring("time", 5, 2)})
 
 
+def with_time(scores: DataFrame) -> DataFrame:
+    """Add ``time``, the ``yyyyMM`` key of a numeric ``year`` and ``month``."""
+    return scores.withColumn("time", month_key(F.col("year"), F.col("month")))
+
+
+def with_numeric_months(scores: DataFrame) -> DataFrame:
+    """Turn ``year`` and ``month`` into numbers, as the score log has them."""
+    return scores.withColumns({name: F.col(name).cast("int") for name in ("year", "month")})
+
+
 def select_companies(companies: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """The named companies, or else the active ones. Fails on a name that isn't registered."""
     if names is None:

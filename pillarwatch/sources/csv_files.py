@@ -6,13 +6,16 @@ field survive a write and a read; empty text comes back as null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillarwatch.schemas import ARTICLE_COLUMNS, ARTICLE_FIELDS, COUNTERS
+from pillarwatch.schemas import ARTICLE_COLUMNS, ARTICLE_FIELDS, COUNTER_COLUMNS, COUNTERS
 from pillarwatch.settings import shuffle_partitions
 from pillarwatch.sources import filesystem
 
+RAW_PREFIX = "raw_"
+_SCORE_FIELDS = ("corp", "year", "month", *COUNTERS)
+
 _READ_OPTIONS = {"encoding": "UTF-8", "escape": '"', "multiLine": True}
 _WRITE_OPTIONS = {
     "encoding": "UTF-8",
@@ -33,18 +36,32 @@ def read_article_files(spark: SparkSession, path: str, header: bool, prefix: str
     """
     reader = spark.read.options(header=header, **_READ_OPTIONS)
     if any(name.startswith("corp=") for name in filesystem.children(spark, path)):
-        rows = reader.schema(f"{ARTICLE_COLUMNS}, corp string").csv(path)
-        corp = F.coalesce("corp", F.lit(""))
-    else:
-        rows = reader.schema(ARTICLE_COLUMNS).csv(path)
-        file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        corp = F.regexp_extract(file_name, rf"(?s)\A(?:\Q{prefix}\E)?(.*?)(?:\.csv)?\z", 1)
-    return rows.select(corp.alias("corp"), *ARTICLE_FIELDS)
+        # Left to guess the line end, the reader could take it from inside a quoted field.
+        rows = reader.option("lineSep", "\n").schema(f"{ARTICLE_COLUMNS}, corp string").csv(path)
+        return rows.fillna({"corp": ""}).select("corp", *ARTICLE_FIELDS)
+    rows = reader.schema(ARTICLE_COLUMNS).csv(path)
+    return rows.select(_company_of_file(_unescaped("_metadata.file_path"), prefix), *ARTICLE_FIELDS)
 
 
 def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
     """Read collected articles, whose files have a header and may be named ``raw_<company>.csv``."""
-    return read_article_files(spark, path, header=True, prefix="raw_")
+    return read_article_files(spark, path, header=True, prefix=RAW_PREFIX)
+
+
+def companies_with_files(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
+    """The ``corp`` of every article file, including those without a record. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select(_company_of_file(F.col("path"), prefix)).distinct()
+
+
+def _company_of_file(path: Column, prefix: str) -> Column:
+    folder = r"/corp=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/[^/]*\z"
+    named = F.regexp_extract(path, rf"/(?:\Q{prefix}\E)?([^/]*?)(?:\.csv)?\z", 1)
+    return F.when(path.rlike(folder), _unescaped(F.regexp_extract(path, folder, 1))).otherwise(named).alias("corp")
+
+
+def _unescaped(path: Column | str) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def read_labelled_files(spark: SparkSession, path: str) -> DataFrame:
@@ -60,11 +77,19 @@ def read_score_files(spark: SparkSession, path: str) -> DataFrame:
     return scores.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
 
 
+def read_published_files(spark: SparkSession, path: str, header: bool) -> DataFrame:
+    """Read the score files that this module writes, as ``corp, year, month`` and the counters."""
+    reader = spark.read.options(header=header, recursiveFileLookup=True, **_READ_OPTIONS)
+    return reader.schema(f"corp string, year string, month string, {COUNTER_COLUMNS}").csv(path)
+
+
 def write_files(
     rows: DataFrame, path: str, folders: Sequence[str], columns: Sequence[str], header: bool
 ) -> None:
     """Replace the files of the folders that ``rows`` has rows for, and no others."""
-    writer = rows.select(*folders, *columns).write.mode("overwrite").partitionBy(*folders)
+    # Without folders an overwrite would wipe all of ``path``, whatever else is in it.
+    mode = "overwrite" if folders else "errorifexists"
+    writer = rows.select(*folders, *columns).write.mode(mode).partitionBy(*folders)
     writer.options(header=header, **_WRITE_OPTIONS).csv(path)
 
 
@@ -106,5 +131,28 @@ def write_article_files(
     line = {name: F.lit(name) for name in ARTICLE_FIELDS}
     if not header:
         line = {"blank": F.lit(None).cast("string")}
-    spread = quiet.repartition(shuffle_partitions(quiet.sparkSession), "corp")
-    write_files(spread.withColumns(line), path, ["corp"], list(line), header=False)
+    write_files(_spread(quiet, "corp").withColumns(line), path, ["corp"], list(line), header=False)
+
+
+def write_series_files(scores: DataFrame, path: str) -> None:
+    """Replace the headerless file under each ``slug`` by its companies' scores in month order."""
+    write_ordered_files(scores, path, ["slug"], _SCORE_FIELDS, ["corp", "year", "month"], header=False)
+
+
+def write_month_files(scores: DataFrame, path: str) -> None:
+    """Give each score a file of its own, with a header, under its ``slug``. A rerun replaces it."""
+    # Companies may share a slug, and one's rerun must not replace the other's file.
+    entry = F.concat("year", "month", F.lit("-"), F.substring(F.md5("corp"), 1, 12))
+    entries = _spread(scores, "slug").withColumn("entry", entry)
+    write_files(entries, path, ["slug", "entry"], _SCORE_FIELDS, header=True)
+
+
+def append_score_files(scores: DataFrame, path: str) -> None:
+    """Add a file with a header under each ``slug``. This is a log: a rerun adds its rows again."""
+    writer = _spread(scores, "slug").select("slug", *_SCORE_FIELDS).write.mode("append")
+    writer.partitionBy("slug").options(header=True, **_WRITE_OPTIONS).csv(path)
+
+
+def _spread(rows: DataFrame, folder: str) -> DataFrame:
+    """For many folders of few rows: one task per folder, and no coalescing into a single writer."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), folder)

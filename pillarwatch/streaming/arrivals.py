@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pillarwatch.schemas import TABLES
-from pillarwatch.sources.scratch import scratch_folder
+from pillarwatch.sources.scratch import checkpoint, scratch_folder
 from pillarwatch.sources.tables import Tables
 
+BatchHandler = Callable[[DataFrame, str], object]
+
 
 def arriving_files(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -36,11 +38,7 @@ def replay(tables: Tables, table: str, arrival: str, batches: int = 3) -> DataFr
 
 
 def start_stream(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, str], object],
-    output: str,
-    interval: str | None,
-    mode: str = "append",
+    rows: DataFrame, handle: BatchHandler, output: str, interval: str | None, mode: str = "append"
 ) -> StreamingQuery:
     """Pass each micro-batch and its name to ``handle``, keeping progress in ``<output>/checkpoint``.
 
@@ -55,3 +53,9 @@ def start_stream(
         .trigger(**trigger)
         .start()
     )
+
+
+def start_aggregate(totals: DataFrame, handle: BatchHandler, output: str, interval: str | None) -> StreamingQuery:
+    """:func:`start_stream` for a streaming aggregate: ``handle`` gets the rows that a batch changed."""
+    # The state store commits only if the batch is computed, which a repeated write would skip.
+    return start_stream(totals, lambda batch, name: handle(checkpoint(batch), name), output, interval, "update")

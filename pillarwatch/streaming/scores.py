@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pillarwatch.functions.periods import month_key
 from pillarwatch.operators.cells import scores_to_cells
 from pillarwatch.operators.cleaning import complete, dated, tokenized, with_summary
 from pillarwatch.operators.dedup import latest_per_key
@@ -17,6 +16,7 @@ from pillarwatch.operators.scores import (
     has_possible_month,
     monthly_counters,
     select_companies,
+    with_time,
 )
 from pillarwatch.operators.sentiment import (
     PER_COMPANY_MONTH,
@@ -29,7 +29,7 @@ from pillarwatch.schemas import BAD, COUNTER_COLUMNS, HITS, PILLARS, TABLES
 from pillarwatch.sources.models import ModelStore
 from pillarwatch.sources.scratch import materialize
 from pillarwatch.sources.stored import KeyedTable, StoredTable
-from pillarwatch.streaming.arrivals import start_stream
+from pillarwatch.streaming.arrivals import start_aggregate, start_stream
 from pillarwatch.streaming.increments import append_by_month, touched_by
 
 _ALERT_KEY = ["corp", "time", "pillar"]
@@ -87,7 +87,7 @@ def start_running_scores(
     """Keep yearly counters that only grow: under the frozen training idf no verdict ever changes."""
     totals = _frozen_totals(articles, terms, models.load(model_name), "year")
     table = running_scores(articles.sparkSession, output)
-    return start_stream(totals, table.upsert, output, interval, mode="update")
+    return start_aggregate(totals, table.upsert, output, interval)
 
 
 def alert_log(spark: SparkSession, output: str) -> StoredTable:
@@ -117,7 +117,7 @@ def start_negative_alerts(
         reached = levels.where(F.col("hits_at_alert") >= threshold).join(active, "corp")
         alerts.append(reached.join(alerts.read(), _ALERT_KEY, "left_anti"), name)
 
-    return start_stream(totals, raise_alerts, output, interval, mode="update")
+    return start_aggregate(totals, raise_alerts, output, interval)
 
 
 def _frozen_totals(articles: DataFrame, terms: DataFrame, model: SentimentModel, period: str) -> DataFrame:
@@ -158,7 +158,6 @@ def start_score_cells(
         judged = named.withColumn("reason", reason)
         rejected_scores(spark, output).append(judged.where("reason IS NOT NULL"), name)
         latest = latest_per_key(judged.where("reason IS NULL"), [*SCORE_KEY, "slug"], "row_id")
-        scores = latest.withColumn("time", month_key(F.col("year"), F.col("month")))
-        mirrored_cells(spark, output).upsert(scores_to_cells(scores, keep=["row_id"]), name)
+        mirrored_cells(spark, output).upsert(scores_to_cells(with_time(latest), keep=["row_id"]), name)
 
     return start_stream(history, mirror, output, interval)
