@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pillarwatch.functions.periods import is_month_key
+from pillarwatch.functions.periods import is_month_key, utc_date
 from pillarwatch.functions.text import fingerprint, has_token, label_value
-from pillarwatch.operators.cleaning import is_complete, with_summary
+from pillarwatch.operators.cleaning import dated, is_complete, with_summary
 from pillarwatch.operators.joins import join_lookup
 from pillarwatch.operators.lexicon import Lexicon
 from pillarwatch.operators.nouns import NounDictionary
@@ -27,6 +27,19 @@ def article_row_counts(articles: DataFrame, companies: DataFrame) -> DataFrame:
     return companies.select("corp", "slug").join(counts, "corp", "full").fillna(0)
 
 
+def arrival_delays(articles: DataFrame) -> DataFrame:
+    """For each month, how its articles trickle in: what share a run after so many days would see.
+
+    ``days`` counts UTC days from the month's end, 1 being the first of the next month; whatever
+    came earlier is under 0.
+    """
+    month_end = F.last_day(F.make_date("year", F.substring("time", 5, 2).try_cast("int"), F.lit(1)))
+    days = F.greatest(F.datediff(utc_date("arrived_at"), month_end), F.lit(0)).alias("days")
+    month = Window.partitionBy("time")
+    seen = F.sum("articles").over(month.orderBy("days")) / F.sum("articles").over(month)
+    return dated(articles).groupBy("time", days).agg(F.count("*").alias("articles")).withColumn("share_seen", seen)
+
+
 def audit_labels(labelled: DataFrame) -> DataFrame:
     """Each labelled row's ``label_value`` and the first fault that it has, or the status ``ok``.
 

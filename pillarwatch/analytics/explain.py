@@ -74,6 +74,22 @@ def publisher_tone(articles: DataFrame, model: SentimentModel, lexicon: Lexicon)
     )
 
 
+def share_errors(articles: DataFrame, model: SentimentModel, lexicon: Lexicon) -> DataFrame:
+    """Each company's yearly good share of a pillar, with its ``standard_error`` (null from one article).
+
+    All hits of an article share its verdict, so the articles, not the hits, are the independent
+    draws. The error is that of a ratio of two sums over them, which a handful of sums determine.
+    """
+    rows = hits_by_pillar(dated(score_articles(articles, model, lexicon, PER_COMPANY)))
+    good, bad = F.col("hits") * F.col("prediction"), F.col("hits") * (1 - F.col("prediction"))
+    count, share = F.count("*"), F.sum(good) / F.sum("hits")
+    squared_residuals = (1 - share) ** 2 * F.sum(good**2) + share**2 * F.sum(bad**2)
+    error = F.sqrt(squared_residuals * F.try_divide(count, count - 1)) / F.sum("hits")
+    return rows.groupBy("corp", "year", "pillar").agg(
+        count.alias("articles"), *summed("hits"), share.alias("good_share"), error.alias("standard_error")
+    )
+
+
 def idf_scope_flips(articles: DataFrame, model: SentimentModel) -> DataFrame:
     """Per company, how many verdicts of a backfill would differ in a monthly run or a frozen one.
 

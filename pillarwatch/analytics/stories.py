@@ -44,7 +44,7 @@ def shared_story_pairs(articles: DataFrame, block_size: int = 256) -> DataFrame:
     left = members.toDF("story", "stories", "corp_a", "block_a", "block_b")
     right = members.drop("stories").toDF("story", "corp_b", "block_b", "block_a")
     pairs = (
-        left.join(right.hint("shuffle_hash"), block)
+        left.join(right.hint("merge"), block)
         .where("corp_a < corp_b")
         .groupBy("corp_a", "corp_b")
         .agg(F.sum("stories").alias("shared"))

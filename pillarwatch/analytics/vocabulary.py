@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pillarwatch.functions.text import prefixes, tokenize
+from pillarwatch.functions.text import prefixes, tokenize, windows
 from pillarwatch.operators.cleaning import dated, tokenized, with_summary
 from pillarwatch.operators.features import element_counts
 from pillarwatch.operators.joins import join_lookup, lookup_joiner, measured_bytes
@@ -126,16 +126,11 @@ def dictionary_misses(articles: DataFrame, dictionary: NounDictionary, lexicon:
         .groupBy("word")
         .agg(F.sum("repeats").alias("occurrences"), F.count("*").alias("articles"))
     )
-    missed = materialize(dictionary.with_nouns(words, "word").where(F.size("nouns") == 0).drop("nouns"))
-
+    missed = dictionary.with_nouns(words, "word").where(F.size("nouns") == 0)
     longest = lexicon.terms.agg(F.max(F.length("term"))).first()[0] or 0
-    pieces = (
-        missed.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("start"))
-        .withColumn("piece", F.substr("word", "start", F.lit(max(longest, 1))))
-        .select("word", F.explode(prefixes(F.col("piece"), longest)).alias("term"))
-    )
-    holders = join_lookup(pieces, lexicon.terms, ["term"]).groupBy("word").agg(F.lit(True).alias("holds_term"))
-    return missed.join(holders, "word", "left").fillna(False)
+    pieces = F.flatten(F.transform(windows("word", longest), lambda window: prefixes(window, longest)))
+    searched = lexicon.with_terms(missed.withColumn("tokens", pieces))
+    return searched.select("word", "occurrences", "articles", (F.size("terms") > 0).alias("holds_term"))
 
 
 def neighbour_weights(articles: DataFrame, reach: int = 1) -> DataFrame:

@@ -7,6 +7,7 @@ this one step runs in Python, a batch of pages at a time.
 import html
 import re
 import sys
+from collections import defaultdict
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -38,7 +39,10 @@ _MARKUP = re.compile(
             | [!?][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_VALUE = r"""(?>"[^"]*+"|'[^']*+'|\S*+)"""
+_CLASS = re.compile(
+    rf"(?>[\s/]*+[^\s=/]++(?:\s*+=\s*+{_VALUE})?)*?[\s/]*+class\s*+=\s*+({_VALUE})", re.ASCII | re.IGNORECASE
+)
 # The HTML elements that never have content or an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -57,48 +61,44 @@ def page_items(page: Column | str, layout: PageLayout = PageLayout()) -> Column:
 
 def find_items(page: str, layout: PageLayout = PageLayout()) -> list[dict[str, str]]:
     """For each ``li`` directly in a result list, the text of its first link of each class."""
+    link_classes = [(field, getattr(layout, field)) for field in ITEM_FIELDS]
     items: list[dict[str, list[str]]] = []
-    # Per open element: its name, whether it is a result list, the items that it lies in, and the
-    # link texts that its content adds to. An end tag also ends whatever is still open inside it.
-    stack = [("", False, (), ())]
-    position = 0
-    for markup in _MARKUP.finditer(page):
-        _, in_results, open_items, texts = stack[-1]
-        for text in texts:
-            text.append(page[position : markup.start()])
-        position = markup.end()
-        _, closing, name, attributes = markup.groups()
-        if name is None or (name := name.lower()) in _VOID:
-            continue
-        if closing:
-            _close(stack, name)
-            continue
-        if name == "li" and in_results:
-            items.append({})
-            open_items += (items[-1],)
-        elif name == "a" and open_items:
-            texts += _start_fields(open_items, _classes(attributes), layout)
-        is_results = name == "ul" and layout.results in _classes(attributes)
-        stack.append((name, is_results, open_items, texts))
-    for text in stack[-1][3]:
-        text.append(page[position:])
-    return [{key: "".join(map(html.unescape, text)) for key, text in item.items()} for item in items]
-
-
-def _close(stack: list[tuple], name: str) -> None:
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth][0] == name:
-            del stack[depth:]
-            return
-
-
-def _start_fields(items: tuple[dict, ...], classes: list[str], layout: PageLayout) -> tuple:
-    fields = [field for field in ITEM_FIELDS if getattr(layout, field) in classes]
-    return tuple(item.setdefault(key, []) for item in items for key in fields if key not in item)
+    # The context: whether the innermost open element is a result list, the items that it lies in,
+    # and the link texts that its content adds to. Each open element keeps the context around it.
+    in_results, open_items, open_texts = False, (), ()
+    stack, open_names = [], defaultdict(int)
+
+    pieces = _MARKUP.split(page)
+    for closing, name, attributes, text_after in zip(*(pieces[group::5] for group in range(2, 6))):
+        name = name and name.lower()
+        if closing and open_names[name]:
+            closed = None
+            while closed != name:
+                closed, in_results, open_items, open_texts = stack.pop()
+                open_names[closed] -= 1
+        elif name and not closing and name not in _VOID:
+            stack.append((name, in_results, open_items, open_texts))
+            open_names[name] += 1
+            if name == "li" and in_results:
+                items.append({})
+                open_items += (items[-1],)
+            elif name == "a" and open_items:
+                open_texts += _start_texts(open_items, _classes(attributes), link_classes)
+            in_results = name == "ul" and layout.results in _classes(attributes)
+        for text in open_texts:
+            text.append(html.unescape(text_after))
+    return [{field: "".join(text) for field, text in item.items()} for item in items]
+
+
+def _start_texts(items: tuple[dict, ...], classes: list[str], link_classes: list[tuple[str, str]]) -> tuple:
+    """Begin the text of every field that a link with these classes is the first to give."""
+    started = ()
+    for field, wanted in link_classes:
+        if wanted in classes:
+            started += tuple(item.setdefault(field, []) for item in items if field not in item)
+    return started
 
 
 def _classes(attributes: str) -> list[str]:
-    for name, *value in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "class":
-            return html.unescape("".join(value)).split()
-    return []
+    found = _CLASS.match(attributes)
+    return html.unescape(found[1].strip("\"'")).split() if found else []

@@ -56,6 +56,14 @@ def prefixes(word: Column, longest: int) -> Column:
     return F.transform(lengths, lambda length: F.left(word, length))
 
 
+def windows(word: Column | str, longest: int) -> Column:
+    """From each position of a word, its next ``longest`` letters, or as many as are left.
+
+    The :func:`prefixes` of these are all the substrings that such a list could hold.
+    """
+    return F.regexp_extract_all(word, F.lit(f"(?s)(?=(.{{1,{max(longest, 1)}}}))."), 1)
+
+
 def label_value(label: Column | str) -> Column:
     """A hand-written label as 0 or 1: spaces and decimals are cut off, anything else is null."""
     return F.regexp_extract(label, r"\A *([01])(?:\.[0-9]+)? *\z", 1).try_cast("int")

@@ -16,6 +16,7 @@ from pillarwatch.operators.records import (
     parse_score_records,
 )
 from pillarwatch.schemas import ARTICLE_COLUMNS, ARTICLE_FIELDS, COUNTER_COLUMNS, COUNTERS
+from pillarwatch.settings import shuffle_partitions
 from pillarwatch.sources.scratch import materialize
 from pillarwatch.sources.stored import StoredTable
 
@@ -29,9 +30,9 @@ def record_quarantine(spark: SparkSession, output: str) -> StoredTable:
 
 
 def loaded_articles(spark: SparkSession, output: str) -> StoredTable:
-    """The well-formed article records, in a folder per layout and clustered by company."""
+    """The well-formed article records, in a folder per layout and company."""
     schema = f"record_id bigint, layout string, corp string, {ARTICLE_COLUMNS}, status string"
-    return StoredTable(spark, f"{output}/articles", schema, partition_by=["layout"])
+    return StoredTable(spark, f"{output}/articles", schema, partition_by=["layout", "corp"])
 
 
 def loaded_scores(spark: SparkSession, output: str) -> StoredTable:
@@ -52,8 +53,9 @@ def load_article_records(records: DataFrame, output: str) -> DataFrame:
     """
     table = loaded_articles(records.sparkSession, output)
     parsed = materialize(parse_article_records(records))
-    order = ["layout", "corp", "record_id"]
-    sound = parsed.where("reason IS NULL").repartitionByRange(*order).sortWithinPartitions(order)
+    # Ranges give a small company one file and spread a large one over many tasks.
+    tasks = shuffle_partitions(records.sparkSession)
+    sound = parsed.where("reason IS NULL").repartitionByRange(tasks, "layout", "corp", "record_id")
     loaded = table.replace(sound).count()
     quarantined = quarantine_records(parsed, output).count()
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pillarwatch.functions.text import hash_bucket
 from pillarwatch.functions.vectors import vector_literal
-from pillarwatch.operators.cleaning import token_rows, training_rows
+from pillarwatch.operators.cleaning import dated, token_rows, training_rows
 from pillarwatch.operators.lexicon import Lexicon
 from pillarwatch.operators.sentiment import NEGATIVE, POSITIVE, SentimentModel
 from pillarwatch.sources.scratch import checkpoint
@@ -42,3 +42,16 @@ def token_sentiment(labelled: DataFrame, lexicon: Lexicon) -> DataFrame:
     ratio = (positive / (all_positive or 1)) / (negative / (all_negative or 1))
     terms = lexicon.terms.select(F.col("term").alias("token"), F.lit(True).alias("is_term"))
     return counts.withColumn("likelihood_ratio", ratio).join(terms, "token", "left").fillna(False)
+
+
+def vocabulary_drift(labelled: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per year of news, how much of its vocabulary training never saw: a sign that new labels are due."""
+    trained = token_rows(training_rows(labelled)).distinct().withColumn("trained", F.lit(True))
+    used = token_rows(dated(articles), "year").groupBy("token", "year").count().join(trained, "token", "left")
+    unseen = F.col("trained").isNull()
+    return used.groupBy("year").agg(
+        F.count("*").alias("tokens"),
+        F.count_if(unseen).alias("unseen_tokens"),
+        F.sum("count").alias("occurrences"),
+        (F.sum(F.when(unseen, F.col("count")).otherwise(0)) / F.sum("count")).alias("unseen_share"),
+    )

@@ -28,7 +28,7 @@ def train_logistic(labelled: DataFrame, path: str, width: int = 1 << 17, penalty
     stages = [
         RegexTokenizer(inputCol="summary", outputCol="tokens", pattern=TOKEN, gaps=False, toLowercase=False),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True),
-        LogisticRegression(regParam=penalty / total, standardization=False, maxIter=40, tol=1e-4),
+        LogisticRegression(regParam=penalty / total, standardization=False, maxIter=20, tol=1e-4),
     ]
     Pipeline(stages=stages).fit(rows).save(path)
 

@@ -12,13 +12,14 @@ The analyses are then joined back to the text.
 """
 
 import sys
+from collections import defaultdict
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pillarwatch.functions.text import join_tokens, prefixes, tokenize
+from pillarwatch.functions.text import fingerprint, join_tokens, prefixes, tokenize, windows
 from pillarwatch.operators.cleaning import token_rows
 from pillarwatch.operators.joins import join_lookup, translate_tokens
 from pillarwatch.operators.nouns import NounDictionary
@@ -58,14 +59,14 @@ def analyse_words(words: DataFrame, dictionary: NounDictionary) -> DataFrame:
     nouns = listed.unionByName(learnt).groupBy("noun").agg(F.min("cost").alias("cost"))
 
     longest = max(dictionary.longest(), _LONGEST_UNLISTED)
-    pieces = (
-        words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-        .withColumn("rest", F.substr("word", F.col("start") + 1, F.lit(longest)))
-        .select("word", "start", F.explode(prefixes(F.col("rest"), longest)).alias("noun"))
-    )
+    keyed = words.withColumn("key", fingerprint("word"))
+    starts = keyed.select("key", F.posexplode(windows("word", longest)).alias("start", "window"))
+    pieces = starts.select("key", "start", F.explode(prefixes(F.col("window"), longest)).alias("noun"))
     span = F.struct("start", (F.col("start") + F.length("noun")).alias("end"), "cost")
-    spans = join_lookup(pieces, nouns, ["noun"]).groupBy("word").agg(F.collect_list(span).alias("spans"))
-    charted = materialize(words.join(spans, "word", "left").withColumn("spans", F.coalesce("spans", F.array())))
+    spans = join_lookup(pieces, nouns, ["noun"]).groupBy("key").agg(F.collect_list(span).alias("spans"))
+    charted = materialize(
+        keyed.join(spans, "key", "left").select("word", "count", F.coalesce("spans", F.array()).alias("spans"))
+    )
     predicates = _learn_predicates(charted, particles)
 
     @F.pandas_udf("array<string>")
@@ -79,7 +80,8 @@ def learn_particles(words: DataFrame, dictionary: NounDictionary) -> list[str]:
     """The endings that follow a good share of all the dictionary nouns that the corpus uses."""
     stem = F.get("nouns", 0)
     ending = F.substr("word", F.length(stem) + 1)
-    split = materialize(dictionary.with_nouns(words, "word").select(stem.alias("stem"), ending.alias("ending")).dropna())
+    matched = dictionary.with_nouns(words, "word")
+    split = materialize(matched.select(stem.alias("stem"), ending.alias("ending")).dropna())
     needed = max(_MIN_EVIDENCE, _PARTICLE_SHARE * split.select("stem").distinct().count())
     return _common_endings(split.where("ending != ''"), needed)
 
@@ -116,24 +118,26 @@ def _composed(text: str) -> Column:
 
 
 def segment(word: str, spans: list[dict], particles: list[str], predicates: list[str]) -> list[str]:
-    """The cheapest cut of a word into nouns and a last particle; nothing for a predicate.
+    """The cheapest cut of a word into nouns and a last particle. A predicate gives at most its listed stem.
 
     ``spans`` are the known nouns inside the word, each with ``start``, ``end`` and ``cost``.
     """
     stops = {len(word) - len(p): _PARTICLE_COST for p in particles if word.endswith(p)} | {len(word): 0.0}
-    known = {(span["start"], span["end"]): span["cost"] for span in spans}
-    if word.endswith(tuple(predicates)) and not any(end in stops for _, end in known):
+    known = defaultdict(dict)
+    for span in spans:
+        known[span["end"]][span["start"]] = span["cost"]
+    if word.endswith(tuple(predicates)) and not any(known[stop] for stop in stops):
         stem = word[:-_PREDICATE_LENGTH]
-        return [stem] if known.get((0, len(stem))) == _LISTED_COST else []
+        return [stem] if known[len(stem)].get(0) == _LISTED_COST else []
 
+    # By end position: the cost of the cheapest cut up to there, and where its last noun starts.
     best = {0: (0.0, 0)}
     for end in range(1, len(word) + 1):
         guesses = {
             start: _GUESS_COST + _GUESS_COST_PER_LETTER * (end - start)
             for start in range(max(0, end - _LONGEST_UNLISTED), end - 1)
         }
-        costs = guesses | {start: known[start, end] for start in best if (start, end) in known}
-        options = [(best[start][0] + cost, start) for start, cost in costs.items() if start in best]
+        options = [(best[start][0] + cost, start) for start, cost in (guesses | known[end]).items() if start in best]
         if options:
             best[end] = min(options)
 

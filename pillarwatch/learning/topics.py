@@ -1,5 +1,6 @@
 """The themes of negative news, found by latent Dirichlet allocation instead of fixed term lists."""
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -13,7 +14,7 @@ from pillarwatch.sources.scratch import materialize
 _SCHEMA = "corp string, topic int, keywords string, articles bigint, share double"
 _KEYWORDS = 8
 _STEPS = 20
-_STEP_SHARE = 0.25
+_ARTICLES_PER_STEP = 2_000
 
 
 def negative_topics(articles: DataFrame, model: SentimentModel, topics: int = 8) -> DataFrame:
@@ -23,7 +24,7 @@ def negative_topics(articles: DataFrame, model: SentimentModel, topics: int = 8)
 
 
 def topic_mix(
-    articles: DataFrame, topics: int, vocabulary_size: int = 4096, max_share: float = 0.15, seed: int = 1
+    articles: DataFrame, topics: int, vocabulary_size: int = 4096, max_share: float = 0.05, seed: int = 1
 ) -> DataFrame:
     """Per company and ``topic``: its ``keywords``, the ``articles`` it leads, and its mean ``share``.
 
@@ -32,11 +33,12 @@ def topic_mix(
     counts equally for all topics and leads none.
     """
     documents = materialize(tokenized(articles, "corp"))
+    total = documents.count()
     widespread = (
         documents.select(F.explode(F.array_distinct("tokens")).alias("token"))
         .groupBy("token")
         .count()
-        .where(F.col("count") <= max(max_share * documents.count(), 2))
+        .where(F.col("count") <= max(max_share * total, 2))
         .orderBy(F.desc("count"), "token")
     )
     vocabulary = [row.token for row in widespread.take(vocabulary_size)]
@@ -44,10 +46,11 @@ def topic_mix(
         return articles.sparkSession.createDataFrame([], _SCHEMA)
 
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(documents)
-    lda = LDA(k=topics, maxIter=_STEPS, subsamplingRate=_STEP_SHARE, learningOffset=1.0, seed=seed)
+    # The steps add up to one pass over a large corpus, and to several over a small one.
+    step_share = min(1.0, max(1 / _STEPS, _ARTICLES_PER_STEP / total))
+    lda = LDA(k=topics, maxIter=_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=seed)
     fitted = lda.fit(vectors)
-    described = sorted(fitted.describeTopics(_KEYWORDS).collect())
-    keywords = F.lit([" ".join(vocabulary[index] for index in row.termIndices) for row in described])
+    keywords = F.lit(_keywords(fitted.topicsMatrix().toArray(), vocabulary))
 
     weight, strongest = F.col("weight"), F.col("strongest")
     return (
@@ -61,3 +64,10 @@ def topic_mix(
         )
         .select("corp", "topic", keywords[F.col("topic")].alias("keywords"), "articles", "share")
     )
+
+
+def _keywords(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each column of token weights, the tokens that set it most apart from the whole corpus."""
+    within, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
+    ranked = np.argsort(-within * np.log(within / overall), axis=0)
+    return [" ".join(vocabulary[index] for index in best) for best in ranked[:_KEYWORDS].T]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.text import hash_bucket
-from pillarwatch.functions.vectors import densify
+from pillarwatch.functions.vectors import densify, vector_literal
 from pillarwatch.operators.joins import join_lookup
 
 WIDTH = 100
@@ -81,9 +81,10 @@ def corpus_idf(hashed: DataFrame, corpus: Sequence[str]) -> DataFrame:
 
 def with_idf(hashed: DataFrame, corpus: Sequence[str]) -> DataFrame:
     """Add each article's ``idf`` array, fitted on the articles that share its ``corpus`` columns."""
-    if not corpus:
-        return with_idf(hashed.withColumn("_whole", F.lit(0)), ["_whole"]).drop("_whole")
-    return join_lookup(hashed, corpus_idf(hashed, corpus), corpus)
+    fitted = corpus_idf(hashed, corpus)
+    if corpus:
+        return join_lookup(hashed, fitted, corpus)
+    return hashed.withColumn("idf", vector_literal(fitted.first().idf or [0.0]))
 
 
 def tfidf_rows(hashed: DataFrame, corpus: Sequence[str]) -> DataFrame:

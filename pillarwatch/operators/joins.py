@@ -14,6 +14,8 @@ from pillarwatch.sources.scratch import checkpoint, materialize
 
 Joiner = Callable[[DataFrame], DataFrame]
 
+_LONGEST_LOCAL_WORD = 256
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -83,10 +85,15 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
 
 
-def small_word_list(words: DataFrame) -> pa.Table | None:
-    """A term list or dictionary as a local table, or None if it is too large to hold in a task."""
-    fits = measured_bytes(words) <= word_list_limit(words.sparkSession)
-    return words.toArrow() if fits else None
+def small_word_list(entries: DataFrame, word: str) -> pa.Table | None:
+    """A term list or dictionary as a local table, or None if it is too large to hold in a task.
+
+    Only a bounded number of bounded words is fetched to find that out.
+    """
+    limit = word_list_limit(entries.sparkSession)
+    bounded = entries.withColumn(word, F.when(F.octet_length(word) <= _LONGEST_LOCAL_WORD, F.col(word)))
+    table = bounded.limit(limit + 1).toArrow()
+    return table if len(table) <= limit and not table[word].null_count else None
 
 
 def translate_tokens(rows: DataFrame, tokens: Column, glossary: DataFrame, result: str) -> DataFrame:

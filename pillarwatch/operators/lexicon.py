@@ -27,7 +27,7 @@ class Lexicon:
 
     @cached_property
     def _local(self) -> dict[str, set[str]] | None:
-        table = small_word_list(self._rows)
+        table = small_word_list(self._rows, "term")
         if table is None:
             return None
         entries = table.to_pylist()

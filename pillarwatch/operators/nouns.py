@@ -29,7 +29,7 @@ class NounDictionary:
 
     @cached_property
     def _local(self) -> pa.Table | None:
-        return small_word_list(self._rows.where(F.col("noun") != ""))
+        return small_word_list(self._rows.where(F.col("noun") != ""), "noun")
 
     def longest(self) -> int:
         """The length of the longest noun; 0 if there is none."""

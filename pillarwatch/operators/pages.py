@@ -41,6 +41,12 @@ def request_url(endpoint: str) -> Column:
     return F.format_string(template, F.lit(endpoint), F.url_encode("corp"), "ds", "de", "start")
 
 
+def unanswered_searches(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """The planned requests whose half-month no crawler run has had any answer for."""
+    answered = pages.where(F.col("html").isNotNull()).select("corp", "ds").distinct()
+    return requests.join(answered, ["corp", "ds"], "left_anti").select(requests.columns)
+
+
 def pages_of(pages: DataFrame, months: MonthRange) -> DataFrame:
     """The pages of searches in these months. The test is on ``ds``, so that it reaches the scan."""
     first, last = (f"{key[:4]}.{key[4:]}" for key in (months.first, months.last))

@@ -25,6 +25,13 @@ def search_request_plan(spark: SparkSession, folder: str) -> DataFrame:
     return pages.plan_requests(active, HISTORY, PAGES_PER_SEARCH, SEARCH_ENDPOINT)
 
 
+def missing_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The first request of every search in the active companies' history that was never answered."""
+    tables = Tables(spark, folder)
+    planned = pages.plan_requests(select_companies(tables["companies"]), HISTORY, 1, SEARCH_ENDPOINT)
+    return pages.unanswered_searches(planned, tables.scan("search_pages"))
+
+
 def result_page_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every item of the stored pages, complete or not."""
     return pages.all_items(Tables(spark, folder)["search_pages"])

@@ -24,6 +24,10 @@ SELECT *, {REQUEST_URL} AS url FROM (
          (VALUES (1), (11), (21)) AS offsets(start)
     WHERE active)"""
 
+MISSING_SEARCHES = f"""
+FROM ({SEARCH_REQUEST_PLAN}) ANTI JOIN (SELECT corp, ds FROM search_pages WHERE html IS NOT NULL) USING (corp, ds)
+WHERE start = 1"""
+
 PREPROCESS_ARTICLES_JOB = f"""
 SELECT article_id, corp, time, news, title, noun_text AS summary
 FROM {sql.with_nouns("raw_articles", "article_id")}"""

@@ -30,7 +30,12 @@ def _model(spark: SparkSession, folder: str) -> SentimentModel:
 def article_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's input rows beside what the scoring jobs keep."""
     tables = Tables(spark, folder)
-    return audits.article_row_counts(tables["noun_articles"], tables["companies"])
+    return audits.article_row_counts(tables.scan("noun_articles"), tables["companies"])
+
+
+def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """What share of each month's articles has arrived how many days after its end."""
+    return audits.arrival_delays(Tables(spark, folder).scan("noun_articles"))
 
 
 def repeat_inflation(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,6 +66,12 @@ def publisher_adjusted_tone(spark: SparkSession, folder: str) -> DataFrame:
     return publishers.adjusted_tone(Tables(spark, folder)["noun_articles"], _model(spark, folder))
 
 
+def good_share_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each company's yearly good shares can be trusted, given the articles behind them."""
+    articles, lexicon = _news_and_lexicon(spark, folder)
+    return explain.share_errors(articles, _model(spark, folder), lexicon)
+
+
 def idf_scope_flips(spark: SparkSession, folder: str) -> DataFrame:
     """The verdicts that differ between backfill, monthly and frozen scoring."""
     return explain.idf_scope_flips(Tables(spark, folder)["noun_articles"], _model(spark, folder))

@@ -22,6 +22,16 @@ SELECT corp, slug, count(article_id) AS articles, count(summary) AS with_summary
        count(article_id) FILTER (time IS NULL OR NOT {sql.VALID_TIME}) AS bad_time
 FROM noun_articles FULL JOIN companies USING (corp) GROUP BY ALL"""
 
+ARRIVAL_DELAYS = f"""
+WITH delays AS (
+    SELECT time, greatest(
+        make_timestamp(epoch_us(arrived_at))::DATE - last_day(make_date(time[1:4]::INT, time[5:6]::INT, 1)), 0
+    )::INT AS days
+    FROM noun_articles WHERE {sql.VALID_TIME})
+SELECT DISTINCT time, days, count(*) OVER (PARTITION BY time, days) AS articles,
+       cume_dist() OVER (PARTITION BY time ORDER BY days) AS share_seen
+FROM delays"""
+
 REPEAT_INFLATION = f"""
 WITH reduced AS (
     SELECT article_id, corp, noun_text AS summary,
@@ -60,6 +70,19 @@ SELECT coalesce(news, '') AS news, count(*) AS articles, count(DISTINCT corp) AS
        avg(prediction) AS positive_share, {sql.COUNTED}
 FROM scored GROUP BY ALL"""
 
+GOOD_SHARE_ERRORS = f"""
+WITH {sql.scored()},
+mentions AS (
+    SELECT corp, {sql.YEAR} AS year, prediction, unnest(['E', 'S', 'G']) AS pillar,
+           unnest([e_hits, s_hits, g_hits]) AS hits
+    FROM scored WHERE {sql.VALID_TIME}),
+shares AS (
+    SELECT *, sum(hits * prediction) OVER same / sum(hits) OVER same AS share FROM mentions WHERE hits > 0
+    WINDOW same AS (PARTITION BY corp, year, pillar))
+SELECT corp, year, pillar, count(*) AS articles, sum(hits)::BIGINT AS hits, max(share) AS good_share,
+       stddev_samp(hits * (prediction - share)) / avg(hits) / sqrt(count(*)) AS standard_error
+FROM shares GROUP BY corp, year, pillar"""
+
 IDF_SCOPE_FLIPS = f"""
 WITH {sql.scored(sql.COMPLETE)}, monthly AS (FROM used), {sql.features("monthly", "[corp, time]")},
 {sql.frozen_features("used")},

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pillarwatch.functions.periods import MonthRange
 from pillarwatch.jobs import cells, scoring
 from pillarwatch.operators.cells import scores_to_cells
-from pillarwatch.operators.cleaning import first_copies, in_months, tokenized, with_summary
+from pillarwatch.operators.cleaning import first_copies, tokenized, with_summary
 from pillarwatch.operators.nouns import NounDictionary
 from pillarwatch.operators.scores import (
     current_scores,

@@ -72,6 +72,12 @@ def term_sentiment_weights(spark: SparkSession, folder: str) -> DataFrame:
     return inspection.token_sentiment(tables["labelled_articles"], Lexicon(tables["esg_terms"]))
 
 
+def vocabulary_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each year's news is in words that the model was never trained on."""
+    tables = Tables(spark, folder)
+    return inspection.vocabulary_drift(tables["labelled_articles"], tables["noun_articles"])
+
+
 def self_trained_model(spark: SparkSession, folder: str) -> DataFrame:
     """The parameters of the model after retraining on its confident predictions."""
     tables = Tables(spark, folder)

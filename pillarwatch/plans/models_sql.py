@@ -89,11 +89,21 @@ FROM (
     SELECT token, count(*) FILTER (label = 1) AS positive, count(*) FILTER (label = 0) AS negative
     FROM {sql.token_rows("training")} GROUP BY ALL)"""
 
+VOCABULARY_DRIFT = f"""
+WITH {sql.TRAINING}
+SELECT {sql.YEAR} AS year, count(DISTINCT token) AS tokens, count(DISTINCT token) FILTER (unseen) AS unseen_tokens,
+       count(*) AS occurrences, avg(unseen::INT) AS unseen_share
+FROM (
+    SELECT *, token NOT IN (SELECT token FROM {sql.token_rows("training")}) AS unseen
+    FROM {sql.token_rows("noun_articles")} WHERE {sql.VALID_TIME})
+GROUP BY ALL"""
+
 SELF_TRAINED_MODEL = f"""
 WITH {sql.MODEL}, model_0 AS (FROM model),
 pool AS (SELECT 'unlabelled ' || article_id AS article_id, summary FROM noun_articles WHERE summary IS NOT NULL),
 {sql.frozen_features("pool")},
-all_weights AS (SELECT article_id::TEXT AS article_id, bucket, weight FROM training_features UNION ALL FROM pool_frozen),
+all_weights AS (
+    SELECT article_id::TEXT AS article_id, bucket, weight FROM training_features UNION ALL FROM pool_frozen),
 {", ".join(_self_training_step(step) for step in (1, 2, 3))}
 SELECT label, bucket, (SELECT count(*) FROM adopted_3 WHERE label = model_3.label) AS adopted,
        log_prior, log_likelihood

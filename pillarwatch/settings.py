@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.pillarwatch.broadcastBytes"
-WORD_LIST_BYTES = "spark.pillarwatch.wordListBytes"
+WORD_LIST_ENTRIES = "spark.pillarwatch.wordListEntries"
 
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -27,8 +27,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def word_list_limit(spark: SparkSession) -> int:
-    """The largest term list or dictionary, in bytes, that is matched in place without a join."""
-    return int(spark.conf.get(WORD_LIST_BYTES, str(8 << 20)))
+    """The most entries of a term list or dictionary that is matched in place, without a join."""
+    return int(spark.conf.get(WORD_LIST_ENTRIES, "100000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

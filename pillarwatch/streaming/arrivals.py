@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pillarwatch.schemas import TABLES
+from pillarwatch.sources import filesystem
 from pillarwatch.sources.scratch import checkpoint, scratch_folder
 from pillarwatch.sources.tables import Tables
 
@@ -29,12 +30,16 @@ def arriving_files(
 
 
 def replay(tables: Tables, table: str, arrival: str, batches: int = 3) -> DataFrame:
-    """Stream all rows of a stored table in a few batches, roughly by their ``arrival`` column."""
-    rows = tables.scan(table)
-    files = batches * max(1, math.ceil(tables[table].rdd.getNumPartitions() / 2))
-    landing = scratch_folder(tables.spark, "landing")
-    rows.repartitionByRange(files, arrival, rows.columns[0]).write.parquet(landing)
-    return arriving_files(tables.spark, landing, table, files // batches)
+    """Stream all rows of a stored table in a few batches.
+
+    A table of enough files is read where it lies. Any other is first cut into files by ``arrival``.
+    """
+    spark, rows, landing = tables.spark, tables.scan(table), tables.path(table)
+    files = sum(not name.startswith(("_", ".")) for name in filesystem.children(spark, landing))
+    if files < batches:
+        files, landing = batches * spark.sparkContext.defaultParallelism, scratch_folder(spark, "landing")
+        rows.repartitionByRange(files, arrival, rows.columns[0]).write.parquet(landing)
+    return arriving_files(spark, landing, table, math.ceil(files / batches))
 
 
 def start_stream(

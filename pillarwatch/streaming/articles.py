@@ -13,6 +13,7 @@ from pillarwatch.operators.pages import collect_articles, is_incomplete, parse_p
 from pillarwatch.operators.scores import summed
 from pillarwatch.operators.sentiment import PER_COMPANY_MONTH
 from pillarwatch.schemas import ARTICLE_COLUMNS
+from pillarwatch.sources.scratch import checkpoint
 from pillarwatch.sources.stored import KeyedTable, StoredTable
 from pillarwatch.streaming.arrivals import start_stream
 from pillarwatch.streaming.increments import append_by_month, in_months_of, touched_by
@@ -44,13 +45,10 @@ def start_page_ingest(
     articles = _page_articles(spark, output)
 
     def update(batch: DataFrame, name: str) -> None:
-        arrived = append_by_month(parsed_pages, batch, name)
-        touched = touched_by(parsed_pages.read(), arrived, PER_COMPANY_MONTH)
+        touched = touched_by(append_by_month(parsed_pages, batch, name))
         source = F.struct("page_id", "item_no")
-        before = touched_by(read_page_articles(spark, output), arrived, PER_COMPANY_MONTH)
-        compared = collect_articles(touched, PER_COMPANY_MONTH).join(
-            before.select(*_ARTICLE_KEY, source.alias("before")), _ARTICLE_KEY, "full"
-        )
+        before = touched(read_page_articles(spark, output)).select(*_ARTICLE_KEY, source.alias("before"))
+        compared = collect_articles(touched(parsed_pages.read()), PER_COMPANY_MONTH).join(before, _ARTICLE_KEY, "full")
         articles.upsert(compared.where(~source.eqNullSafe(F.col("before"))), name)
 
     return start_stream(parsed, update, output, interval)
@@ -76,7 +74,7 @@ def start_preprocessing(
     def append_new(batch: DataFrame, name: str) -> None:
         distinct = first_copies(batch, PER_COMPANY_MONTH, ["article_id"])
         marked = distinct.withColumn("fingerprint", fingerprint(*_ARTICLE_KEY))
-        new = marked.join(in_months_of(table.read(), batch), "fingerprint", "left_anti")
+        new = marked.join(table.read().where(in_months_of(batch)), "fingerprint", "left_anti")
         reduced = nouns.with_nouns(new, "summary").withColumn("nouns", join_tokens("nouns"))
         append_by_month(table, reduced, name)
 
@@ -98,28 +96,28 @@ def start_crawl_health(
     A rise in the first two means that the site refuses the crawler; in the last, that its layout
     has changed. A page that is delivered again, in whichever batch, counts once.
     """
-    spark, items = pages.sparkSession, F.col("items")
-    measures = {
-        "pages": F.lit(1),
-        "unanswered": F.col("unanswered"),
-        "itemless": ~F.col("unanswered") & (F.size(items) == 0),
-        "found": F.size(items),
-        "incomplete": F.size(F.filter(items, is_incomplete)),
-    }
-    measured = pages.select(
-        "page_id",
-        searched_month("ds").alias("time"),
-        utc_hour("fetched_at").alias("hour_start"),
-        F.col("html").isNull().alias("unanswered"),
-        page_items("html", layout).alias("items"),
-    ).withColumns({name: value.cast("bigint") for name, value in measures.items()}).drop("items")
+    spark, measured = pages.sparkSession, _measure_pages(pages, layout)
     seen = StoredTable(spark, f"{output}/pages", measured.schema.toDDL())
     hours = crawl_health(spark, output)
 
     def update(batch: DataFrame, name: str) -> None:
-        unseen = batch.distinct().join(seen.read(), "page_id", "left_anti")
-        added = seen.append(unseen, name).select(hours.columns)
+        arrived = checkpoint(batch.distinct())
+        unseen = arrived.join(seen.read().where(in_months_of(arrived)), "page_id", "left_anti")
+        added = append_by_month(seen, unseen, name).select(hours.columns)
         before = hours.read().join(added.select("hour_start").distinct(), "hour_start", "left_semi")
         hours.upsert(added.unionByName(before).groupBy("hour_start").agg(*summed(*_HEALTH_COUNTS)), name)
 
     return start_stream(measured, update, output, interval)
+
+
+def _measure_pages(pages: DataFrame, layout: PageLayout) -> DataFrame:
+    """Each page's part in the hourly counts."""
+    answered, found = F.col("answered"), F.size("items")
+    measures = (F.lit(1), ~answered, answered & (found == 0), found, F.size(F.filter("items", is_incomplete)))
+    parsed = pages.withColumns({"answered": F.col("html").isNotNull(), "items": page_items("html", layout)})
+    return parsed.select(
+        "page_id",
+        searched_month("ds").alias("time"),
+        utc_hour("fetched_at").alias("hour_start"),
+        *(value.cast("bigint").alias(name) for name, value in zip(_HEALTH_COUNTS, measures)),
+    )

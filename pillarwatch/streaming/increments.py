@@ -1,28 +1,32 @@
 """Relating a micro-batch to the rows of earlier batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pillarwatch.operators.joins import join_lookup
+from pillarwatch.operators.joins import lookup_joiner, measured_bytes
+from pillarwatch.sources.scratch import checkpoint
 from pillarwatch.sources.stored import StoredTable
 
+_COMPANY_MONTH = ("corp", "time")
 _MOST_LISTED_MONTHS = 240
 
 
-def in_months_of(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-    """Narrow ``earlier`` to the batch's values of ``time`` by a filter that the scan can use.
+def in_months_of(batch: DataFrame) -> Column:
+    """A filter on the batch's values of ``time``, which a scan of earlier rows can use.
 
-    This only saves reading. A batch with too many different times to list narrows nothing.
+    It only saves reading. A batch with too many different times to list lets everything pass.
     """
     months = [row.time for row in batch.select("time").distinct().take(_MOST_LISTED_MONTHS + 1)]
-    return earlier if len(months) > _MOST_LISTED_MONTHS else earlier.where(F.col("time").isin(months))
+    return F.lit(True) if len(months) > _MOST_LISTED_MONTHS else F.col("time").isin(months)
 
 
-def touched_by(earlier: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that share ``keys``, one of which is ``time``, with a row of the batch."""
-    return join_lookup(in_months_of(earlier, batch), batch.select(*keys).distinct(), keys)
+def touched_by(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a table to the company-months that the batch has rows for."""
+    touched = checkpoint(batch.select(*_COMPANY_MONTH).distinct())
+    months, size = in_months_of(touched), measured_bytes(touched)
+    return lambda earlier: lookup_joiner(earlier.where(months), _COMPANY_MONTH, size, "left_semi")(touched)
 
 
 def append_by_month(table: StoredTable, rows: DataFrame, name: str) -> DataFrame:

@@ -63,7 +63,7 @@ def start_monthly_scores(
     def update(batch: DataFrame, name: str) -> None:
         counted = lexicon.with_hits(tokenized(batch, *PER_COMPANY_MONTH))
         arrived = append_by_month(features, with_buckets(counted, model.width), name)
-        weighted = with_idf(touched_by(features.read(), arrived, PER_COMPANY_MONTH), PER_COMPANY_MONTH)
+        weighted = with_idf(features.read().transform(touched_by(arrived)), PER_COMPANY_MONTH)
         scored = weighted.withColumn("prediction", verdict(model.margin(F.col("idf"))))
         monthly_scores(spark, output).upsert(monthly_counters(scored), name)
 

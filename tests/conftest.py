@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pillarwatch.operators.sentiment import train
 from pillarwatch.schemas import TABLES
-from pillarwatch.settings import BROADCAST_BYTES, WORD_LIST_BYTES, build_session
+from pillarwatch.settings import BROADCAST_BYTES, WORD_LIST_ENTRIES, build_session
 from pillarwatch.sources.models import ModelStore
 from tests import examples
 from tests.comparison import sql_tables
@@ -77,7 +77,7 @@ def larger_database(larger_folder):
 @pytest.fixture
 def nothing_fits(spark) -> Iterator[None]:
     """Treat every lookup table and word list as too large to hold in a task."""
-    limits = {BROADCAST_BYTES: "-1", WORD_LIST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {BROADCAST_BYTES: "-1", WORD_LIST_ENTRIES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in limits.items():
         spark.conf.set(key, value)
     yield

@@ -150,6 +150,11 @@ def test_unclosed_elements_end_with_their_parent_or_the_page():
     assert _found(page) == [("ab", None, None), (None, "1 < 2", None)]
 
 
+def test_hostile_markup_takes_linear_time():
+    page = '<ul class="list_news"><li><a class="info">x' + "<b>" * 50_000 + "</i>" * 50_000 + '<a x="' * 50_000
+    assert _found(page) == [("x", None, None)]
+
+
 _FRAGMENTS = [
     *('<ul class="list_news">', "<ul>", "<li>", "<div>", "<b>", "<br>", "</ul>", "</li>", "</div>", "</a>", "</b>"),
     *('<a class="info">', "<A CLASS='news_tit info' x='>'>", "<a class=api_txt_lines>", '<a class="info_more">'),

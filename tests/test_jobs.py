@@ -14,6 +14,7 @@ from pillarwatch.sources.models import ModelStore
 from tests.comparison import assert_rows, rows_of
 from tests.examples import BAD_NEWS, FIRST, GOOD_NEWS, INACTIVE, SECOND, article, csv_rows, page, utc
 
+RUN_DATE = date(2021, 12, 2)
 BOTH = (3, 1, 0, 1, 0, 3)
 NOTHING = (0,) * 6
 
@@ -32,7 +33,7 @@ def _unreadable(rows):
 def test_monthly_ingest_replaces_the_file_of_a_company_without_news(frame, companies, tmp_path):
     pages = [page(1, FIRST, "2021.11.01", 1, "ab"), page(2, SECOND, "2021.12.16", 1, [' a, "b" ', ' a, "b" '])]
     stored = frame("search_pages", [*pages, page(3, INACTIVE, "2021.12.16", 1, "ab")])
-    ingest.ingest_month(stored, companies, date(2021, 12, 2), str(tmp_path))
+    ingest.ingest_month(stored, companies, RUN_DATE, str(tmp_path))
     assert len(csv_rows(tmp_path / "files" / f"corp={FIRST}")) > 2
 
     ingest.ingest_month(stored, companies, date(2022, 1, 31), str(tmp_path))
@@ -71,7 +72,7 @@ def test_overlapping_backfills_leave_every_month_once_in_order(spark, labelled,
 
 def test_monthly_runs_keep_earlier_months_and_never_double_one(spark, news, terms, companies, models, tmp_path):
     sharing_a_slug = companies.withColumn("slug", F.lit("shared"))
-    for day, names in [(date(2021, 12, 2), None), (date(2022, 1, 2), [FIRST]), (date(2021, 12, 9), [SECOND])]:
+    for day, names in [(RUN_DATE, None), (date(2022, 1, 2), [FIRST]), (date(2021, 12, 9), [SECOND])]:
         scoring.score_month(news, terms, sharing_a_slug, day, models, "example", str(tmp_path), names)
     expected = [(FIRST, "2021", "11", *BOTH), (FIRST, "2021", "12", *BOTH), (SECOND, "2021", "11", *NOTHING)]
     assert_rows(csv_files.read_published_files(spark, f"{tmp_path}/monthly/slug=shared", header=True), expected)
@@ -80,7 +81,7 @@ def test_monthly_runs_keep_earlier_months_and_never_double_one(spark, news, term
 
 def test_an_unregistered_company_is_refused(news, terms, companies, models, tmp_path):
     with pytest.raises(LookupError, match="nobody"):
-        scoring.score_month(news, terms, companies, date(2021, 12, 2), models, "example", str(tmp_path), [FIRST, "nobody"])
+        scoring.score_month(news, terms, companies, RUN_DATE, models, "example", str(tmp_path), [FIRST, "nobody"])
 
 
 def test_lost_predictions_fail_the_job(news, models, tmp_path, monkeypatch):
@@ -124,7 +125,7 @@ def test_a_failed_refresh_names_its_stage_and_resumes_there(frame, dictionary, t
     pages = frame("search_pages", [page(1, FIRST, "2021.11.01", 1, ["환경이 환경을 개선", "갑질의 갑질과 기준", "없다"])])
 
     def refresh(stored_pages, nouns):
-        return chains.refresh_month(stored_pages, nouns, terms, companies, date(2021, 12, 2), models, "example", str(tmp_path))
+        return chains.refresh_month(stored_pages, nouns, terms, companies, RUN_DATE, models, "example", str(tmp_path))
 
     with pytest.raises(StageFailed, match="'preprocess'"):
         refresh(pages, _unreadable(dictionary))
@@ -146,17 +147,18 @@ def test_publishing_cells_leaves_none_of_a_companys_old_ones(news, terms, compan
 
 
 def test_ratings_may_be_loaded_in_any_order_and_twice(spark, frame, tmp_path):
-    early = frame("rating_writes", [(1, "1", "10", "4.0"), (2, "33", "10", "2.0"), (3, None, "10", "1.0")])
-    late = frame("rating_writes", [(4, "1", "10", "5.0"), (5, "1", "2", "3.0"), (6, "1", "2", None), (7, "01", "2", "1")])
+    early = [(1, "1", "10", "4.0"), (2, "33", "10", "2.0"), (3, None, "10", "1.0")]
+    late = [(4, "1", "10", "5.0"), (5, "1", "2", "3.0"), (6, "1", "2", None), (7, "01", "2", "1")]
     for load in (late, early, early):
-        cells.load_ratings(load, str(tmp_path))
+        cells.load_ratings(frame("rating_writes", load), str(tmp_path))
     expected = [("1", "rating", 2, ["10", "2"], ["5.0", None]), ("33", "rating", 1, ["10"], ["2.0"])]
     assert_rows(cells.look_up_ratings(spark, str(tmp_path), ["1", "33", "unknown"]), expected)
     assert_rows(cells.rejected_ratings(spark, str(tmp_path)).read(), [(3, None, "10", "1.0")])
 
 
 def test_the_archive_prefers_the_lowest_id_and_takes_a_delivery_once(spark, frame, tmp_path):
-    first = frame("raw_articles", [article(5, FIRST, "1", "a"), article(6, FIRST, "2", "a"), article(7, FIRST, "1", None)])
+    copies = [article(5, FIRST, "1", "a"), article(6, FIRST, "2", "a")]
+    first = frame("raw_articles", [*copies, article(7, FIRST, "1", None)])
     second = frame("raw_articles", [article(1, FIRST, "3", "a"), article(8, SECOND, "1", "a")])
     archive = deliveries.ArticleArchive(spark, str(tmp_path))
     reports = [archive.merge(first, "one"), archive.merge(second, "two"), archive.merge(first, "one")]
@@ -169,7 +171,8 @@ def test_the_archive_prefers_the_lowest_id_and_takes_a_delivery_once(spark, fram
 
 
 def test_loads_set_bad_records_aside_with_a_reason(spark, frame, tmp_path):
-    scores = ["2021,3,1,1,1,1,1,1", "2021,03,2,2,2,2,2,2", "21,3,1,1,1,1,1,1", "2021,13,1,1,1,1,1,1", "2021,3,1,1,1,1,1,"]
+    scores = ["2021,3,1,1,1,1,1,1", "2021,03,2,2,2,2,2,2"]
+    scores += ["21,3,1,1,1,1,1,1", "2021,13,1,1,1,1,1,1", "2021,3,1,1,1,1,1,"]
     rows = [(n, 1, "draft", "abc_res.csv", n, text) for n, text in enumerate(["header", *scores], 1)]
     rows += [(10 + n, 2, "raw", "raw_x.csv", n, text) for n, text in enumerate(["header", "1,p,,s", 'a"b'], 1)]
     records, output = frame("csv_records", rows), str(tmp_path)
@@ -186,7 +189,8 @@ def test_loads_set_bad_records_aside_with_a_reason(spark, frame, tmp_path):
 
 
 def test_merging_scores_reports_each_action_and_is_repeatable(spark, frame, tmp_path):
-    log = [(n, corp, 2021, month, *BOTH) for n, (corp, month) in enumerate([("a", 10), ("a", 11), ("b", 11), ("b", 13)])]
+    months = [("a", 10), ("a", 11), ("b", 11), ("b", 13)]
+    log = [(n, corp, 2021, month, *BOTH) for n, (corp, month) in enumerate(months)]
     history, output = frame("score_history", log), str(tmp_path)
     run = [("a", "2021", "11", *NOTHING), ("b", "2021", "11", *BOTH), ("c", "2021", "11", *BOTH)]
     scores = frame(f"corp string, year string, month string, {COUNTER_COLUMNS}", run)

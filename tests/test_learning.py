@@ -27,7 +27,9 @@ def themed(frame):
 
 def test_backtest_equals_training_on_each_past(spark, folder, database):
     years = database.sql(f"SELECT DISTINCT {shared_sql.YEAR} FROM labelled_articles WHERE {shared_sql.VALID_TIME}")
-    expected = [row for (year,) in years.fetchall() for row in database.execute(models_sql.BACKTEST_OF_YEAR, [year]).fetchall()]
+    expected = []
+    for year in years.fetchall():
+        expected += database.execute(models_sql.BACKTEST_OF_YEAR, year).fetchall()
     assert len(expected) > 3
     assert_rows(models.model_yearly_backtest(spark, folder), expected)
 
@@ -54,7 +56,8 @@ def test_logistic_model_needs_both_labels(labelled, tmp_path):
 
 
 def test_predicted_grades_separate_about_as_well_as_the_best_pillar(spark, larger_folder, larger_database):
-    [(best,)] = larger_database.sql(f"SELECT max(auc) FROM ({reports_sql.GRADE_SEPARATION}) WHERE year = 2021").fetchall()
+    separation = f"SELECT max(auc) FROM ({reports_sql.GRADE_SEPARATION}) WHERE year = 2021"
+    [(best,)] = larger_database.sql(separation).fetchall()
     rows = reports.grade_prediction(spark, larger_folder).collect()
     high, low = ([row.probability for row in rows if row.grade == grade] for grade in ("excellent", "not_excellent"))
     auc = sum((a > b) + (a == b) / 2 for a in high for b in low) / (len(high) * len(low))
@@ -115,9 +118,13 @@ def test_morphology_splits_compounds_and_finds_unlisted_nouns(frame):
 
 
 def test_morphology_keeps_what_the_dictionary_finds_and_adds_to_it(spark, larger_folder, larger_database):
-    plain = dict(larger_database.sql(f"SELECT article_id, summary FROM ({collection_sql.PREPROCESS_ARTICLES_JOB})").fetchall())
+    def nouns(summaries: dict) -> set[tuple]:
+        return {(key, noun) for key, text in summaries.items() for noun in (text or "").split()}
+
+    by_dictionary = f"SELECT article_id, summary FROM ({collection_sql.PREPROCESS_ARTICLES_JOB})"
+    plain = dict(larger_database.sql(by_dictionary).fetchall())
     analysed = dict(rows_of(collection.morphological_nouns(spark, larger_folder).select("article_id", "summary")))
     assert analysed.keys() == plain.keys()
-    before, after = ({(key, noun) for key, text in texts.items() for noun in (text or "").split()} for texts in (plain, analysed))
+    before, after = nouns(plain), nouns(analysed)
     assert len(before & after) > 0.98 * len(before)
     assert len(after) > 1.05 * len(before)

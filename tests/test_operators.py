@@ -115,7 +115,8 @@ def test_a_one_item_page_ends_only_its_own_search(frame):
 
 
 def test_requests(frame):
-    plan = pages.plan_requests(frame("corp string", [("A&가 *~",)]), MonthRange("202002", "202002"), 2, "https://x.example")
+    company = frame("corp string", [("A&가 *~",)])
+    plan = pages.plan_requests(company, MonthRange("202002", "202002"), 2, "https://x.example")
     assert plan.count() == 4
     assert rows_of(plan)[-1][-1] == "https://x.example?query=A%26%EA%B0%80+*%7E&ds=2020.02.16&de=2020.02.31&start=11"
 

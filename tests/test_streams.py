@@ -82,9 +82,10 @@ def test_a_late_end_page_withdraws_articles_and_promotes_their_copies(spark, fee
         return articles.read_page_articles(spark, output).select("summary", "page_id")
 
     deliver = feed("search_pages", lambda rows: articles.start_page_ingest(rows, output))
-    deliver(page(1, FIRST, "2021.01.01", 21, "ab"), page(2, FIRST, "2021.01.16", 1, "bc"), page(3, SECOND, "2021.01.01", 21, "de"))
+    second_half = page(2, FIRST, "2021.01.16", 1, "bc")
+    deliver(page(1, FIRST, "2021.01.01", 21, "ab"), second_half, page(3, SECOND, "2021.01.01", 21, "de"))
     assert_rows(held(), [("a", 1), ("b", 1), ("c", 2), ("d", 3), ("e", 3)])
-    deliver(page(4, FIRST, "2021.01.01", 11, "z"), page(2, FIRST, "2021.01.16", 1, "bc"), crash=True)
+    deliver(page(4, FIRST, "2021.01.01", 11, "z"), second_half, crash=True)
     assert_rows(held(), [("b", 2), ("c", 2), ("d", 3), ("e", 3)])
 
 
@@ -99,7 +100,7 @@ def test_earlier_summaries_are_still_known_after_a_restart(spark, feed, dictiona
 def test_a_page_counts_once_across_batches(spark, feed, output):
     deliver = feed("search_pages", lambda rows: articles.start_crawl_health(rows, output))
     contents = {1: ["a", None], 2: None, 3: []}
-    pages = [page(n, FIRST, "2021.01.01", 1, items, fetched_at=utc(2021, 2, 1, 7, n * 19)) for n, items in contents.items()]
+    pages = [page(n, FIRST, "2021.01.01", 1, contents[n], fetched_at=utc(2021, 2, 1, 7, n * 19)) for n in contents]
     deliver(pages[0], pages[0], pages[1])
     deliver(pages[0], pages[2], crash=True)
     assert_rows(articles.crawl_health(spark, output).read(), [(utc(2021, 2, 1, 7), 3, 1, 1, 2, 1)])
