@@ -25,7 +25,6 @@ from pillarwatch.operators.sentiment import (
     POSITIVE,
     SentimentModel,
     classify,
-    verdict,
 )
 from pillarwatch.schemas import COUNTERS, HITS
 from pillarwatch.sources.scratch import materialize
@@ -99,9 +98,9 @@ def idf_scope_flips(articles: DataFrame, model: SentimentModel) -> DataFrame:
     monthly = corpus_idf(hashed, PER_COMPANY_MONTH).withColumnRenamed("idf", "month_idf")
     verdicts = join_lookup(with_idf(hashed, PER_COMPANY), monthly, PER_COMPANY_MONTH).select(
         "corp",
-        verdict(model.margin(F.col("idf"))).alias("company"),
-        verdict(model.margin(F.col("month_idf"))).alias("month"),
-        verdict(model.margin()).alias("training"),
+        model.prediction("idf").alias("company"),
+        model.prediction("month_idf").alias("month"),
+        model.prediction().alias("training"),
     )
     others = ("month", "training")
     return verdicts.groupBy("corp").agg(

@@ -22,7 +22,7 @@ from pillarwatch.operators.scores import (
     select_companies,
     with_year_and_month,
 )
-from pillarwatch.operators.sentiment import PER_COMPANY_MONTH, verdict
+from pillarwatch.operators.sentiment import PER_COMPANY_MONTH
 from pillarwatch.schemas import COUNTER_COLUMNS
 from pillarwatch.sources.models import ModelStore
 from pillarwatch.sources.scratch import checkpoint, materialize
@@ -111,8 +111,8 @@ def restate_late_months(
     first_idf = corpus_idf(hashed.where("NOT is_late"), keys).withColumnRenamed("idf", "first_idf")
     judged = join_lookup(with_idf(hashed, keys), first_idf, keys, "left").withColumns(
         {
-            "prediction": verdict(model.margin(F.col("idf"))),
-            "first_prediction": F.when(~F.col("is_late"), verdict(model.margin(F.col("first_idf")))),
+            "prediction": model.prediction("idf"),
+            "first_prediction": F.when(~F.col("is_late"), model.prediction("first_idf")),
         }
     )
     restated = checkpoint(

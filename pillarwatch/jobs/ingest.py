@@ -14,6 +14,7 @@ from pillarwatch.operators.joins import join_lookup
 from pillarwatch.operators.pages import collect_articles, pages_of, parse_pages
 from pillarwatch.operators.scores import select_companies
 from pillarwatch.schemas import ARTICLE_COLUMNS
+from pillarwatch.sources import filesystem
 from pillarwatch.sources.csv_files import write_article_files
 from pillarwatch.sources.scratch import materialize
 from pillarwatch.sources.stored import StoredTable
@@ -30,8 +31,10 @@ def ingest_history(
     pages: DataFrame, months: MonthRange, output: str, layout: PageLayout = PageLayout()
 ) -> DataFrame:
     """Collect a range of months for every company searched, keeping a summary's first appearance."""
-    articles = _collect(pages, months, layout)
-    return _publish(articles, pages.select("corp").distinct(), output)
+    # A rerun must also empty the earlier files of companies that have no article this time.
+    is_rerun = filesystem.exists(pages.sparkSession, f"{output}/files")
+    searched = pages.select("corp").distinct() if is_rerun else None
+    return _publish(_collect(pages, months, layout), searched, output)
 
 
 def ingest_month(
@@ -52,7 +55,7 @@ def _collect(pages: DataFrame, months: MonthRange, layout: PageLayout) -> DataFr
     return collect_articles(parsed, scope=["corp"])
 
 
-def _publish(articles: DataFrame, companies: DataFrame, output: str) -> DataFrame:
+def _publish(articles: DataFrame, companies: DataFrame | None, output: str) -> DataFrame:
     table = ingested_articles(articles.sparkSession, output, articles.schema.toDDL())
     stored = table.replace(articles)
     order = ["time", "page_id", "item_no"]

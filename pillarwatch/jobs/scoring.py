@@ -23,7 +23,7 @@ from pillarwatch.operators.scores import (
 )
 from pillarwatch.operators.sentiment import PER_COMPANY, SentimentModel, classify
 from pillarwatch.schemas import COUNTER_COLUMNS
-from pillarwatch.sources.csv_files import write_month_files, write_series_files
+from pillarwatch.sources.csv_files import write_series_files
 from pillarwatch.sources.models import ModelStore
 from pillarwatch.sources.scratch import checkpoint
 from pillarwatch.sources.stored import KeyedTable, StoredTable
@@ -95,7 +95,7 @@ def publish_history(scores: DataFrame, months: MonthRange, output: str) -> DataF
     table = score_table(scores.sparkSession, output)
     others = table.read().where(~_is_in(months))
     stored = table.replace(others.unionByName(scores.select(table.columns)))
-    write_series_files(stored, f"{output}/series")
+    write_series_files(stored, f"{output}/series", header=False)
     return stored.where(_is_in(months))
 
 
@@ -116,13 +116,16 @@ def score_month(
 ) -> DataFrame:
     """Score the month before ``run_date`` with a saved model, for the named or the active companies.
 
-    The rows join the stored scores, and ``<output>/monthly`` as CSV with a header under each slug.
-    A rerun replaces the month; earlier months stay.
+    The rows are added to the stored scores, and to the CSV with a header under each company's slug in
+    ``<output>/monthly``. A rerun replaces the month; earlier months stay.
     """
     chosen = select_companies(companies, company_names)
     scores = month_scores(articles, terms, chosen, run_date, models.load(model_name))
-    stored = score_table(articles.sparkSession, output).upsert(scores)
-    write_month_files(stored, f"{output}/monthly")
+    table = score_table(articles.sparkSession, output)
+    stored = table.upsert(scores)
+    # A company's file is small, so it is written anew rather than joined by another one each month.
+    results = table.read().join(stored.select("slug"), "slug", "left_semi")
+    write_series_files(results, f"{output}/monthly", header=True)
     return stored
 
 

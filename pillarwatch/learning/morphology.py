@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from pillarwatch.functions.text import fingerprint, join_tokens, prefixes, tokenize, windows
 from pillarwatch.operators.cleaning import token_rows
-from pillarwatch.operators.joins import join_lookup, translate_tokens
+from pillarwatch.operators.joins import join_lookup
 from pillarwatch.operators.nouns import NounDictionary
+from pillarwatch.operators.word_lists import translate_tokens
 from pillarwatch.sources.scratch import materialize
 
+# The helpers travel with the query, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Letters and digits, perhaps joined as in "R&D", that don't start with a digit as amounts do.

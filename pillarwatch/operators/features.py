@@ -18,10 +18,14 @@ WIDTH = 100
 BUCKET_RULE = "md5-first-32-bits-mod-width"
 
 
+def token_buckets(width: int) -> Column:
+    """The bucket of each of the row's ``tokens``."""
+    return F.transform("tokens", lambda token: hash_bucket(token, width))
+
+
 def with_buckets(rows: DataFrame, width: int = WIDTH) -> DataFrame:
     """Replace ``tokens`` by ``buckets``. Hashing is the costly step: store the result to reuse it."""
-    buckets = F.transform("tokens", lambda token: hash_bucket(token, width))
-    return rows.withColumn("buckets", buckets).drop("tokens")
+    return rows.withColumn("buckets", token_buckets(width)).drop("tokens")
 
 
 def element_counts(rows: DataFrame, array: str, element: str) -> DataFrame:

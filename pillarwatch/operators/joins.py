@@ -4,18 +4,15 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add, and_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pillarwatch.settings import broadcast_limit, shuffle_partitions, word_list_limit
-from pillarwatch.sources.scratch import checkpoint, materialize
+from pillarwatch.settings import broadcast_limit, shuffle_partitions
+from pillarwatch.sources.scratch import checkpoint
 
 Joiner = Callable[[DataFrame], DataFrame]
 
-_LONGEST_LOCAL_WORD = 256
-
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -83,32 +80,3 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.AtomicType):
         return slot
     raise TypeError(f"cannot measure a column of type {kind.simpleString()}")
-
-
-def small_word_list(entries: DataFrame, word: str) -> pa.Table | None:
-    """A term list or dictionary as a local table, or None if it is too large to hold in a task.
-
-    Only a bounded number of bounded words is fetched to find that out.
-    """
-    limit = word_list_limit(entries.sparkSession)
-    bounded = entries.withColumn(word, F.when(F.octet_length(word) <= _LONGEST_LOCAL_WORD, F.col(word)))
-    table = bounded.limit(limit + 1).toArrow()
-    return table if len(table) <= limit and not table[word].null_count else None
-
-
-def translate_tokens(rows: DataFrame, tokens: Column, glossary: DataFrame, result: str) -> DataFrame:
-    """Add ``result``: each row's tokens replaced, in order, through a glossary of any size.
-
-    The glossary has one row per ``token`` with its ``meaning``, an array of strings. Tokens that it
-    lacks give nothing. The only group ever gathered is the tokens of one row.
-    """
-    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    occurrences = numbered.select("_row", F.posexplode(tokens).alias("position", "token"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "meaning")))
-    found = (
-        join_lookup(occurrences, glossary, ["token"])
-        .groupBy("_row")
-        .agg(F.flatten(in_order["meaning"]).alias(result))
-    )
-    joined = numbered.join(found, "_row", "left").drop("_row")
-    return joined.withColumn(result, F.coalesce(result, F.array()))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.text import keep_listed
-from pillarwatch.operators.joins import join_lookup, small_word_list, translate_tokens
+from pillarwatch.operators.joins import join_lookup
+from pillarwatch.operators.word_lists import small_word_list, translate_tokens
 from pillarwatch.schemas import HITS, PILLARS
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.text import join_tokens, prefixes, tokenize
-from pillarwatch.operators.joins import join_lookup, small_word_list, translate_tokens
+from pillarwatch.operators.joins import join_lookup
+from pillarwatch.operators.word_lists import small_word_list, translate_tokens
 
 
 class NounDictionary:

@@ -14,6 +14,7 @@ from pillarwatch.functions.periods import MonthRange, half_months, searched_mont
 from pillarwatch.operators.cleaning import complete, first_copies
 from pillarwatch.operators.joins import join_lookup
 from pillarwatch.schemas import ARTICLE_FIELDS
+from pillarwatch.settings import shuffle_partitions
 from pillarwatch.sources.scratch import materialize
 
 SEARCH = ("run_id", "corp", "ds")
@@ -27,8 +28,10 @@ def plan_requests(
     if pages_per_search < 1:
         raise ValueError("a search needs at least one page")
     offsets = F.sequence(F.lit(1), F.lit(pages_per_search * PAGE_SIZE), F.lit(PAGE_SIZE))
+    # The registry is small, but each of its rows becomes hundreds, so it is spread out first.
+    spread = companies.repartition(shuffle_partitions(companies.sparkSession), "corp")
     return (
-        companies.select("corp", F.explode(months.as_array()).alias("time"))
+        spread.select("corp", F.explode(months.as_array()).alias("time"))
         .select("*", F.inline(half_months("time")))
         .withColumn("start", F.explode(offsets))
         .withColumn("url", request_url(endpoint))
@@ -37,8 +40,8 @@ def plan_requests(
 
 def request_url(endpoint: str) -> Column:
     """The URL of a row's ``corp``, form-encoded, its window ``ds`` to ``de``, and its ``start``."""
-    template = "%s?query=%s&ds=%s&de=%s&start=%d"
-    return F.format_string(template, F.lit(endpoint), F.url_encode("corp"), "ds", "de", "start")
+    parameters = [F.concat(F.lit(f"&{name}="), F.col(name).cast("string")) for name in ("ds", "de", "start")]
+    return F.concat(F.lit(f"{endpoint}?query="), F.url_encode("corp"), *parameters)
 
 
 def unanswered_searches(requests: DataFrame, pages: DataFrame) -> DataFrame:

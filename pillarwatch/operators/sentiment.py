@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pillarwatch.functions.vectors import vector_literal
 from pillarwatch.operators.cleaning import tokenized, training_rows
-from pillarwatch.operators.features import WIDTH, element_counts, with_buckets, with_idf
+from pillarwatch.operators.features import WIDTH, element_counts, token_buckets, with_buckets, with_idf
 from pillarwatch.sources.scratch import materialize
 
 NEGATIVE, POSITIVE = LABELS = (0, 1)
@@ -85,18 +85,21 @@ class SentimentModel:
         """What one unit of weight in each bucket adds to the margin."""
         return self.log_likelihood[POSITIVE] - self.log_likelihood[NEGATIVE]
 
-    def score(self, label: int, idf: Column) -> Column:
-        """A label's log score for the row's ``buckets``, weighted by an idf array."""
-        return _weighted_sum(float(self.log_prior[label]), self.log_likelihood[label], idf)
+    def score(self, label: int, idf: str | None = None) -> Column:
+        """A label's log score for the row's ``buckets``, under the named idf column or the training idf."""
+        return self._weighted_sum(float(self.log_prior[label]), self.log_likelihood[label], idf)
 
-    def margin(self, idf: Column | None = None) -> Column:
-        """The positive score less the negative one; without ``idf``, under the training idf."""
-        return _weighted_sum(self.bias, self.pull, vector_literal(self.idf) if idf is None else idf)
+    def margin(self, idf: str | None = None) -> Column:
+        """The positive :meth:`score` less the negative one."""
+        return self._weighted_sum(self.bias, self.pull, idf)
 
+    def prediction(self, idf: str | None = None) -> Column:
+        """The label with the higher :meth:`score`."""
+        return verdict(self.margin(idf))
 
-def _weighted_sum(start: float, values: np.ndarray, idf: Column) -> Column:
-    table = vector_literal(values)
-    return F.aggregate("buckets", F.lit(start), lambda total, b: total + idf[b] * table[b])
+    def _weighted_sum(self, start: float, values: np.ndarray, idf: str | None) -> Column:
+        weights, table = F.col(idf) if idf else vector_literal(self.idf), vector_literal(values)
+        return F.aggregate("buckets", F.lit(start), lambda total, bucket: total + weights[bucket] * table[bucket])
 
 
 def verdict(margin: Column) -> Column:
@@ -151,20 +154,18 @@ def classify(rows: DataFrame, model: SentimentModel, corpus: Sequence[str]) -> D
     and the prediction, so pass only the columns that are needed afterwards.
     """
     weighted = with_idf(materialize(with_buckets(rows, model.width)), corpus)
-    idf = F.col("idf")
     outcome = {
-        "score_negative": model.score(NEGATIVE, idf),
-        "score_positive": model.score(POSITIVE, idf),
-        "prediction": verdict(model.margin(idf)),
+        "score_negative": model.score(NEGATIVE, "idf"),
+        "score_positive": model.score(POSITIVE, "idf"),
+        "prediction": model.prediction("idf"),
     }
     return weighted.withColumns(outcome).drop("buckets", "idf")
 
 
 def classify_frozen(rows: DataFrame, model: SentimentModel) -> DataFrame:
     """Add the ``prediction`` under the training idf. No row affects another, so streams can use it."""
-    hashed = with_buckets(rows.withColumn("_tokens", F.col("tokens")), model.width)
-    predicted = hashed.withColumn("prediction", verdict(model.margin())).drop("buckets")
-    return predicted.withColumnRenamed("_tokens", "tokens")
+    hashed = rows.withColumn("buckets", token_buckets(model.width))
+    return hashed.withColumn("prediction", model.prediction()).drop("buckets")
 
 
 def accuracy(classified: DataFrame) -> DataFrame:

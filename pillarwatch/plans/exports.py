@@ -57,7 +57,7 @@ def csv_sink_append(spark: SparkSession, folder: str) -> DataFrame:
 def csv_sink_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each company's whole series of current scores, as a headerless file in month order."""
     path = scratch_folder(spark, "series")
-    csv_files.write_series_files(materialize(_registered_scores(Tables(spark, folder))), path)
+    csv_files.write_series_files(materialize(_registered_scores(Tables(spark, folder))), path, header=False)
     return csv_files.read_published_files(spark, path, header=False)
 
 

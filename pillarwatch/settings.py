@@ -10,6 +10,10 @@ _SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has more generated classes than the default cache of 100 holds, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application is one session; a class loader of its own would only slow code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -134,17 +134,9 @@ def write_article_files(
     write_files(_spread(quiet, "corp").withColumns(line), path, ["corp"], list(line), header=False)
 
 
-def write_series_files(scores: DataFrame, path: str) -> None:
-    """Replace the headerless file under each ``slug`` by its companies' scores in month order."""
-    write_ordered_files(scores, path, ["slug"], _SCORE_FIELDS, ["corp", "year", "month"], header=False)
-
-
-def write_month_files(scores: DataFrame, path: str) -> None:
-    """Give each score a file of its own, with a header, under its ``slug``. A rerun replaces it."""
-    # Companies may share a slug, and one's rerun must not replace the other's file.
-    entry = F.concat("year", "month", F.lit("-"), F.substring(F.md5("corp"), 1, 12))
-    entries = _spread(scores, "slug").withColumn("entry", entry)
-    write_files(entries, path, ["slug", "entry"], _SCORE_FIELDS, header=True)
+def write_series_files(scores: DataFrame, path: str, header: bool) -> None:
+    """Replace the file under each ``slug`` by its companies' scores in month order."""
+    write_ordered_files(scores, path, ["slug"], _SCORE_FIELDS, ["corp", "year", "month"], header)
 
 
 def append_score_files(scores: DataFrame, path: str) -> None:

@@ -23,7 +23,8 @@ def arriving_files(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLES[table])
+    # By default Spark skips files whose timestamp is a week behind the newest that it has seen.
+    reader = spark.readStream.schema(TABLES[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

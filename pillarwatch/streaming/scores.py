@@ -23,7 +23,6 @@ from pillarwatch.operators.sentiment import (
     POSITIVE,
     SentimentModel,
     classify_frozen,
-    verdict,
 )
 from pillarwatch.schemas import BAD, COUNTER_COLUMNS, HITS, PILLARS, TABLES
 from pillarwatch.sources.models import ModelStore
@@ -64,7 +63,7 @@ def start_monthly_scores(
         counted = lexicon.with_hits(tokenized(batch, *PER_COMPANY_MONTH))
         arrived = append_by_month(features, with_buckets(counted, model.width), name)
         weighted = with_idf(features.read().transform(touched_by(arrived)), PER_COMPANY_MONTH)
-        scored = weighted.withColumn("prediction", verdict(model.margin(F.col("idf"))))
+        scored = weighted.withColumn("prediction", model.prediction("idf"))
         monthly_scores(spark, output).upsert(monthly_counters(scored), name)
 
     return start_stream(complete(dated(articles)), update, output, interval)

@@ -22,6 +22,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "4",
+        # The tests run thousands of tiny plans, on which the JVM's optimizing compiler is wasted.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+        "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with an odd offset shows up anything that depends on the session's.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

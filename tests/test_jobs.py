@@ -43,6 +43,14 @@ def test_monthly_ingest_replaces_the_file_of_a_company_without_news(frame, compa
     assert not (tmp_path / "files" / f"corp={INACTIVE}").exists()
 
 
+def test_a_rerun_of_the_history_replaces_every_file(spark, frame, tmp_path):
+    stored = frame("search_pages", [page(1, FIRST, "2015.01.01", 1, "ab"), page(2, SECOND, "2015.02.16", 1, "cd")])
+    for months in (MonthRange("201501", "201502"), MonthRange("201502", "201503")):
+        ingest.ingest_history(stored, months, str(tmp_path))
+    filed = csv_files.read_raw_files(spark, f"{tmp_path}/files")
+    assert_rows(filed.select("corp", "summary"), [(SECOND, "c"), (SECOND, "d")])
+
+
 def test_label_sheets_become_a_file_that_trains(spark, frame, dictionary, tmp_path):
     texts = ["header", "1,p,t,환경을 개선했다,1", '1,p,t,"갑질이, 갑질을",0', '1,p,t,"unclosed,0', "1,p,t"]
     records = frame("csv_records", [(n, 1, "labels", "labels_1.csv", n, text) for n, text in enumerate(texts, 1)])

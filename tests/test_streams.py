@@ -2,8 +2,9 @@
 
 import pytest
 
+from pillarwatch.sources.tables import Tables
 from pillarwatch.streaming import articles, scores
-from pillarwatch.streaming.arrivals import arriving_files
+from pillarwatch.streaming.arrivals import arriving_files, replay, start_stream
 from tests.comparison import assert_rows
 from tests.examples import BAD_NEWS, FIRST, GOOD_NEWS, INACTIVE, SECOND, article, page, utc
 
@@ -37,6 +38,17 @@ def feed(spark, frame, tmp_path):
     return connect
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_brings_every_row_once_in_several_batches(spark, frame, tmp_path, output, files):
+    writes = frame("rating_writes", [(n,) for n in range(600)])
+    writes.repartition(files).write.parquet(f"{tmp_path}/rating_writes.parquet")
+    batches = []
+    stream = replay(Tables(spark, str(tmp_path)), "rating_writes", "write_id")
+    start_stream(stream, lambda batch, _: batches.append(batch.collect()), output, None).awaitTermination()
+    assert len(batches) == 3
+    assert sorted(row.write_id for batch in batches for row in batch) == list(range(600))
+
+
 def test_a_late_article_changes_an_earlier_verdict_in_its_month_only(spark, feed, terms, models, output):
     deliver = feed("noun_articles", lambda rows: scores.start_monthly_scores(rows, terms, models, "example", output))
     table, other = scores.monthly_scores(spark, output), (SECOND, "202101", 1, 3, 0, 0, 0, 0, 0)
