@@ -21,7 +21,10 @@ def company_reach(articles: DataFrame) -> DataFrame:
 
     The overall row is the union of the yearly sketches, not a second pass.
     """
-    rows = dated(with_summary(articles)).select(
+    # Sketch aggregates sort their input by group, which is far cheaper if the articles already are.
+    in_order = dated(with_summary(articles)).sortWithinPartitions("corp", "year")
+    # Publishers and summaries are hashed because a sketch ignores empty text.
+    rows = in_order.select(
         "corp",
         F.substring("time", 1, 4).alias("year"),
         F.when(F.col("news").isNotNull(), F.xxhash64("news")).alias("publisher"),
@@ -29,7 +32,6 @@ def company_reach(articles: DataFrame) -> DataFrame:
         tokenize("summary").alias("words"),
     )
     first = F.zeroifnull("position") == 0
-    # Publishers and summaries are hashed because a sketch ignores empty text.
     values = {
         "publishers": F.when(first, F.col("publisher")),
         "summaries": F.when(first, F.col("text")),

@@ -32,6 +32,7 @@ class PageLayout(NamedTuple):
 
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+# A comment, a whole script or style, a start or end tag, or a declaration.
 _MARKUP = re.compile(
     rf"""<(?: !--.*?(?:-->|\Z)
             | (?P<code>script|style)(?=[\s/>]) .*? (?:</(?P=code)\s*>|\Z)
@@ -40,6 +41,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _VALUE = r"""(?>"[^"]*+"|'[^']*+'|\S*+)"""
+# Steps over whole attributes up to the first one named class, and captures its value.
 _CLASS = re.compile(
     rf"(?>[\s/]*+[^\s=/]++(?:\s*+=\s*+{_VALUE})?)*?[\s/]*+class\s*+=\s*+({_VALUE})", re.ASCII | re.IGNORECASE
 )
@@ -68,6 +70,7 @@ def find_items(page: str, layout: PageLayout = PageLayout()) -> list[dict[str, s
     in_results, open_items, open_texts = False, (), ()
     stack, open_names = [], defaultdict(int)
 
+    # After the leading text come, for each piece of markup, its four groups and the text that follows.
     pieces = _MARKUP.split(page)
     for closing, name, attributes, text_after in zip(*(pieces[group::5] for group in range(2, 6))):
         name = name and name.lower()

@@ -13,6 +13,9 @@ from pillarwatch.sources.scratch import checkpoint
 
 Joiner = Callable[[DataFrame], DataFrame]
 
+# Salted slices land on tasks by hash, so they must be well below a task's share to even out.
+_SLICES_PER_TASK = 8
+
 
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -49,10 +52,11 @@ def lookup_joiner(
 
 
 def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys above one task's fair share of the rows: fewer than there are shuffle partitions."""
+    """The keys with more rows than one slice. Whatever the data, they are fewer than the slices."""
     sizes = checkpoint(facts.groupBy(*keys).agg(F.count("*").alias("_rows")))
     total = sizes.agg(F.sum("_rows")).first()[0] or 1
-    salts = F.ceil(F.col("_rows") / (total / shuffle_partitions(facts.sparkSession)))
+    slices = shuffle_partitions(facts.sparkSession) * _SLICES_PER_TASK
+    salts = F.ceil(F.col("_rows") / max(total / slices, 1))
     return checkpoint(sizes.select(*keys, salts.alias("_salts")).where("_salts > 1"))
 
 

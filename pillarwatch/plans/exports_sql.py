@@ -27,7 +27,3 @@ FROM pillar_scores GROUP BY ALL"""
 SCORE_LOG_CELLS = f"""
 WITH {sql.CURRENT}, registered AS (FROM current_scores JOIN companies USING (corp))
 FROM {sql.cells("registered")}"""
-
-CELLS_REPLACE = f"""
-SELECT * FROM ({SCORE_LOG_CELLS})
-WHERE family IN ('EG_frequency', 'EB_frequency') OR corp IN (SELECT corp FROM companies WHERE NOT active)"""

@@ -4,11 +4,12 @@ import random
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from pillarwatch.learning import embeddings, grading, logistic, morphology, topics, validation
 from pillarwatch.operators.lexicon import Lexicon
 from pillarwatch.operators.nouns import NounDictionary
-from pillarwatch.plans import collection, collection_sql, models, models_sql, reports, reports_sql, shared_sql
+from pillarwatch.plans import collection, collection_sql, corpus, models, models_sql, reports, reports_sql, shared_sql
 from pillarwatch.schemas import COUNTER_COLUMNS
 from tests.comparison import assert_rows, rows_of
 from tests.examples import article
@@ -98,6 +99,19 @@ def test_nearest_words_share_the_terms_theme(frame, themed):
     assert len(rows) == 33
 
 
+def test_every_company_with_negative_news_has_a_whole_topic_mix(spark, folder, database):
+    negative = f"WITH {shared_sql.scored()} SELECT DISTINCT corp, 8, 1.0::DOUBLE FROM classified WHERE prediction = 0"
+    mixes = corpus.negative_news_topics(spark, folder).groupBy("corp").agg(F.count("keywords"), F.sum("share"))
+    assert_rows(mixes, database.sql(negative).fetchall())
+
+
+def test_neighbouring_terms_mostly_share_a_pillar_that_the_vectors_never_saw(spark, larger_folder, larger_database):
+    pillars = dict(larger_database.sql("SELECT term, list(pillar) FROM esg_terms GROUP BY term").fetchall())
+    pairs = corpus.term_embedding_neighbours(spark, larger_folder).where("is_term").collect()
+    agreeing = sum(bool(set(pillars[row.term]) & set(pillars[row.token])) for row in pairs)
+    assert agreeing > 2 / 3 * len(pairs) > 100, "chance alone would give a third"
+
+
 def test_morphology_splits_compounds_and_finds_unlisted_nouns(frame):
     listed = ["환경", "오염", "기준", "개선", "노동", "R&D"]
     grammar = [f"{noun} {noun}을 {noun}에서" for noun in listed] + ["깨끗했다 조용했다 심각했다"] * 2
