@@ -7,9 +7,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pillarwatch.analytics.explain import rescore_revision
 from pillarwatch.functions.periods import MonthRange
 from pillarwatch.jobs import catch_up, cells, chains, deliveries, ingest, preprocess, published, scoring, training
 from pillarwatch.operators.cells import METRICS
+from pillarwatch.operators.lexicon import Lexicon
 from pillarwatch.plans.catalog import ready_made_queries
 from pillarwatch.settings import build_session
 from pillarwatch.sources import csv_files
@@ -31,6 +33,8 @@ _OPTIONS = {
     "--year": {"required": True, "type": int},
     "--metrics": {"nargs": "+", "choices": METRICS, "default": METRICS},
     "--keys": {"required": True, "nargs": "+", "help": "row keys to fetch"},
+    "--delivery": {"required": True, "help": "name of the delivery; one that was merged before is skipped"},
+    "--revised-terms": {"required": True, "help": "Parquet table of the new term lists"},
     "--raw-csv": {"help": "read collected articles from CSV files with a header"},
     "--noun-csv": {"help": "read noun articles from CSV files per company"},
     "--noun-header": {"action": "store_true", "help": "the noun files have a header"},
@@ -144,6 +148,21 @@ def _score_month(request: Request) -> DataFrame:
     return scoring.score_month(*request.news(), options.run_date, *request.model(), options.output, options.companies)
 
 
+@_command("classify", *_MODEL, "--output")
+def _classify(request: Request) -> DataFrame:
+    """Judge every article with a saved model and store the verdicts."""
+    return scoring.classify_and_store(request.tables["noun_articles"], *request.model(), request.options.output)
+
+
+@_command("rescore", "--revised-terms", "--months", "--output", "--save")
+def _rescore(request: Request) -> DataFrame:
+    """Count the stored verdicts again with revised term lists, and show the months that move."""
+    spark, options = request.spark, request.options
+    classified = scoring.classified_articles(spark, options.output).read()
+    old, revised = Lexicon(request.tables["esg_terms"]), Lexicon(spark.read.parquet(options.revised_terms))
+    return rescore_revision(classified, old, revised, request.tables["companies"], request.months())
+
+
 @_command("refresh-month", "--run-date", *_MODEL, "--output", "--attempt")
 def _refresh_month(request: Request) -> DataFrame:
     """Ingest, preprocess and score last month, resuming after a failure."""
@@ -197,6 +216,13 @@ def _load_articles(request: Request) -> DataFrame:
     return deliveries.load_article_records(request.tables["csv_records"], request.options.output)
 
 
+@_command("archive", "--delivery", "--output")
+def _archive(request: Request) -> None:
+    """Merge the collected articles into the archive of first copies."""
+    archive = deliveries.ArticleArchive(request.spark, f"{request.options.output}/archive")
+    archive.merge(request.tables["raw_articles"], request.options.delivery)
+
+
 @_command("load-scores", "--output")
 def _load_scores(request: Request) -> DataFrame:
     """Consolidate delivered score records into a typed table."""

@@ -10,24 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
-) -> DataFrame:
-    """The first row by ``order`` for each key, with any named aggregates over the key's rows."""
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
+    """The first row by ``order`` for each key. Named aggregates over the key's rows replace its columns."""
     others = [name for name in rows.columns if name not in (*keys, *order, *totals)]
     first = F.min(F.struct(*order, *others)).alias("_first")
-    grouped = _by_key(rows, keys).agg(first, *(total.alias(name) for name, total in totals.items()))
-    columns = list(dict.fromkeys([*rows.columns, *totals]))
-    return grouped.select(*keys, "_first.*", *totals).select(columns)
+    # This aggregate sorts by key, often a long text. A leading hash settles nearly every comparison
+    # on eight bytes; the keys behind it keep the grouping exact.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    firsts = groups.agg(first, *(total.alias(name) for name, total in totals.items()))
+    return firsts.select(*keys, "_first.*", *totals).select(rows.columns)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the highest ``version`` for each key. Its nulls replace earlier values too."""
     values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
-    return _by_key(rows, keys).agg(*values).select(rows.columns)
-
-
-def _by_key(rows: DataFrame, keys: Sequence[str]):
-    # Aggregates over text sort by key. A leading hash settles nearly every comparison on eight
-    # bytes; the keys behind it keep the grouping exact.
-    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return rows.groupBy(*keys).agg(*values).select(rows.columns)

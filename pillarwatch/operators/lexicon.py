@@ -47,21 +47,21 @@ class Lexicon:
     def with_hits(self, rows: DataFrame) -> DataFrame:
         """Add ``e_hits``, ``s_hits`` and ``g_hits``, counted over the ``tokens`` column."""
         if self._local is not None:
-            matches = {p: keep_listed("tokens", self._local[p]) for p in PILLARS}
+            # Most tokens are in no list, so one test for them all comes before one per pillar.
+            found, of_pillar = self.with_terms(rows, "_found"), self._local
         else:
             by_term = self.entries.groupBy(F.col("term").alias("token"))
             glossary = by_term.agg(F.collect_list("pillar").alias("meaning"))
-            rows = translate_tokens(rows, F.col("tokens"), glossary, "_pillars")
-            matches = {p: keep_listed("_pillars", [p]) for p in PILLARS}
-        hits = {HITS[p]: F.size(matches[p]).cast("bigint") for p in PILLARS}
-        return rows.withColumns(hits).drop("_pillars")
+            found, of_pillar = translate_tokens(rows, F.col("tokens"), glossary, "_found"), {p: [p] for p in PILLARS}
+        hits = {HITS[p]: F.size(keep_listed("_found", of_pillar[p])).cast("bigint") for p in PILLARS}
+        return found.withColumns(hits).drop("_found")
 
-    def with_terms(self, rows: DataFrame) -> DataFrame:
-        """Add ``terms``: the ``tokens`` that any pillar lists, in order and with repeats."""
+    def with_terms(self, rows: DataFrame, name: str = "terms") -> DataFrame:
+        """Add a column of the ``tokens`` that any pillar lists, in order and with repeats."""
         if self._local is not None:
-            return rows.withColumn("terms", keep_listed("tokens", set().union(*self._local.values())))
+            return rows.withColumn(name, keep_listed("tokens", set().union(*self._local.values())))
         glossary = self.terms.select(F.col("term").alias("token"), F.array("term").alias("meaning"))
-        return translate_tokens(rows, F.col("tokens"), glossary, "terms")
+        return translate_tokens(rows, F.col("tokens"), glossary, name)
 
     def term_counts(self, rows: DataFrame, *keys: str) -> DataFrame:
         """The ``hits`` of each used ``term`` per key, whatever its pillars."""

@@ -8,6 +8,7 @@ WORD_LIST_ENTRIES = "spark.pillarwatch.wordListEntries"
 _SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has more generated classes than the default cache of 100 holds, and streams repeat them.

@@ -26,7 +26,6 @@ from pillarwatch.operators.sentiment import (
 )
 from pillarwatch.schemas import BAD, COUNTER_COLUMNS, HITS, PILLARS, TABLES
 from pillarwatch.sources.models import ModelStore
-from pillarwatch.sources.scratch import materialize
 from pillarwatch.sources.stored import KeyedTable, StoredTable
 from pillarwatch.streaming.arrivals import start_aggregate, start_stream
 from pillarwatch.streaming.increments import append_by_month, touched_by
@@ -123,7 +122,7 @@ def _frozen_totals(articles: DataFrame, terms: DataFrame, model: SentimentModel,
     """A streaming aggregate of articles and counters, whose state is a row per company and period."""
     judged = classify_frozen(tokenized(with_summary(dated(articles)), "corp", period), model)
     tokens = judged.select("corp", period, "prediction", F.posexplode_outer("tokens").alias("at", "term"))
-    hits = tokens.join(materialize(Lexicon(terms).memberships()), "term", "left").fillna(0)
+    hits = tokens.join(Lexicon(terms).memberships(), "term", "left").fillna(0)
     first = F.col("at") == 0
     return hits.groupBy("corp", period).agg(
         F.count_if(first).alias("articles"),

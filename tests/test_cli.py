@@ -6,7 +6,7 @@ import pytest
 
 from pillarwatch import cli
 from tests.comparison import assert_rows
-from tests.examples import FIRST, SECOND
+from tests.examples import BAD_NEWS, FIRST, GOOD_NEWS, LABELLED, SECOND, csv_rows
 
 
 @pytest.fixture
@@ -32,6 +32,18 @@ def test_raw_files_become_a_dated_report(spark, command, tmp_path):
     assert spark.table("published_scores").count() == 2
 
 
+def test_a_backfill_trains_and_scores_from_files_with_headers(command, tmp_path):
+    labels = ["time,news,title,summary,label", *(",".join(row[1:]) for row in LABELLED)]
+    (tmp_path / "labels.csv").write_text("\n".join(labels), encoding="utf-8")
+    (tmp_path / "nouns").mkdir()
+    lines = ["time,news,title,summary", f"202101,p,t, {GOOD_NEWS}", f"202101,,, {BAD_NEWS}"]
+    (tmp_path / "nouns" / f"{SECOND}.csv").write_text("\n".join(lines), encoding="utf-8")
+
+    files = "--labelled-csv @/labels.csv --noun-csv @/nouns --noun-header"
+    command(f"backfill --months 202101 202101 {files} --models @/models --output @/results")
+    assert csv_rows(tmp_path / "results" / "series" / "slug=dara") == [[SECOND, "2021", "01", *"310103"]]
+
+
 def test_a_ready_made_query_is_printed(command, capsys):
     command("query label_audit")
     assert capsys.readouterr().out.count("ok|") == 5

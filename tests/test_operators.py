@@ -59,6 +59,26 @@ def test_counters_of_the_worked_example(news, terms, companies, model):
     assert scores.count() == 9
 
 
+def test_scores_ignore_partitioning_and_pillar_totals_ignore_the_model(spark, folder, model):
+    tables = Tables(spark, folder)
+    articles, trained = tables["noun_articles"], sentiment.train(tables["labelled_articles"])
+
+    def score(rows, judge):
+        return history_scores(rows, tables["esg_terms"], tables["companies"], MonthRange.of_year(2021), judge)
+
+    scores, totals = score(articles.coalesce(1), trained), ("corp", "time", "eg + eb", "sg + sb", "gg + gb")
+    assert_rows(score(articles.repartition(7, "title"), trained), rows_of(scores))
+    assert_rows(score(articles, model).selectExpr(*totals), rows_of(scores.selectExpr(*totals)))
+
+
+def test_a_wide_model_is_weighted_over_all_its_buckets(labelled):
+    wide = sentiment.train(labelled, width=10_000)
+    expected = features.with_buckets(cleaning.tokenized(labelled, "article_id"), wide.width)
+    under_training_idf = dict(expected.select("article_id", wide.margin()).collect())
+    refitted = _margins(labelled.withColumn("corp", F.col("news")), wide, sentiment.PER_COMPANY)
+    assert refitted == pytest.approx(under_training_idf)
+
+
 def test_a_tie_is_negative(frame):
     margins = frame("margin double", [(0.0,), (4e-10,), (6e-10,), (-1.0,)])
     assert [row[0] for row in margins.select(sentiment.verdict(F.col("margin"))).collect()] == [0, 0, 1, 0]
