@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.operators.joins import join_lookup
-from pillarwatch.sources.scratch import materialize
+from pillarwatch.sources.scratch import materialize, supersede
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,9 +17,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     The lowest nodes themselves have no row.
     """
     downward = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    edges = _stored(downward)
+    edges = materialize(_proper(downward))
     while not _are_stars(edges):
-        edges = _small_star(_large_star(edges))
+        edges = supersede(edges, _large_star(edges))
+        edges = supersede(edges, _small_star(edges))
     return edges
 
 
@@ -27,22 +28,22 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's own lowest neighbour."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
     moved = join_lookup(edges, lowest, ["root"], "left")
-    return _stored(moved.select("node", F.coalesce("lowest", "root").alias("root")))
+    return _proper(moved.select("node", F.coalesce("lowest", "root").alias("root")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the lowest of them."""
     joined = join_lookup(edges, _lowest_neighbours(edges), ["node"])
     both_ends = F.explode(F.array("node", "root")).alias("node")
-    return _stored(joined.select(both_ends, F.col("lowest").alias("root")))
+    return _proper(joined.select(both_ends, F.col("lowest").alias("root")))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
-def _stored(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("node != root").distinct())
+def _proper(edges: DataFrame) -> DataFrame:
+    return edges.where("node != root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -1,5 +1,8 @@
 """Session set-up and the two size limits that choose between join strategies."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.pillarwatch.broadcastBytes"
@@ -26,6 +29,22 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     return builder.config(map=_SESSION_OPTIONS | (options or {})).getOrCreate()
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Change SQL options for the actions in a block, and put them back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured, uncompressed size of a table that is sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))

@@ -7,9 +7,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pillarwatch.settings import session_options
+from pillarwatch.sources import filesystem
+
+# Once a table is written, the shuffles behind it will never be read again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
@@ -24,8 +33,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    with session_options(spark, _FREE_SHUFFLES):
+        rows.write.parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _own_folders[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free tables that :func:`materialize` returned and nothing will read again. Any other is left alone."""
+    for table in tables:
+        if folder := _own_folders.pop(table, None):
+            hadoop, location = filesystem.resolve(table.sparkSession, folder)
+            hadoop.delete(location, True)
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """One step of a loop: materialize ``rows``, then free the ``table`` that they replace."""
+    successor = materialize(rows)
+    discard(table)
+    return successor
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
