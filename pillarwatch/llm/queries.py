@@ -9,10 +9,19 @@ from pyspark.sql import functions as F
 
 from pillarwatch.llm import pii
 from pillarwatch.llm.decontamination import find_contamination
+from pillarwatch.llm.embedding_dedup import near_duplicate_vectors
+from pillarwatch.llm.html_extraction import extract_main_text
+from pillarwatch.llm.jaccard_join import similar_documents
 from pillarwatch.llm.line_dedup import remove_repeated_lines
+from pillarwatch.llm.packing import pack_documents
+from pillarwatch.llm.quality import score_quality, train_quality_model
 from pillarwatch.llm.substring_dedup import remove_repeated_passages
 from pillarwatch.llm.suffix_dedup import remove_repeated_strings
 
+# Below one half, as losing a good document costs more than keeping a poor one.
+LOWEST_GOOD_SCORE = 0.3
+_FOLDS = 5
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``."""
@@ -32,6 +41,20 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return result.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def quality_verdicts(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Score ``docs`` with a model that has not seen the labels of the fifth of all ids that is ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
+    scores = score_quality(docs, train_quality_model(labelled_docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= LOWEST_GOOD_SCORE).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was held out for measuring them."""
+    docs = read_table(spark, folder, "documents")
+    return quality_verdicts(docs, docs, read_table(spark, folder, "labels"))
+
+
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document quotes benchmark items, and which."""
     result = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -45,6 +68,11 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, and the one that is kept of its component."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the lines that an earlier one has, and its keep bitmap."""
     result = remove_repeated_lines(read_table(spark, folder, "documents"))
@@ -67,3 +95,23 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(of_kinds(*evident)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's links at a similarity of 0.8 or more over five-word shingles, and its class."""
+    return similar_documents(read_table(spark, folder, "documents"))
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def piece_digests(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum in place of their ids."""
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def retrieval_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens."""
+    return piece_digests(pack_documents(read_table(spark, folder, "documents")))
