@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on whichever Hadoop file system a path names."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,3 +28,10 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, with its parent folders, unless it is there already."""
     filesystem, location = resolve(spark, path)
     filesystem.createNewFile(location)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, with its parent folders. Fails if it exists."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
