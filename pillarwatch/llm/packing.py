@@ -32,7 +32,7 @@ def pack_documents(
     tokenizer_file: str | None = None,
     window: int = 4096,
     end_id: int = 2,
-    shard_tokens: int = 1 << 22,
+    shard_tokens: int = 1 << 21,
     query_terms: int = 32,
 ) -> DataFrame:
     """Cut all documents into pieces and place each in a sequence of at most ``window`` tokens.

@@ -17,6 +17,7 @@ from pillarwatch.llm.packing import pack_documents
 from pillarwatch.llm.quality import score_quality, train_quality_model
 from pillarwatch.llm.substring_dedup import remove_repeated_passages
 from pillarwatch.llm.suffix_dedup import remove_repeated_strings
+from pillarwatch.sources.shipping import ship_library
 
 # Below one half, as losing a good document costs more than keeping a poor one.
 LOWEST_GOOD_SCORE = 0.3
@@ -24,7 +25,11 @@ _FOLDS = 5
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``.
+
+    Every query starts here, so this also makes sure that the executors can import the operators.
+    """
+    ship_library(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

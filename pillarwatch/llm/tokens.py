@@ -16,7 +16,7 @@ from pillarwatch.llm.batches import Batches, Texts, binaries, chunks, list_offse
 from pillarwatch.llm.hashing import LANE
 
 # The more text shares one list of distinct words, the fewer are tokenized.
-_BYTES_PER_WORD_LIST = 48 << 20
+_BYTES_PER_WORD_LIST = 16 << 20
 _WORDS_PER_CALL = 256
 
 _SPACING_PROBE = " It's  one\ttwo,\n3 four\x0bfive\x0csix\r\n(É) "
