@@ -9,7 +9,7 @@ text is treated as empty, and an empty input gives an empty output.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillarwatch.llm.corpus import one_per_id
+from pillarwatch.llm.corpus import one_per_id, without_ids
 from pillarwatch.llm.decontamination import remove_contaminated_documents
 from pillarwatch.llm.jaccard_join import similar_documents
 from pillarwatch.llm.line_dedup import keep_bitmaps, kept_lines
@@ -21,19 +21,19 @@ from pillarwatch.sources.scratch import supersede
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that was trained on the folder's labelled documents."""
     verdicts = quality_verdicts(docs, read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return _documents(docs).join(verdicts.where("predicted = 0"), "doc_id", "left_anti")
+    return without_ids(_documents(docs), verdicts.where("predicted = 0"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines that an earlier document has. Every document stays, and ``n_chars`` follows its text."""
-    marked = _documents(docs).join(keep_bitmaps(docs).select("doc_id", "keep"), "doc_id")
+    marked = _documents(docs).join(keep_bitmaps(docs).select("doc_id", "keep").hint("merge"), "doc_id")
     shortened = marked.withColumn("text", kept_lines(F.col("text"), F.col("keep"))).drop("keep")
     return shortened.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each class of similar documents."""
-    return _documents(docs).join(similar_documents(docs).where("NOT kept"), "doc_id", "left_anti")
+    return without_ids(_documents(docs), similar_documents(docs).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

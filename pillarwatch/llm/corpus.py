@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pillarwatch.operators.joins import measured_bytes
+from pillarwatch.settings import broadcast_limit
+from pillarwatch.sources.scratch import materialize
+
 
 def one_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
     """The ``key`` as a long and the ``values``, with one row for each key that is not null.
@@ -21,6 +25,13 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return one_per_id(docs, "doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
 
 
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that have a ``doc_id`` and are not ``unwanted``. Texts are shuffled only if those ids are many."""
+    ids = materialize(unwanted.select("doc_id"))
+    strategy = "broadcast" if measured_bytes(ids) <= broadcast_limit(docs.sparkSession) else "merge"
+    return docs.where("doc_id IS NOT NULL").join(ids.hint(strategy), "doc_id", "left_anti")
+
+
 def total_bytes(rows: DataFrame) -> int:
     """The size of the ``text`` column, from which operators choose how finely to split their work."""
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pillarwatch.llm.arrays import offsets_of
 from pillarwatch.llm.batches import Batches, Texts, Words, binaries, chunks
-from pillarwatch.llm.corpus import document_texts
+from pillarwatch.llm.corpus import document_texts, without_ids
 from pillarwatch.llm.hashing import LANE, hash_windows
 from pillarwatch.llm.spans import SPANS, Spans
 from pillarwatch.operators.joins import measured_bytes
@@ -49,8 +49,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
 def remove_contaminated_documents(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
     """The rows of ``docs``, unchanged, whose id :func:`find_contamination` does not call contaminated."""
-    contaminated = find_contamination(docs, benchmark, **rule).where("contaminated").select("doc_id")
-    return docs.where("doc_id IS NOT NULL").join(materialize(contaminated), "doc_id", "left_anti")
+    contaminated = find_contamination(docs, benchmark, **rule).where("contaminated")
+    return without_ids(docs, contaminated)
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:

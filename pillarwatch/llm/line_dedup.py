@@ -26,7 +26,7 @@ _LINES = "high bigint, low bigint, doc_id bigint, line int, state tinyint"
 # A line's states. An end mark follows each document's last line, so its position is the line count.
 _OPEN, _DROPPED, _END = range(3)
 
-_LINES_COMPARED_IN_TASK = 1 << 19
+_LINES_COMPARED_IN_TASK = 1 << 18
 
 
 def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
@@ -45,7 +45,7 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     """The columns of :func:`keep_bitmaps`, and ``text``: the lines that stay."""
     texts = document_texts(docs)
-    marked = _bitmaps(texts, min_length).join(texts, "doc_id")
+    marked = _bitmaps(texts, min_length).hint("merge").join(texts, "doc_id")
     return marked.withColumn("text", kept_lines(F.col("text"), F.col("keep")))
 
 
