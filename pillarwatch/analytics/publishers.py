@@ -10,7 +10,7 @@ from pillarwatch.operators.cleaning import tokenized, with_summary
 from pillarwatch.operators.joins import lookup_joiner, measured_bytes
 from pillarwatch.operators.scores import summed
 from pillarwatch.operators.sentiment import PER_COMPANY, SentimentModel, classify
-from pillarwatch.sources.scratch import materialize
+from pillarwatch.sources.scratch import materialize, supersede
 
 _MAX_ITERATIONS = 500
 
@@ -72,9 +72,9 @@ def _conjugate_gradients(
 ) -> DataFrame:
     """Solve for ``effect`` from an initial ``residual``, preconditioned by ``diagonal``."""
     r, p, q, d = (F.col(name) for name in ("residual", "direction", "product", "diagonal"))
-    state = start.withColumns({"effect": F.lit(0.0), "direction": r / d})
+    stored = state = start.withColumns({"effect": F.lit(0.0), "direction": r / d})
     for _ in range(_MAX_ITERATIONS):
-        state = materialize(with_product(state))
+        stored = state = supersede(stored, with_product(state))
         # One aggregate yields the step and also the norms of the residual after it.
         products = (p * q, r * r, r * q, q * q, r * r / d, r * q / d, q * q / d)
         pq, rr, rq, qq, rr_d, rq_d, qq_d = state.agg(*map(F.sum, products)).first()

@@ -12,7 +12,7 @@ from pillarwatch.operators.nouns import NounDictionary
 from pillarwatch.operators.ranking import top_per_group
 from pillarwatch.operators.scores import summed
 from pillarwatch.schemas import HITS, PILLARS
-from pillarwatch.sources.scratch import checkpoint, materialize
+from pillarwatch.sources.scratch import checkpoint, materialize, supersede
 
 
 def lexicon_coverage(articles: DataFrame, lexicon: Lexicon, dictionary: NounDictionary) -> DataFrame:
@@ -181,5 +181,5 @@ def propagate_pillars(
         )
         inflow = from_terms.unionByName(passed, allowMissingColumns=True)
         totals = inflow.groupBy("token").agg(*summed("degree", *names.values()))
-        scores = materialize(totals.withColumns(averaged))
+        scores = supersede(scores, totals.withColumns(averaged))
     return scores

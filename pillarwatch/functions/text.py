@@ -1,5 +1,6 @@
-"""Expressions over text. All of them compare exactly: no case folding, no normalisation."""
+"""Expressions over text. They compare exactly: no normalisation, and no case folding unless asked for."""
 
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -41,9 +42,17 @@ def fingerprint(*texts: str) -> Column:
 
 def keep_listed(tokens: str, words: Iterable[str]) -> Column:
     """The elements of the named array column that are among ``words``, repeats included."""
-    # One SQL string, as Column.isin makes several JVM calls per word. Either becomes a hash set.
-    listed = ", ".join(_sql_string(word) for word in sorted(words)) or "NULL"
-    return F.expr(f"filter(`{tokens}`, token -> token IN ({listed}))")
+    return F.expr(f"filter(`{tokens}`, token -> token IN ({_sql_list(words)}))")
+
+
+def is_listed(text: str, words: Iterable[str]) -> Column:
+    """A filter that keeps the rows whose named column is among ``words``."""
+    return F.expr(f"`{text}` IN ({_sql_list(words)})")
+
+
+def _sql_list(words: Iterable[str]) -> str:
+    """One SQL string, as Column.isin makes several JVM calls per word. Either becomes a hash set."""
+    return ", ".join(_sql_string(word) for word in sorted(words)) or "NULL"
 
 
 def _sql_string(text: str) -> str:
@@ -64,6 +73,28 @@ def windows(word: Column | str, longest: int) -> Column:
     return F.regexp_extract_all(word, F.lit(f"(?s)(?=(.{{1,{max(longest, 1)}}}))."), 1)
 
 
+def substrings(text: Column, lengths: Iterable[int]) -> Column:
+    """For each of the lengths, the list of all the text's pieces of that length, in order."""
+    pieces = (F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1) for length in lengths)
+    return F.array(*pieces).cast("array<array<string>>")
+
+
+def ascii_lower(text: Column | str) -> Column:
+    """A text with A to Z in lower case and all else as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def folder_name(name: Column | str) -> Column:
+    """A name in letters that any file system takes in any locale: other bytes become ``~`` and two hex digits."""
+    return F.replace(F.translate(F.url_encode(name), "%", "~"), F.lit("+"), F.lit("~20"))
+
+
+def from_folder_name(folder: Column) -> Column:
+    """Undo :func:`folder_name`. A name that it cannot have made is taken as it is."""
+    is_encoded = folder.rlike(r"\A(?:[A-Za-z0-9.*_-]|~[0-9A-F]{2})*+\z")
+    return F.when(is_encoded, F.url_decode(F.translate(folder, "~", "%"))).otherwise(folder)
+
+
 def label_value(label: Column | str) -> Column:
     """A hand-written label as 0 or 1: spaces and decimals are cut off, anything else is null."""
     return F.regexp_extract(label, r"\A *([01])(?:\.[0-9]+)? *\z", 1).try_cast("int")

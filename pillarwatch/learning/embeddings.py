@@ -1,6 +1,6 @@
 """Word vectors from the summaries, and each term's nearest tokens as candidate synonyms.
 
-The vectors are a low-rank factor of the matrix of positive pointwise mutual information between
+The vectors are a low-rank factor of the matrix of smoothed pointwise mutual information between
 nearby tokens (Levy and Goldberg, 2014), found by randomized subspace iteration (Halko et al., 2011).
 Unlike Word2Vec this is all joins and sums: no machine ever holds the vocabulary, and the result
 doesn't depend on the number of partitions.
@@ -17,20 +17,23 @@ from pillarwatch.analytics.vocabulary import neighbour_weights
 from pillarwatch.operators.joins import join_lookup, lookup_joiner, measured_bytes
 from pillarwatch.operators.lexicon import Lexicon
 from pillarwatch.operators.ranking import top_per_group
-from pillarwatch.sources.scratch import materialize
+from pillarwatch.sources.scratch import discard, materialize, supersede
 
 _TERMS_PER_PASS = 2048
+_MEETINGS_TO_BELIEVE = 2
 
 
 def word_vectors(articles: DataFrame, dimensions: int = 24, reach: int = 3, iterations: int = 2) -> DataFrame:
-    """A unit ``vector`` for every ``token`` that repeatedly has the same neighbour within ``reach``."""
+    """A unit ``vector`` for every ``token`` that has any other token within ``reach``."""
     matrix = materialize(_mutual_information(articles, reach))
     random_signs = [F.signum(F.xxhash64(F.lit(axis), "neighbour")) for axis in range(dimensions)]
-    vectors = _multiply(matrix, random_signs)
+    vectors = materialize(_multiply(matrix, random_signs))
     join_vectors = lookup_joiner(matrix, ["neighbour"], measured_bytes(vectors))
     for _ in range(iterations):
         basis = vectors.select(F.col("token").alias("neighbour"), _whitened(vectors, dimensions).alias("basis"))
-        vectors = _multiply(join_vectors(basis), [F.col("basis")[axis] for axis in range(dimensions)])
+        axes = [F.col("basis")[axis] for axis in range(dimensions)]
+        vectors = supersede(vectors, _multiply(join_vectors(basis), axes))
+    discard(matrix)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     unit = F.transform("vector", lambda value: value / F.col("norm"))
     return vectors.withColumn("norm", norm).where("norm > 0").select("token", unit.alias("vector"))
@@ -40,17 +43,19 @@ def _mutual_information(articles: DataFrame, reach: int) -> DataFrame:
     edges = materialize(neighbour_weights(articles, reach))
     degrees = materialize(edges.groupBy("token").agg(F.sum("weight").cast("double").alias("degree")))
     total = degrees.agg(F.sum("degree")).first()[0] or 0.0
-    # Every count is lessened by one. A single meeting is no evidence, yet between rare tokens it
-    # would have the highest information of all.
-    repeated = join_lookup(edges.where("weight > 1"), degrees, ["token"])
-    repeated = join_lookup(repeated, degrees.toDF("neighbour", "neighbour_degree"), ["neighbour"])
-    information = F.log((F.col("weight") - 1) * total / F.col("degree") / F.col("neighbour_degree"))
-    return repeated.select("token", "neighbour", information.alias("value")).where("value > 0")
+    pairs = join_lookup(edges, degrees, ["token"])
+    pairs = join_lookup(pairs, degrees.toDF("neighbour", "neighbour_degree"), ["neighbour"])
+    seen, by_chance = F.col("weight"), F.col("degree") * F.col("neighbour_degree") / total
+    # Every pair keeps a positive value. A single meeting of two rare tokens would have the highest
+    # information of all, so a pair is believed only as far as it recurs.
+    information = F.log1p(F.pow(seen / by_chance, 2)) / 2
+    belief = F.pow(seen / (seen + _MEETINGS_TO_BELIEVE), 2)
+    return pairs.select("token", "neighbour", (information * belief).alias("value"))
 
 
 def _multiply(matrix: DataFrame, axes: list[Column]) -> DataFrame:
     sums = F.array(*(F.sum(F.col("value") * axis) for axis in axes))
-    return materialize(matrix.groupBy("token").agg(sums.alias("vector")))
+    return matrix.groupBy("token").agg(sums.alias("vector"))
 
 
 def _whitened(vectors: DataFrame, dimensions: int) -> Column:
@@ -85,7 +90,7 @@ def term_neighbours(vectors: DataFrame, lexicon: Lexicon, count: int = 10) -> Da
     for index in range(slices):
         chosen = anchors.where(F.pmod(F.xxhash64("token"), F.lit(slices)) == index).toArrow()
         best = _best_per_task(vectors, chosen, count + 1)
-        found = best if found is None else materialize(found.unionByName(best))
+        found = best if found is None else supersede(found, found.unionByName(best))
     order = [F.desc("similarity"), "token"]
     nearest = top_per_group(found.where("term != token"), ["term"], order, count, "neighbour_rank")
     marked = nearest.join(terms, "token", "left").fillna(False)

@@ -15,11 +15,14 @@ from pillarwatch.functions.text import TOKEN
 from pillarwatch.operators.cleaning import training_rows, with_summary
 from pillarwatch.sources.scratch import materialize
 
+_ITERATION_LIMIT = 2000
+
 
 def train_logistic(labelled: DataFrame, path: str, width: int = 1 << 17, penalty: float = 8.0) -> None:
     """Fit on the usable labelled rows and save the pipeline, feature settings included, to a new path.
 
     ``penalty`` weighs the squared coefficients against the summed loss, so it fades with more data.
+    A fit that does not converge fails and saves nothing.
     """
     rows = materialize(training_rows(labelled).select("summary", "label"))
     total, positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -28,9 +31,12 @@ def train_logistic(labelled: DataFrame, path: str, width: int = 1 << 17, penalty
     stages = [
         RegexTokenizer(inputCol="summary", outputCol="tokens", pattern=TOKEN, gaps=False, toLowercase=False),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True),
-        LogisticRegression(regParam=penalty / total, standardization=False, maxIter=20, tol=1e-4),
+        LogisticRegression(regParam=penalty / total, standardization=False, maxIter=_ITERATION_LIMIT, tol=1e-4),
     ]
-    Pipeline(stages=stages).fit(rows).save(path)
+    fitted = Pipeline(stages=stages).fit(rows)
+    if fitted.stages[-1].summary.totalIterations >= _ITERATION_LIMIT:
+        raise RuntimeError(f"the coefficients did not settle in {_ITERATION_LIMIT} iterations")
+    fitted.save(path)
 
 
 def predict_logistic(articles: DataFrame, path: str) -> DataFrame:

@@ -8,9 +8,10 @@ that starts with punctuation. Here the corpus's distinct words are analysed once
 3. Predicate endings are those of many recurring words that never take a particle.
 4. Each other word is cut into the cheapest sequence of nouns and a final particle.
 
-The analyses are then joined back to the text.
+All that is learnt stays in tables, of any size. The analyses are then joined back to the text.
 """
 
+import math
 import sys
 from collections import defaultdict
 
@@ -19,11 +20,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pillarwatch.functions.text import fingerprint, join_tokens, prefixes, tokenize, windows
+from pillarwatch.functions.text import fingerprint, join_tokens, substrings, tokenize
 from pillarwatch.operators.cleaning import token_rows
 from pillarwatch.operators.joins import join_lookup
 from pillarwatch.operators.nouns import NounDictionary
-from pillarwatch.operators.word_lists import translate_tokens
+from pillarwatch.operators.word_lists import translate_tokens, word_lengths
 from pillarwatch.sources.scratch import materialize
 
 # The helpers travel with the query, so executors need not have the package installed.
@@ -33,9 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _WORD = r"(?<![\p{L}\p{N}])\p{L}[\p{L}\p{N}]*+(?:[&-][\p{L}\p{N}]++)*+"
 _PARTICLE_SHARE = 0.03
 _MIN_EVIDENCE = 3
-_MOST_ENDINGS = 256
 _PREDICATE_LENGTH = 2
-_LONGEST_UNLISTED = 32
 
 # Two listed nouns are cheaper than one learnt noun, so compounds split; guessing is dearest.
 _PARTICLE_COST, _LISTED_COST, _LEARNT_COST, _GUESS_COST, _GUESS_COST_PER_LETTER = 0.4, 1.0, 2.5, 3.0, 0.5
@@ -56,59 +55,60 @@ def analyse_summaries(articles: DataFrame, dictionary: NounDictionary) -> DataFr
 def analyse_words(words: DataFrame, dictionary: NounDictionary) -> DataFrame:
     """The ``nouns`` of each distinct ``word``, given with its ``count`` in the corpus."""
     particles = learn_particles(words, dictionary)
+    keyed = materialize(_with_stops(words.withColumn("key", fingerprint("word")), particles))
     listed = dictionary.nouns.withColumn("cost", F.lit(_LISTED_COST))
-    learnt = _inflected_stems(words, particles).withColumn("cost", F.lit(_LEARNT_COST))
-    nouns = listed.unionByName(learnt).groupBy("noun").agg(F.min("cost").alias("cost"))
+    learnt = _inflected_stems(keyed).withColumn("cost", F.lit(_LEARNT_COST))
+    nouns = materialize(listed.unionByName(learnt).groupBy("noun").agg(F.min("cost").alias("cost")))
 
-    longest = max(dictionary.longest(), _LONGEST_UNLISTED)
-    keyed = words.withColumn("key", fingerprint("word"))
-    starts = keyed.select("key", F.posexplode(windows("word", longest)).alias("start", "window"))
-    pieces = starts.select("key", "start", F.explode(prefixes(F.col("window"), longest)).alias("noun"))
+    by_length = keyed.select("key", F.explode(substrings(F.col("word"), word_lengths(nouns, "noun"))).alias("pieces"))
+    pieces = by_length.select("key", F.posexplode("pieces").alias("start", "noun"))
     span = F.struct("start", (F.col("start") + F.length("noun")).alias("end"), "cost")
     spans = join_lookup(pieces, nouns, ["noun"]).groupBy("key").agg(F.collect_list(span).alias("spans"))
-    charted = materialize(
-        keyed.join(spans, "key", "left").select("word", "count", F.coalesce("spans", F.array()).alias("spans"))
-    )
-    predicates = _learn_predicates(charted, particles)
+    chart = {"spans": F.coalesce("spans", F.array()), "ending": F.right("word", F.lit(_PREDICATE_LENGTH))}
+    charted = materialize(keyed.join(spans, "key", "left").withColumns(chart))
+    predicates = _learn_predicates(charted, particles).withColumn("like_predicate", F.lit(True))
+    judged = join_lookup(charted, predicates, ["ending"], "left").fillna({"like_predicate": False})
 
     @F.pandas_udf("array<string>")
-    def nouns_of(texts: pd.Series, found: pd.Series) -> pd.Series:
-        return pd.Series([segment(word, known, particles, predicates) for word, known in zip(texts, found)])
+    def nouns_of(word: pd.Series, spans: pd.Series, stops: pd.Series, like_predicate: pd.Series) -> pd.Series:
+        return pd.Series(map(segment, word, spans, stops, like_predicate))
 
-    return charted.select("word", nouns_of("word", "spans").alias("nouns"))
+    return judged.select("word", nouns_of("word", "spans", "stops", "like_predicate").alias("nouns"))
 
 
-def learn_particles(words: DataFrame, dictionary: NounDictionary) -> list[str]:
-    """The endings that follow a good share of all the dictionary nouns that the corpus uses."""
+def learn_particles(words: DataFrame, dictionary: NounDictionary) -> DataFrame:
+    """Each ``ending`` that follows a good share of all the dictionary nouns that the corpus uses."""
     stem = F.get("nouns", 0)
     ending = F.substr("word", F.length(stem) + 1)
     matched = dictionary.with_nouns(words, "word")
     split = materialize(matched.select(stem.alias("stem"), ending.alias("ending")).dropna())
     needed = max(_MIN_EVIDENCE, _PARTICLE_SHARE * split.select("stem").distinct().count())
-    return _common_endings(split.where("ending != ''"), needed)
+    return materialize(_common_endings(split.where("ending != ''"), needed))
 
 
-def _inflected_stems(words: DataFrame, particles: list[str]) -> DataFrame:
-    endings = F.filter(F.lit(["", *particles]), F.col("word").endswith)
-    stem = F.left("word", F.length("word") - F.length("ending")).alias("noun")
-    stems = words.withColumn("ending", F.explode(endings)).select(stem)
-    plausible = stems.where(F.length("noun").between(2, _LONGEST_UNLISTED))
-    return plausible.groupBy("noun").count().where("count > 1").select("noun")
+def _with_stops(words: DataFrame, particles: DataFrame) -> DataFrame:
+    """Add ``stops``, the positions where a word's nouns may end: its own end, and before any final particle."""
+    lengths = F.lit(word_lengths(particles, "ending")).cast("array<int>")
+    size = F.length("word")
+    tails = words.withColumn("tail", F.explode(F.filter(lengths, lambda length: length <= size)))
+    endings = tails.select("key", (size - F.col("tail")).alias("stop"), F.right("word", "tail").alias("ending"))
+    found = join_lookup(endings, particles, ["ending"]).groupBy("key").agg(F.collect_list("stop").alias("stops"))
+    return words.join(found, "key", "left").withColumn("stops", F.array_append(F.coalesce("stops", F.array()), size))
 
 
-def _learn_predicates(charted: DataFrame, particles: list[str]) -> list[str]:
-    def closes_word(span: Column) -> Column:
-        return F.substr("word", span["end"] + 1).isin("", *particles)
+def _inflected_stems(words: DataFrame) -> DataFrame:
+    stems = words.select(F.explode(F.transform("stops", lambda stop: F.left("word", stop))).alias("noun"))
+    return stems.where(F.length("noun") > 1).groupBy("noun").count().where("count > 1").select("noun")
 
+
+def _learn_predicates(charted: DataFrame, particles: DataFrame) -> DataFrame:
     recurring = charted.where((F.col("count") > 1) & (F.length("word") > _PREDICATE_LENGTH))
-    unexplained = recurring.where(~F.exists("spans", closes_word))
-    endings = unexplained.select(F.right("word", F.lit(_PREDICATE_LENGTH)).alias("ending"))
-    return [ending for ending in _common_endings(endings, _MIN_EVIDENCE) if ending not in particles]
+    unexplained = recurring.where(~F.arrays_overlap("spans.end", "stops"))
+    return _common_endings(unexplained, _MIN_EVIDENCE).join(particles, "ending", "left_anti")
 
 
-def _common_endings(rows: DataFrame, needed: float) -> list[str]:
-    common = rows.groupBy("ending").count().where(F.col("count") >= needed)
-    return [row.ending for row in common.orderBy(F.desc("count"), "ending").take(_MOST_ENDINGS)]
+def _common_endings(rows: DataFrame, needed: float) -> DataFrame:
+    return rows.groupBy("ending").count().where(F.col("count") >= needed).select("ending")
 
 
 def _composed(text: str) -> Column:
@@ -119,33 +119,29 @@ def _composed(text: str) -> Column:
     return compose(text)
 
 
-def segment(word: str, spans: list[dict], particles: list[str], predicates: list[str]) -> list[str]:
-    """The cheapest cut of a word into nouns and a last particle. A predicate gives at most its listed stem.
+def segment(word: str, spans: list[dict], stops: list[int], like_predicate: bool) -> list[str]:
+    """The cheapest cut of a word into nouns up to one of its ``stops``. A predicate gives at most its listed stem.
 
     ``spans`` are the known nouns inside the word, each with ``start``, ``end`` and ``cost``.
     """
-    stops = {len(word) - len(p): _PARTICLE_COST for p in particles if word.endswith(p)} | {len(word): 0.0}
     known = defaultdict(dict)
     for span in spans:
         known[span["end"]][span["start"]] = span["cost"]
-    if word.endswith(tuple(predicates)) and not any(known[stop] for stop in stops):
+    if like_predicate and not any(known[stop] for stop in stops):
         stem = word[:-_PREDICATE_LENGTH]
         return [stem] if known[len(stem)].get(0) == _LISTED_COST else []
 
-    # By end position: the cost of the cheapest cut up to there, and where its last noun starts.
-    best = {0: (0.0, 0)}
+    # By end position: the cost of the cheapest cut up to there, and where its last noun starts. A guess
+    # has at least two letters and pays for each, so its best start so far is all that needs keeping.
+    best, guess = [(0.0, 0)], (math.inf, 0)
     for end in range(1, len(word) + 1):
-        guesses = {
-            start: _GUESS_COST + _GUESS_COST_PER_LETTER * (end - start)
-            for start in range(max(0, end - _LONGEST_UNLISTED), end - 1)
-        }
-        options = [(best[start][0] + cost, start) for start, cost in (guesses | known[end]).items() if start in best]
-        if options:
-            best[end] = min(options)
-
-    _, end = min(((best[stop][0] + cost, stop) for stop, cost in stops.items() if stop in best), default=(0, 0))
+        guessed = (guess[0] + _GUESS_COST + _GUESS_COST_PER_LETTER * end, guess[1])
+        best.append(min([guessed, *((best[start][0] + cost, start) for start, cost in known[end].items())]))
+        guess = min(guess, (best[end - 1][0] - _GUESS_COST_PER_LETTER * (end - 1), end - 1))
+
+    cost, end = min((best[stop][0] + _PARTICLE_COST * (stop < len(word)), stop) for stop in stops)
     nouns = []
-    while end:
+    while end and cost < math.inf:
         nouns.append(word[best[end][1] : end])
         end = best[end][1]
     return nouns[::-1]

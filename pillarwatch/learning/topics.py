@@ -1,20 +1,41 @@
-"""The themes of negative news, found by latent Dirichlet allocation instead of fixed term lists."""
+"""The themes of negative news, learnt from the text instead of fixed term lists.
+
+A summary is short, so it is taken to have one theme. Each of its tokens comes either from that theme or
+from the language of all the news, which absorbs the words that belong to every theme. The model is
+fitted by expectation maximization, and every step reads all tokens of all articles. Tokens are hashed,
+so the model's size is fixed; the keywords are recovered from the text afterwards.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pillarwatch.functions.vectors import vector_literal
 from pillarwatch.operators.cleaning import tokenized, with_summary
+from pillarwatch.operators.joins import join_lookup
+from pillarwatch.operators.ranking import top_per_group
 from pillarwatch.operators.sentiment import NEGATIVE, PER_COMPANY, SentimentModel, classify
-from pillarwatch.sources.scratch import materialize
+from pillarwatch.sources.scratch import materialize, supersede
+from pillarwatch.sources.shipping import ship_library
 
-_SCHEMA = "corp string, topic int, keywords string, articles bigint, share double"
 _KEYWORDS = 8
-_STEPS = 20
-_ARTICLES_PER_STEP = 2_000
+_COMMON_SHARE = 0.7
+_ITERATION_LIMIT = 1000
+# Stands for the log-likelihood among the buckets' sums.
+_FIT_ROW = -1
+
+
+class _Themes(NamedTuple):
+    """The used buckets in order, and for each its log probability under every theme."""
+
+    buckets: np.ndarray
+    log_probabilities: np.ndarray
 
 
 def negative_topics(articles: DataFrame, model: SentimentModel, topics: int = 8) -> DataFrame:
@@ -23,51 +44,96 @@ def negative_topics(articles: DataFrame, model: SentimentModel, topics: int = 8)
     return topic_mix(judged.where(F.col("prediction") == NEGATIVE), topics)
 
 
-def topic_mix(
-    articles: DataFrame, topics: int, vocabulary_size: int = 4096, max_share: float = 0.05, seed: int = 1
-) -> DataFrame:
+def topic_mix(articles: DataFrame, topics: int, width: int = 1 << 20, tolerance: float = 5e-4) -> DataFrame:
     """Per company and ``topic``: its ``keywords``, the ``articles`` it leads, and its mean ``share``.
 
-    A company's shares add up to 1. Topics are made of the most widespread tokens, leaving out those
-    in over ``max_share`` of the articles, which belong to every theme. An article with none of them
-    counts equally for all topics and leads none.
+    A company's shares add up to 1. An article without tokens counts equally for all topics and leads none.
+    The fit ends when the gain in log-likelihood per token is falling and below ``tolerance``.
     """
-    documents = materialize(tokenized(articles, "corp"))
-    total = documents.count()
-    widespread = (
-        documents.select(F.explode(F.array_distinct("tokens")).alias("token"))
-        .groupBy("token")
-        .count()
-        .where(F.col("count") <= max(max_share * total, 2))
-        .orderBy(F.desc("count"), "token")
-    )
-    vocabulary = [row.token for row in widespread.take(vocabulary_size)]
-    if not vocabulary:
-        return articles.sparkSession.createDataFrame([], _SCHEMA)
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(documents)
-    # The steps add up to one pass over a large corpus, and to several over a small one.
-    step_share = min(1.0, max(1 / _STEPS, _ARTICLES_PER_STEP / total))
-    lda = LDA(k=topics, maxIter=_STEPS, subsamplingRate=step_share, learningOffset=1.0, seed=seed)
-    fitted = lda.fit(vectors)
-    keywords = F.lit(_keywords(fitted.topicsMatrix().toArray(), vocabulary))
-
-    weight, strongest = F.col("weight"), F.col("strongest")
-    return (
-        fitted.transform(vectors)
-        .select("corp", vector_to_array("topicDistribution").alias("mix"))
-        .select("corp", F.array_max("mix").alias("strongest"), F.posexplode_outer("mix").alias("topic", "weight"))
+    spark = articles.sparkSession
+    ship_library(spark)
+    buckets = F.transform("tokens", lambda token: F.pmod(F.xxhash64(token), F.lit(width)))
+    documents = materialize(tokenized(articles, "corp").withColumn("buckets", buckets))
+    themes = spark.sparkContext.broadcast(_fit(documents.select("buckets"), topics, tolerance))
+
+    @F.arrow_udf("array<double>")
+    def mix_of(buckets: pa.Array) -> pa.Array:
+        mixes = _posteriors(themes.value, buckets)[0]
+        return pa.ListArray.from_arrays(np.arange(len(mixes) + 1) * topics, mixes.ravel())
+
+    judged = supersede(documents, documents.select("corp", "tokens", mix_of("buckets").alias("mix")))
+    leader = F.when(F.size("tokens") > 0, F.array_position("mix", F.array_max("mix")) - 1)
+    shares = (
+        judged.select("corp", leader.alias("leader"), F.posexplode("mix").alias("topic", "weight"))
         .groupBy("corp", "topic")
-        .agg(
-            F.count_if((weight == strongest) & (weight > 0)).alias("articles"),
-            F.avg(F.when(strongest > 0, weight).otherwise(1 / topics)).alias("share"),
-        )
-        .select("corp", "topic", keywords[F.col("topic")].alias("keywords"), "articles", "share")
+        .agg(F.count_if(F.col("topic") == F.col("leader")).alias("articles"), F.avg("weight").alias("share"))
     )
+    named = join_lookup(shares, _keywords(judged, topics), ["topic"], "left").fillna({"keywords": ""})
+    return named.select("corp", "topic", "keywords", "articles", "share")
+
+
+def _fit(documents: DataFrame, topics: int, tolerance: float) -> _Themes:
+    totals = documents.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().toArrow()
+    buckets, counts = (column.to_numpy() for column in totals.sort_by("bucket").columns)
+    if not len(buckets):
+        return _Themes(buckets, np.zeros((0, topics)))
+    common = (counts / counts.sum())[:, None]
+    own = common * np.random.default_rng(0).uniform(0.5, 1.5, (len(buckets), topics))
+    fit, gain = -np.inf, -np.inf
+    for _ in range(_ITERATION_LIMIT):
+        own *= (1 - _COMMON_SHARE) / own.sum(axis=0)
+        probabilities = own + _COMMON_SHARE * common
+        themes = _Themes(buckets, np.log(probabilities))
+        log_likelihood, expected = _expectations(documents, themes)
+        new_gain = (log_likelihood - fit) / counts.sum()
+        # The first gains are small too, while the themes are still drawing apart.
+        if new_gain < tolerance and new_gain <= gain < np.inf:
+            return themes
+        fit, gain = log_likelihood, new_gain
+        own = expected * own / probabilities + common
+    raise RuntimeError(f"the topics did not settle in {_ITERATION_LIMIT} iterations")
+
+
+def _expectations(documents: DataFrame, themes: _Themes) -> tuple[float, np.ndarray]:
+    """The corpus's log-likelihood, and each bucket's expected occurrences in the articles of each theme."""
+    names = [f"topic_{topic}" for topic in range(themes.log_probabilities.shape[1])]
+    shared = documents.sparkSession.sparkContext.broadcast(themes)
+    schema = ", ".join(["bucket bigint", *(f"{name} double" for name in names)])
+    sums = documents.mapInArrow(partial(_task_sums, shared, names), schema).groupBy("bucket").sum(*names).toArrow()
+    shared.destroy()
+    table = np.column_stack(sums.sort_by("bucket").columns[1:])
+    return table[0, 0], table[1:]
+
+
+def _task_sums(themes: Broadcast, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    buckets = themes.value.buckets
+    sums = np.zeros((len(names), len(buckets) + 1))
+    for batch in batches:
+        mixes, log_likelihood, rows, places = _posteriors(themes.value, batch["buckets"])
+        sums[:, 0] += log_likelihood
+        sums[:, 1:] += [np.bincount(places, weights[rows], len(buckets)) for weights in mixes.T]
+    table = pa.record_batch([np.append(_FIT_ROW, buckets), *sums], ["bucket", *names])
+    yield table.filter(np.append(True, sums[:, 1:].any(axis=0)))
+
+
+def _posteriors(themes: _Themes, buckets: pa.Array) -> tuple[np.ndarray, float, np.ndarray, np.ndarray]:
+    """The articles' mixes and log-likelihood; and for each token, its article and its bucket's place."""
+    rows = np.repeat(np.arange(len(buckets)), buckets.value_lengths())
+    places = np.searchsorted(themes.buckets, buckets.flatten())
+    scores = np.column_stack([np.bincount(rows, theme[places], len(buckets)) for theme in themes.log_probabilities.T])
+    totals = np.logaddexp.reduce(scores.astype(float), axis=1, keepdims=True)
+    return np.exp(scores - totals), totals.sum(), rows, places
 
 
-def _keywords(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each column of token weights, the tokens that set it most apart from the whole corpus."""
-    within, overall = weights / weights.sum(axis=0), weights.sum(axis=1, keepdims=True) / weights.sum()
-    ranked = np.argsort(-within * np.log(within / overall), axis=0)
-    return [" ".join(vocabulary[index] for index in best) for best in ranked[:_KEYWORDS].T]
+def _keywords(judged: DataFrame, topics: int) -> DataFrame:
+    """For each topic, the tokens that set its articles most apart from all articles."""
+    occurrences = judged.select("mix", F.explode("tokens").alias("token")).groupBy("token")
+    by_topic = F.array(*(F.sum(F.col("mix")[topic]) for topic in range(topics)))
+    tokens = materialize(occurrences.agg(F.count("*").alias("count"), by_topic.alias("counts")))
+    sizes = tokens.agg(*(F.zeroifnull(F.sum(F.col("counts")[topic])) for topic in range(topics))).first()
+    within = F.col("expected") / vector_literal(sizes)[F.col("topic")]
+    distinction = within * F.log(within * sum(sizes) / F.col("count"))
+    rows = tokens.select("token", "count", F.posexplode("counts").alias("topic", "expected")).where("expected > 0")
+    best = top_per_group(rows, ["topic"], [F.round(distinction, 12).desc(), "token"], _KEYWORDS, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "token")))["token"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("keywords"))

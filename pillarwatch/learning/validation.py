@@ -6,12 +6,14 @@ trial's model is a sum of parts. All trials are then judged together in one more
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.text import hash_bucket
+from pillarwatch.functions.vectors import vector_literal
 from pillarwatch.operators.cleaning import dated, tokenized, training_rows
 from pillarwatch.operators.features import WIDTH, with_buckets
 from pillarwatch.operators.joins import lookup_joiner
@@ -35,7 +37,7 @@ _TRIAL = pa.schema(
         "smoothing": pa.float64(),
         "trained": pa.int64(),
         "bias": pa.float64(),
-        "pull": pa.list_(pa.float64()),
+        "first_pull": pa.int32(),
     }
 )
 _OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
@@ -107,15 +109,18 @@ def _hashed(rows: DataFrame, part: Column, width: int) -> DataFrame:
 def _trial(part: int, training: BucketCounts, tested: BucketCounts, smoothing: float) -> dict:
     """A model folded together with the idf of the part that it is tested on."""
     model = SentimentModel.fit(training, smoothing)
-    values = (part, model.width, smoothing, training.documents.sum(), model.bias, model.pull * tested.idf)
-    return dict(zip(_TRIAL.names, values))
+    setting = {"part": part, "width": model.width, "smoothing": smoothing}
+    return setting | {"trained": training.documents.sum(), "bias": model.bias, "pull": model.pull * tested.idf}
 
 
 def _judge(hashed: DataFrame, trials: list[dict]) -> DataFrame:
     """One row per trial with its outcomes, which are zeros if its part has no rows."""
-    local = pa.Table.from_pylist(trials, _TRIAL)
+    # All trials' weights are one constant, so that a row is joined to a position in it, not to an array.
+    pulls = vector_literal(chain(*(trial["pull"] for trial in trials), [0.0]))
+    firsts = accumulate((trial["width"] for trial in trials), initial=0)
+    local = pa.Table.from_pylist([trial | {"first_pull": first} for trial, first in zip(trials, firsts)], _TRIAL)
     table = hashed.sparkSession.createDataFrame(local)
-    margin = F.aggregate("buckets", "bias", lambda total, b: total + F.col("pull")[b % F.col("width")])
+    margin = F.aggregate("buckets", "bias", lambda total, b: total + pulls[F.col("first_pull") + b % F.col("width")])
     judged = lookup_joiner(hashed, ["part"], local.nbytes)(table).withColumn("prediction", verdict(margin))
     key = ["part", "width", "smoothing"]
     outcomes = judged.groupBy(key).agg(

@@ -66,6 +66,15 @@ def corpus_idf(hashed: DataFrame, corpus: Sequence[str]) -> DataFrame:
 
     Buckets that the corpus never uses are never looked up; they are 0 or past the array's end.
     """
+    return _idf_entries(hashed, corpus).select(*corpus, densify(F.col("entries")).alias("idf"))
+
+
+def idf_rows(hashed: DataFrame, corpus: Sequence[str]) -> DataFrame:
+    """One row per corpus and used ``bucket`` with its ``idf``, which is 0 if every article holds it."""
+    return _idf_entries(hashed, corpus).select(*corpus, F.inline("entries").alias("bucket", "idf"))
+
+
+def _idf_entries(hashed: DataFrame, corpus: Sequence[str]) -> DataFrame:
     # Every article holds the extra bucket -1, which so counts the documents in the same pass.
     used = F.explode(F.array_union(F.array(F.lit(-1)), "buckets")).alias("bucket")
     holders = hashed.select(*corpus, used).groupBy(*corpus, "bucket").count()
@@ -79,7 +88,6 @@ def corpus_idf(hashed: DataFrame, corpus: Sequence[str]) -> DataFrame:
         holders.groupBy(*corpus)
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("counts"))
         .select(*corpus, F.transform(F.slice(counts, 2, F.size(counts)), entry).alias("entries"))
-        .select(*corpus, densify(F.col("entries")).alias("idf"))
     )
 
 

@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pillarwatch.functions.text import is_listed
 from pillarwatch.operators.joins import join_lookup
 from pillarwatch.settings import word_list_limit
 from pillarwatch.sources.scratch import materialize
@@ -22,6 +23,20 @@ def small_word_list(entries: DataFrame, word: str) -> pa.Table | None:
     return table if len(table) <= limit and not table[word].null_count else None
 
 
+def where_listed(rows: DataFrame, entries: DataFrame, word: str) -> DataFrame:
+    """The rows whose ``word`` column is among those of ``entries``. A small list becomes a filter in the scan."""
+    local = small_word_list(entries.select(word), word)
+    if local is None:
+        return join_lookup(rows, entries.select(word).distinct(), [word], "left_semi")
+    return rows.where(is_listed(word, local[word].to_pylist()))
+
+
+def word_lengths(entries: DataFrame, word: str) -> list[int]:
+    """The lengths that a list's non-empty words have. They are fewer than the root of twice its letters."""
+    lengths = entries.select(F.length(word).alias("length")).where("length > 0").distinct()
+    return sorted(row.length for row in lengths.collect())
+
+
 def translate_tokens(rows: DataFrame, tokens: Column, glossary: DataFrame, result: str) -> DataFrame:
     """Add ``result``: each row's tokens replaced, in order, through a glossary of any size.
 

@@ -162,9 +162,8 @@ def hashing_tf(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def idf_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Each company's idf of the buckets that tell its articles apart."""
-    fitted = features.corpus_idf(features.with_buckets(_tokenized(spark, folder, "corp")), ["corp"])
-    return fitted.select("corp", F.posexplode_outer("idf").alias("bucket", "idf")).where("idf > 0")
+    """Each company's idf of every bucket that its articles use."""
+    return features.idf_rows(features.with_buckets(_tokenized(spark, folder, "corp")), ["corp"])
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,7 +52,7 @@ SELECT corp, pillar, term, count(*) AS hits
 FROM {sql.token_rows("noun_articles")} JOIN (SELECT DISTINCT * FROM esg_terms) ON token = term GROUP BY ALL"""
 
 HASHING_TF = f"WITH {_FEATURES} SELECT article_id, bucket, tf FROM used_tf"
-IDF_FIT = f"WITH {_FEATURES} SELECT DISTINCT corpus AS corp, bucket, idf FROM used_features WHERE idf > 0"
+IDF_FIT = f"WITH {_FEATURES} SELECT DISTINCT corpus AS corp, bucket, idf FROM used_features"
 
 TRAINING_SET = f"""
 WITH {sql.MODEL} SELECT article_id, label, bucket, weight FROM training JOIN training_features USING (article_id)"""

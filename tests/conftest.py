@@ -48,11 +48,19 @@ def frame(spark) -> Callable[[str, Sequence[tuple]], DataFrame]:
 
 
 @pytest.fixture(scope="session")
-def folder(tmp_path_factory) -> str:
+def sample_tables() -> str:
+    """The folder that holds the sample tables in ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def folder(sample_tables, tmp_path_factory) -> str:
     """The smallest given tables, with odd rows added to each."""
     target = tmp_path_factory.mktemp("tables")
     for name in TABLES:
-        given = pq.read_table(f"{os.environ['TEST_DATA_DIR']}/sf0.001/{name}.parquet")
+        given = pq.read_table(f"{sample_tables}/sf0.001/{name}.parquet")
         schema = pa.schema([field.with_nullable(True) for field in given.schema])
         odd = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in ODD_ROWS[name]], schema)
         pq.write_table(pa.concat_tables([given.cast(schema), odd]), target / f"{name}.parquet")
@@ -60,9 +68,9 @@ def folder(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def larger_folder() -> str:
+def larger_folder(sample_tables) -> str:
     """Tables with enough rows for statistical claims."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{sample_tables}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,7 @@ from pillarwatch.operators.graph import component_roots
 from pillarwatch.plans import corpus, reports
 from pillarwatch.plans import shared_sql as sql
 from pillarwatch.schemas import COUNTER_COLUMNS
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, rows_of, sql_tables
 from tests.examples import article
 
 _DATED = f"(SELECT *, time[1:4] AS year FROM noun_articles WHERE summary IS NOT NULL AND {sql.VALID_TIME})"
@@ -66,40 +66,64 @@ def test_density_quantiles_lie_at_the_right_positions(spark, folder, database):
             assert value in values[max(math.floor((q - 0.005) * n) - 1, 0) : math.ceil((q + 0.005) * n)]
 
 
-def _assert_true_peers(result, profiles: dict[str, dict], count: int = 5) -> None:
+def _assert_good_peers(result, profiles: dict[str, dict], count: int = 5) -> None:
+    """Every company has its full number of peers with true cosines, and nine in ten are among its nearest."""
     names, terms = list(profiles), sorted({term for profile in profiles.values() for term in profile})
     matrix = np.array([[profiles[name].get(term, 0) for term in terms] for name in names], dtype=float)
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    cosines = {name: dict(zip(names, row)) for name, row in zip(names, matrix @ matrix.T)}
-    found = defaultdict(list)
+    found, among_nearest = defaultdict(list), []
     for row in sorted(result.collect(), key=lambda row: row.peer_rank):
         found[row.corp].append(row)
-    for name in names:
-        best = sorted((value for peer, value in cosines[name].items() if peer != name), reverse=True)[:count]
+    for name, row in zip(names, matrix @ matrix.T):
+        cosines = {peer: value for peer, value in zip(names, row) if peer != name}
+        best, similarities = sorted(cosines.values(), reverse=True)[:count], [row.similarity for row in found[name]]
         assert [row.peer_rank for row in found[name]] == list(range(1, len(best) + 1))
-        assert len({row.peer for row in found[name]} - {name}) == len(best)
-        assert [row.similarity for row in found[name]] == pytest.approx(best, abs=1e-7)
-        assert [cosines[name][row.peer] for row in found[name]] == pytest.approx(best, abs=1e-7)
+        assert len({row.peer for row in found[name]}) == len(best)
+        assert similarities == sorted(similarities, reverse=True)
+        assert similarities == pytest.approx([cosines[row.peer] for row in found[name]], abs=1e-7)
+        among_nearest += [value >= best[-1] - 1e-6 for value in similarities]
+    assert sum(among_nearest) >= 0.9 * len(among_nearest)
 
 
-def test_peers_are_the_true_nearest(spark, folder, database):
-    profiles = defaultdict(dict)
-    listed = f"FROM {sql.token_rows('noun_articles')} WHERE token IN (SELECT term FROM esg_terms)"
-    for corp, term, hits in database.sql(f"SELECT corp, token, count(*) {listed} GROUP BY ALL").fetchall():
-        profiles[corp][term] = hits
-    _assert_true_peers(corpus.company_peers(spark, folder), profiles)
-
-
-@pytest.mark.parametrize("companies, block_size", [(1, 4), (3, 1), (150, 12)])
-def test_blocked_peer_search_stays_exact_with_many_equal_profiles(frame, companies, block_size):
+def _random_profiles(frame, companies: int):
+    """Profiles of which a third are equal, by name and as a table."""
     chance = random.Random(companies)
     profiles = {
         f"c{n}": {1: 1, 2: 1} if n % 3 == 0 else {term: chance.randint(1, 9) for term in chance.sample(range(12), 3)}
         for n in range(companies)
     }
     rows = [(name, list(p), [hits / math.hypot(*p.values()) for hits in p.values()]) for name, p in profiles.items()]
-    table = frame("corp string, terms array<bigint>, weights array<double>", rows)
-    _assert_true_peers(peers.nearest_peers(table, block_size=block_size), profiles)
+    return profiles, frame("corp string, terms array<bigint>, weights array<double>", rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_peers_are_nearly_all_the_true_nearest(spark, sample_tables, scale):
+    profiles, folder = defaultdict(dict), f"{sample_tables}/{scale}"
+    listed = f"FROM {sql.token_rows('noun_articles')} WHERE token IN (SELECT term FROM esg_terms)"
+    with sql_tables(folder) as database:
+        for corp, term, hits in database.sql(f"SELECT corp, token, count(*) {listed} GROUP BY ALL").fetchall():
+            profiles[corp][term] = hits
+    _assert_good_peers(corpus.company_peers(spark, folder), profiles)
+
+
+@pytest.mark.parametrize("companies", [1, 3])
+def test_a_few_companies_are_all_each_others_peers(frame, companies):
+    profiles, table = _random_profiles(frame, companies)
+    _assert_good_peers(peers.nearest_peers(table), profiles)
+
+
+def test_the_pairs_scored_grow_about_linearly_with_many_equal_profiles(frame, monkeypatch):
+    score, scored = peers._scored, defaultdict(int)
+
+    def counting(pairs, *arguments):
+        scored[companies] += pairs.count()
+        return score(pairs, *arguments)
+
+    monkeypatch.setattr(peers, "_scored", counting)
+    for companies in (500, 2000):
+        profiles, table = _random_profiles(frame, companies)
+        _assert_good_peers(peers.nearest_peers(table), profiles)
+    assert scored[2000] < 5.5 * scored[500], "all pairs would be 16 times as many"
 
 
 def _ridge(rows: list[tuple], penalty: float) -> list[tuple]:

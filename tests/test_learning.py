@@ -7,12 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from pillarwatch.learning import embeddings, grading, logistic, morphology, topics, validation
+from pillarwatch.learning.self_training import self_train
 from pillarwatch.operators.lexicon import Lexicon
 from pillarwatch.operators.nouns import NounDictionary
+from pillarwatch.operators.sentiment import train
 from pillarwatch.plans import collection, collection_sql, corpus, models, models_sql, reports, reports_sql, shared_sql
 from pillarwatch.schemas import COUNTER_COLUMNS
+from pillarwatch.sources.models import ModelStore
 from tests.comparison import assert_rows, rows_of
-from tests.examples import article
+from tests.examples import BAD_NEWS, GOOD_NEWS, article
 
 THEMES = {"spill": [f"oil{n}" for n in range(12)], "fraud": [f"bank{n}" for n in range(12)]}
 
@@ -42,6 +45,24 @@ def test_cross_validation_lists_empty_folds(frame):
     assert [row.accuracy for row in folds if row.trained] == [None] * 4
 
 
+def test_the_grid_search_saves_its_best_setting(spark, frame, tmp_path):
+    # One bucket cannot tell the two words apart; a hundred can.
+    texts = [(f"{word} {word} filler{n}", label) for n in range(30) for word, label in (("up", "1"), ("down", "0"))]
+    rows = frame("labelled_articles", [(n, None, None, None, *text) for n, text in enumerate(texts)])
+    store = ModelStore(spark, str(tmp_path))
+    best = validation.search_grid(rows, [1, 100], [1.0], store, "tuned").where("best")
+    assert_rows(best.select("width", "smoothing"), [(100, 1.0)])
+    assert (store.load("tuned").log_likelihood == train(rows, 100, 1.0).log_likelihood).all()
+
+
+def test_self_training_adopts_only_articles_beyond_the_confidence(spark, frame, labelled, model, tmp_path):
+    texts = [GOOD_NEWS, " ".join([GOOD_NEWS] * 20), " ".join([BAD_NEWS] * 20), " ".join([BAD_NEWS] * 30), "", None]
+    articles = frame("noun_articles", [article(n, "c", "202001", text) for n, text in enumerate(texts)])
+    result = self_train(labelled, articles, ModelStore(spark, str(tmp_path)), "adapted", iterations=1, confidence=5.0)
+    assert result.adopted == [2, 1]
+    assert result.model.bias == pytest.approx(0) and (result.model.idf == model.idf).all()
+
+
 def test_logistic_model_beats_the_hashed_one_on_held_out_articles(spark, larger_folder, larger_database):
     baseline = f"SELECT tp + fp + tn + fn, accuracy FROM ({models_sql.MODEL_CROSS_VALIDATION}) WHERE fold = 0"
     [(tested, accuracy)] = larger_database.sql(baseline).fetchall()
@@ -56,6 +77,13 @@ def test_logistic_model_needs_both_labels(labelled, tmp_path):
         logistic.train_logistic(labelled.where("label = '1'"), str(tmp_path / "model"))
 
 
+def test_a_logistic_fit_that_is_cut_short_fails(labelled, tmp_path, monkeypatch):
+    monkeypatch.setattr(logistic, "_ITERATION_LIMIT", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        logistic.train_logistic(labelled, str(tmp_path / "model"))
+    assert not (tmp_path / "model").exists()
+
+
 def test_predicted_grades_separate_about_as_well_as_the_best_pillar(spark, larger_folder, larger_database):
     separation = f"SELECT max(auc) FROM ({reports_sql.GRADE_SEPARATION}) WHERE year = 2021"
     [(best,)] = larger_database.sql(separation).fetchall()
@@ -82,7 +110,7 @@ def test_grade_prediction_does_not_see_the_future(frame, past_years):
 
 
 def test_topics_recover_planted_themes(themed):
-    rows = topics.topic_mix(themed, topics=2, max_share=0.5).collect()
+    rows = topics.topic_mix(themed, topics=2).collect()
     for corp, words in THEMES.items():
         minor, main = sorted((row for row in rows if row.corp == corp), key=lambda row: row.share)
         assert main.share > 0.8 and main.share + minor.share == pytest.approx(1)
@@ -90,6 +118,21 @@ def test_topics_recover_planted_themes(themed):
     assert [(row.articles, row.share) for row in rows if row.corp == "silent"] == [(0, 0.5), (0, 0.5)]
 
 
+def test_topics_find_a_theme_whose_words_rank_below_thousands_of_others(frame):
+    chance, notice = random.Random(7), " ".join(f"common{n}" for n in range(5000))
+    texts = [("loud", notice)] * 30 + [("spill", " ".join(chance.sample(THEMES["spill"], 6))) for _ in range(20)]
+    articles = frame("noun_articles", [article(n, corp, "202001", text) for n, (corp, text) in enumerate(texts)])
+    (main,) = topics.topic_mix(articles, topics=2).where("corp = 'spill' AND articles > 0").collect()
+    assert main.articles == 20 and len(set(main.keywords.split()) & set(THEMES["spill"])) == 8
+
+
+def test_every_term_with_a_neighbour_gets_nearest_words(frame, themed):
+    rare = frame("noun_articles", [article(1, "c", "202001", "once oil3"), article(2, "c", "202001", "alone alone")])
+    lexicon = Lexicon(frame("esg_terms", [(term, "E") for term in ("oil0", "once", "alone", "unused")]))
+    found = embeddings.term_neighbours(embeddings.word_vectors(themed.union(rare), dimensions=4), lexicon)
+    assert_rows(found.groupBy("term").count(), [("oil0", 10), ("once", 10)])
+
+
 def test_nearest_words_share_the_terms_theme(frame, themed):
     lexicon = Lexicon(frame("esg_terms", [("oil0", "E"), ("oil1", "E"), ("bank0", "G"), ("unused", "S")]))
     rows = embeddings.term_neighbours(embeddings.word_vectors(themed, dimensions=4), lexicon, count=11).collect()
@@ -107,7 +150,11 @@ def test_every_company_with_negative_news_has_a_whole_topic_mix(spark, folder, d
 
 def test_neighbouring_terms_mostly_share_a_pillar_that_the_vectors_never_saw(spark, larger_folder, larger_database):
     pillars = dict(larger_database.sql("SELECT term, list(pillar) FROM esg_terms GROUP BY term").fetchall())
-    pairs = corpus.term_embedding_neighbours(spark, larger_folder).where("is_term").collect()
+    rows = corpus.term_embedding_neighbours(spark, larger_folder).collect()
+    accompanied = f"{shared_sql.token_rows('noun_articles')} WHERE list_unique({shared_sql.tokens('summary')}) > 1"
+    in_use = {token for (token,) in larger_database.sql(f"SELECT DISTINCT token FROM {accompanied}").fetchall()}
+    assert {row.term for row in rows} == in_use & pillars.keys()
+    pairs = [row for row in rows if row.is_term]
     agreeing = sum(bool(set(pillars[row.term]) & set(pillars[row.token])) for row in pairs)
     assert agreeing > 2 / 3 * len(pairs) > 100, "chance alone would give a third"
 
@@ -131,6 +178,18 @@ def test_morphology_splits_compounds_and_finds_unlisted_nouns(frame):
     assert [summary for _, summary in result[: len(cases)]] == list(cases.values())
 
 
+def test_morphology_learns_any_number_of_endings_and_keeps_long_words_whole(frame):
+    listed, syllables = ["환경", "오염", "기준"], [chr(ord("나") + n) for n in range(300)]
+    guessed, learnt = "쿠" * 40, "투" * 50
+    cases = {f"{noun}{ending}": f" {noun}" for noun in [*listed, "미세먼지"] for ending in syllables}
+    cases |= {f"{stem}{ending}요 " * 2: None for stem in ("깨끗", "조용", "심각") for ending in syllables}
+    cases |= {guessed: f" {guessed}", f"{learnt} {learnt}나 {learnt}환경": f" {learnt} {learnt} {learnt} 환경"}
+    articles = frame("raw_articles", [article(n, "c", "202001", text) for n, text in enumerate(cases)])
+    dictionary = NounDictionary(frame("noun_dictionary", [(noun,) for noun in listed]))
+    result = morphology.analyse_summaries(articles, dictionary).select("article_id", "summary")
+    assert_rows(result, enumerate(cases.values()))
+
+
 def test_morphology_keeps_what_the_dictionary_finds_and_adds_to_it(spark, larger_folder, larger_database):
     def nouns(summaries: dict) -> set[tuple]:
         return {(key, noun) for key, text in summaries.items() for noun in (text or "").split()}
