@@ -1,6 +1,6 @@
 """Companies whose scores rest on the same stories. A story is a distinct title with its summary."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.text import fingerprint
@@ -11,8 +11,15 @@ from pillarwatch.sources.scratch import materialize
 
 def story_holders(articles: DataFrame) -> DataFrame:
     """One row per ``story`` fingerprint and ``corp`` that has it."""
-    told = articles.where((F.col("title") != "") & (F.col("summary") != ""))
-    return told.select(fingerprint("title", "summary").alias("story"), "corp").distinct()
+    return articles.where(_tells_a_story()).select(_story(), "corp").distinct()
+
+
+def _tells_a_story() -> Column:
+    return (F.col("title") != "") & (F.col("summary") != "")
+
+
+def _story() -> Column:
+    return F.when(_tells_a_story(), fingerprint("title", "summary")).alias("story")
 
 
 def shared_story_pairs(articles: DataFrame, block_size: int = 256) -> DataFrame:
@@ -58,6 +65,16 @@ def shared_story_pairs(articles: DataFrame, block_size: int = 256) -> DataFrame:
     )
 
 
+def shared_story_shares(articles: DataFrame) -> DataFrame:
+    """Each company's ``stories``, those ``shared`` with any other company, and their share. No pairs are formed."""
+    holders = materialize(articles.select(_story(), "corp").distinct())
+    owners = holders.dropna().groupBy("story").agg(F.min("corp").alias("corp"), F.count("*").alias("holders"))
+    exclusive = owners.where("holders = 1").groupBy("corp").agg(F.count("*").alias("exclusive"))
+    stories = holders.groupBy("corp").agg(F.count("story").alias("stories"))
+    counted = stories.join(exclusive, "corp", "left").withColumn("shared", F.col("stories") - F.zeroifnull("exclusive"))
+    return counted.select("corp", "stories", "shared", F.try_divide("shared", "stories").alias("shared_share"))
+
+
 def story_groups(articles: DataFrame) -> DataFrame:
     """Each company's group: all that shared stories link it to, directly or through others.
 

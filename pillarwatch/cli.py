@@ -8,19 +8,29 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pillarwatch.analytics.explain import rescore_revision
+from pillarwatch.analytics.grades import compare_grades
+from pillarwatch.analytics.history import company_ranking
 from pillarwatch.functions.periods import MonthRange
 from pillarwatch.jobs import catch_up, cells, chains, deliveries, ingest, preprocess, published, scoring, training
+from pillarwatch.jobs.delivered_scores import score_deliveries
+from pillarwatch.jobs.results import read_results, report_results
 from pillarwatch.operators.cells import METRICS
+from pillarwatch.operators.companies import match_companies
 from pillarwatch.operators.lexicon import Lexicon
+from pillarwatch.operators.records import parse_label_records
+from pillarwatch.operators.scores import current_scores
 from pillarwatch.plans.catalog import ready_made_queries
+from pillarwatch.schemas import RAW_PREFIX
 from pillarwatch.settings import build_session
-from pillarwatch.sources import csv_files
+from pillarwatch.sources import csv_deliveries, csv_files, filesystem
 from pillarwatch.sources.models import ModelStore, parameter_table
 from pillarwatch.sources.tables import Tables
 from pillarwatch.streaming import articles as article_streams
 from pillarwatch.streaming import scores as score_streams
 from pillarwatch.streaming.arrivals import arriving_files
 
+log = logging.getLogger(__name__)
+
 _OPTIONS = {
     "--output": {"required": True, "help": "folder for everything that the job stores"},
     "--models": {"required": True, "help": "folder of saved models"},
@@ -29,17 +39,21 @@ _OPTIONS = {
     "--run-date": {"required": True, "type": date.fromisoformat, "help": "the month before this day is covered"},
     "--runs": {"required": True, "nargs": 2, "type": datetime.fromisoformat, "metavar": ("START", "END")},
     "--attempt": {"default": "1", "help": "a new name redoes the finished stages"},
-    "--companies": {"nargs": "+", "help": "registered names; by default all active companies"},
+    "--companies": {"nargs": "+", "help": "registered names; by default all, or in a monthly run all active"},
     "--year": {"required": True, "type": int},
     "--metrics": {"nargs": "+", "choices": METRICS, "default": METRICS},
     "--keys": {"required": True, "nargs": "+", "help": "row keys to fetch"},
+    "--cell-table": {"required": True, "choices": sorted(cells.CELL_TABLES)},
+    "--results": {"help": "a job's output folder, or a folder of score CSV; by default the score log is read"},
     "--delivery": {"required": True, "help": "name of the delivery; one that was merged before is skipped"},
     "--revised-terms": {"required": True, "help": "Parquet table of the new term lists"},
     "--raw-csv": {"help": "read collected articles from CSV files with a header"},
     "--noun-csv": {"help": "read noun articles from CSV files per company"},
     "--noun-header": {"action": "store_true", "help": "the noun files have a header"},
     "--labelled-csv": {"help": "read labelled articles from CSV files with a header"},
-    "--score-csv": {"help": "read scores from CSV files with a header"},
+    "--score-csv": {"help": "read scores from CSV files, each by its own layout"},
+    "--article-csv": {"help": "read raw and noun articles from CSV files named by company or slug"},
+    "--ratings-csv": {"help": "read ratings from CSV files with a header: user, item, rating"},
     "--landing": {"required": True, "help": "folder in which Parquet files arrive"},
     "--files-per-batch": {"type": int},
     "--interval": {"help": "keep running, e.g. '1 minute'; by default stop when all files are done"},
@@ -67,13 +81,29 @@ class Request:
 
     def labelled(self) -> DataFrame:
         files = self.options.labelled_csv
-        return csv_files.read_labelled_files(self.spark, files) if files else self.tables["labelled_articles"]
+        return csv_deliveries.read_labelled_files(self.spark, files) if files else self.tables["labelled_articles"]
 
     def news(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        files, header = getattr(self.options, "noun_csv", None), getattr(self.options, "noun_header", False)
-        articles = csv_files.read_article_files(self.spark, files, header) if files else self.tables["noun_articles"]
+        articles = self._noun_files() if getattr(self.options, "noun_csv", None) else self.tables["noun_articles"]
         return articles, self.tables["esg_terms"], self.tables["companies"]
 
+    def _noun_files(self) -> DataFrame:
+        files, companies = self.options.noun_csv, self.tables["companies"]
+        names = match_companies(csv_files.companies_with_files(self.spark, files), companies)
+        for stray in names.where("slug IS NULL").toLocalIterator():
+            log.warning("the articles filed as %r match no single company and are not scored", stray.corp)
+        articles = csv_files.read_article_files(self.spark, files, self.options.noun_header)
+        return match_companies(articles, companies).drop("slug")
+
+    def registry(self) -> DataFrame | None:
+        """The companies, for commands that can also do without them."""
+        return self.tables["companies"] if filesystem.exists(self.spark, self.tables.path("companies")) else None
+
+    def scores(self) -> DataFrame:
+        if self.options.results:
+            return read_results(self.spark, self.options.results, self.registry())
+        return current_scores(self.tables["score_history"])
+
     def read(self, *names: str) -> list[DataFrame]:
         return [self.tables[name] for name in names]
 
@@ -112,7 +142,7 @@ def _preprocess(request: Request) -> DataFrame:
     """Reduce collected summaries to their nouns."""
     files = request.options.raw_csv
     raw = csv_files.read_raw_files(request.spark, files) if files else request.tables["raw_articles"]
-    filed = csv_files.companies_with_files(request.spark, files, csv_files.RAW_PREFIX) if files else None
+    filed = csv_files.companies_with_files(request.spark, files, RAW_PREFIX) if files else None
     return preprocess.preprocess_articles(raw, request.tables["noun_dictionary"], request.options.output, filed)
 
 
@@ -134,11 +164,28 @@ def _evaluate(request: Request) -> DataFrame:
     return training.evaluate_model(request.labelled(), *request.model())
 
 
-@_command("backfill", "--months", *_MODEL, "--output", "--labelled-csv", *_NOUN_FILES)
+@_command("backfill", "--months", *_MODEL, "--output", "--companies", "--labelled-csv", *_NOUN_FILES)
 def _backfill(request: Request) -> DataFrame:
-    """Train a model and score a range of months."""
-    inputs = request.labelled(), *request.news()
-    return scoring.backfill(*inputs, request.months(), *request.model(), request.options.output)
+    """Train a model and score a range of months, leaving other months and companies as they are."""
+    options, inputs = request.options, (request.labelled(), *request.news())
+    return scoring.backfill(*inputs, request.months(), *request.model(), options.output, options.companies)
+
+
+@_command("adopt-scores", "--output")
+def _adopt_scores(request: Request) -> DataFrame:
+    """Start a results folder from the current rows of the score log."""
+    return scoring.adopt_score_log(*request.read("score_history", "companies"), request.options.output)
+
+
+@_command("score-deliveries", *_MODEL, "--output", "--labelled-csv", "--article-csv")
+def _score_deliveries(request: Request) -> DataFrame:
+    """Train on delivered label sheets and score delivered article files, setting broken records aside."""
+    spark, options, tables = request.spark, request.options, request.tables
+    labels, articles = options.labelled_csv, options.article_csv
+    sheets = csv_deliveries.read_label_sheets(spark, labels) if labels else parse_label_records(tables["csv_records"])
+    records = csv_deliveries.read_article_records(spark, articles) if articles else tables["csv_records"]
+    lists = request.read("noun_dictionary", "esg_terms", "companies")
+    return score_deliveries(sheets, records, *lists, *request.model(), options.output)
 
 
 @_command("score-month", "--run-date", *_MODEL, "--output", "--companies", *_NOUN_FILES)
@@ -198,12 +245,27 @@ def _publish_cells(request: Request) -> DataFrame:
     return cells.publish_score_cells(*request.news(), options.year, options.metrics, *request.model(), options.output)
 
 
-@_command("load-ratings", "--output")
+@_command("load-ratings", "--output", "--ratings-csv")
 def _load_ratings(request: Request) -> DataFrame:
     """Upsert ratings into their cell table."""
+    if request.options.ratings_csv:
+        return cells.load_rating_files(request.spark, request.options.ratings_csv, request.options.output)
     return cells.load_ratings(request.tables["rating_writes"], request.options.output)
 
 
+@_command("mirror-scores", "--output")
+def _mirror_scores(request: Request) -> None:
+    """Upsert the score log into its cell table."""
+    cells.mirror_scores(*request.read("score_history", "companies"), request.options.output)
+
+
+@_command("fetch", "--cell-table", "--keys", "--output", "--save")
+def _fetch(request: Request) -> DataFrame:
+    """Fetch the stored scores or ratings of some row keys, one row per cell."""
+    options = request.options
+    return cells.fetch_stored_cells(request.spark, options.output, options.cell_table, options.keys)
+
+
 @_command("look-up", "--keys", "--output")
 def _look_up(request: Request) -> DataFrame:
     """Fetch the stored ratings of some row keys."""
@@ -238,11 +300,31 @@ def _compact_scores(request: Request) -> DataFrame:
 @_command("report", "--score-csv", "--save")
 def _report(request: Request) -> DataFrame:
     """Show published scores as a dated series."""
-    files = request.options.score_csv
-    scores = csv_files.read_score_files(request.spark, files) if files else request.tables["score_history"]
+    if request.options.score_csv:
+        scores = csv_deliveries.read_score_files(request.spark, request.options.score_csv, request.registry())
+    else:
+        scores = request.tables["score_history"]
     return published.report_scores(scores, "published_scores")
 
 
+@_command("trend", "--results", "--save")
+def _trend(request: Request) -> DataFrame:
+    """Show each company's months, and its years beside the outside grades."""
+    return report_results(request.scores(), request.tables["agency_grades"])
+
+
+@_command("rank", "--results", "--save")
+def _rank(request: Request) -> DataFrame:
+    """Rank the companies by their share of good news, per year and pillar."""
+    return company_ranking(request.scores())
+
+
+@_command("compare-grades", "--results", "--year", "--save")
+def _compare_grades(request: Request) -> DataFrame:
+    """Set a year's indicators beside the outside grades."""
+    return compare_grades(request.scores(), request.tables["agency_grades"], request.options.year)
+
+
 @_command("stream-pages", *_STREAM)
 def _stream_pages(request: Request) -> None:
     """Keep deduplicated articles current as pages arrive."""

@@ -1,4 +1,4 @@
-"""Strict splitting of one CSV record.
+"""Strict splitting of CSV files into records, and of records into fields.
 
 ``from_csv`` repairs stray and unclosed quotes silently. Loads must set such records aside, so the
 record is matched against the quoting rules instead.
@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 # A field is wholly quoted, with inner quotes doubled, or holds no quote. The possessive
 # quantifiers keep matching linear and off the JVM's stack, however long the field.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'{_QUOTED}|[^",]*+'
+_FIELD_IN_FILE = rf'(?>{_QUOTED}|[^",\r\n]*+)'
+
+
+def split_file(content: Column | str) -> Column:
+    """A file's records without blank ones, line ends and byte order mark. A broken one ends with its line."""
+    record = rf"\G(?:\A\uFEFF)?+({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+|[^\n]*?)(?:\r?\n|\z)"
+    return F.array_remove(F.regexp_extract_all(content, F.lit(record), 1), "")
 
 
 def split_record(record: Column | str) -> Column:

@@ -34,7 +34,7 @@ class PageLayout(NamedTuple):
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # A comment, a whole script or style, a start or end tag, or a declaration.
 _MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
+    rf"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
             | (?P<code>script|style)(?=[\s/>]) .*? (?:</(?P=code)\s*>|\Z)
             | (?P<closing>/)?(?P<name>[a-z][^\s/>]*+) (?P<attributes>{_ATTRIBUTES}) (?:>|\Z)
             | [!?][^>]*+>? )""",
@@ -45,6 +45,8 @@ _VALUE = r"""(?>"[^"]*+"|'[^']*+'|\S*+)"""
 _CLASS = re.compile(
     rf"(?>[\s/]*+[^\s=/]++(?:\s*+=\s*+{_VALUE})?)*?[\s/]*+class\s*+=\s*+({_VALUE})", re.ASCII | re.IGNORECASE
 )
+# A slash before the end of a tag closes its element, unless it is part of such a value.
+_UNQUOTED_AT_END = re.compile(r"""=\s*+[^\s"'=]++\Z""")
 # The HTML elements that never have content or an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -88,6 +90,9 @@ def find_items(page: str, layout: PageLayout = PageLayout()) -> list[dict[str, s
             elif name == "a" and open_items:
                 open_texts += _start_texts(open_items, _classes(attributes), link_classes)
             in_results = name == "ul" and layout.results in _classes(attributes)
+            if attributes.endswith("/") and not _UNQUOTED_AT_END.search(attributes):
+                _, in_results, open_items, open_texts = stack.pop()
+                open_names[name] -= 1
         for text in open_texts:
             text.append(html.unescape(text_after))
     return [{field: "".join(text) for field, text in item.items()} for item in items]

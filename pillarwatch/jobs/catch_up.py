@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pillarwatch.functions.periods import MonthRange, previous_month
 from pillarwatch.jobs.progress import Progress
 from pillarwatch.operators.cleaning import complete, tokenized
+from pillarwatch.operators.companies import of_companies
 from pillarwatch.operators.features import corpus_idf, with_buckets, with_idf
 from pillarwatch.operators.joins import join_lookup
 from pillarwatch.operators.lexicon import Lexicon
@@ -76,10 +77,11 @@ def catch_up(
     progress = Progress(articles.sparkSession, f"{output}/finished_runs")
     pending = sorted(runs.keys() - progress.finished())
     if pending:
-        seen = complete(articles).where(F.col("time").isin(pending) & ~_is_late(runs))
+        active = select_companies(companies)
+        seen = of_companies(complete(articles), active).where(F.col("time").isin(pending) & ~_is_late(runs))
         scored = score_articles(seen, models.load(model_name), Lexicon(terms), PER_COMPANY_MONTH)
         span = MonthRange(pending[0], pending[-1])
-        scores = fill_months(monthly_counters(scored), select_companies(companies), span)
+        scores = fill_months(monthly_counters(scored), active, span)
         table.upsert(scores.where(F.col("time").isin(pending)).withColumn("run_date", _run_date(runs)))
         for month in pending:
             progress.mark(month)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pillarwatch.functions.periods import MonthRange
 from pillarwatch.jobs.scoring import history_scores
@@ -15,8 +16,12 @@ from pillarwatch.operators.cells import (
     scores_to_cells,
 )
 from pillarwatch.operators.dedup import latest_per_key
+from pillarwatch.operators.joins import join_lookup
+from pillarwatch.operators.scores import SCORE_KEY, has_possible_month, with_time
 from pillarwatch.schemas import TABLES
+from pillarwatch.sources.csv_deliveries import read_rating_files
 from pillarwatch.sources.models import ModelStore
+from pillarwatch.sources.scratch import materialize
 from pillarwatch.sources.stored import KeyedTable, StoredTable
 
 
@@ -37,6 +42,25 @@ def rejected_ratings(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/rejected_ratings", TABLES["rating_writes"], ["write_id"])
 
 
+def mirrored_cells(spark: SparkSession, output: str) -> KeyedTable:
+    """The score log as cells, where the highest ``row_id`` wins whenever it came."""
+    schema = "corp string, row_key string, family string, qualifier string, value bigint, row_id bigint"
+    return KeyedTable(spark, f"{output}/cells", schema, ["row_key", "corp"], version="row_id")
+
+
+def rejected_scores(spark: SparkSession, output: str) -> StoredTable:
+    """The score rows that :func:`mirror_scores` could not mirror, each with its ``reason``."""
+    return StoredTable(spark, f"{output}/quarantine", f"{TABLES['score_history']}, reason string")
+
+
+# The tables that can be served, each with the column that tells which write made a cell.
+CELL_TABLES = {
+    "scores": (mirrored_cells, "row_id"),
+    "ratings": (rating_cells, "write_id"),
+    "published": (score_cells, None),
+}
+
+
 def publish_score_cells(
     articles: DataFrame,
     terms: DataFrame,
@@ -60,6 +84,16 @@ def replace_score_cells(cells: DataFrame, companies: DataFrame, output: str) ->
     return table.replace(cells.unionByName(others).orderBy("row_key"))
 
 
+def mirror_scores(history: DataFrame, companies: DataFrame, output: str, name: str = "") -> None:
+    """Upsert rows of the score log as six cells each. A load with a ``name`` takes effect once."""
+    spark = history.sparkSession
+    reason = F.when(F.col("slug").isNull(), "unregistered company").when(~has_possible_month(), "impossible month")
+    judged = join_lookup(history, companies.select("corp", "slug"), ["corp"], "left").withColumn("reason", reason)
+    rejected_scores(spark, output).append(judged.where("reason IS NOT NULL"), name)
+    latest = latest_per_key(judged.where("reason IS NULL"), [*SCORE_KEY, "slug"], "row_id")
+    mirrored_cells(spark, output).upsert(scores_to_cells(with_time(latest), keep=["row_id"]), name)
+
+
 def load_ratings(writes: DataFrame, output: str) -> DataFrame:
     """Upsert a load of ratings into the cell table and return the whole table as stored."""
     spark = writes.sparkSession
@@ -69,6 +103,29 @@ def load_ratings(writes: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
+def load_rating_files(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """:func:`load_ratings` from CSV files. Their records count as later than all earlier writes."""
+    stored, rejected = (table(spark, output).read().select("write_id") for table in (rating_cells, rejected_ratings))
+    latest = stored.union(rejected).agg(F.max("write_id")).first()[0] or 0
+    return load_ratings(materialize(read_rating_files(spark, path, after=latest)), output)
+
+
+def fetch_stored_cells(
+    spark: SparkSession, output: str, cell_table: str, row_keys: Sequence[str] | DataFrame
+) -> DataFrame:
+    """One row per cell that the row keys have in one of the :data:`CELL_TABLES`, with its ``value`` as text.
+
+    ``version`` is the write that made the cell, or null if the table keeps none. Where companies share a
+    slug, the highest version wins, and then the highest value.
+    """
+    table, version = CELL_TABLES[cell_table]
+    cells = fetch_cells(table(spark, output).read(), row_keys)
+    latest = F.max(F.struct((F.col(version) if version else F.lit(None).cast("bigint")).alias("version"), "value"))
+    fetched = cells.groupBy(*CELL_KEY).agg(latest.alias("latest"))
+    value = F.col("latest.value").cast("string").alias("value")
+    return fetched.select(F.lit(cell_table).alias("cell_table"), *CELL_KEY, value, "latest.version")
+
+
 def look_up_ratings(spark: SparkSession, output: str, row_keys: Sequence[str]) -> DataFrame:
     """One wide row for each of the row keys that has cells in the stored table."""
     return as_wide_rows(fetch_cells(rating_cells(spark, output).read(), row_keys))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pillarwatch.functions.periods import MonthRange
 from pillarwatch.jobs import ingest, preprocess, scoring
 from pillarwatch.jobs.progress import Progress
+from pillarwatch.operators.companies import of_companies
+from pillarwatch.operators.scores import select_companies
 from pillarwatch.operators.sentiment import train
 from pillarwatch.schemas import ARTICLE_FIELDS
 from pillarwatch.sources.models import ModelStore
@@ -49,7 +51,7 @@ def refresh_month(
     progress.run("ingest", collect)
     progress.run("preprocess", extract_nouns)
     progress.run("score", score)
-    return scoring.published_scores(spark, output, month)
+    return of_companies(scoring.published_scores(spark, output, month), select_companies(companies))
 
 
 def rebuild_history(
@@ -75,7 +77,7 @@ def rebuild_history(
     def score() -> None:
         nouns = preprocess.preprocessed_articles(spark, f"{run}/nouns").read()
         scores = scoring.history_scores(nouns, terms, companies, months, models.load(model_name))
-        scoring.publish_history(scores, months, output)
+        scoring.replace_range(scores, months, output)
 
     progress = Progress(spark, f"{run}/finished")
     progress.run("ingest", lambda: ingest.ingest_history(pages, months, f"{run}/raw"))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillarwatch.functions.text import fingerprint
+from pillarwatch.functions.text import fingerprint, folder_name
 from pillarwatch.operators.cleaning import with_summary
 from pillarwatch.operators.dedup import first_per_key
 from pillarwatch.operators.records import (
@@ -30,9 +30,9 @@ def record_quarantine(spark: SparkSession, output: str) -> StoredTable:
 
 
 def loaded_articles(spark: SparkSession, output: str) -> StoredTable:
-    """The well-formed article records, in a folder per layout and company."""
-    schema = f"record_id bigint, layout string, corp string, {ARTICLE_COLUMNS}, status string"
-    return StoredTable(spark, f"{output}/articles", schema, partition_by=["layout", "corp"])
+    """The well-formed article records, in a folder per layout and ``company``, the ASCII form of ``corp``."""
+    schema = f"record_id bigint, layout string, corp string, {ARTICLE_COLUMNS}, status string, company string"
+    return StoredTable(spark, f"{output}/articles", schema, partition_by=["layout", "company"])
 
 
 def loaded_scores(spark: SparkSession, output: str) -> StoredTable:
@@ -56,7 +56,7 @@ def load_article_records(records: DataFrame, output: str) -> DataFrame:
     # Ranges give a small company one file and spread a large one over many tasks.
     tasks = shuffle_partitions(records.sparkSession)
     sound = parsed.where("reason IS NULL").repartitionByRange(tasks, "layout", "corp", "record_id")
-    loaded = table.replace(sound).count()
+    loaded = table.replace(sound.withColumn("company", folder_name("corp"))).count()
     quarantined = quarantine_records(parsed, output).count()
 
     delivery = records.where(F.col("layout").isin(*ARTICLE_LAYOUTS))
@@ -65,7 +65,7 @@ def load_article_records(records: DataFrame, output: str) -> DataFrame:
     if loaded + quarantined + headers != delivered:
         raise RuntimeError(f"the load does not add up; {balance}")
     log.info(balance)
-    return parsed.select(table.columns)
+    return parsed.select("record_id", "layout", "corp", *ARTICLE_FIELDS, "status")
 
 
 def load_score_records(records: DataFrame, output: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pillarwatch.functions.markup import PageLayout
 from pillarwatch.functions.periods import MonthRange
+from pillarwatch.operators.companies import of_companies
 from pillarwatch.operators.joins import join_lookup
 from pillarwatch.operators.pages import collect_articles, pages_of, parse_pages
 from pillarwatch.operators.scores import select_companies
@@ -46,8 +47,8 @@ def ingest_month(
 ) -> DataFrame:
     """Collect the month before ``run_date`` for the active companies, regardless of other months."""
     active = select_companies(companies).select("corp", "slug")
-    articles = join_lookup(_collect(pages, MonthRange.before(run_date), layout), active, ["corp"])
-    return _publish(articles, active, output)
+    articles = _collect(of_companies(pages, active), MonthRange.before(run_date), layout)
+    return _publish(join_lookup(articles, active, ["corp"]), active, output)
 
 
 def _collect(pages: DataFrame, months: MonthRange, layout: PageLayout) -> DataFrame:

@@ -3,27 +3,30 @@
 Every job here reads the text once, whatever the number of companies and months.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.periods import MonthRange
 from pillarwatch.jobs.training import train_model
 from pillarwatch.operators.cleaning import complete, in_months, of_year, tokenized, with_summary
+from pillarwatch.operators.companies import of_companies
 from pillarwatch.operators.lexicon import Lexicon
 from pillarwatch.operators.scores import (
     SCORE_KEY,
     by_pillar,
+    current_scores,
     fill_months,
     monthly_counters,
     score_articles,
     select_companies,
 )
 from pillarwatch.operators.sentiment import PER_COMPANY, SentimentModel, classify
+from pillarwatch.operators.word_lists import where_listed
 from pillarwatch.schemas import COUNTER_COLUMNS
-from pillarwatch.sources.csv_files import write_series_files
+from pillarwatch.sources.csv_files import write_month_files, write_series_files
 from pillarwatch.sources.models import ModelStore
 from pillarwatch.sources.scratch import checkpoint
 from pillarwatch.sources.stored import KeyedTable, StoredTable
@@ -48,8 +51,10 @@ def history_scores(
     articles: DataFrame, terms: DataFrame, companies: DataFrame, months: MonthRange, model: SentimentModel
 ) -> DataFrame:
     """Every company's counters for the months, judged against all its news of any time."""
-    counts = checkpoint(monthly_counters(score_articles(articles, model, Lexicon(terms), PER_COMPANY)))
-    _check_all_predicted(articles, counts.agg(F.sum("articles")).first()[0] or 0)
+    own, check_all_predicted = _counting(of_companies(articles.select("corp", "time", "summary"), companies))
+    in_range = F.col("time").between(months.first, months.last)
+    counts = checkpoint(monthly_counters(score_articles(own, model, Lexicon(terms), PER_COMPANY, counted=in_range)))
+    check_all_predicted(counts.agg(F.sum("articles")).first()[0] or 0)
     return fill_months(counts, companies, months)
 
 
@@ -58,7 +63,8 @@ def month_scores(
 ) -> DataFrame:
     """The companies' counters for the month before ``run_date``, judged against that month alone."""
     month = MonthRange.before(run_date)
-    scored = score_articles(complete(in_months(articles, month)), model, Lexicon(terms), PER_COMPANY)
+    own = of_companies(complete(in_months(articles, month)), companies)
+    scored = score_articles(own, model, Lexicon(terms), PER_COMPANY)
     return fill_months(monthly_counters(scored), companies, month)
 
 
@@ -80,23 +86,43 @@ def backfill(
     models: ModelStore,
     model_name: str,
     output: str,
+    company_names: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Train and save a model, then score and publish a range of months for all companies."""
+    """Train and save a model, then score and publish a range of months for the named or all ``companies``.
+
+    Other companies' scores and files stay as they are, and so do months outside the range.
+    """
+    chosen = companies if company_names is None else select_companies(companies, company_names)
     model = train_model(labelled, models, model_name)
-    return publish_history(history_scores(articles, terms, companies, months, model), months, output)
+    return publish_series(history_scores(articles, terms, chosen, months, model), output)
 
 
-def publish_history(scores: DataFrame, months: MonthRange, output: str) -> DataFrame:
-    """Replace the stored scores of a range, keeping other months, and return the range as stored.
+def publish_series(scores: DataFrame, output: str) -> DataFrame:
+    """Upsert scores by company and month, leaving all others as they are, and return them as stored.
 
-    Each company's whole series is then written in month order to ``<output>/series``, as headerless
-    CSV under its slug.
+    The whole series under each of their slugs is then written to ``<output>/series``, as headerless
+    CSV in month order.
     """
     table = score_table(scores.sparkSession, output)
-    others = table.read().where(~_is_in(months))
-    stored = table.replace(others.unionByName(scores.select(table.columns)))
-    write_series_files(stored, f"{output}/series", header=False)
-    return stored.where(_is_in(months))
+    stored = table.upsert(scores)
+    write_series_files(where_listed(table.read(), stored.select("slug").distinct(), "slug"), f"{output}/series", False)
+    return stored
+
+
+def replace_range(scores: DataFrame, months: MonthRange, output: str) -> None:
+    """Make ``scores`` the only ones of a range, whoever had others there, and write all series anew."""
+    table = score_table(scores.sparkSession, output)
+    stored = table.replace(table.read().where(~_is_in(months)).unionByName(scores.select(table.columns)))
+    write_series_files(stored.where("slug IS NOT NULL"), f"{output}/series", header=False)
+
+
+def adopt_score_log(history: DataFrame, companies: DataFrame, output: str) -> DataFrame:
+    """Start the stored scores from the current rows of a score log. They have no article counts."""
+    dated = current_scores(history).withColumns(
+        {"year": F.format_string("%04d", "year"), "month": F.format_string("%02d", "month")}
+    )
+    named = dated.join(companies, "corp", "left").withColumn("articles", F.lit(None).cast("bigint"))
+    return score_table(history.sparkSession, output).upsert(named, "score-log")
 
 
 def published_scores(spark: SparkSession, output: str, months: MonthRange) -> DataFrame:
@@ -116,25 +142,25 @@ def score_month(
 ) -> DataFrame:
     """Score the month before ``run_date`` with a saved model, for the named or the active companies.
 
-    The rows are added to the stored scores, and to the CSV with a header under each company's slug in
-    ``<output>/monthly``. A rerun replaces the month; earlier months stay.
+    The rows are added to the stored scores, and as CSV with a header under each company's slug in
+    ``<output>/monthly``. A rerun replaces the month; all other files there stay.
     """
     chosen = select_companies(companies, company_names)
     scores = month_scores(articles, terms, chosen, run_date, models.load(model_name))
     table = score_table(articles.sparkSession, output)
     stored = table.upsert(scores)
-    # A company's file is small, so it is written anew rather than joined by another one each month.
-    results = table.read().join(stored.select("slug"), "slug", "left_semi")
-    write_series_files(results, f"{output}/monthly", header=True)
+    # Companies that share a slug share its file, even if only one of them was scored.
+    month = table.read().where(_is_in(MonthRange.before(run_date)))
+    write_month_files(where_listed(month, chosen, "slug"), f"{output}/monthly")
     return stored
 
 
 def classify_and_store(articles: DataFrame, models: ModelStore, model_name: str, output: str) -> DataFrame:
     """Judge every article that has a summary and store the verdicts, to count from them later."""
-    rows = tokenized(with_summary(articles), "article_id", "corp", "time", "summary")
-    classified = classify(rows, models.load(model_name), PER_COMPANY)
+    rows, check_all_predicted = _counting(articles.select("article_id", "corp", "time", "summary"))
+    classified = classify(tokenized(rows, *rows.columns), models.load(model_name), PER_COMPANY)
     stored = classified_articles(articles.sparkSession, output).replace(classified)
-    _check_all_predicted(articles, stored.where("prediction IS NOT NULL").count())
+    check_all_predicted(stored.where("prediction IS NOT NULL").count())
     return stored
 
 
@@ -142,7 +168,12 @@ def _is_in(months: MonthRange) -> Column:
     return F.concat("year", "month").between(months.first, months.last)
 
 
-def _check_all_predicted(articles: DataFrame, predictions: int) -> None:
-    expected = with_summary(articles).count()
-    if predictions != expected:
-        raise RuntimeError(f"{expected} articles went in, but {predictions} predictions came out")
+def _counting(articles: DataFrame) -> tuple[DataFrame, Callable[[int], None]]:
+    """The articles with a summary, counted as they are first read, and a check of the predictions against that."""
+    seen = Observation()
+
+    def check(predictions: int) -> None:
+        if predictions != (expected := seen.get["articles"]):
+            raise RuntimeError(f"{expected} articles went in, but {predictions} predictions came out")
+
+    return with_summary(articles).observe(seen, F.count("*").alias("articles")), check

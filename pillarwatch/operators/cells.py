@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pillarwatch.functions.text import is_listed
+from pillarwatch.operators.word_lists import where_listed
 from pillarwatch.schemas import COUNTERS
 
 METRICS = tuple(name.upper() for name in COUNTERS)
@@ -48,9 +50,17 @@ def ratings_to_cells(writes: DataFrame) -> DataFrame:
     )
 
 
-def fetch_cells(cells: DataFrame, row_keys: Sequence[str]) -> DataFrame:
-    """The cells of the given row keys, one per row, however many a key has."""
-    return cells.where(F.col("row_key").isin(list(row_keys)))
+def fetch_cells(cells: DataFrame, row_keys: Sequence[str] | DataFrame) -> DataFrame:
+    """The cells of the row keys in a list, or in a table of any size: one per row, however many a key has."""
+    if isinstance(row_keys, DataFrame):
+        return where_listed(cells, row_keys, "row_key")
+    return cells.where(is_listed("row_key", row_keys))
+
+
+def score_keys(companies: DataFrame, time: str) -> DataFrame:
+    """The ``row_key`` of every metric of the companies in a ``yyyyMM`` month."""
+    metrics = companies.select("slug", F.explode(F.lit(list(METRICS))).alias("metric"))
+    return metrics.select(F.concat("slug", "metric", F.lit(time)).alias("row_key"))
 
 
 def as_wide_rows(cells: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ A hit is one occurrence of a token that equals a term. A term in several pillars
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.text import keep_listed
@@ -34,6 +34,11 @@ class Lexicon:
         entries = table.to_pylist()
         return {p: {entry["term"] for entry in entries if entry["pillar"] == p} for p in PILLARS}
 
+    @property
+    def fits_tasks(self) -> bool:
+        """Whether hits are counted in place, which a stream can do too."""
+        return self._local is not None
+
     def memberships(self) -> DataFrame:
         """One row per ``term`` with the hits that one occurrence gives: 0 or 1 in each pillar."""
         flags = [F.max((F.col("pillar") == p).cast("bigint")).alias(HITS[p]) for p in PILLARS]
@@ -44,8 +49,11 @@ class Lexicon:
         claims = self.entries.groupBy("term").agg(F.min("pillar").alias("pillar"), F.count("*").alias("n"))
         return Lexicon(claims.where("n = 1"))
 
-    def with_hits(self, rows: DataFrame) -> DataFrame:
-        """Add ``e_hits``, ``s_hits`` and ``g_hits``, counted over the ``tokens`` column."""
+    def with_hits(self, rows: DataFrame, only: Column | None = None) -> DataFrame:
+        """Add ``e_hits``, ``s_hits`` and ``g_hits``, counted over ``tokens``. Rows that fail ``only`` get zeros."""
+        if only is not None:
+            masked = {"_all_tokens": F.col("tokens"), "tokens": F.when(only, F.col("tokens")).otherwise(F.array())}
+            return self.with_hits(rows.withColumns(masked)).drop("tokens").withColumnRenamed("_all_tokens", "tokens")
         if self._local is not None:
             # Most tokens are in no list, so one test for them all comes before one per pillar.
             found, of_pillar = self.with_terms(rows, "_found"), self._local

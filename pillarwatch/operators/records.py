@@ -45,7 +45,7 @@ def parse_score_records(records: DataFrame) -> DataFrame:
     leading = F.when(F.col("layout") == "draft", 0).otherwise(1)
     year, month, *counters = (F.get("fields", leading + i) for i in range(2 + len(COUNTERS)))
     reason = (
-        _shape_fault(leading + 2 + len(COUNTERS))
+        shape_fault(leading + 2 + len(COUNTERS))
         .when(_fails(year, "[0-9]{4}"), "bad year")
         .when(_fails(month, "0?[1-9]|1[0-2]"), "bad month")
         .when(F.exists(F.array(*counters), lambda text: _fails(text, "[0-9]{1,18}")), "bad counter")
@@ -66,7 +66,7 @@ def _split(records: DataFrame, layouts: tuple[str, ...]) -> DataFrame:
 
 
 def _with_fields(records: DataFrame, layouts: tuple[str, ...], names: tuple[str, ...]) -> DataFrame:
-    judged = _split(records, layouts).withColumn("reason", _shape_fault(F.lit(len(names))))
+    judged = _split(records, layouts).withColumn("reason", shape_fault(F.lit(len(names))))
     sound = F.col("reason").isNull()
     fields = {name: F.when(sound, F.get("fields", index)) for index, name in enumerate(names)}
     return _keep_faulty_text(judged.withColumns(fields))
@@ -77,7 +77,8 @@ def _keep_faulty_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("record_text", F.when(F.col("reason").isNotNull(), F.col("record_text")))
 
 
-def _shape_fault(expected_fields: Column) -> Column:
+def shape_fault(expected_fields: Column) -> Column:
+    """Why a record's ``fields`` cannot be read; null if they can."""
     misquoted = F.when(F.col("fields").isNull(), "misplaced quote")
     return misquoted.when(F.size("fields") != expected_fields, "wrong number of fields")
 

@@ -21,9 +21,13 @@ def score_articles(
     lexicon: Lexicon,
     corpus: Sequence[str],
     keep: Sequence[str] = ("corp", "time"),
+    counted: Column | None = None,
 ) -> DataFrame:
-    """The ``keep`` columns, hits and prediction of every article that has a summary."""
-    return classify(lexicon.with_hits(tokenized(with_summary(articles), *keep)), model, corpus)
+    """The ``keep`` columns, hits and prediction of every article that has a summary.
+
+    Articles that fail the condition ``counted`` still shape the idf, but are not searched for terms.
+    """
+    return classify(lexicon.with_hits(tokenized(with_summary(articles), *keep), counted), model, corpus)
 
 
 def counter_sums(prefix: str = "") -> list[Column]:

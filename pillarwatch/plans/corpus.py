@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pillarwatch.analytics import audits, explain, peers, publishers, sketches, stories, vocabulary
+from pillarwatch.analytics import audits, explain, peers, publishers, relevance, sketches, stories, vocabulary
 from pillarwatch.jobs.scoring import classify_and_store
 from pillarwatch.learning import embeddings, topics
 from pillarwatch.operators.lexicon import Lexicon
@@ -43,6 +43,11 @@ def repeat_inflation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.repeat_inflation(*_raw_news_and_lists(spark, folder))
 
 
+def search_relevance(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each company's term counts comes from results that name only others, or nobody."""
+    return relevance.search_relevance(*_raw_news_and_lists(spark, folder), Tables(spark, folder)["companies"])
+
+
 def leading_terms(spark: SparkSession, folder: str) -> DataFrame:
     """The five terms that contribute most to each yearly counter of each company."""
     articles, lexicon = _news_and_lexicon(spark, folder)
@@ -132,6 +137,11 @@ def shared_story_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return stories.shared_story_pairs(Tables(spark, folder)["raw_articles"])
 
 
+def company_shared_stories(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each company's stories other companies have too."""
+    return stories.shared_story_shares(Tables(spark, folder)["raw_articles"])
+
+
 def company_story_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of companies that shared stories link together."""
     return stories.story_groups(Tables(spark, folder)["raw_articles"])

@@ -1,11 +1,18 @@
 """The results of :mod:`pillarwatch.plans.corpus` in DuckDB SQL, where they are exact."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pillarwatch.plans import shared_sql as sql
 
 _ENTRIES = "(SELECT DISTINCT pillar, term FROM esg_terms)"
 _TOKENS = sql.token_rows("noun_articles")
 
 
+def _names(corp: str) -> str:
+    name, title, summary = (f"translate({x}, '{ascii_uppercase}', '{ascii_lowercase}')" for x in (corp, "title", "text"))
+    return f"{corp} != '' AND (contains({title}, {name}) OR contains({summary}, {name}))"
+
+
 def _propagation_step(step: int) -> str:
     means = ", ".join(f"0.85 * coalesce(sum(weight * {p}_score), 0) / sum(weight) AS {p}_score" for p in "esg")
     return f"""
@@ -44,6 +51,19 @@ SELECT corp, count(*) AS articles_all, count(*) FILTER (first_in_month) AS artic
        (sum(hits) FILTER (first_ever))::BIGINT AS hits_history
 FROM (SELECT *, e_hits + s_hits + g_hits AS hits FROM {sql.with_hits("reduced")}) GROUP BY ALL"""
 
+SEARCH_RELEVANCE = f"""
+WITH reduced AS (
+    SELECT article_id, corp, title, raw.summary AS text, noun_text AS summary
+    FROM {sql.with_nouns("raw_articles", "article_id")} AS raw WHERE raw.summary IS NOT NULL),
+judged AS (
+    SELECT *, CASE WHEN {_names("corp")} THEN 'own'
+                   WHEN EXISTS (FROM companies WHERE {_names("companies.corp")}) THEN 'other'
+                   ELSE 'none' END AS relevance
+    FROM {sql.with_hits("reduced")})
+SELECT corp, relevance, count(*) AS articles,
+       sum(e_hits)::BIGINT AS e_hits, sum(s_hits)::BIGINT AS s_hits, sum(g_hits)::BIGINT AS g_hits
+FROM judged GROUP BY ALL"""
+
 LEADING_TERMS = f"""
 WITH {sql.scored()},
 counts AS (
@@ -170,6 +190,12 @@ SELECT a.corp AS corp_a, b.corp AS corp_b, count(*) AS shared,
        count(*) / (max(a.stories) + max(b.stories) - count(*)) AS overlap
 FROM sized AS a JOIN sized AS b USING (title, summary) WHERE a.corp < b.corp GROUP BY corp_a, corp_b"""
 
+COMPANY_SHARED_STORIES = f"""
+WITH {_HOLDERS}, sized AS (SELECT corp, count(*) OVER (PARTITION BY title, summary) AS audience FROM holders)
+SELECT corp, count(audience) AS stories, count(*) FILTER (audience > 1) AS shared,
+       shared / nullif(stories, 0) AS shared_share
+FROM (SELECT DISTINCT corp FROM raw_articles) LEFT JOIN sized USING (corp) GROUP BY corp"""
+
 COMPANY_STORY_GROUPS = f"""
 WITH RECURSIVE {_HOLDERS},
 links AS (SELECT DISTINCT a.corp AS near, b.corp AS far FROM holders AS a JOIN holders AS b USING (title, summary)),

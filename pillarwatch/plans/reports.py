@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pillarwatch.analytics import clusters, grades, history
+from pillarwatch.functions.periods import previous_month
 from pillarwatch.jobs import cells, published
 from pillarwatch.learning.grading import predict_grades
+from pillarwatch.operators.cells import score_keys
 from pillarwatch.operators.scores import current_scores, select_companies
-from pillarwatch.plans.standard import ALL_MONTHS, HISTORY, REPORT_YEAR
+from pillarwatch.plans.standard import ALL_MONTHS, HISTORY, REPORT_YEAR, RUN_DATE
 from pillarwatch.sources.scratch import scratch_folder
 from pillarwatch.sources.tables import Tables
 
+_RATING_KEYS = ["1", "33", "no such key"]
+
 
 def _scores(spark: SparkSession, folder: str) -> DataFrame:
     return current_scores(Tables(spark, folder)["score_history"])
@@ -100,4 +104,14 @@ def cells_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ratings of two users, and of a key that nobody has."""
     output = scratch_folder(spark, "ratings")
     cells.load_ratings(Tables(spark, folder)["rating_writes"], output)
-    return cells.look_up_ratings(spark, output, ["1", "33", "no such key"])
+    return cells.look_up_ratings(spark, output, _RATING_KEYS)
+
+
+def fetch_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Last month's score cells of the active companies, and two users' ratings, one row per cell."""
+    tables, output = Tables(spark, folder), scratch_folder(spark, "cells")
+    cells.mirror_scores(tables["score_history"], tables["companies"], output)
+    cells.load_ratings(tables["rating_writes"], output)
+    last_month = score_keys(select_companies(tables["companies"]), previous_month(RUN_DATE))
+    scores = cells.fetch_stored_cells(spark, output, "scores", last_month)
+    return scores.union(cells.fetch_stored_cells(spark, output, "ratings", _RATING_KEYS))

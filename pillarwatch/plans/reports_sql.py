@@ -1,6 +1,7 @@
 """The results of :mod:`pillarwatch.plans.reports` in DuckDB SQL."""
 
 from pillarwatch.plans import shared_sql as sql
+from pillarwatch.plans import streams_sql
 
 _SHARES = ", ".join(f"{p}g / nullif({p}g + {p}b, 0) AS {p}_share" for p in "esg")
 _YEARLY = f"""{sql.CURRENT},
@@ -120,3 +121,10 @@ CELLS_LOOKUP = f"""
 SELECT row_key, family, count(*) AS cells, list(qualifier ORDER BY qualifier) AS qualifiers,
        list(value ORDER BY qualifier) AS cell_values
 FROM ({RATINGS_LOAD_JOB}) WHERE row_key IN ('1', '33', 'no such key') GROUP BY ALL"""
+
+FETCH_CELLS = f"""
+SELECT 'scores' AS cell_table, row_key, family, qualifier, arg_max(value, row_id)::TEXT AS value, max(row_id) AS version
+FROM ({streams_sql.STREAM_SCORE_CELLS})
+WHERE row_key IN (SELECT slug || unnest(['EG', 'EB', 'SG', 'SB', 'GG', 'GB']) || '202111' FROM companies WHERE active)
+GROUP BY row_key, family, qualifier
+UNION ALL SELECT 'ratings', * FROM ({RATINGS_LOAD_JOB}) WHERE row_key IN ('1', '33', 'no such key')"""

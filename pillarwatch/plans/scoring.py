@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillarwatch.jobs import catch_up, cells, chains, published, scoring
+from pillarwatch.analytics.history import missing_stretches
+from pillarwatch.jobs import catch_up, cells, chains, delivered_scores, published, results, scoring
 from pillarwatch.operators.cleaning import tokenized, with_summary
 from pillarwatch.operators.features import tfidf_rows, with_buckets
 from pillarwatch.operators.lexicon import Lexicon
-from pillarwatch.operators.scores import SCORE_KEY, select_companies
+from pillarwatch.operators.records import parse_label_records
+from pillarwatch.operators.scores import SCORE_KEY, select_companies, with_numeric_months
 from pillarwatch.operators.sentiment import PER_COMPANY, train
 from pillarwatch.plans.standard import (
     FIRST_RUN,
@@ -44,6 +46,36 @@ def backfill_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(*SCORE_KEY, *COUNTERS)
 
 
+def company_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The current scores after the history is backfilled for the active companies that have gaps in it."""
+    tables, output = Tables(spark, folder), scratch_folder(spark, "backfill")
+    articles, terms, companies = _news(tables)
+    before = with_numeric_months(scoring.adopt_score_log(tables["score_history"], companies, output))
+    gaps = missing_stretches(before, select_companies(companies), HISTORY)
+    inputs = tables["labelled_articles"], articles, terms, materialize(companies.join(gaps, "corp", "left_semi"))
+    fresh = with_numeric_months(scoring.backfill(*inputs, HISTORY, empty_models(tables), MODEL_NAME, output))
+    marks = fresh.select(*SCORE_KEY, F.lit(True).alias("backfilled"))
+    return results.read_results(spark, output).join(marks, list(SCORE_KEY), "left").fillna({"backfilled": False})
+
+
+def results_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The months and graded years that a backfill and then a monthly run leave in one results folder."""
+    tables, output = Tables(spark, folder), scratch_folder(spark, "results")
+    models = empty_models(tables)
+    scoring.backfill(tables["labelled_articles"], *_news(tables), HISTORY, models, MODEL_NAME, output)
+    scoring.score_month(*_news(tables), RUN_DATE, models, MODEL_NAME, output)
+    return results.report_results(results.read_results(spark, output), tables["agency_grades"])
+
+
+def delivered_files_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The counters of every company-month in the delivered article files, by a model of the delivered labels."""
+    tables, output = Tables(spark, folder), scratch_folder(spark, "delivered")
+    records, *lists = (tables[name] for name in ("csv_records", "noun_dictionary", "esg_terms", "companies"))
+    inputs = parse_label_records(records), records, *lists
+    scores = delivered_scores.score_deliveries(*inputs, empty_models(tables), MODEL_NAME, output)
+    return scores.select("corp", "slug", F.concat("year", "month").alias("time"), "articles", *COUNTERS)
+
+
 def monthly_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the active companies' counters for the month before the run date."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "monthly")

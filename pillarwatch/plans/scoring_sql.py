@@ -1,5 +1,6 @@
 """The results of :mod:`pillarwatch.plans.scoring` in DuckDB SQL."""
 
+from pillarwatch.plans import collection_sql
 from pillarwatch.plans import shared_sql as sql
 
 _RUN_START = "(try_strptime(time, '%Y%m') + INTERVAL '1 month 1 day 5 hours 23 minutes')"
@@ -19,6 +20,38 @@ WITH {sql.scored(f"{sql.COMPLETE} AND time = '202111'")}
 SELECT corp, slug, '2021' AS year, '11' AS month, {sql.COUNTED}
 FROM companies LEFT JOIN scored USING (corp) WHERE active GROUP BY ALL"""
 
+COMPANY_BACKFILL_JOB = f"""
+WITH {sql.CURRENT},
+whole AS (
+    SELECT corp FROM current_scores WHERE number BETWEEN 2015 * 12 AND 2021 * 12 + 9 GROUP BY ALL HAVING count(*) = 82),
+fresh AS (
+    SELECT * REPLACE (year::INT AS year, month::INT AS month) FROM ({BACKFILL_SCORES_JOB})
+    WHERE corp IN (SELECT corp FROM companies WHERE active EXCEPT FROM whole))
+SELECT *, true AS backfilled FROM fresh
+UNION ALL SELECT corp, year, month, {sql.COUNTERS}, false FROM current_scores ANTI JOIN fresh USING (corp, year, month)"""
+
+RESULTS_REPORT_JOB = f"""
+WITH stored AS (FROM ({BACKFILL_SCORES_JOB}) UNION ALL BY NAME FROM ({MONTHLY_SCORES_JOB})),
+graded AS (
+    SELECT corp, year::TEXT AS year, min(grade) AS grade FROM agency_grades
+    WHERE grade IN ('excellent', 'not_excellent') GROUP BY ALL)
+SELECT corp, if(month IS NULL, 'year', 'month') AS period,
+       make_date(year::INT, coalesce(month::INT, 1), 1) AS period_start, count(*)::INT AS months, {sql.SUMMED},
+       if(month IS NULL, min(grade), NULL) AS grade
+FROM stored LEFT JOIN graded USING (corp, year) GROUP BY GROUPING SETS ((corp, year, month), (corp, year))"""
+
+DELIVERED_FILES_SCORES_JOB = f"""
+WITH labelled_articles AS (SELECT *, record_id AS article_id FROM ({collection_sql.PREPROCESS_LABELS_JOB})),
+delivered AS (FROM ({collection_sql.ARTICLE_FILES_LOAD}) WHERE status != 'malformed'),
+noun_articles AS (
+    SELECT record_id AS article_id, time, if(layout = 'raw', noun_text, summary) AS summary, coalesce(
+        (SELECT corp FROM companies WHERE corp = filed.corp),
+        (SELECT if(count(*) = 1, min(corp), NULL) FROM companies WHERE filed.corp IN (slug, 'pre_' || slug))) AS corp
+    FROM {sql.with_nouns("delivered", "record_id")} AS filed),
+{sql.scored()}
+SELECT corp, slug, time, count(*) AS articles, {sql.COUNTED}
+FROM scored JOIN companies USING (corp) WHERE {sql.VALID_TIME} GROUP BY ALL"""
+
 YEAR_PILLAR_SCORES = f"""
 WITH {sql.scored("starts_with(time, '2021')")}
 SELECT corp, time, unnest(['E', 'S', 'G']) AS pillar, unnest([eg, sg, gg]) AS good, unnest([eb, sb, gb]) AS bad

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pillarwatch.jobs.cells import mirrored_cells
 from pillarwatch.plans.standard import MODEL_NAME, trained_models
 from pillarwatch.sources.scratch import scratch_folder
 from pillarwatch.sources.tables import Tables
@@ -39,7 +40,7 @@ def stream_score_cells(spark: SparkSession, folder: str) -> DataFrame:
     tables, output = Tables(spark, folder), scratch_folder(spark, "stream")
     arriving = replay(tables, "score_history", "written_at")
     scores.start_score_cells(arriving, tables["companies"], output).awaitTermination()
-    return scores.mirrored_cells(spark, output).read()
+    return mirrored_cells(spark, output).read()
 
 
 def stream_page_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,9 @@ HITS = {"E": "e_hits", "S": "s_hits", "G": "g_hits"}
 # An article's month (yyyyMM), publisher, title and text, in the order of the CSV files.
 ARTICLE_FIELDS = ("time", "news", "title", "summary")
 
+# What the names of delivered article files with a header start with: raw text, or nouns.
+RAW_PREFIX, NOUN_PREFIX = "raw_", "pre_"
+
 ARTICLE_COLUMNS = ", ".join(f"{name} string" for name in ARTICLE_FIELDS)
 COUNTER_COLUMNS = ", ".join(f"{name} bigint" for name in COUNTERS)
 

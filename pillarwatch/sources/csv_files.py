@@ -1,4 +1,4 @@
-"""CSV at the edges: the article, label and score files that other tools deliver or pick up.
+"""CSV at the edges: the article and score files that other tools deliver or pick up.
 
 All files are UTF-8 with doubled quotes. Quotes, commas, line breaks and spaces at either end of a
 field survive a write and a read; empty text comes back as null.
@@ -9,14 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillarwatch.schemas import ARTICLE_COLUMNS, ARTICLE_FIELDS, COUNTER_COLUMNS, COUNTERS
+from pillarwatch.functions.text import folder_name, from_folder_name
+from pillarwatch.schemas import ARTICLE_COLUMNS, ARTICLE_FIELDS, COUNTER_COLUMNS, COUNTERS, NOUN_PREFIX, RAW_PREFIX
 from pillarwatch.settings import shuffle_partitions
 from pillarwatch.sources import filesystem
 
-RAW_PREFIX = "raw_"
 _SCORE_FIELDS = ("corp", "year", "month", *COUNTERS)
 
-_READ_OPTIONS = {"encoding": "UTF-8", "escape": '"', "multiLine": True}
+_READ_OPTIONS = {
+    "encoding": "UTF-8",
+    "escape": '"',
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
 _WRITE_OPTIONS = {
     "encoding": "UTF-8",
     "escape": '"',
@@ -29,18 +35,31 @@ _WRITE_OPTIONS = {
 
 
 def read_article_files(spark: SparkSession, path: str, header: bool, prefix: str = "") -> DataFrame:
-    """Read all companies' article files as ``corp, time, news, title, summary``.
+    """Read all companies' article files, of any size, as ``corp, time, news, title, summary``.
 
     The company comes from ``corp=<name>`` folders, as written here, or else from file names of the
-    form ``<prefix><name>.csv``. A byte order mark is ignored.
+    form ``<prefix><name>.csv``. A file named ``pre_<slug>.csv`` may have a header in any case, and a
+    byte order mark is ignored. A record with too many or too few fields, or a stray quote, fails the job.
     """
+    _check_quotes_are_closed(spark, path)
     reader = spark.read.options(header=header, **_READ_OPTIONS)
     if any(name.startswith("corp=") for name in filesystem.children(spark, path)):
         # Left to guess the line end, the reader could take it from inside a quoted field.
         rows = reader.option("lineSep", "\n").schema(f"{ARTICLE_COLUMNS}, corp string").csv(path)
-        return rows.fillna({"corp": ""}).select("corp", *ARTICLE_FIELDS)
-    rows = reader.schema(ARTICLE_COLUMNS).csv(path)
-    return rows.select(_company_of_file(_unescaped("_metadata.file_path"), prefix), *ARTICLE_FIELDS)
+        return rows.select(from_folder_name(F.coalesce("corp", F.lit(""))).alias("corp"), *ARTICLE_FIELDS)
+    files = reader.schema(ARTICLE_COLUMNS).csv(path)
+    rows = files.select(_company_of_file(unescaped("_metadata.file_path"), prefix), *ARTICLE_FIELDS)
+    is_header = F.array(*ARTICLE_FIELDS).eqNullSafe(F.lit(list(ARTICLE_FIELDS)))
+    return rows.where(~(F.col("corp").startswith(NOUN_PREFIX) & is_header))
+
+
+def _check_quotes_are_closed(spark: SparkSession, path: str) -> None:
+    """Spark's reader would take all that follows an unclosed quote for one long field."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    quotes = F.sum(F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'))))
+    files = lines.groupBy(unescaped("_metadata.file_path").alias("path")).agg(quotes.alias("quotes"))
+    if broken := files.where("quotes % 2 = 1").first():
+        raise ValueError(f"{broken.path} has an unclosed quote")
 
 
 def read_raw_files(spark: SparkSession, path: str) -> DataFrame:
@@ -57,26 +76,15 @@ def companies_with_files(spark: SparkSession, path: str, prefix: str = "") -> Da
 def _company_of_file(path: Column, prefix: str) -> Column:
     folder = r"/corp=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/[^/]*\z"
     named = F.regexp_extract(path, rf"/(?:\Q{prefix}\E)?([^/]*?)(?:\.csv)?\z", 1)
-    return F.when(path.rlike(folder), _unescaped(F.regexp_extract(path, folder, 1))).otherwise(named).alias("corp")
+    in_folder = from_folder_name(unescaped(F.regexp_extract(path, folder, 1)))
+    return F.when(path.rlike(folder), in_folder).otherwise(named).alias("corp")
 
 
-def _unescaped(path: Column | str) -> Column:
+def unescaped(path: Column | str) -> Column:
+    """A path without its percent escapes."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def read_labelled_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read labelled articles as text, finding their five columns by the names in the header."""
-    reader = spark.read.options(header=True, enforceSchema=False, **_READ_OPTIONS)
-    return reader.csv(path).select(*ARTICLE_FIELDS, "label")
-
-
-def read_score_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read score files with a header. Types are inferred, so that month ``03`` equals 3."""
-    scores = spark.read.options(header=True, inferSchema=True, **_READ_OPTIONS).csv(path)
-    types = {"year": "int", "month": "int"} | dict.fromkeys(COUNTERS, "bigint")
-    return scores.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
-
-
 def read_published_files(spark: SparkSession, path: str, header: bool) -> DataFrame:
     """Read the score files that this module writes, as ``corp, year, month`` and the counters."""
     reader = spark.read.options(header=header, recursiveFileLookup=True, **_READ_OPTIONS)
@@ -118,12 +126,13 @@ def write_article_files(
     header: bool,
     companies: DataFrame | None = None,
 ) -> None:
-    """Replace the files of the companies in ``articles``.
+    """Replace the files of the companies in ``articles``, each under the ASCII :func:`folder_name` of its name.
 
     Those of ``companies`` that have no article get a file without records, so that their earlier
     news is not taken for this run's.
     """
-    write_ordered_files(articles, path, ["corp"], ARTICLE_FIELDS, order, header)
+    in_folder = {"corp": folder_name("corp")}
+    write_ordered_files(articles.withColumns(in_folder), path, ["corp"], ARTICLE_FIELDS, order, header)
     if companies is None:
         return
     quiet = companies.select("corp").join(articles.select("corp").distinct(), "corp", "left_anti")
@@ -131,7 +140,7 @@ def write_article_files(
     line = {name: F.lit(name) for name in ARTICLE_FIELDS}
     if not header:
         line = {"blank": F.lit(None).cast("string")}
-    write_files(_spread(quiet, "corp").withColumns(line), path, ["corp"], list(line), header=False)
+    write_files(_spread(quiet, "corp").withColumns(line | in_folder), path, ["corp"], list(line), header=False)
 
 
 def write_series_files(scores: DataFrame, path: str, header: bool) -> None:
@@ -139,6 +148,12 @@ def write_series_files(scores: DataFrame, path: str, header: bool) -> None:
     write_ordered_files(scores, path, ["slug"], _SCORE_FIELDS, ["corp", "year", "month"], header)
 
 
+def write_month_files(scores: DataFrame, path: str) -> None:
+    """Replace the file with a header under each ``slug`` and ``time``. No other file is read or touched."""
+    by_slug = _spread(scores, "slug").withColumn("time", F.concat("year", "month"))
+    write_files(by_slug.sortWithinPartitions("slug", "time", "corp"), path, ["slug", "time"], _SCORE_FIELDS, header=True)
+
+
 def append_score_files(scores: DataFrame, path: str) -> None:
     """Add a file with a header under each ``slug``. This is a log: a rerun adds its rows again."""
     writer = _spread(scores, "slug").select("slug", *_SCORE_FIELDS).write.mode("append")

@@ -1,11 +1,12 @@
 """Parquet tables whose writes become visible wholly or not at all.
 
 Every write goes to a folder of its own, ``commit=<number>-<append|replace>-<name>``, and counts
-once Spark has left its ``_SUCCESS`` marker there. Nothing is rewritten or deleted, so a stopped
-job loses no row and an upsert costs what the new rows cost, however large the table. Folders older
-than the last ``replace`` are no longer read. A table takes one writer at a time.
+once Spark has left its ``_SUCCESS`` marker there. Nothing is changed or deleted, so a stopped job
+loses no row. A ``replace`` stands in for the earlier commits from the number in its name on, or
+for all of them. A table takes one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -20,61 +21,87 @@ _COMMIT = re.compile(rf"commit=(?P<number>[0-9]+)-(?P<kind>append|replace)-(?P<n
 
 
 class StoredTable:
-    """A table that is appended to or replaced. It exists, empty, before its first write."""
+    """A table that is appended to or replaced. It reads as empty before its first write.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+    Files are sorted by ``sort_by``, so that a filter on those columns skips most of their pages. A read
+    opens at most ``compact_after`` folders, however many appends there were.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        compact_after: int = 16,
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
         self.columns = StructType.fromDDL(schema).fieldNames()
-        self.partition_by = list(partition_by)
+        self.partition_by, self.sort_by, self.compact_after = list(partition_by), list(sort_by), compact_after
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the returned DataFrame."""
-        return self._scan(self._live_folders()).select(self.columns)
+        return self._rows(self._live_commits())
 
     def append(self, rows: DataFrame, name: str = "") -> DataFrame:
         """Add rows and return them as stored. A name is written once; repeating it does nothing."""
-        folder = self._folder_named(name) or self._write(rows, "append", name)
-        return self._scan([folder]).select(self.columns)
+        commit = self._commit_named(name) or self._write(rows, "append", name)
+        self._compact()
+        return self._rows([commit])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may derive from the table, its whole content and return it."""
-        return self._scan([self._write(rows, "replace", "")]).select(self.columns)
+        return self._rows([self._write(rows, "replace", "")])
+
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return bool(self._live_commits())
 
     def holds(self, name: str) -> bool:
         """Whether rows were appended under this name."""
-        return self._folder_named(name) is not None
-
-    def _write(self, rows: DataFrame, kind: str, name: str) -> str:
+        return self._commit_named(name) is not None
+
+    def _compact(self) -> None:
+        """Merge the newest commits, up to one that stands for more than all of them, so old rows rarely move."""
+        live, count = self._live_commits(), 2
+        if len(live) > self.compact_after:
+            spans = [int(commit["number"]) - _first_covered(commit) + 1 for commit in live]
+            while count < len(live) and spans[count] <= sum(spans[:count]):
+                count += 1
+            self._write(self._rows(live[:count]), "replace", str(_first_covered(live[count - 1])))
+
+    def _write(self, rows: DataFrame, kind: str, name: str) -> re.Match:
         if not re.fullmatch(_NAME, name):
             raise ValueError(f"a write's name may hold letters, digits and _.- only: {name!r}")
         newest = self._newest_first()
-        number = int(newest[0]["number"]) + 1 if newest else 1
-        folder = f"{self.path}/commit={number:010d}-{kind}-{name}"
-        writer = rows.select(self.columns).write.partitionBy(self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return folder
+        folder = f"commit={int(newest[0]['number']) + 1 if newest else 1:010d}-{kind}-{name}"
+        ordered = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
+        writer = ordered.select(self.columns).write.partitionBy(self.partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
+        return _COMMIT.fullmatch(folder)
+
+    def _rows(self, commits: list[re.Match]) -> DataFrame:
+        return self._scan(commits).select(self.columns)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, commits: list[re.Match]) -> DataFrame:
         schema = f"{self.schema}, commit string"
-        if not folders:
+        if not commits:
             return self.spark.createDataFrame([], schema).limit(0)
+        folders = [f"{self.path}/{commit.string}" for commit in commits]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _live_folders(self) -> list[str]:
-        folders = []
-        for commit in filter(self._succeeded, self._newest_first()):
-            folders.append(f"{self.path}/{commit.string}")
-            if commit["kind"] == "replace":
-                break
-        return folders
+    def _live_commits(self) -> list[re.Match]:
+        live, covered_from = [], math.inf
+        for commit in self._newest_first():
+            if int(commit["number"]) < covered_from and self._succeeded(commit):
+                live.append(commit)
+                covered_from = _first_covered(commit)
+        return live
 
-    def _folder_named(self, name: str) -> str | None:
-        for commit in self._newest_first() if name else ():
-            if commit["name"] == name and self._succeeded(commit):
-                return f"{self.path}/{commit.string}"
-        return None
+    def _commit_named(self, name: str) -> re.Match | None:
+        named = (c for c in (self._newest_first() if name else ()) if (c["kind"], c["name"]) == ("append", name))
+        return next(filter(self._succeeded, named), None)
 
     def _newest_first(self) -> list[re.Match]:
         names = reversed(filesystem.children(self.spark, self.path))
@@ -84,11 +111,12 @@ class StoredTable:
         return filesystem.exists(self.spark, f"{self.path}/{commit.string}/_SUCCESS")
 
 
-class KeyedTable(StoredTable):
-    """A table with one row per key: that with the highest ``version``, by default the last written.
+def _first_covered(commit: re.Match) -> int:
+    return int(commit["number"] if commit["kind"] == "append" else commit["name"] or 1)
 
-    Files are sorted by key, so a filter on the leading key columns skips most of their pages.
-    """
+
+class KeyedTable(StoredTable):
+    """A table sorted by key, with one row per key: that with the highest ``version``, by default the last written."""
 
     def __init__(
         self,
@@ -97,26 +125,15 @@ class KeyedTable(StoredTable):
         schema: str,
         keys: Sequence[str],
         version: str = "commit",
-        compact_after: int = 32,
+        compact_after: int = 16,
     ):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
-        self.version = version
-        self.compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        folders = self._live_folders()
-        rows = self._scan(folders)
-        if len(folders) > 1:
-            rows = latest_per_key(rows, self.keys, self.version)
-        return rows.select(self.columns)
+        super().__init__(spark, path, schema, sort_by=keys, compact_after=compact_after)
+        self.keys, self.version = list(keys), version
 
     def upsert(self, rows: DataFrame, name: str = "") -> DataFrame:
         """Write rows that are unique by key, leaving all other keys alone, and return them."""
-        stored = self.append(rows, name)
-        if len(self._live_folders()) > self.compact_after:
-            self.replace(self.read())
-        return stored
+        return self.append(rows, name)
 
-    def _write(self, rows: DataFrame, kind: str, name: str) -> str:
-        return super()._write(rows.sortWithinPartitions(self.keys), kind, name)
+    def _rows(self, commits: list[re.Match]) -> DataFrame:
+        rows = self._scan(commits)
+        return (latest_per_key(rows, self.keys, self.version) if len(commits) > 1 else rows).select(self.columns)

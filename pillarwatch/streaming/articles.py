@@ -16,7 +16,7 @@ from pillarwatch.schemas import ARTICLE_COLUMNS
 from pillarwatch.sources.scratch import checkpoint
 from pillarwatch.sources.stored import KeyedTable, StoredTable
 from pillarwatch.streaming.arrivals import start_stream
-from pillarwatch.streaming.increments import append_by_month, in_months_of, touched_by
+from pillarwatch.streaming.increments import in_months_of, month_log, touched_by
 
 _ARTICLE_KEY = ["time", "corp", "summary"]
 _HEALTH_COUNTS = ("pages", "unanswered", "itemless", "found", "incomplete")
@@ -41,11 +41,11 @@ def start_page_ingest(
     pages and writes the difference, which withdraws what a late end page has cut off.
     """
     spark, parsed = pages.sparkSession, parse_pages(pages, layout)
-    parsed_pages = StoredTable(spark, f"{output}/parsed_pages", parsed.schema.toDDL())
+    parsed_pages = month_log(spark, f"{output}/parsed_pages", parsed.schema.toDDL())
     articles = _page_articles(spark, output)
 
     def update(batch: DataFrame, name: str) -> None:
-        touched = touched_by(append_by_month(parsed_pages, batch, name))
+        touched = touched_by(parsed_pages.append(batch, name))
         source = F.struct("page_id", "item_no")
         before = touched(read_page_articles(spark, output)).select(*_ARTICLE_KEY, source.alias("before"))
         compared = collect_articles(touched(parsed_pages.read()), PER_COMPANY_MONTH).join(before, _ARTICLE_KEY, "full")
@@ -57,7 +57,7 @@ def start_page_ingest(
 def noun_articles(spark: SparkSession, output: str) -> StoredTable:
     """The table that :func:`start_preprocessing` appends to."""
     schema = "corp string, time string, summary string, article_id bigint, nouns string, fingerprint binary"
-    return StoredTable(spark, f"{output}/articles", schema)
+    return month_log(spark, f"{output}/articles", schema)
 
 
 def start_preprocessing(
@@ -76,7 +76,7 @@ def start_preprocessing(
         marked = distinct.withColumn("fingerprint", fingerprint(*_ARTICLE_KEY))
         new = marked.join(table.read().where(in_months_of(batch)), "fingerprint", "left_anti")
         reduced = nouns.with_nouns(new, "summary").withColumn("nouns", join_tokens("nouns"))
-        append_by_month(table, reduced, name)
+        table.append(reduced, name)
 
     usable = articles.select("article_id", *_ARTICLE_KEY).dropna(subset=["time", "summary"])
     return start_stream(usable, append_new, output, interval)
@@ -97,13 +97,13 @@ def start_crawl_health(
     has changed. A page that is delivered again, in whichever batch, counts once.
     """
     spark, measured = pages.sparkSession, _measure_pages(pages, layout)
-    seen = StoredTable(spark, f"{output}/pages", measured.schema.toDDL())
+    seen = month_log(spark, f"{output}/pages", measured.schema.toDDL())
     hours = crawl_health(spark, output)
 
     def update(batch: DataFrame, name: str) -> None:
         arrived = checkpoint(batch.distinct())
         unseen = arrived.join(seen.read().where(in_months_of(arrived)), "page_id", "left_anti")
-        added = append_by_month(seen, unseen, name).select(hours.columns)
+        added = seen.append(unseen, name).select(hours.columns)
         before = hours.read().join(added.select("hour_start").distinct(), "hour_start", "left_semi")
         hours.upsert(added.unionByName(before).groupBy("hour_start").agg(*summed(*_HEALTH_COUNTS)), name)
 

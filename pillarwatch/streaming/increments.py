@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillarwatch.operators.joins import lookup_joiner, measured_bytes
@@ -29,6 +29,6 @@ def touched_by(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda earlier: lookup_joiner(earlier.where(months), _COMPANY_MONTH, size, "left_semi")(touched)
 
 
-def append_by_month(table: StoredTable, rows: DataFrame, name: str) -> DataFrame:
-    """Append a batch sorted by ``time``, so that the files' statistics serve :func:`in_months_of`."""
-    return table.append(rows.select(table.columns).sortWithinPartitions("time"), name)
+def month_log(spark: SparkSession, path: str, schema: str) -> StoredTable:
+    """A table for batches, sorted by ``time`` so that the files' statistics serve :func:`in_months_of`."""
+    return StoredTable(spark, path, schema, sort_by=["time"])

@@ -4,33 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pillarwatch.operators.cells import scores_to_cells
+from pillarwatch.jobs.cells import mirror_scores
 from pillarwatch.operators.cleaning import complete, dated, tokenized, with_summary
-from pillarwatch.operators.dedup import latest_per_key
 from pillarwatch.operators.features import with_buckets, with_idf
-from pillarwatch.operators.joins import join_lookup
 from pillarwatch.operators.lexicon import Lexicon
-from pillarwatch.operators.scores import (
-    SCORE_KEY,
-    counter_sums,
-    has_possible_month,
-    monthly_counters,
-    select_companies,
-    with_time,
-)
+from pillarwatch.operators.scores import counter_sums, monthly_counters, select_companies
 from pillarwatch.operators.sentiment import (
     PER_COMPANY_MONTH,
     POSITIVE,
     SentimentModel,
     classify_frozen,
 )
-from pillarwatch.schemas import BAD, COUNTER_COLUMNS, HITS, PILLARS, TABLES
+from pillarwatch.schemas import BAD, COUNTER_COLUMNS, HITS, PILLARS
 from pillarwatch.sources.models import ModelStore
 from pillarwatch.sources.stored import KeyedTable, StoredTable
 from pillarwatch.streaming.arrivals import start_aggregate, start_stream
-from pillarwatch.streaming.increments import append_by_month, touched_by
+from pillarwatch.streaming.increments import month_log, touched_by
 
 _ALERT_KEY = ["corp", "time", "pillar"]
+_TOKEN_SALTS = 64
 
 
 def monthly_scores(spark: SparkSession, output: str) -> KeyedTable:
@@ -56,11 +48,11 @@ def start_monthly_scores(
     spark, model, lexicon = articles.sparkSession, models.load(model_name), Lexicon(terms)
     hit_columns = ", ".join(f"{name} bigint" for name in HITS.values())
     schema = f"corp string, time string, {hit_columns}, buckets array<int>"
-    features = StoredTable(spark, f"{output}/features", schema)
+    features = month_log(spark, f"{output}/features", schema)
 
     def update(batch: DataFrame, name: str) -> None:
         counted = lexicon.with_hits(tokenized(batch, *PER_COMPANY_MONTH))
-        arrived = append_by_month(features, with_buckets(counted, model.width), name)
+        arrived = features.append(with_buckets(counted, model.width), name)
         weighted = with_idf(features.read().transform(touched_by(arrived)), PER_COMPANY_MONTH)
         scored = weighted.withColumn("prediction", model.prediction("idf"))
         monthly_scores(spark, output).upsert(monthly_counters(scored), name)
@@ -120,9 +112,8 @@ def start_negative_alerts(
 
 def _frozen_totals(articles: DataFrame, terms: DataFrame, model: SentimentModel, period: str) -> DataFrame:
     """A streaming aggregate of articles and counters, whose state is a row per company and period."""
-    judged = classify_frozen(tokenized(with_summary(dated(articles)), "corp", period), model)
-    tokens = judged.select("corp", period, "prediction", F.posexplode_outer("tokens").alias("at", "term"))
-    hits = tokens.join(Lexicon(terms).memberships(), "term", "left").fillna(0)
+    judged, lexicon = classify_frozen(tokenized(with_summary(dated(articles)), "corp", period), model), Lexicon(terms)
+    hits = lexicon.with_hits(judged).withColumn("at", F.lit(0)) if lexicon.fits_tasks else _token_hits(judged, lexicon)
     first = F.col("at") == 0
     return hits.groupBy("corp", period).agg(
         F.count_if(first).alias("articles"),
@@ -131,31 +122,17 @@ def _frozen_totals(articles: DataFrame, terms: DataFrame, model: SentimentModel,
     )
 
 
-def mirrored_cells(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that :func:`start_score_cells` keeps."""
-    schema = "corp string, row_key string, family string, qualifier string, value bigint, row_id bigint"
-    return KeyedTable(spark, f"{output}/cells", schema, ["row_key", "corp"], version="row_id")
-
-
-def rejected_scores(spark: SparkSession, output: str) -> StoredTable:
-    """The score rows that :func:`start_score_cells` could not mirror, each with its ``reason``."""
-    return StoredTable(spark, f"{output}/quarantine", f"{TABLES['score_history']}, reason string")
+def _token_hits(judged: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """One row per token, ``at`` its position. A stream's hot tokens cannot be measured, so all are salted."""
+    drawn = judged.withColumn("draw", F.xxhash64("tokens"))
+    tokens = drawn.select("*", F.posexplode_outer("tokens").alias("at", "term")).drop("tokens")
+    salted = tokens.withColumn("salt", F.pmod(F.hash("draw", "at", F.spark_partition_id()), F.lit(_TOKEN_SALTS)))
+    copies = lexicon.memberships().withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_TOKEN_SALTS - 1))))
+    return salted.join(copies, ["term", "salt"], "left").fillna(0)
 
 
 def start_score_cells(
     history: DataFrame, companies: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Mirror appended score rows as six cells each. The highest ``row_id`` wins, whenever it comes."""
-    spark = history.sparkSession
-    reason = F.when(F.col("slug").isNull(), "unregistered company").when(
-        ~has_possible_month(), "impossible month"
-    )
-
-    def mirror(batch: DataFrame, name: str) -> None:
-        named = join_lookup(batch, companies.select("corp", "slug"), ["corp"], "left")
-        judged = named.withColumn("reason", reason)
-        rejected_scores(spark, output).append(judged.where("reason IS NOT NULL"), name)
-        latest = latest_per_key(judged.where("reason IS NULL"), [*SCORE_KEY, "slug"], "row_id")
-        mirrored_cells(spark, output).upsert(scores_to_cells(with_time(latest), keep=["row_id"]), name)
-
-    return start_stream(history, mirror, output, interval)
+    """Keep :func:`pillarwatch.jobs.cells.mirrored_cells` current as score rows are appended."""
+    return start_stream(history, lambda batch, name: mirror_scores(batch, companies, output, name), output, interval)

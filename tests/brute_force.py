@@ -37,7 +37,8 @@ def _with_class(root: Element, tag: str, name: str) -> Iterator[Element]:
 def items_of(html: str | None) -> list[tuple]:
     """The ``(news, title, summary)`` of each item of a page."""
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    # The HTML standard reads these two as empty comments; not every release of this parser does.
+    builder.feed((html or "").replace("<!-->", "<!---->").replace("<!--->", "<!---->"))
     builder.close()
     root = builder.open[0]
     children = {child for results in _with_class(root, "ul", "list_news") for child in results}

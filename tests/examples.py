@@ -3,6 +3,7 @@
 import csv
 from datetime import UTC, datetime
 from pathlib import Path
+from urllib.parse import quote
 
 GOOD_NEWS = "환경 환경 개선"  # three hits of E
 BAD_NEWS = "갑질 갑질 기준"  # one hit of E, one of S and three of G
@@ -44,6 +45,16 @@ def page(page_id: int, corp: str, ds: str, start: int, summaries, run_id: int =
     return page_id, run_id, corp, ds, de, start, fetched_at or utc(2021, 12, 1), html
 
 
+def company_folder(files: Path, corp: str) -> Path:
+    return files / f"corp={quote(corp).replace('%', '~')}"
+
+
+def write_lines(path: Path, *lines: str, end: str = "\n", encoding: str = "utf-8") -> None:
+    """Write a file by hand, with its folders."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(end.join(lines), encoding=encoding, newline="")
+
+
 def csv_rows(folder: Path) -> list[list[str]]:
     """The records of all CSV files under a folder, in file order, as Python's own reader sees them."""
     rows = []

@@ -5,8 +5,10 @@ from datetime import date
 import pytest
 
 from pillarwatch import cli
+from pillarwatch.jobs.delivered_scores import unmatched_files
+from pillarwatch.jobs.deliveries import record_quarantine
 from tests.comparison import assert_rows
-from tests.examples import BAD_NEWS, FIRST, GOOD_NEWS, LABELLED, SECOND, csv_rows
+from tests.examples import BAD_NEWS, FIRST, GOOD_NEWS, LABELLED, SECOND, article, csv_rows, write_lines
 
 
 @pytest.fixture
@@ -44,6 +46,79 @@ def test_a_backfill_trains_and_scores_from_files_with_headers(command, tmp_path)
     assert csv_rows(tmp_path / "results" / "series" / "slug=dara") == [[SECOND, "2021", "01", *"310103"]]
 
 
+def test_files_named_by_slug_become_a_graded_trend_without_the_score_log(spark, frame, command, tmp_path):
+    frame("agency_grades", [(FIRST, 2021, "excellent")]).write.parquet(f"{tmp_path}/agency_grades.parquet")
+    write_lines(tmp_path / "labels.csv", "label,summary", *(f"{row[5]},{row[4]}" for row in LABELLED))
+    october, november = ([f"{time},p,t, {text}" for text in (GOOD_NEWS, BAD_NEWS)] for time in ("202110", "202111"))
+    write_lines(tmp_path / "nouns" / "pre_gana.csv", "time,news,title,summary", *october, encoding="utf-8-sig")
+    write_lines(tmp_path / "nouns" / "gana.csv", *november)
+
+    common = "--noun-csv @/nouns --models @/models --output @/results"
+    command(f"backfill --months 202110 202110 --labelled-csv @/labels.csv {common}")
+    command(f"score-month --run-date 2021-12-02 {common}")
+    command("trend --results @/results --save @/trend")
+    command("rank --results @/results/series --save @/ranks")
+    command("compare-grades --year 2021 --results @/results --save @/grades")
+
+    trend, ranks, grades = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("trend", "ranks", "grades"))
+    months = [(FIRST, "month", date(2021, month, 1), 1, 3, 1, 0, 1, 0, 3, None) for month in (10, 11)]
+    assert_rows(trend.where("eg > 0"), [*months, (FIRST, "year", date(2021, 1, 1), 2, 6, 2, 0, 2, 0, 6, "excellent")])
+    assert_rows(ranks.where("pillar = 'E'").select("corp", "good_share", "share_rank"), [(FIRST, 0.75, 1)])
+    assert_rows(grades.select("grade", "companies", "eg"), [("excellent", 1, 6)])
+
+
+def test_delivered_files_are_scored_and_their_faults_reported(spark, command, tmp_path):
+    write_lines(tmp_path / "labels" / "sheet.csv", "summary,label", *(",".join(row[4:]) for row in LABELLED), "cut off")
+    header = "time,news,title,summary"
+    write_lines(tmp_path / "news" / f"raw_{FIRST}.csv", header, "202101,p,t,환경이 환경을 개선", '202101,p,t,"open')
+    write_lines(tmp_path / "news" / "pre_gana.csv", header, f"202101,p,t, {BAD_NEWS}")
+    write_lines(tmp_path / "news" / "nobody.csv", f"202101,p,t, {BAD_NEWS}")
+    for _ in range(2):
+        command("score-deliveries --labelled-csv @/labels --article-csv @/news --models @/models --output @/results")
+
+    assert csv_rows(tmp_path / "results" / "series") == [[FIRST, "2021", "01", *"310103"]]
+    assert_rows(unmatched_files(spark, f"{tmp_path}/results").read(), [("nobody.csv", 1)])
+    set_aside = record_quarantine(spark, f"{tmp_path}/results").read().select("file_name", "record_text")
+    assert_rows(set_aside, [("sheet.csv", "cut off"), (f"raw_{FIRST}.csv", '202101,p,t,"open')])
+
+
+def test_verdicts_are_stored_apart_and_published_cells_can_be_fetched(spark, frame, command, tmp_path):
+    news = [article(1, SECOND, "202101", GOOD_NEWS), article(2, SECOND, "202101", BAD_NEWS)]
+    frame("noun_articles", news).write.parquet(f"{tmp_path}/noun_articles.parquet")
+    command(f"backfill --months 202101 202101 --companies {SECOND} --models @/models --output @/results")
+    command("classify --models @/models --output @/verdicts")
+    command("publish-cells --year 2021 --metrics EG --models @/models --output @/cells")
+    command("fetch --cell-table published --keys daraEG202101 daraEB202101 --output @/cells --save @/fetched")
+
+    assert [folder.name for folder in (tmp_path / "results" / "series").glob("slug=*")] == ["slug=dara"]
+    stored = {f.name: spark.read.parquet(str(f)).first().article_id for f in tmp_path.glob("verdicts/**/prediction=*")}
+    assert stored == {"prediction=1": 1, "prediction=0": 2}
+    expected = [("published", "daraEG202101", "EG_frequency", "202101", "3", None)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/fetched"), expected)
+
+
+@pytest.mark.parametrize(
+    "lines",
+    [
+        ["ingest-history --months 202101 202110"],
+        ["ingest-month --run-date 2021-12-02"],
+        ["preprocess-labels"],
+        ["load-ratings", "look-up --keys 1"],
+        ["mirror-scores", "fetch --cell-table scores --keys unknown"],
+        ["load-articles"],
+        ["load-scores"],
+        ["archive --delivery first"],
+        ["compact-scores"],
+        ["adopt-scores"],
+    ],
+    ids=lambda lines: lines[0].split()[0],
+)
+def test_a_command_over_the_sample_tables_stores_its_result(spark, folder, tmp_path, lines):
+    for line in lines:
+        cli.run(spark, cli.parse(["--tables", folder, *line.split(), "--output", str(tmp_path)]))
+    assert any(tmp_path.rglob("*.parquet"))
+
+
 def test_a_ready_made_query_is_printed(command, capsys):
     command("query label_audit")
     assert capsys.readouterr().out.count("ok|") == 5

@@ -159,6 +159,7 @@ _FRAGMENTS = [
     *('<ul class="list_news">', "<ul>", "<li>", "<div>", "<b>", "<br>", "</ul>", "</li>", "</div>", "</a>", "</b>"),
     *('<a class="info">', "<A CLASS='news_tit info' x='>'>", "<a class=api_txt_lines>", '<a class="info_more">'),
     *("<!-- <li> -->", "<script>'<li>'</script>", "글", " ", "&amp;", "&#34;"),
+    *("<div/>", "<li />", '<a class="info"/>', "<a class=info/>", "<!-->", "<!--->"),
 ]
 
 

@@ -10,9 +10,10 @@ from pillarwatch.jobs import catch_up, cells, chains, deliveries, ingest, prepro
 from pillarwatch.jobs.progress import StageFailed
 from pillarwatch.schemas import ARTICLE_FIELDS, COUNTER_COLUMNS, COUNTERS
 from pillarwatch.sources import csv_files
+from pillarwatch.sources.csv_deliveries import read_labelled_files
 from pillarwatch.sources.models import ModelStore
 from tests.comparison import assert_rows, rows_of
-from tests.examples import BAD_NEWS, FIRST, GOOD_NEWS, INACTIVE, SECOND, article, csv_rows, page, utc
+from tests.examples import BAD_NEWS, FIRST, GOOD_NEWS, INACTIVE, SECOND, article, company_folder, csv_rows, page, utc
 
 RUN_DATE = date(2021, 12, 2)
 BOTH = (3, 1, 0, 1, 0, 3)
@@ -34,13 +35,14 @@ def test_monthly_ingest_replaces_the_file_of_a_company_without_news(frame, compa
     pages = [page(1, FIRST, "2021.11.01", 1, "ab"), page(2, SECOND, "2021.12.16", 1, [' a, "b" ', ' a, "b" '])]
     stored = frame("search_pages", [*pages, page(3, INACTIVE, "2021.12.16", 1, "ab")])
     ingest.ingest_month(stored, companies, RUN_DATE, str(tmp_path))
-    assert len(csv_rows(tmp_path / "files" / f"corp={FIRST}")) > 2
+    assert len(csv_rows(company_folder(tmp_path / "files", FIRST))) > 2
 
     ingest.ingest_month(stored, companies, date(2022, 1, 31), str(tmp_path))
     header = list(ARTICLE_FIELDS)
-    assert csv_rows(tmp_path / "files" / f"corp={FIRST}") == [header]
-    assert csv_rows(tmp_path / "files" / f"corp={SECOND}") == [header, ["202112", "publisher", "title", ' a, "b" ']]
-    assert not (tmp_path / "files" / f"corp={INACTIVE}").exists()
+    assert csv_rows(company_folder(tmp_path / "files", FIRST)) == [header]
+    december = ["202112", "publisher", "title", ' a, "b" ']
+    assert csv_rows(company_folder(tmp_path / "files", SECOND)) == [header, december]
+    assert not company_folder(tmp_path / "files", INACTIVE).exists()
 
 
 def test_a_rerun_of_the_history_replaces_every_file(spark, frame, tmp_path):
@@ -59,7 +61,7 @@ def test_label_sheets_become_a_file_that_trains(spark, frame, dictionary, tmp_pa
     set_aside = deliveries.record_quarantine(spark, str(tmp_path)).read().select("file_name", "record_no", "reason")
     assert_rows(set_aside, [("labels_1.csv", 4, "misplaced quote"), ("labels_1.csv", 5, "wrong number of fields")])
 
-    labelled, store = csv_files.read_labelled_files(spark, f"{tmp_path}/files"), ModelStore(spark, f"{tmp_path}/models")
+    labelled, store = read_labelled_files(spark, f"{tmp_path}/files"), ModelStore(spark, f"{tmp_path}/models")
     training.train_model(labelled, store, "sheets")
     assert_rows(training.evaluate_model(labelled, store, "sheets"), [(2, 2, 2, 1.0)])
 
@@ -87,7 +89,57 @@ def test_monthly_runs_keep_earlier_months_and_never_double_one(spark, news, term
     assert_rows(scoring.score_table(spark, str(tmp_path)).read().drop("slug", "articles"), expected)
 
 
-def test_an_unregistered_company_is_refused(news, terms, companies, models, tmp_path):
+def test_a_backfill_of_one_company_leaves_the_others(spark, labelled, news, terms, companies, tmp_path):
+    store, months = ModelStore(spark, f"{tmp_path}/models"), MonthRange("202111", "202111")
+    both = news.union(news.withColumn("corp", F.lit(SECOND)))
+    scoring.backfill(labelled, both, terms, companies, months, store, "new", str(tmp_path))
+    others_files = sorted((tmp_path / "series" / "slug=dara").iterdir())
+    result = scoring.backfill(labelled, news.limit(0), terms, companies, months, store, "new", str(tmp_path), [FIRST])
+
+    assert_rows(result.select("corp"), [(FIRST,)])
+    stored = scoring.score_table(spark, str(tmp_path)).read().select("corp", *COUNTERS)
+    assert_rows(stored, [(FIRST, *NOTHING), (SECOND, *BOTH), (INACTIVE, *NOTHING)])
+    assert sorted((tmp_path / "series" / "slug=dara").iterdir()) == others_files
+
+
+def test_a_month_that_exists_only_as_csv_survives_a_monthly_run(spark, news, terms, companies, models, tmp_path):
+    folder = tmp_path / "monthly" / "slug=gana"
+    folder.mkdir(parents=True)
+    (folder / "old.csv").write_text(f"corp,year,month,eg,eb,sg,sb,gg,gb\n{FIRST},2021,10,1,2,3,4,5,6\n", "utf-8")
+    scoring.score_month(news, terms, companies, RUN_DATE, models, "example", str(tmp_path))
+    expected = [(FIRST, "2021", "10", 1, 2, 3, 4, 5, 6), (FIRST, "2021", "11", *BOTH)]
+    assert_rows(csv_files.read_published_files(spark, str(folder), header=True), expected)
+
+
+def test_a_refresh_after_a_backfill_returns_only_active_companies(
+    frame, news, dictionary, terms, companies, model, models, tmp_path
+):
+    november, output = MonthRange("202111", "202111"), str(tmp_path)
+    scoring.publish_series(scoring.history_scores(news, terms, companies, november, model), output)
+    pages = frame("search_pages", [page(1, INACTIVE, "2021.11.01", 1, "ab")])
+    result = chains.refresh_month(pages, dictionary, terms, companies, RUN_DATE, models, "example", output)
+    assert_rows(result.select("corp", *COUNTERS), [(FIRST, *NOTHING), (SECOND, *NOTHING)])
+
+
+def test_monthly_runs_hash_and_parse_no_other_companys_text(frame, news, terms, companies, models, tmp_path, monkeypatch):
+    seen = []
+
+    def watch(module, name: str) -> None:
+        step = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda rows, *rest: seen.append(rows) or step(rows, *rest))
+
+    watch(scoring, "score_articles")
+    watch(ingest, "parse_pages")
+    articles = news.union(news.withColumn("corp", F.lit(SECOND)))
+    scoring.score_month(articles, terms, companies, RUN_DATE, models, "example", f"{tmp_path}/scores", [FIRST])
+    pages = frame("search_pages", [page(n, corp, "2021.11.01", 1, "ab") for n, corp in enumerate([FIRST, INACTIVE])])
+    ingest.ingest_month(pages, companies, RUN_DATE, f"{tmp_path}/articles")
+    assert [rows_of(rows.select("corp").distinct()) for rows in seen] == [[(FIRST,)]] * 2
+
+
+def test_an_unregistered_company_is_refused(labelled, news, terms, companies, models, tmp_path):
+    with pytest.raises(LookupError, match="nobody"):
+        scoring.backfill(labelled, news, terms, companies, MonthRange.of_year(2021), models, "x", str(tmp_path), ["nobody"])
     with pytest.raises(LookupError, match="nobody"):
         scoring.score_month(news, terms, companies, RUN_DATE, models, "example", str(tmp_path), [FIRST, "nobody"])
 
@@ -192,7 +244,8 @@ def test_loads_set_bad_records_aside_with_a_reason(spark, frame, tmp_path):
     assert_rows(quarantine.read().select("reason"), [("bad year",), ("bad month",), ("bad counter",)])
 
     deliveries.load_article_records(records, output)
-    assert_rows(deliveries.loaded_articles(spark, output).read(), [(12, "raw", "x", "1", "p", None, "s", "incomplete")])
+    loaded = deliveries.loaded_articles(spark, output).read()
+    assert_rows(loaded, [(12, "raw", "x", "1", "p", None, "s", "incomplete", "x")])
     assert_rows(quarantine.read().select("record_text"), [('a"b',)])
 
 

@@ -47,6 +47,20 @@ def test_text_is_tokenized_and_hashed_once_in_the_scan_stage(tables, plan):
     assert "ReadSchema: struct<corp:string,time:string,summary:string>" in text
 
 
+def test_a_backfill_reads_each_summary_once(spark, tables, model):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    articles = tables.scan("noun_articles")
+    watched = articles.mapInArrow(counting, articles.schema)
+    history_scores(watched, tables["esg_terms"], tables["companies"], MonthRange.of_year(2021), model).collect()
+    assert reads.value == articles.count()
+
+
 def test_pages_are_filtered_in_the_scan_and_parsed_once(tables, plan):
     parsed = pages.parse_pages(pages.pages_of(tables.scan("search_pages"), MonthRange("202111", "202111")))
     text = plan(cleaning.complete(pages.item_rows(parsed)))

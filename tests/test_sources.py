@@ -12,7 +12,7 @@ from pillarwatch.sources import csv_files, scratch
 from pillarwatch.sources.models import ModelStore
 from pillarwatch.sources.stored import KeyedTable, StoredTable
 from tests.comparison import assert_rows
-from tests.examples import csv_rows
+from tests.examples import csv_rows, write_lines
 from tests.odd_rows import ODD_CORP
 
 _PAIRS = "key string, value int"
@@ -62,6 +62,7 @@ def test_article_files_survive_a_round_trip(spark, frame, tmp_path, header):
     rows = [(corp, text, text, None, text) for corp in corps for text in texts] + [("007", None, None, None, None)]
     articles = frame(_ARTICLES, rows).withColumn("n", F.monotonically_increasing_id())
     csv_files.write_article_files(articles, str(tmp_path), ["n"], header, frame("corp string", [("quiet",)]))
+    assert all(folder.name.isascii() for folder in tmp_path.iterdir())
     assert_rows(csv_files.read_article_files(spark, str(tmp_path), header), rows)
     assert_rows(csv_files.companies_with_files(spark, str(tmp_path)), [(corp,) for corp in corps + ["quiet"] * header])
 
@@ -90,9 +91,14 @@ def test_delivered_raw_files_name_their_company(spark, tmp_path):
     assert_rows(csv_files.companies_with_files(spark, str(tmp_path), csv_files.RAW_PREFIX), [("A+B 가%",)])
 
 
-def test_labelled_files_are_read_by_column_name(spark, tmp_path):
-    (tmp_path / "sheet.csv").write_text("label,summary,note,title,news,time\n1, 환경,x,t,p,01\n", encoding="utf-8-sig")
-    assert_rows(csv_files.read_labelled_files(spark, str(tmp_path)), [("01", "p", "t", " 환경", "1")])
+@pytest.mark.parametrize(
+    "record, complaint",
+    [("1,p,t,s,extra", "MALFORMED"), ("1,p", "MALFORMED"), ('1,p,t,"open', "x.csv has an unclosed quote")],
+)
+def test_a_broken_article_record_fails_the_read(spark, tmp_path, record, complaint):
+    write_lines(tmp_path / "x.csv", "1,p,t,s", record, "2,p,t,s", "3,p,t,s")
+    with pytest.raises(Exception, match=complaint):
+        csv_files.read_article_files(spark, str(tmp_path), header=False).select("time").collect()
 
 
 def test_a_saved_model_comes_back_bit_for_bit_and_can_be_replaced(spark, labelled, model, tmp_path):
@@ -111,6 +117,16 @@ def test_scratch_space_is_under_the_configured_folder(spark, frame):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_superseded_scratch_tables_are_freed(spark, frame, tmp_path):
+    frame(_PAIRS, [("a", 1)]).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = scratch.supersede(given, given)
+    first_folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+    assert first_folder.exists()
+    assert_rows(scratch.supersede(first, first).union(given), [("a", 1)] * 2)
+    assert not first_folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from pillarwatch.plans import corpus, models, scoring, streams, streams_sql
+from pillarwatch.plans import corpus, models, scoring, steps, streams, streams_sql
 from pillarwatch.plans.catalog import ready_made_queries
 from tests.comparison import assert_rows, assert_same_result
 
@@ -23,12 +23,23 @@ def test_query_equals_its_sql(spark, folder, database, query):
 
 @pytest.mark.parametrize(
     "query",
-    [scoring.esg_monthly_counts, corpus.dictionary_misses, corpus.lexicon_propagation, models.model_cross_validation],
+    [
+        scoring.esg_monthly_counts,
+        corpus.dictionary_misses,
+        corpus.lexicon_propagation,
+        corpus.search_relevance,
+        models.model_cross_validation,
+    ],
 )
 def test_result_is_the_same_when_nothing_can_be_broadcast(spark, folder, database, nothing_fits, query):
     assert_same_result(query(spark, folder), database, _statement(query))
 
 
+def test_chronological_scores_come_in_order(spark, folder):
+    keys = [row[:3] for row in steps.chronological_order(spark, folder).collect()]
+    assert keys == sorted(keys) and len(keys) > 100
+
+
 def test_alerts_are_raised_once_between_the_threshold_and_the_final_total(spark, folder, database):
     totals = {row[:-1]: row[-1] for row in database.sql(streams_sql.FINAL_ALERT_TOTALS).fetchall()}
     alerts = streams.stream_negative_alerts(spark, folder)

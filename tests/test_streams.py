@@ -1,10 +1,14 @@
 """Streams across restarts, late rows and repeated batches."""
 
+from pathlib import Path
+
 import pytest
 
+from pillarwatch.jobs import cells
 from pillarwatch.sources.tables import Tables
 from pillarwatch.streaming import articles, scores
 from pillarwatch.streaming.arrivals import arriving_files, replay, start_stream
+from pillarwatch.streaming.increments import month_log
 from tests.comparison import assert_rows
 from tests.examples import BAD_NEWS, FIRST, GOOD_NEWS, INACTIVE, SECOND, article, page, utc
 
@@ -49,6 +53,23 @@ def test_a_replay_brings_every_row_once_in_several_batches(spark, frame, tmp_pat
     assert sorted(row.write_id for batch in batches for row in batch) == list(range(600))
 
 
+def test_fifty_batches_leave_few_folders_to_read_and_a_replayed_one_counts_once(spark, frame, tmp_path, output):
+    writes = frame("rating_writes", [(n,) for n in range(50)])
+    writes.coalesce(1).write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/landing")
+    log, folders = month_log(spark, f"{output}/log", "time bigint"), []
+
+    def append_twice(batch, name: str) -> None:
+        for _ in range(2):
+            log.append(batch.selectExpr("write_id AS time"), name)
+        folders.append(len({Path(file).parent for file in log.read().inputFiles()}))
+
+    arriving = arriving_files(spark, f"{tmp_path}/landing", "rating_writes", files_per_batch=1)
+    start_stream(arriving, append_twice, output, None).awaitTermination()
+    append_twice(writes, "batch-0")
+    assert len(folders) == 51 and max(folders) == log.compact_after
+    assert_rows(log.read(), [(n,) for n in range(50)])
+
+
 def test_a_late_article_changes_an_earlier_verdict_in_its_month_only(spark, feed, terms, models, output):
     deliver = feed("noun_articles", lambda rows: scores.start_monthly_scores(rows, terms, models, "example", output))
     table, other = scores.monthly_scores(spark, output), (SECOND, "202101", 1, 3, 0, 0, 0, 0, 0)
@@ -59,7 +80,7 @@ def test_a_late_article_changes_an_earlier_verdict_in_its_month_only(spark, feed
     assert spark.read.parquet(table.path).count() == 3, "the untouched month was written once"
 
 
-def test_running_scores_count_each_row_once(spark, feed, terms, models, output):
+def test_running_scores_count_each_row_once(spark, feed, terms, models, output, either_strategy):
     deliver = feed("noun_articles", lambda rows: scores.start_running_scores(rows, terms, models, "example", output))
     deliver(article(1, FIRST, "202101", BAD_NEWS))
     assert_rows(scores.running_scores(spark, output).read(), [(FIRST, 2021, 1, 0, 0, 1, 0, 1, 0, 3)])
@@ -84,8 +105,8 @@ def test_a_lower_row_id_that_arrives_later_changes_no_cell(spark, feed, companie
     deliver = feed("score_history", lambda rows: scores.start_score_cells(rows, companies, output))
     deliver((5, FIRST, 2021, 3, 0, 0, 0, 0, 0, 0), (6, "nobody", 2021, 3, 1, 1, 1, 1, 1, 1))
     deliver((4, FIRST, 2021, 3, 9, 9, 9, 9, 9, 9), (7, FIRST, 2021, 13, 1, 1, 1, 1, 1, 1), crash=True)
-    assert_rows(scores.mirrored_cells(spark, output).read().select("value", "row_id"), [(0, 5)] * 6)
-    rejected = scores.rejected_scores(spark, output).read().select("row_id", "reason")
+    assert_rows(cells.mirrored_cells(spark, output).read().select("value", "row_id"), [(0, 5)] * 6)
+    rejected = cells.rejected_scores(spark, output).read().select("row_id", "reason")
     assert_rows(rejected, [(6, "unregistered company"), (7, "impossible month")])
 
 
