@@ -67,7 +67,7 @@ class Buckets:
             return cells.repartition("cell").sortWithinPartitions("cell")
         finer = replace(self, width=self.width // self.fan_out)
         salts = max(shuffle_partitions(cells.sparkSession) * self.width // self.count, 1)
-        together = cells.repartition("cell", F.pmod(F.xxhash64("route"), F.lit(salts))).sortWithinPartitions("cell")
+        together = cells.repartition("cell", F.spark_partition_id() % salts).sortWithinPartitions("cell")
         return finer.shuffle(together.mapInArrow(lambda rows: finer.pack(map(self._records, rows)), finer.schema))
 
     def unpack(self, batches: Batches) -> Iterator[pa.Table]:

@@ -24,8 +24,13 @@ _PLACE = {"id": "bigint", "start": "int", "size": "int"}
 
 
 def whole_passages(texts: DataFrame) -> DataFrame:
-    """Each document as one passage."""
-    return texts.selectExpr("doc_id AS id", "doc_id", "0L AS offset", "CAST(text AS binary) AS text")
+    """Each document as one passage.
+
+    What a task settles by itself depends on the order of its rows. Stored passages have a fixed one, and
+    these are sorted, so that a task that is run again sends exactly what it sent before.
+    """
+    passages = texts.selectExpr("doc_id AS id", "doc_id", "0L AS offset", "CAST(text AS binary) AS text")
+    return passages.sortWithinPartitions("id")
 
 
 def narrowed(passages: DataFrame, spans: DataFrame, cut: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
