@@ -32,8 +32,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each class of similar documents."""
-    return without_ids(_documents(docs), similar_documents(docs).where("NOT kept"))
+    """Keep the lowest id of each class of similar documents. Blank ones, such as emptied copies, are one class."""
+    return without_ids(_documents(docs), similar_documents(docs, link_blanks=True).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

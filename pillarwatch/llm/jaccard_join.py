@@ -32,20 +32,25 @@ _ENTRIES_PER_ROW = 4
 
 
 def similar_documents(
-    docs: DataFrame, size: int = 5, threshold: float = 0.8, recall: float = 0.99999, slice_rows: int = 1024
+    docs: DataFrame,
+    size: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.99999,
+    link_blanks: bool = False,
+    slice_rows: int = 1024,
 ) -> DataFrame:
     """Link the documents whose sets of ``size``-word shingles have a similarity of ``threshold`` or more.
 
     Words are separated by ASCII white space and compared exactly. A shorter text is one shingle; a null
-    or blank one has none and links with nothing. No pair below the threshold is linked, equal sets always
-    are, and a pair exactly at the threshold is with probability ``recall``. A task compares about
-    ``slice_rows`` texts with as many others at a time.
+    or blank one has none and links with nothing, or with all other such texts under ``link_blanks``. No
+    pair below the threshold is linked, equal sets always are, and a pair exactly at the threshold is with
+    probability ``recall``. A task compares about ``slice_rows`` texts with as many others at a time.
 
     Returns per document ``class_id``, the lowest id that links lead to, ``n_links``, the other documents
     linked directly, copies included, and whether it is ``kept``, as that lowest one.
     """
     texts = document_texts(docs)
-    signed = _with_representatives(texts, size)
+    signed = _with_representatives(texts, size, link_blanks)
     distinct = signed.where("doc_id = id AND shingles > 0")
     roots = Forest(threshold, recall, slice_rows * _ENTRIES_PER_ROW).neighbourhoods(distinct)
     groups = roots.union(roots.select("root", "root").distinct()).toDF("id", "group")
@@ -98,11 +103,11 @@ def _with_cliques(members: DataFrame, size: int, threshold: float) -> DataFrame:
     return materialize(paired.mapInArrow(lambda batches: map(mark, chunks(batches)), schema))
 
 
-def _with_representatives(texts: DataFrame, size: int) -> DataFrame:
+def _with_representatives(texts: DataFrame, size: int, link_blanks: bool) -> DataFrame:
     """Each document's signature, the lowest ``id`` with the same shingles, and their number, its ``weight``."""
     signed = materialize(texts.mapInArrow(lambda batches: map(partial(_signed, size), chunks(batches)), _SIGNED))
     same_set = ["shingles", "high", "low"]
-    sets = signed.where("shingles > 0").groupBy(*same_set)
+    sets = (signed if link_blanks else signed.where("shingles > 0")).groupBy(*same_set)
     copies = sets.agg(F.min("doc_id").alias("id"), F.count("*").alias("weight")).where("weight > 1")
     alone = {"id": F.coalesce("id", "doc_id"), "weight": F.coalesce("weight", F.lit(1))}
     return supersede(signed, join_lookup(signed, copies, same_set, "left").withColumns(alone).drop("high", "low"))

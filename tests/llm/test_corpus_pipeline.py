@@ -21,7 +21,7 @@ def planted(frame, tmp_path_factory) -> tuple[str, dict[int, str]]:
     clean[2] += f"\n{NOTICE}"
     junk = [text.upper().replace(" ", "!! ") for text in clean[3:23]]
     texts = dict(enumerate([*clean, *junk, clean[0], corpora.edited(rng, clean[1], 1), item, f"{NOTICE}\n{last}"]))
-    texts |= dict(enumerate([*corpora.ODD_TEXTS, corpora.prose(rng, 30_000)], start=100))
+    texts |= dict(enumerate([*corpora.ODD_TEXTS, clean[0], corpora.prose(rng, 30_000)], start=100))
     folder = str(tmp_path_factory.mktemp("corpus"))
     rows = [*texts.items(), (5, texts[5]), (None, "no id")]
     tables = {
@@ -47,6 +47,7 @@ def test_each_stage_takes_effect(spark, planted):
     own_text = texts[WITH_NOTICE].removeprefix(f"{NOTICE}\n")
     assert [outputs[1][n] for n in (2, COPY, WITH_NOTICE)] == [(t, len(t)) for t in (texts[2], "", own_text)]
     assert distinct == shortened - {NEAR_COPY}
+    assert [n for n, (text, _) in outputs[2].items() if not (text or "").strip()] == [COPY]
     assert uncontaminated == distinct - {QUOTING}
     assert {piece.doc_id for piece in corpus_pipeline.pack(spark, docs, folder).collect()} == outputs[-1].keys()
 
