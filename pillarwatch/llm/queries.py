@@ -79,9 +79,9 @@ def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of each document without the lines that an earlier one has, and its keep bitmap."""
+    """What is left of each document without the lines that an earlier one has."""
     result = remove_repeated_lines(read_table(spark, folder, "documents"))
-    return result.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "keep")
+    return result.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
