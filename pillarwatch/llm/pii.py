@@ -94,8 +94,25 @@ EVIDENT = (
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", "[0-9]", _has_digits(8, 15), 0.75, _PHONE_WORDS),
 )
 
-# Account numbers stand by their checksum; the other three kinds count only with support from their context.
+# The first two kinds run on into another number, which makes the patterns above fail. They and account
+# numbers stand by their form or checksum; the last three count only with support from their context.
 FURTHER = (
+    Recognizer(
+        "adjoining_card",
+        r"(?=[0-9])(?<![0-9])(?:(?<=[0-9][ -])[0-9]{16}(?![0-9])|[0-9]{16}(?=[ -][0-9]))",
+        "[0-9]",
+        passes_luhn,
+        0.6,
+        _CARD_WORDS,
+    ),
+    Recognizer(
+        "adjoining_phone",
+        r"\+[0-9]{1,3}(?:[ .-]\(?[0-9]{2,4}\)?){2,5}(?= [0-9]{8})",
+        "[0-9]",
+        _has_digits(8, 15),
+        0.6,
+        _PHONE_WORDS,
+    ),
     Recognizer(
         "iban",
         r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",

@@ -32,6 +32,8 @@ def test_checksums_and_context_decide_the_further_kinds(documents):
     expected = {
         "pay GB82 WEST 1234 5698 7654 32 or DE89370400440532013000": ["iban", "iban"],
         "IBAN GB83 WEST 1234 5698 7654 32": [],
+        "+1 (202) 555-0143 4111111111111111 4111111111111112": ["adjoining_card", "adjoining_phone"],
+        "serial 4111111111111111 2024": [],
         "Amex card 3782 822463 10005": ["short_card"],
         "Amex card 3782 822463 10006": [],
         "just 3782 822463 10005": [],
