@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pillarwatch.llm.batches import binaries, chunks
 from pillarwatch.llm.bm25 import CorpusStatistics, InvertedIndex, totals_by_token
@@ -25,6 +26,7 @@ _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bi
 # What a document adds to a shard's load beyond its tokens, which bounds a shard's documents too.
 _DOCUMENT_LOAD = 128
 _SEQUENCE_BITS = 32
+_ID_BYTES = 4
 
 
 def pack_documents(
@@ -62,7 +64,7 @@ def pack_documents(
             "doc_id": shard["doc_id"].take(rows),
             "start": starts,
             "length": lengths,
-            "ids": binaries(np.append(offsets[rows] + starts, len(ids)), ids.astype("<u4")),
+            "ids": binaries(np.append(offsets[rows] + starts, len(ids)), ids.astype(f"<u{_ID_BYTES}")),
             "doc_tokens": np.diff(offsets)[rows],
             "sequence_id": (shard["shard"][0].as_py() << _SEQUENCE_BITS) + places // window,
             "offset": places % window,
@@ -72,6 +74,21 @@ def pack_documents(
     return _sharded(tokens, vocabulary, corpus, shard_tokens).groupBy("shard").applyInArrow(pack, _PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
+    """The training rows of packed pieces: ``sequence_id``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``.
+
+    A sequence is padded to ``window`` with ``pad_id``, unless its length is a power of two.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate(in_order["ids"], F.lit(b""), lambda joined, piece: F.concat(joined, piece))
+    padded = F.rpad(ids, window * _ID_BYTES, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
+    return pieces.groupBy("sequence_id").agg(
+        F.when(F.bit_count(F.sum("length")) == 1, ids).otherwise(padded).alias("ids"),
+        in_order["doc_id"].alias("doc_ids"),
+        in_order["offset"].alias("offsets"),
+    )
+
+
 def _sharded(tokens: DataFrame, vocabulary: Vocabulary, corpus: CorpusStatistics, shard_tokens: int) -> DataFrame:
     """Add the ``shard``. Topics lie end to end on a line that is cut evenly, so a hot one spans many shards."""
     frequencies = corpus.document_frequencies

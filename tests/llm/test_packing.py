@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from pillarwatch.llm.bm25 import CorpusStatistics, InvertedIndex
-from pillarwatch.llm.packing import pack_documents
+from pillarwatch.llm.packing import assemble_sequences, pack_documents
 from pillarwatch.llm.tokens import Vocabulary
 from tests.llm import corpora
 
@@ -69,5 +69,14 @@ def test_a_shard_scores_by_bm25_with_the_statistics_of_all_shards(frame):
     assert index.scores(np.array(corpus[0]), 32).tolist() == pytest.approx(expected, rel=1e-5)
 
 
+def test_sequences_are_padded_except_at_a_power_of_two(frame):
+    placed = [(0, 2, 11, [7, 2, 2]), (0, 0, 10, [5, 6]), (1, 0, 12, [8, 2])]
+    rows = [(*place, len(ids), np.array(ids, "<u4").tobytes()) for *place, ids in placed]
+    pieces = frame("sequence_id bigint, offset bigint, doc_id bigint, length bigint, ids binary", rows)
+    result = sorted(assemble_sequences(pieces, window=8, pad_id=300).collect())
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in result] == [[5, 6, 7, 2, 2, 300, 300, 300], [8, 2]]
+    assert [(row.doc_ids, row.offsets) for row in result] == [([10, 11], [0, 2]), ([12], [0])]
+
+
 def test_empty_table(documents):
     assert pack_documents(documents({})).collect() == []
