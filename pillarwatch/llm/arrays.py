@@ -1,5 +1,8 @@
 """Index arithmetic for many variable-length groups that lie back to back in one array."""
 
+from collections.abc import Iterator
+from itertools import pairwise, starmap
+
 import numpy as np
 
 
@@ -30,6 +33,11 @@ def group_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(boundary)
 
 
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive groups whose sizes add up to about ``limit``. A larger group stays whole."""
+    return starmap(slice, pairwise(group_offsets(offsets_of(sizes)[:-1] // limit).tolist()))
+
+
 def group_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each group's integers or flags; 0 for an empty group."""
     sums = np.zeros(len(offsets) - 1, np.int64)

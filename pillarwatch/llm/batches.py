@@ -1,14 +1,13 @@
 """Arrow batches seen as flat NumPy arrays, so that a task works on many texts per call."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pillarwatch.llm.arrays import group_offsets, offsets_of, owners_of, ramps
+from pillarwatch.llm.arrays import group_offsets, offsets_of, owners_of, portions, ramps
 from pillarwatch.llm.hashing import LANE, hash_ranges
 
 Batches = Iterable[pa.RecordBatch]
@@ -21,8 +20,8 @@ def chunks(batches: Batches, column: str = "text", size: int = _CHUNK_BYTES) ->
     """The same rows in batches with about ``size`` bytes of ``column``. A longer value stays whole."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in pairwise(group_offsets(offsets_of(lengths)[:-1] // size)):
-            yield batch.slice(start, end - start)
+        for portion in portions(lengths, size):
+            yield batch[portion]
 
 
 def gathered(tables: Iterable[pa.Table], rows: int) -> Iterator[pa.Table]:

@@ -2,9 +2,10 @@
 
 import numpy as np
 
-from pillarwatch.llm.arrays import offsets_of, ramps
+from pillarwatch.llm.arrays import offsets_of, portions, ramps
 
 LANE = 8
+_LANES_AT_ONCE = 1 << 15
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -40,11 +41,12 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: in
     lengths = ends - starts
     hashes = terms(starts, lengths)
     long = np.flatnonzero(lengths > LANE)
-    if len(long):
-        counts = (lengths[long] - 1) // LANE
-        positions = np.repeat(starts[long], counts) + ramps(counts, 1) * LANE
-        rest = terms(positions, np.repeat(ends[long], counts) - positions)
-        hashes[long] += np.add.reduceat(rest, offsets_of(counts)[:-1])
+    further_lanes = (lengths[long] - 1) // LANE
+    for portion in portions(further_lanes, _LANES_AT_ONCE):
+        ranges, counts = long[portion], further_lanes[portion]
+        positions = np.repeat(starts[ranges], counts) + ramps(counts, 1) * LANE
+        rest = terms(positions, np.repeat(ends[ranges], counts) - positions)
+        hashes[ranges] += np.add.reduceat(rest, offsets_of(counts)[:-1])
     return hashes
 
 

@@ -9,14 +9,14 @@ of a node become candidates if two bits of every value in their signatures agree
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pillarwatch.llm.arrays import connect, group_offsets, offsets_of, ramps
+from pillarwatch.llm.arrays import connect, portions, ramps
 from pillarwatch.llm.batches import Batches, Texts, binaries, elements, lists, whole_groups
 from pillarwatch.llm.hashing import LANE, mix
 from pillarwatch.llm.tiles import by_tile, in_tiles
@@ -136,9 +136,9 @@ class _Tries:
         divided = np.minimum.reduceat(self.roots, nodes[:-1]) < np.maximum.reduceat(self.roots, nodes[:-1])
         child_ends = np.repeat(children[1:], np.diff(children))
         counts = (np.repeat(nodes[1:], np.diff(nodes)) - child_ends) * np.repeat(divided, np.diff(nodes))
-        for start, end in pairwise(group_offsets(offsets_of(counts)[:-1] // _PAIRS_AT_ONCE)):
-            part = counts[start:end]
-            self._compare(np.repeat(np.arange(start, end), part), ramps(part, child_ends[start:end]))
+        for portion in portions(counts, _PAIRS_AT_ONCE):
+            entries = np.arange(portion.start, portion.stop)
+            self._compare(np.repeat(entries, counts[portion]), ramps(counts[portion], child_ends[portion]))
 
     def links(self) -> pa.RecordBatch:
         lowest = self.ids.copy()

@@ -4,7 +4,8 @@ Both substring operators work on *passages*: the stretches of documents that may
 A passage has a unique ``id``, its ``doc_id``, its ``offset`` in that document and its ``text``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def occurrences(
 
 def repeated_spans(
     passages: DataFrame,
-    list_occurrences: Callable[[pa.RecordBatch], pa.Table],
+    list_occurrences: Callable[[pa.RecordBatch], Iterable[pa.Table]],
     expected: int,
     exact: bool,
     spare_lowest_id: bool = False,
@@ -72,7 +73,7 @@ def repeated_spans(
     by_id = Buckets.sized(spark, expected, _PLACE)
 
     def combine(batches: Batches) -> Iterator[pa.Table]:
-        for found in gathered(map(list_occurrences, chunks(batches)), BUCKET_RECORDS):
+        for found in gathered(chain.from_iterable(map(list_occurrences, chunks(batches))), BUCKET_RECORDS):
             repeats, witnesses = _compare(found, spare_lowest_id)
             asked, settled = found.filter(witnesses), _as_runs(found.filter(repeats))
             yield _keyed(asked, asked["key"].to_numpy().astype(key_dtype), settled=False)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pillarwatch.llm.arrays import group_sums, owners_of
+from pillarwatch.llm.arrays import group_sums, owners_of, ramps
 from pillarwatch.llm.batches import list_offsets, lists
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
@@ -32,6 +32,13 @@ class Spans(NamedTuple):
     def where(self, chosen: np.ndarray) -> Self:
         return type(self)(*(field[chosen] for field in self))
 
+    def split(self, longest: int) -> Self:
+        """The same positions in spans of at most ``longest``. Empty ones go."""
+        counts = np.maximum(self.ends - self.starts + longest - 1, 0) // longest
+        rows, starts, ends = (np.repeat(field, counts) for field in self)
+        starts += ramps(counts) * longest
+        return type(self)(rows, starts, np.minimum(starts + longest, ends))
+
     def merged(self) -> Self:
         """The maximal runs that the spans cover, in order. The methods below expect this form."""
         if not len(self.rows):

@@ -6,6 +6,7 @@ the passages whose windows all repeated at the level before, until the full wind
 passage is left.
 """
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -53,20 +54,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, first_length: in
     return marked.mapInArrow(lambda batches: map(_without_spans, chunks(batches)), _RESULT)
 
 
-def _window_starts(length: int, passages: pa.RecordBatch) -> pa.Table:
+def _window_starts(length: int, passages: pa.RecordBatch) -> Iterator[pa.Table]:
     """Every window, as the position of its first word in its passage."""
     rows, positions, fingerprints = _windows(length, passages)
-    return occurrences(passages["id"].to_numpy()[rows], positions, 1, fingerprints)
+    yield occurrences(passages["id"].to_numpy()[rows], positions, 1, fingerprints)
 
 
-def _whole_windows(length: int, passages: pa.RecordBatch) -> pa.Table:
+def _whole_windows(length: int, passages: pa.RecordBatch) -> Iterator[pa.Table]:
     """Every window, as the words that it covers in its document."""
     rows, positions, fingerprints = _windows(length, passages)
     doc_ids, offsets = numbers(passages, "doc_id", "offset")
-    return occurrences(doc_ids[rows], offsets[rows] + positions, length, fingerprints)
+    yield occurrences(doc_ids[rows], offsets[rows] + positions, length, fingerprints)
 
 
-def _windows(length: int, passages: pa.RecordBatch):
+def _windows(length: int, passages: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Callable[[int], np.ndarray]]:
+    """Each window's row and position there, and a function from a seed to all their fingerprints."""
     words = Words.of(passages["text"])
     rows, firsts = words.windows(length)
     hashes = words.hashes()

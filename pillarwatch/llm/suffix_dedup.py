@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ from pillarwatch.sources.scratch import discard, materialize
 _RESULT = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {SPANS}, kept binary"
 
 _BLOCK_BYTES = 2 << 20
+_WINDOWS_PER_PASSAGE = 1 << 16
 _PHRASES_PER_WINDOW = 6
 
 
@@ -68,11 +70,16 @@ def _without_unique_suffixes(passages: DataFrame, length: int) -> DataFrame:
     return narrowed(passages, starts, lambda rows: _cut(length, rows, Spans.of(rows["spans"])))
 
 
-def _cores(length: int, passages: pa.RecordBatch) -> pa.Table:
-    phrases = Phrases.of(passages["text"], length)
-    chosen = phrases.starts < phrases.stops
-    rows, starts, stops = _window_starts(phrases).where(chosen)
-    return occurrences(passages["id"].to_numpy()[rows], starts, stops - starts, partial(phrases.core_hashes, chosen))
+def _cores(length: int, passages: pa.RecordBatch) -> Iterator[pa.Table]:
+    """Every phrase, as the starts of its windows in its passage, under the fingerprint of its core."""
+    counts = pc.binary_length(passages["text"]).to_numpy().astype(np.int64) - length + 1
+    runs, text = _holding(length, passages, Spans(np.arange(len(counts)), np.zeros_like(counts), counts))
+    for part in chunks([pa.record_batch({"id": passages["id"].take(runs.rows), "offset": runs.starts, "text": text})]):
+        phrases = Phrases.of(part["text"], length)
+        chosen = phrases.starts < phrases.stops
+        rows, starts, stops = _window_starts(phrases).where(chosen)
+        ids, offsets = numbers(part, "id", "offset")
+        yield occurrences(ids[rows], offsets[rows] + starts, stops - starts, partial(phrases.core_hashes, chosen))
 
 
 def _window_starts(phrases: Phrases) -> Spans:
@@ -80,12 +87,17 @@ def _window_starts(phrases: Phrases) -> Spans:
     return Spans(phrases.rows, phrases.starts - origins, phrases.stops - origins)
 
 
+def _holding(length: int, passages: pa.RecordBatch, window_starts: Spans) -> tuple[Spans, pa.BinaryArray]:
+    """Runs of window starts, cut to a bounded length, and for each the text that holds exactly its windows."""
+    texts, runs = Texts.of(passages["text"]), window_starts.split(_WINDOWS_PER_PASSAGE)
+    origins = texts.offsets[runs.rows]
+    return runs, texts.cut(origins + runs.starts, origins + runs.ends + length - 1)
+
+
 def _cut(length: int, passages: pa.RecordBatch, window_starts: Spans) -> pa.RecordBatch:
-    """For each run of window starts, the passage that holds exactly those windows."""
-    texts = Texts.of(passages["text"])
-    rows, starts, stops = window_starts
+    """The shorter passages that hold the given windows."""
+    (rows, starts, _), text = _holding(length, passages, window_starts)
     doc_ids, offsets = numbers(passages, "doc_id", "offset")
-    text = texts.cut(texts.offsets[rows] + starts, texts.offsets[rows] + stops + length - 1)
     return pa.record_batch({"doc_id": doc_ids[rows], "offset": offsets[rows] + starts, "text": text})
 
 
@@ -119,14 +131,14 @@ def _parts(length: int, block: pa.Table, ties: pa.Table) -> Iterator[pa.RecordBa
         yield pa.record_batch(place | {"text": pa.nulls(len(rows), pa.binary()), "end": offsets + stops + length - 1})
 
 
-def _windows(length: int, passages: pa.RecordBatch) -> pa.Table:
+def _windows(length: int, passages: pa.RecordBatch) -> Iterator[pa.Table]:
     """Every window, as the bytes that it covers in its document."""
     texts = Texts.of(passages["text"])
     counts = np.diff(texts.offsets) - length + 1
     rows, positions = owners_of(offsets_of(counts)), ramps(counts)
     doc_ids, offsets = numbers(passages, "doc_id", "offset")
     values, firsts = texts.data.astype(np.uint64), texts.offsets[rows] + positions
-    return occurrences(
+    yield occurrences(
         doc_ids[rows], offsets[rows] + positions, length, lambda seed: hash_windows(values, length, seed)[firsts]
     )
 

@@ -49,6 +49,13 @@ def test_short_strings_that_repeat_by_chance(documents, length, alphabet):
     assert by_id(result, *STRINGS) == brute_force.without_repeated_strings(texts, length)
 
 
+def test_very_long_repeats_are_followed_across_the_cuts_between_passages(documents):
+    long = corpora.prose(random.Random(7), 40_000)
+    size, texts = len(long.encode()), {1: f"<{long}>", 2: f"[[{long}]]", 3: f"({'a' * 10**6})"}
+    expected = {1: ([(1, size + 1)], b"<>"), 2: ([(2, size + 2)], b"[[]]"), 3: ([(1, 10**6 + 1)], b"()")}
+    assert by_id(remove_repeated_strings(documents(texts)), "spans", "kept") == expected
+
+
 def test_prefix_doubling_ties_copies_across_blocks(frame):
     rng = random.Random(6)
     copied, single = corpora.prose(rng, 400).encode(), corpora.prose(rng, 400).encode()
