@@ -64,4 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(docs: DataFrame) -> DataFrame:
-    return one_per_id(docs, "doc_id", "text", "lang", "source", "n_chars")
+    described_by = [name for name in ("lang", "source", "n_chars") if name in docs.columns]
+    return one_per_id(docs, "doc_id", "text", *described_by)

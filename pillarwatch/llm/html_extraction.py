@@ -9,7 +9,6 @@ from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pillarwatch.llm.batches import chunks
 from pillarwatch.llm.corpus import one_per_id

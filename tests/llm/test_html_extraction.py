@@ -17,6 +17,7 @@ SECOND = "Nobody was hurt, the council said, although repairs to the bridge, the
 CHATTER = "<p>Well, I said so, years ago, and nobody, not one of them, listened to me, did they, at all?</p>" * 9
 LINKS = "<ul>" + '<li><a href="/x">Another story, with commas, that you might like to read</a>' * 9 + "</ul>"
 BODY = f"<p>{FIRST}<p>{SECOND}"
+FRAGMENTS = '< > </ <! <![ <!-- & &#99999999; a <p> </p> <a <li> <tr> </div> " = <br/> \0'.split()
 
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><article>{BODY}</article><aside>{CHATTER}</aside>",
@@ -39,8 +40,8 @@ def test_the_article_is_found(layout):
 
 
 def test_all_of_an_article_stays_in_order():
-    page = """<article><header><h1>A &amp; B</h1></header><p> caf&eacute;\n <b>bo</b>ld&nbsp;&#x1F600; <a href=x>link</a>
-        <ul><li>one<li>two</ul>bare<p>Ok.</article>"""
+    page = """<article><header><h1>A &amp; B</h1></header><p> caf&eacute;\n <b>bo</b>ld&nbsp;&#x1F600;
+        <a href=x>link</a><ul><li>one<li>two</ul>bare<p>Ok.</article>"""
     assert main_text(page) == "A & B café bold 😀 link one two bare Ok."
 
 
@@ -49,7 +50,7 @@ def test_a_page_of_furniture_has_no_text():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- & &#99999999; a <p> </p> <a <li> <tr> </div> \" = <br/> \0".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_raises(fragments):
     text = main_text("".join(fragments))
     assert text == " ".join(text.split())
@@ -57,7 +58,7 @@ def test_broken_markup_never_raises(fragments):
 
 def test_odd_rows(frame):
     schema = "page_id bigint, url string, html string, text string"
-    rows = [(1, None, None), (2, "u", ""), (3, "v", "plain"), (3, "v", "plain"), (None, "w", "x"), (4, "l", BODY * 9000)]
+    rows = [(1, None, None), (2, "u", ""), *[(3, "v", "plain")] * 2, (None, "w", "x"), (4, "l", BODY * 9000)]
     expected = {1: (None, ""), 2: ("u", ""), 3: ("v", "plain"), 4: ("l", " ".join([FIRST, SECOND] * 9000))}
     assert by_id(extract_main_text(frame(schema, rows)), "url", "text") == expected
     assert extract_main_text(frame(schema, [])).collect() == []

@@ -24,7 +24,8 @@ def test_lines_equal_brute_force_across_batches(spark, untidy):
 def test_bitmaps_are_run_lengths_that_start_with_kept_lines(documents):
     menu = "Home | About"
     texts = {1: f"{menu}\n{menu}", 2: f"{menu}\n{menu}\na\nb\nc\n{menu}", 3: f"a\n{menu}\n", 4: None}
-    assert by_id(keep_bitmaps(documents(texts)), "keep") == {1: ([2],), 2: ([0, 2, 3, 1, 0],), 3: ([1, 1, 1],), 4: ([1],)}
+    expected = {1: ([2],), 2: ([0, 2, 3, 1, 0],), 3: ([1, 1, 1],), 4: ([1],)}
+    assert by_id(keep_bitmaps(documents(texts)), "keep") == expected
 
 
 def test_empty_table(documents):

@@ -52,7 +52,8 @@ def test_context_moves_the_score(documents):
 
 
 def test_very_long_runs_and_very_many_matches(documents):
-    texts = {1: "a" * 10**6 + " @", 2: "1" * 10**6, 3: "+" + "1 " * 10**5, 4: "a@b" + ".c" * 10**5, 5: "a@b.c " * 20_000}
+    texts = {1: "a" * 10**6 + " @", 2: "1" * 10**6, 3: "+" + "1 " * 10**5, 4: "a@b" + ".c" * 10**5}
+    texts[5] = "a@b.c " * 20_000
     assert kinds(find_personal_data(documents(texts))) == {1: [], 2: [], 3: [], 4: ["email"], 5: ["email"] * 20_000}
 
 

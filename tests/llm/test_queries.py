@@ -39,7 +39,7 @@ def test_query_equals_its_sql(spark, smallest, query, statement):
 def test_digests_of_the_bytes_that_stay(spark, smallest):
     expected = brute_force.without_repeated_strings(corpora.given(smallest, "documents"), 200)
     result = by_id(queries.suffix_array_dedup(spark, smallest), "n_bytes", "n_removed", "n_spans", "kept_sha256")
-    assert result == {k: (*sizes, len(spans), sha256(kept).hexdigest()) for k, (*sizes, spans, kept) in expected.items()}
+    assert result == {k: (*sizes, len(runs), sha256(kept).hexdigest()) for k, (*sizes, runs, kept) in expected.items()}
 
 
 def test_digests_of_personal_data(spark, larger_folder):
