@@ -26,7 +26,7 @@ from pillarwatch.operators.scores import (
 from pillarwatch.operators.sentiment import PER_COMPANY_MONTH
 from pillarwatch.schemas import COUNTER_COLUMNS
 from pillarwatch.sources.models import ModelStore
-from pillarwatch.sources.scratch import checkpoint, materialize
+from pillarwatch.sources.scratch import checkpoint, freeing_scratch, materialize
 from pillarwatch.sources.stored import KeyedTable
 
 # The start of each run, by the yyyyMM month that it scores.
@@ -57,6 +57,7 @@ def run_scores(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/run_scores", schema, SCORE_KEY)
 
 
+@freeing_scratch()
 def catch_up(
     articles: DataFrame,
     terms: DataFrame,
@@ -88,6 +89,7 @@ def catch_up(
     return table.read().where(F.concat("year", "month").isin(*runs))
 
 
+@freeing_scratch()
 def restate_late_months(
     articles: DataFrame,
     terms: DataFrame,

@@ -21,7 +21,7 @@ from pillarwatch.operators.scores import SCORE_KEY, has_possible_month, with_tim
 from pillarwatch.schemas import TABLES
 from pillarwatch.sources.csv_deliveries import read_rating_files
 from pillarwatch.sources.models import ModelStore
-from pillarwatch.sources.scratch import materialize
+from pillarwatch.sources.scratch import freeing_scratch, materialize
 from pillarwatch.sources.stored import KeyedTable, StoredTable
 
 
@@ -103,6 +103,7 @@ def load_ratings(writes: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
+@freeing_scratch()
 def load_rating_files(spark: SparkSession, path: str, output: str) -> DataFrame:
     """:func:`load_ratings` from CSV files. Their records count as later than all earlier writes."""
     stored, rejected = (table(spark, output).read().select("write_id") for table in (rating_cells, rejected_ratings))

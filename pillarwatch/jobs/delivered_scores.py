@@ -16,7 +16,7 @@ from pillarwatch.operators.records import parse_article_records
 from pillarwatch.operators.scores import monthly_counters, score_articles, with_year_and_month
 from pillarwatch.operators.sentiment import PER_COMPANY
 from pillarwatch.sources.models import ModelStore
-from pillarwatch.sources.scratch import discard, materialize
+from pillarwatch.sources.scratch import freeing_scratch, materialize
 from pillarwatch.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,7 @@ def unmatched_files(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/unmatched_files", "file_name string, articles bigint")
 
 
+@freeing_scratch()
 def score_deliveries(
     sheets: DataFrame,
     article_records: DataFrame,
@@ -59,5 +60,4 @@ def score_deliveries(
     articles = nouns.reduce_summaries(usable.where("layout = 'raw'")).union(usable.where("layout != 'raw'"))
     counts = monthly_counters(score_articles(articles, model, Lexicon(terms), PER_COMPANY)).where(is_month_key("time"))
     stored = publish_series(with_year_and_month(counts.join(companies, "corp")), output)
-    discard(sheets, records)
     return stored

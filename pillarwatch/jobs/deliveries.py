@@ -17,7 +17,7 @@ from pillarwatch.operators.records import (
 )
 from pillarwatch.schemas import ARTICLE_COLUMNS, ARTICLE_FIELDS, COUNTER_COLUMNS, COUNTERS
 from pillarwatch.settings import shuffle_partitions
-from pillarwatch.sources.scratch import materialize
+from pillarwatch.sources.scratch import freeing_scratch, materialize
 from pillarwatch.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -68,6 +68,7 @@ def load_article_records(records: DataFrame, output: str) -> DataFrame:
     return parsed.select("record_id", "layout", "corp", *ARTICLE_FIELDS, "status")
 
 
+@freeing_scratch()
 def load_score_records(records: DataFrame, output: str) -> DataFrame:
     """Consolidate the three layouts of score files; of a month's valid records the last one wins."""
     parsed = materialize(parse_score_records(records))

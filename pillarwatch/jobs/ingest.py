@@ -17,7 +17,7 @@ from pillarwatch.operators.scores import select_companies
 from pillarwatch.schemas import ARTICLE_COLUMNS
 from pillarwatch.sources import filesystem
 from pillarwatch.sources.csv_files import write_article_files
-from pillarwatch.sources.scratch import materialize
+from pillarwatch.sources.scratch import freeing_scratch, materialize
 from pillarwatch.sources.stored import StoredTable
 
 _SCHEMA = f"page_id bigint, item_no int, corp string, {ARTICLE_COLUMNS}"
@@ -28,6 +28,7 @@ def ingested_articles(spark: SparkSession, output: str, schema: str = _SCHEMA) -
     return StoredTable(spark, f"{output}/articles", schema)
 
 
+@freeing_scratch()
 def ingest_history(
     pages: DataFrame, months: MonthRange, output: str, layout: PageLayout = PageLayout()
 ) -> DataFrame:
@@ -38,6 +39,7 @@ def ingest_history(
     return _publish(_collect(pages, months, layout), searched, output)
 
 
+@freeing_scratch()
 def ingest_month(
     pages: DataFrame,
     companies: DataFrame,

@@ -8,7 +8,7 @@ from pillarwatch.operators.nouns import NounDictionary
 from pillarwatch.operators.records import parse_label_records
 from pillarwatch.schemas import ARTICLE_COLUMNS, ARTICLE_FIELDS
 from pillarwatch.sources.csv_files import write_article_files, write_files
-from pillarwatch.sources.scratch import materialize
+from pillarwatch.sources.scratch import freeing_scratch, materialize
 from pillarwatch.sources.stored import StoredTable
 
 _SCHEMA = f"corp string, {ARTICLE_COLUMNS}"
@@ -19,6 +19,7 @@ def preprocessed_articles(spark: SparkSession, output: str, schema: str = _SCHEM
     return StoredTable(spark, f"{output}/articles", schema)
 
 
+@freeing_scratch()
 def preprocess_articles(
     articles: DataFrame, dictionary: DataFrame, output: str, companies: DataFrame | None = None
 ) -> DataFrame:

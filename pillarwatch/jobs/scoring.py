@@ -28,7 +28,7 @@ from pillarwatch.operators.word_lists import where_listed
 from pillarwatch.schemas import COUNTER_COLUMNS
 from pillarwatch.sources.csv_files import write_month_files, write_series_files
 from pillarwatch.sources.models import ModelStore
-from pillarwatch.sources.scratch import checkpoint
+from pillarwatch.sources.scratch import checkpoint, freeing_scratch
 from pillarwatch.sources.stored import KeyedTable, StoredTable
 
 
@@ -47,6 +47,7 @@ def classified_articles(spark: SparkSession, output: str) -> StoredTable:
     return StoredTable(spark, f"{output}/classified", schema, partition_by=["prediction"])
 
 
+@freeing_scratch()
 def history_scores(
     articles: DataFrame, terms: DataFrame, companies: DataFrame, months: MonthRange, model: SentimentModel
 ) -> DataFrame:
@@ -105,7 +106,8 @@ def publish_series(scores: DataFrame, output: str) -> DataFrame:
     """
     table = score_table(scores.sparkSession, output)
     stored = table.upsert(scores)
-    write_series_files(where_listed(table.read(), stored.select("slug").distinct(), "slug"), f"{output}/series", False)
+    series = where_listed(table.read(), stored.select("slug").distinct(), "slug")
+    write_series_files(series, f"{output}/series", header=False)
     return stored
 
 
@@ -130,6 +132,7 @@ def published_scores(spark: SparkSession, output: str, months: MonthRange) -> Da
     return score_table(spark, output).read().where(_is_in(months))
 
 
+@freeing_scratch()
 def score_month(
     articles: DataFrame,
     terms: DataFrame,
@@ -155,6 +158,7 @@ def score_month(
     return stored
 
 
+@freeing_scratch()
 def classify_and_store(articles: DataFrame, models: ModelStore, model_name: str, output: str) -> DataFrame:
     """Judge every article that has a summary and store the verdicts, to count from them later."""
     rows, check_all_predicted = _counting(articles.select("article_id", "corp", "time", "summary"))

@@ -9,8 +9,8 @@ _TOKENS = sql.token_rows("noun_articles")
 
 
 def _names(corp: str) -> str:
-    name, title, summary = (f"translate({x}, '{ascii_uppercase}', '{ascii_lowercase}')" for x in (corp, "title", "text"))
-    return f"{corp} != '' AND (contains({title}, {name}) OR contains({summary}, {name}))"
+    name, title, text = (f"translate({x}, '{ascii_uppercase}', '{ascii_lowercase}')" for x in (corp, "title", "text"))
+    return f"{corp} != '' AND (contains({title}, {name}) OR contains({text}, {name}))"
 
 
 def _propagation_step(step: int) -> str:

@@ -28,7 +28,8 @@ fresh AS (
     SELECT * REPLACE (year::INT AS year, month::INT AS month) FROM ({BACKFILL_SCORES_JOB})
     WHERE corp IN (SELECT corp FROM companies WHERE active EXCEPT FROM whole))
 SELECT *, true AS backfilled FROM fresh
-UNION ALL SELECT corp, year, month, {sql.COUNTERS}, false FROM current_scores ANTI JOIN fresh USING (corp, year, month)"""
+UNION ALL SELECT corp, year, month, {sql.COUNTERS}, false
+FROM current_scores ANTI JOIN fresh USING (corp, year, month)"""
 
 RESULTS_REPORT_JOB = f"""
 WITH stored AS (FROM ({BACKFILL_SCORES_JOB}) UNION ALL BY NAME FROM ({MONTHLY_SCORES_JOB})),

@@ -151,7 +151,8 @@ def write_series_files(scores: DataFrame, path: str, header: bool) -> None:
 def write_month_files(scores: DataFrame, path: str) -> None:
     """Replace the file with a header under each ``slug`` and ``time``. No other file is read or touched."""
     by_slug = _spread(scores, "slug").withColumn("time", F.concat("year", "month"))
-    write_files(by_slug.sortWithinPartitions("slug", "time", "corp"), path, ["slug", "time"], _SCORE_FIELDS, header=True)
+    ordered = by_slug.sortWithinPartitions("slug", "time", "corp")
+    write_files(ordered, path, ["slug", "time"], _SCORE_FIELDS, header=True)
 
 
 def append_score_files(scores: DataFrame, path: str) -> None:

@@ -7,6 +7,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,7 @@ from pillarwatch.sources import filesystem
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_job: ContextVar[list[DataFrame]] = ContextVar("scratch tables")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -37,6 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _own_folders[table] = folder
+    _made_in_job.get([]).append(table)
     return table
 
 
@@ -55,6 +60,18 @@ def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
     return successor
 
 
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """For a job that stores its result elsewhere: free all that it materializes, once it has succeeded."""
+    tables: list[DataFrame] = []
+    outer = _made_in_job.set(tables)
+    try:
+        yield
+    finally:
+        _made_in_job.reset(outer)
+    discard(*tables)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which is quicker for small aggregates."""
     _checkpoint_root(rows.sparkSession)

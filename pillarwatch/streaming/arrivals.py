@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pillarwatch.schemas import TABLES
 from pillarwatch.sources import filesystem
-from pillarwatch.sources.scratch import checkpoint, scratch_folder
+from pillarwatch.sources.scratch import checkpoint, freeing_scratch, scratch_folder
 from pillarwatch.sources.tables import Tables
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -51,10 +51,15 @@ def start_stream(
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it
     works through the files that are there and ends.
     """
+
+    @freeing_scratch()
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        handle(batch, f"batch-{number}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+        .foreachBatch(handle_batch)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
         .start()

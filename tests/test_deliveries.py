@@ -61,7 +61,7 @@ def test_a_cut_off_score_record_fails_the_read(spark, tmp_path):
 
 def test_a_file_name_means_the_exact_name_or_else_the_only_slug(frame):
     registry = frame("companies", [("A", "a"), ("a", "z"), ("B", "b"), ("B2", "b"), ("C", "c")])
-    filed = frame("corp string, file string", [(name, name) for name in ("A", "a", "pre_a", "b", "c", "pre_c", "pre_C")])
+    filed = frame("corp string, file string", [(name,) * 2 for name in ("A", "a", "pre_a", "b", "c", "pre_c", "pre_C")])
     matched = [("A", "A", "a"), ("a", "a", "z"), ("A", "pre_a", "a"), ("C", "c", "c"), ("C", "pre_c", "c")]
     assert_rows(match_companies(filed, registry), [*matched, ("b", "b", None), ("pre_C", "pre_C", None)])
 

@@ -1,6 +1,7 @@
 """What the batch jobs store, and how they behave when they are run again or stopped."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,7 +122,7 @@ def test_a_refresh_after_a_backfill_returns_only_active_companies(
     assert_rows(result.select("corp", *COUNTERS), [(FIRST, *NOTHING), (SECOND, *NOTHING)])
 
 
-def test_monthly_runs_hash_and_parse_no_other_companys_text(frame, news, terms, companies, models, tmp_path, monkeypatch):
+def test_monthly_runs_hash_and_parse_no_other_company(frame, news, terms, companies, models, tmp_path, monkeypatch):
     seen = []
 
     def watch(module, name: str) -> None:
@@ -138,12 +139,20 @@ def test_monthly_runs_hash_and_parse_no_other_companys_text(frame, news, terms,
 
 
 def test_an_unregistered_company_is_refused(labelled, news, terms, companies, models, tmp_path):
+    months = MonthRange.of_year(2021)
     with pytest.raises(LookupError, match="nobody"):
-        scoring.backfill(labelled, news, terms, companies, MonthRange.of_year(2021), models, "x", str(tmp_path), ["nobody"])
+        scoring.backfill(labelled, news, terms, companies, months, models, "unsaved", str(tmp_path), ["nobody"])
     with pytest.raises(LookupError, match="nobody"):
         scoring.score_month(news, terms, companies, RUN_DATE, models, "example", str(tmp_path), [FIRST, "nobody"])
 
 
+def test_a_job_leaves_no_scratch_table(spark, news, models, tmp_path):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(root.glob("*/table-*"))
+    assert scoring.classify_and_store(news, models, "example", str(tmp_path)).count() == 4
+    assert set(root.glob("*/table-*")) == before
+
+
 def test_lost_predictions_fail_the_job(news, models, tmp_path, monkeypatch):
     classify = scoring.classify
     monkeypatch.setattr(scoring, "classify", lambda *arguments: classify(*arguments).where("article_id > 0"))

@@ -42,7 +42,8 @@ def test_an_episode_runs_across_a_year_end_but_not_across_a_gap_or_a_draw(scores
 
 def test_a_tie_between_the_grades_counts_half(frame, scores):
     companies = [("a", 3, "excellent"), ("b", 1, "excellent"), ("c", 1, "not_excellent"), ("d", 0, "not_excellent")]
-    graded = frame("agency_grades", [*((corp, 2021, grade) for corp, _, grade in companies), ("a", 2021, "not_excellent")])
+    verdicts = [(corp, 2021, grade) for corp, _, grade in companies]
+    graded = frame("agency_grades", [*verdicts, ("a", 2021, "not_excellent")])
     separation = grades.grade_separation(scores([(corp, 2021, 1, good, 1) for corp, good, _ in companies]), graded)
     assert_rows(separation, [(2021, "E", 2, 2, 3.5 / 4)])
 
