@@ -1,5 +1,8 @@
 """64-bit fingerprints of many byte ranges and windows at once. They are not proof against an adversary."""
 
+import math
+from itertools import accumulate
+
 import numpy as np
 
 from pillarwatch.llm.arrays import offsets_of, portions, ramps
@@ -50,6 +53,12 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: in
     return hashes
 
 
+def tolerated_differences(places: int, chance: float, risk: float) -> int:
+    """How many of a sketch's places may differ, each by ``chance``, so that more do only at ``risk``."""
+    exactly = (math.comb(places, k) * chance**k * (1 - chance) ** (places - k) for k in range(places))
+    return sum(1 - at_most > risk for at_most in accumulate(exactly))
+
+
 def hash_windows(values: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
     """The fingerprint of ``values[i:i + length]`` for every ``i`` at which so many are left."""
     hashes = mix(values + np.uint64(seed * int(GOLDEN) % 2**64))

@@ -6,10 +6,8 @@ by then costs nothing more, and the search ends at the level that gives the targ
 of a node become candidates if two bits of every value in their signatures agree often enough.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pillarwatch.llm.arrays import connect, portions, ramps
 from pillarwatch.llm.batches import Batches, Texts, binaries, elements, lists, whole_groups
-from pillarwatch.llm.hashing import LANE, mix
+from pillarwatch.llm.hashing import LANE, mix, tolerated_differences
 from pillarwatch.llm.tiles import by_tile, in_tiles
 from pillarwatch.operators.graph import component_roots
 from pillarwatch.operators.joins import join_lookup
@@ -69,9 +67,7 @@ class Forest:
 
     def tolerated_differences(self) -> int:
         """In how many places two sketches may differ. Unequal values still agree in one case of four."""
-        p = (1 - self.threshold) * 3 / 4
-        at_most = accumulate(math.comb(_VALUES, k) * p**k * (1 - p) ** (_VALUES - k) for k in range(_VALUES))
-        return sum(1 - share > (1 - self.recall) / 2 for share in at_most)
+        return tolerated_differences(_VALUES, (1 - self.threshold) * 3 / 4, (1 - self.recall) / 2)
 
     def neighbourhoods(self, sets: DataFrame) -> DataFrame:
         """For ``(id, signature, sketch)``: the :func:`component_roots` of the candidate pairs."""

@@ -47,13 +47,13 @@ def tied_suffixes(blocks: DataFrame, length: int) -> DataFrame:
     A stored table with any number of rows per ``block``. It lists their ordinals as ``firsts``, one for
     each tie, and ``copies``, all others. Every window that starts in such a phrase is repeated.
     """
-    rounds = [materialize(blocks.groupBy("block").applyInArrow(lambda block: _first_ranks(length, block), _SUFFIXES))]
+    levels = [materialize(blocks.groupBy("block").applyInArrow(lambda block: _first_ranks(length, block), _SUFFIXES))]
     prefix = _FIRST_PREFIX
-    while not rounds[-1].where("pending").select("block").isEmpty():
-        rounds.append(materialize(_doubled(rounds[-1].where("pending"), prefix)))
+    while not levels[-1].where("pending").select("block").isEmpty():
+        levels.append(materialize(_doubled(levels[-1].where("pending"), prefix)))
         prefix *= 2
-    tied = materialize(reduce(DataFrame.union, rounds).select("block", "firsts", "copies"))
-    discard(*rounds)
+    tied = materialize(reduce(DataFrame.union, levels).select("block", "firsts", "copies"))
+    discard(*levels)
     return tied
 
 

@@ -79,7 +79,7 @@ def repeated_spans(
             yield _keyed(asked, asked["key"].to_numpy().astype(key_dtype), settled=False)
             yield _keyed(settled, np.zeros(len(settled), key_dtype), settled=True)
 
-    def judge(batches: Batches) -> Iterator[pa.Table]:
+    def answer(batches: Batches) -> Iterator[pa.Table]:
         for bucket in by_key.unpack(batches):
             repeats = bucket["settled"].to_numpy().copy()
             asked = ~repeats
@@ -91,7 +91,7 @@ def repeated_spans(
             yield pa.record_batch({"id": ids, "spans": spans.column(len(ids))})
 
     asked = passages.mapInArrow(lambda batches: by_key.pack(combine(batches)), by_key.schema)
-    answers = by_key.shuffle(asked).mapInArrow(lambda batches: by_id.pack(judge(batches)), by_id.schema)
+    answers = by_key.shuffle(asked).mapInArrow(lambda batches: by_id.pack(answer(batches)), by_id.schema)
     return materialize(by_id.shuffle(answers).mapInArrow(per_id, f"id bigint, spans {SPANS}"))
 
 
