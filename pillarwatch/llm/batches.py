@@ -22,19 +22,25 @@ def chunks(batches: Batches, column: str = "text", size: int = _CHUNK_BYTES) ->
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for portion in portions(lengths, size):
             yield batch[portion]
+        _release_memory()
 
 
 def gathered(tables: Iterable[pa.Table], rows: int) -> Iterator[pa.Table]:
-    """The same rows in tables of at least ``rows`` rows, but for the last. None is empty."""
-    pending, count = [], 0
+    """The same rows in tables of ``rows`` rows. The last may have fewer, but none is empty."""
+    pending = None
     for table in tables:
-        pending.append(table)
-        count += len(table)
-        if count >= rows:
-            whole, pending, count = pa.concat_tables(pending).combine_chunks(), [], 0
-            yield whole
-    if count:
-        yield pa.concat_tables(pending).combine_chunks()
+        pending = table if pending is None else pa.concat_tables([pending, table])
+        while len(pending) >= rows:
+            yield pending.slice(0, rows)
+            pending = pending.slice(rows)
+    if pending:
+        yield pending
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Arrow's allocator would keep its peak for the life of the worker, on top of NumPy's."""
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, *keys: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -96,8 +102,9 @@ class Texts(NamedTuple):
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
         """One value for each range of :attr:`data`."""
-        view = memoryview(self.data)
-        return pa.array([view[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+        # Not memory views: Arrow never lets go of those, nor of the text behind them.
+        content = self.data.tobytes()
+        return pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 def is_not_space(data: np.ndarray) -> np.ndarray:

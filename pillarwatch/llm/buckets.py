@@ -18,10 +18,10 @@ from pillarwatch.llm.arrays import group_offsets
 from pillarwatch.llm.batches import Batches, elements, gathered, lists, whole_groups
 from pillarwatch.settings import shuffle_partitions
 
-BUCKET_RECORDS = 1 << 19
+BUCKET_RECORDS = 1 << 18
 
 # With more cells per sender, each would hold too few records to pay for its row.
-_FAN_OUT = 1 << 14
+_FAN_OUT = 1 << 13
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 Documents with equal shingle sets are folded into one. An LSH forest gathers the distinct sets into
 neighbourhoods of candidates. Each text is then sent to its one neighbourhood, where the similarities
 are computed exactly from the shingles. In a crowded neighbourhood, all texts within half the allowed
-distance of one pivot are linked by the triangle inequality, so such a *clique* takes linear time.
+distance of one centre are linked by the triangle inequality, so such a *clique* takes linear time.
 """
 
 from collections.abc import Callable
@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.llm.arrays import group_sums, offsets_of
-from pillarwatch.llm.batches import Words, chunks
+from pillarwatch.llm.batches import Words, chunks, lists
 from pillarwatch.llm.corpus import document_texts
 from pillarwatch.llm.hashing import hash_windows, mix
 from pillarwatch.llm.lsh_forest import Forest, signatures
 from pillarwatch.llm.tiles import in_tiles, link_summary, overlaps, tile_links
 from pillarwatch.operators.joins import join_lookup
+from pillarwatch.operators.ranking import top_per_group
 from pillarwatch.sources.scratch import discard, materialize, supersede
 
 _SIGNED = "doc_id bigint, shingles bigint, high bigint, low bigint, signature binary, sketch array<bigint>"
@@ -29,6 +30,7 @@ _SIGNED = "doc_id bigint, shingles bigint, high bigint, low bigint, signature bi
 # A longer document fills a slice like several.
 _SHINGLES_PER_ROW = 1024
 _ENTRIES_PER_ROW = 4
+_VOTERS = 15
 
 
 def similar_documents(
@@ -77,32 +79,48 @@ def _verified_links(members: DataFrame, size: int, threshold: float) -> DataFram
     tiles = in_tiles(marked, F.col("share"), F.col("in_clique")).join(members.select("id", "text"), "id")
     compared = tile_links(tiles, partial(_exact_comparison, size, threshold))
     cliques = marked.where("in_clique")
-    totals = join_lookup(cliques, cliques.groupBy("group").agg(F.sum("weight").alias("total")), ["group"])
-    summary = link_summary(compared.union(totals.select("id", F.col("total") - F.col("weight"), "group")))
+    totals = cliques.groupBy("group").agg(F.sum("weight").alias("total"), F.min("id").alias("root"))
+    counted = join_lookup(cliques, totals, ["group"]).select("id", F.col("total") - F.col("weight"), "root")
+    summary = link_summary(compared.union(counted))
     discard(marked)
     return summary
 
 
 def _with_cliques(members: DataFrame, size: int, threshold: float) -> DataFrame:
-    """The members without their texts, and whether each is ``in_clique``. A crowd's lowest id is its pivot."""
+    """The members without their texts, and whether each is ``in_clique``."""
 
-    def is_near(shingles: np.ndarray, pivot: np.ndarray) -> bool:
-        shared = len(np.intersect1d(shingles, pivot, assume_unique=True))
-        return shared / (len(shingles) + len(pivot) - shared) > (1 + threshold) / 2
+    def is_near(shingles: np.ndarray, centre: pa.ListScalar) -> bool:
+        shared = len(np.intersect1d(shingles.view(np.int64), centre.values, assume_unique=True))
+        return shared / (len(shingles) + len(centre) - shared) > (1 + threshold) / 2
 
     def mark(rows: pa.RecordBatch) -> pa.RecordBatch:
-        in_clique = rows["pivot"].is_valid().to_numpy(zero_copy_only=False)
+        in_clique = rows["centre"].is_valid().to_numpy(zero_copy_only=False)
         crowd = rows.filter(in_clique)
-        in_clique[in_clique] = list(map(is_near, *(_shingle_sets(size, crowd[side]) for side in ("text", "pivot"))))
-        return rows.drop_columns(["text", "pivot"]).append_column("in_clique", pa.array(in_clique))
+        in_clique[in_clique] = list(map(is_near, _shingle_sets(size, crowd["text"]), crowd["centre"]))
+        return rows.drop_columns(["text", "centre"]).append_column("in_clique", pa.array(in_clique))
 
-    crowded = members.groupBy("group").agg(F.sum("share").alias("load")).where("load > 1")
-    pivots = members.where("id = group").join(crowded, "group").select("group", F.col("text").alias("pivot"))
-    paired = join_lookup(members, pivots, ["group"], "left")
+    paired = join_lookup(members, _centres(members, size), ["group"], "left")
     schema = members.drop("text").withColumn("in_clique", F.lit(None).cast("boolean")).schema
     return materialize(paired.mapInArrow(lambda batches: map(mark, chunks(batches)), schema))
 
 
+def _centres(members: DataFrame, size: int) -> DataFrame:
+    """For each crowd, the shingles that most of a few drawn members have: the text before anyone edited it.
+
+    Any set would be a sound centre. This choice only makes the clique large.
+    """
+
+    def majority(voters: pa.Table) -> pa.Table:
+        sets = [shingles for part in chunks(voters.to_batches()) for shingles in _shingle_sets(size, part["text"])]
+        shingles, votes = np.unique(np.concatenate(sets), return_counts=True)
+        centre = shingles[2 * votes > len(voters)].view(np.int64)
+        return pa.table({"group": voters["group"][:1], "centre": lists(np.array([0, len(centre)]), centre)})
+
+    crowded = members.groupBy("group").agg(F.sum("share").alias("load")).where("load > 1").select("group")
+    voters = top_per_group(join_lookup(members, crowded, ["group"]), ["group"], [F.xxhash64("id")], _VOTERS, "place")
+    return voters.select("group", "text").groupBy("group").applyInArrow(majority, "group bigint, centre array<bigint>")
+
+
 def _with_representatives(texts: DataFrame, size: int, link_blanks: bool) -> DataFrame:
     """Each document's signature, the lowest ``id`` with the same shingles, and their number, its ``weight``."""
     signed = materialize(texts.mapInArrow(lambda batches: map(partial(_signed, size), chunks(batches)), _SIGNED))

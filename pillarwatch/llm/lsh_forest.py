@@ -1,9 +1,11 @@
 """Candidates for similar sets from a MinHash LSH forest (Bawa, Condie and Ganesan, 2005).
 
 Each tree is a prefix trie over a few MinHash values, stored as its labels in sorted order. The search
-starts at the leaves and shortens the matched prefix level by level. A node whose entries are connected
-by then costs nothing more, and the search ends at the level that gives the target recall. Two entries
-of a node become candidates if two bits of every value in their signatures agree often enough.
+starts at the leaves and shortens the matched prefix level by level, until the target recall is reached.
+It adapts to the data in two ways. A node whose entries are connected by then is not searched further.
+And a set does not shorten its prefix in the few trees where that leads into its largest crowds, which
+is where a common passage gathers unrelated texts. Two entries of a node become candidates if two bits
+of every value in their signatures agree often enough.
 """
 
 from collections.abc import Iterator
@@ -11,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pillarwatch.llm.arrays import connect, portions, ramps
@@ -22,7 +24,9 @@ from pillarwatch.operators.graph import component_roots
 from pillarwatch.operators.joins import join_lookup
 from pillarwatch.sources.scratch import discard, materialize, supersede
 
-TREES, DEPTH = 32, 8
+TREES, DEPTH = 64, 8
+# In how many trees a set may keep out of a node with more than so many entries.
+_SPARE_TREES, _CROWD = 2, 32
 _VALUES = TREES * DEPTH
 _SYMBOL_BYTES = 2
 
@@ -59,9 +63,13 @@ class Forest:
     slice_rows: int
 
     def prefix_lengths(self) -> list[int]:
-        """The lengths to try, from whole labels down to the first that gives the target recall."""
+        """The lengths to try, from whole labels down to the first that gives the target recall.
+
+        For that, a pair must match in more trees than both its sets together can spare.
+        """
         for length in range(DEPTH, 0, -1):
-            if (1 - self.threshold**length) ** TREES <= (1 - self.recall) / 2:
+            unmatched = tolerated_differences(TREES, 1 - self.threshold**length, (1 - self.recall) / 2)
+            if TREES - unmatched > 2 * _SPARE_TREES:
                 return list(range(DEPTH, length - 1, -1))
         raise ValueError(f"{TREES} trees cannot reach a recall of {self.recall} at {self.threshold}")
 
@@ -77,7 +85,10 @@ class Forest:
         subtree = F.xxhash64("tree", F.substring("label", 1, self.prefix_lengths()[-1] * _SYMBOL_BYTES))
         entries = sets.select("id", F.posexplode(labels).alias("tree", "label")).withColumn("group", subtree)
         shared = join_lookup(entries.drop("tree"), entries.groupBy("group").count().where("count > 1"), ["group"])
-        entries = self._with_leaders(materialize(shared.join(sets.select("id", "sketch"), "id")))
+        place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "group"))
+        judged = shared.withColumn("spared", (place <= _SPARE_TREES) & (F.col("count") > _CROWD))
+        searched = judged.where("NOT spared").drop("spared").join(sets.select("id", "sketch"), "id")
+        entries = self._with_leaders(materialize(searched))
 
         led = F.col("leader").isNotNull()
         tries = by_tile(in_tiles(entries, F.lit(1 / self.slice_rows), led).drop("leader", "second"), "label")

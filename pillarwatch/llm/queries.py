@@ -23,13 +23,18 @@ from pillarwatch.sources.shipping import ship_library
 LOWEST_GOOD_SCORE = 0.3
 _FOLDS = 5
 
+# The JVM and the Python worker each hold a few copies of a batch, all outside the executor's heap.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 16 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``.
 
-    Every query starts here, so this also makes sure that the executors can import the operators.
+    Every query starts here, so this also readies the session: the executors get the operators' code, and
+    Arrow batches get a size that suits long texts unless one is set.
     """
     ship_library(spark)
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, str(_BATCH_BYTES)))
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
