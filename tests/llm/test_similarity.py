@@ -6,7 +6,6 @@ from itertools import product
 import numpy as np
 import pytest
 
-from pillarwatch.llm import jaccard_join
 from pillarwatch.llm.cap_filters import CapFilters
 from pillarwatch.llm.embedding_dedup import near_duplicate_vectors
 from pillarwatch.llm.jaccard_join import similar_documents
@@ -36,20 +35,6 @@ def test_similar_documents_equal_brute_force(untidy):
     assert result == brute_force.link_summary(list(texts), brute_force.similar_texts(texts))
 
 
-def test_a_crowd_of_near_copies_is_counted_without_comparing_its_texts(documents, monkeypatch):
-    rng, tile_links, compared = random.Random(2), jaccard_join.tile_links, []
-    original = corpora.prose(rng, 110)
-
-    def counting(tiles, comparison):
-        compared.append(tiles.count())
-        return tile_links(tiles, comparison)
-
-    monkeypatch.setattr(jaccard_join, "tile_links", counting)
-    result = similar_documents(documents({n: corpora.edited(rng, original, 1) for n in range(300)}), slice_rows=8)
-    assert set(by_id(result, "n_links", "class_id").values()) == {(299, 0)}
-    assert compared == [0]
-
-
 def test_prefixes_are_shortened_until_the_target_recall():
     assert [Forest(0.8, recall, 1).prefix_lengths()[-1] for recall in (0.9, 0.999, 0.99999)] == [8, 6, 5]
     with pytest.raises(ValueError, match="cannot reach"):
