@@ -10,8 +10,7 @@ from pillarwatch.sources import filesystem
 from pillarwatch.sources.scratch import scratch_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
-
-_supplied_applications: set[str] = set()
+_ARCHIVE = f"{_PACKAGE.name}-sources.zip"
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -20,13 +19,12 @@ def ship_library(spark: SparkSession) -> None:
     A package that was itself imported from an archive came through ``--py-files`` and is there already.
     """
     context = spark.sparkContext
-    if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
+    if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(_PACKAGE.rglob("*.py")):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-sources.zip"
+    path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
     filesystem.write_bytes(spark, path, content.getvalue())
     context.addPyFile(path)
-    _supplied_applications.add(context.applicationId)

@@ -2,11 +2,12 @@
 
 import pytest
 
-from pillarwatch.analytics import grades, history, relevance, stories
+from pillarwatch.analytics import audits, explain, grades, history, relevance, stories, vocabulary
 from pillarwatch.operators.lexicon import Lexicon
 from pillarwatch.operators.nouns import NounDictionary
 from pillarwatch.schemas import COUNTER_COLUMNS
 from tests.comparison import assert_rows
+from tests.examples import BAD_NEWS, GOOD_NEWS, article
 
 
 @pytest.fixture
@@ -15,6 +16,12 @@ def scores(frame):
     return lambda rows: frame(f"corp string, year int, month int, {COUNTER_COLUMNS}", [(*r, 0, 0, 0, 0) for r in rows])
 
 
+@pytest.fixture
+def news(frame):
+    """Build one company's articles from ``(time, summary)``, numbered from 1."""
+    return lambda *rows: frame("noun_articles", [article(n, "a", *row) for n, row in enumerate(rows, 1)])
+
+
 def test_exactly_three_times_the_mean_is_no_spike(scores):
     calm = [(corp, 2020, month, 0, 4) for corp in ("at", "over", "young") for month in range(7, 13)][:-1]
     peaks = [("at", 2021, 1, 0, 12), ("over", 2021, 1, 0, 13), ("young", 2021, 1, 0, 99)]
@@ -61,3 +68,43 @@ def test_a_name_counts_inside_a_word_but_not_across_title_and_summary(frame, dic
     result = relevance.search_relevance(articles, NounDictionary(dictionary), Lexicon(terms), registry)
     expected = [("Ab", "own", 1, 1, 0, 0), ("Ab", "other", 1, 0, 0, 1), ("Ab", "none", 1, 0, 0, 0)]
     assert_rows(result, [*expected, ("", "none", 1, 0, 0, 0), ("new", "own", 1, 0, 0, 0)])
+
+
+def test_terms_and_articles_behind_a_counter(news, model, terms):
+    articles = news(*[("202101", GOOD_NEWS)] * 3, ("202101", "갑질 기준 기준 갑질 기준 기준"), *[("202102", BAD_NEWS)] * 2)
+    leaders = explain.leading_terms(articles, model, Lexicon(terms), count=1).where("pillar = 'G' OR polarity = 'good'")
+    # Both bad terms of G have six hits, so the one that sorts first leads.
+    assert_rows(leaders.drop("corp", "year"), [("E", "good", 1, "환경", 6, 2 / 3), ("G", "bad", 1, "갑질", 6, 0.5)])
+    evidence = explain.negative_evidence(articles, model, Lexicon(terms)).where("pillar = 'G'")
+    assert_rows(evidence.select("article_rank", "article_id", "hits"), [(1, 4, 6), (2, 5, 3)])
+
+
+def test_a_share_from_one_article_has_no_standard_error(news, model, terms):
+    errors = explain.share_errors(news(("202101", GOOD_NEWS), ("202112", BAD_NEWS)), model, Lexicon(terms))
+    expected = [("E", 2, 4, 0.75, 0.375), ("S", 1, 1, 0.0, None), ("G", 1, 3, 0.0, None)]
+    assert_rows(errors.drop("corp", "year"), expected)
+
+
+def test_lift_counts_articles_without_terms_and_each_pair_once(news, terms):
+    articles = news(*(("202101", text) for text in ("환경 개선 환경", "환경", "other", "", None)))
+    assert_rows(vocabulary.term_cooccurrence(articles, Lexicon(terms)), [("개선", "환경", 1, 2.0)])
+
+
+def test_growth_needs_a_use_in_the_calendar_year_before(news, terms):
+    articles = news(("201701", "환경"), ("201901", "x"), ("202001", "환경 x x x"), ("202101", "환경 x"), ("2021", "x"))
+    trend = vocabulary.term_yearly_trend(articles, Lexicon(terms)).where("term = '환경'")
+    expected = [(2017, 1e6, None), (2019, 0.0, None), (2020, 25e4, None), (2021, 5e5, 2.0)]
+    assert_rows(trend.select("year", "per_million", "growth"), expected)
+
+
+def test_repeats_inflate_by_raw_text_within_a_month_and_ever(news, dictionary, terms):
+    articles = news(("202101", "기준을"), ("202101", "기준을"), ("202102", "기준을"), ("202102", "기준이"), ("202102", None))
+    inflation = audits.repeat_inflation(articles, NounDictionary(dictionary), Lexicon(terms))
+    assert_rows(inflation, [("a", 4, 3, 2, 12, 9, 6)])
+
+
+def test_a_label_gets_the_first_fault_that_it_has(frame):
+    rows = [("t", "s", "1"), (None, "s", " 0"), (None, None, "x"), ("t", None, "1"), (None, "u", "1"), ("t", "u", "1")]
+    audit = audits.audit_labels(frame("labelled_articles", [(n, "1", "p", *row) for n, row in enumerate(rows)]))
+    expected = ["conflict", "conflict", "bad_label", "no_summary", "incomplete", "ok"]
+    assert_rows(audit.select("article_id", "status"), enumerate(expected))
