@@ -5,6 +5,7 @@ points are discounted by the share of its text that is in links. The best contai
 those of its siblings that look like more of the same article.
 """
 
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -24,6 +25,12 @@ _FURNITURE_NAMES = frozenset(
 )
 _CONTENT_TAGS = frozenset({"article", "main"})
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
+# Headings that open the furniture which follows an article, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*((reader )?comments?|replies|responses|leave a \w+|related( \w+)?"
+    r"|kommentare|commentaires|comentarios)[\W\d]*",
+    re.IGNORECASE,
+)
 
 _COMMAS = ",،、，"
 # What a paragraph's parent, grandparent and so on get of its points.
@@ -85,8 +92,7 @@ class _ScoredPage:
         return self.linked[box] / (self.characters[box] or 1)
 
     def score(self, box: Element, bonus: float = 0) -> float:
-        declared = box.tag in _CONTENT_TAGS or bool(box.names & _CONTENT_NAMES)
-        return (self.points[box] + bonus * declared) * (1 - self.link_density(box))
+        return (self.points[box] + bonus * _declares_content(box)) * (1 - self.link_density(box))
 
     def article(self) -> set[Element]:
         """The best container and its kindred siblings. A part of an ``article`` element stands for the whole."""
@@ -102,15 +108,16 @@ class _ScoredPage:
         wrapper = best
         while wrapper.parent and self.characters[wrapper.parent] == self.characters[best]:
             wrapper = wrapper.parent
-        siblings = (box for box in self.boxes if box.parent is wrapper.parent)
-        return {best, *(box for box in siblings if self._continues(box, wrapper, enough))}
+        siblings = [box for box in self.boxes if box.parent is wrapper.parent]
+        parts = [box for box in siblings if box is wrapper or self._continues(box, wrapper, enough)]
+        return {best, *parts, *(box for box in siblings[: siblings.index(parts[-1])] if box.tag in HEADINGS)}
 
     def _continues(self, box: Element, best: Element, enough: float) -> bool:
         if self.score(box) >= enough:
             return True
-        same_kind = bool(box.names) and (box.tag, box.names) == (best.tag, best.names)
+        same_kind = bool(box.names or box.tag == "section") and (box.tag, box.names) == (best.tag, best.names)
         is_prose = box.tag in PARAGRAPHS and self.characters[box] >= _LONG_PARAGRAPH
-        return (same_kind or is_prose or box.tag in HEADINGS) and self.link_density(box) < _HARDLY
+        return (same_kind or is_prose) and self.link_density(box) < _HARDLY
 
 
 def _points(block: Block) -> float:
@@ -121,25 +128,30 @@ def _points(block: Block) -> float:
     return 1 + for_length + sum(map(block.text.count, _COMMAS))
 
 
-def _furniture(outline: Outline) -> set[Element]:
-    """The marked boxes with all inside them.
+def _declares_content(box: Element) -> bool:
+    return box.tag in _CONTENT_TAGS or bool(box.names & _CONTENT_NAMES)
 
-    A box with the page's title and most of its text is a frame, such as a form around everything or a
-    ``has-sidebar`` layout, and is not furniture. Nor is the header that holds an article's own title.
-    """
+
+def _furniture(outline: Outline) -> set[Element]:
+    """The boxes that their tag, their names or their opening heading mark as furniture, with all inside them."""
     characters = _totals(outline.boxes, [(block.box, len(block.text)) for block in outline.blocks])
     titles = _totals(outline.boxes, [(box, 1) for box in outline.boxes if box.tag in ("h1", "main")])
+    first_children = {box.parent: box for box in reversed(outline.boxes)}
+    telling = {b.box for b in outline.blocks if b.box.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(b.text)}
+
+    def is_marked(box: Element) -> bool:
+        return box.tag in _FURNITURE_TAGS or bool(box.names & _FURNITURE_NAMES) or first_children.get(box) in telling
+
+    def is_spared(box: Element) -> bool:
+        """The header with an article's own title, or a frame such as a form or a ``has-sidebar`` around the page."""
+        if box.tag == "header" or "header" in box.names:
+            return bool(titles[box]) and box.parent.tag == "article"
+        return bool(titles[box] or _declares_content(box)) and 2 * characters[box] > characters[outline.boxes[0]]
+
     furniture: set[Element] = set()
-    for box in outline.boxes:
-        if box.parent in furniture:
+    for box in outline.boxes[1:]:
+        if box.parent in furniture or (is_marked(box) and not is_spared(box)):
             furniture.add(box)
-        elif box.tag in _FURNITURE_TAGS or box.names & _FURNITURE_NAMES:
-            if box.tag == "header" or "header" in box.names:
-                spared = box.parent.tag == "article"
-            else:
-                spared = 2 * characters[box] > characters[outline.boxes[0]]
-            if not (titles[box] and spared):
-                furniture.add(box)
     return furniture
 
 

@@ -54,7 +54,7 @@ class Block(NamedTuple):
 class Outline(HTMLParser):
     """``boxes``: the block elements, each after its ancestors. ``blocks``: the text, in page order.
 
-    An inline element with one of the ``unwanted`` names is treated as unseen.
+    An inline element with one of the ``unwanted`` names is treated as unseen, except in highlighted code.
     """
 
     def __init__(self, html: str, unwanted: frozenset[str]):
@@ -107,7 +107,8 @@ class Outline(HTMLParser):
             named = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
             element.names = frozenset(map(str.lower, _NAME_PART.findall(named)))
             hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-            element.unseen |= bool(hidden or (tag not in _BLOCKS and element.names & self._unwanted))
+            unwanted = element.names & self._unwanted and tag not in _BLOCKS and outer.box.tag != "pre"
+            element.unseen |= bool(hidden or unwanted)
         if tag in _BLOCKS:
             element.box = element
             self.boxes.append(element)

@@ -23,6 +23,8 @@ LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><article>{BODY}</article><aside>{CHATTER}</aside>",
     "classes": f'<div class="cookieBanner">{CHATTER}</div><div>{BODY}</div><div id="comments">{CHATTER}</div>',
     "no hints": f"<div>{LINKS}</div><div><div>{BODY}</div></div><div>All rights reserved</div>",
+    "told by a heading": f"<div>{BODY}</div><div><h3>Comments (9)</h3>{CHATTER}</div><h3>More to read</h3>{LINKS}",
+    "named both ways": f'<div class="post has-comments">{BODY}</div><div class="comment">First!</div>',
     "table": f"<table><tr><td>{LINKS}<td>{FIRST}<br><br>{SECOND}<tr><td>Imprint</table>",
     "split": f'<div class="part"><p>{FIRST}</div><div class="ad">Buy now</div><div class="part"><p>{SECOND}</div>',
     "lead beside": f"<section><p>{FIRST}</p><div class=story><p>{SECOND}</div>{LINKS}</section>",
@@ -41,8 +43,8 @@ def test_the_article_is_found(layout):
 
 def test_all_of_an_article_stays_in_order():
     page = """<article><header><h1>A &amp; B</h1></header><p> caf&eacute;\n <b>bo</b>ld&nbsp;&#x1F600;
-        <a href=x>link</a><ul><li>one<li>two</ul>bare<p>Ok.</article>"""
-    assert main_text(page) == "A & B café bold 😀 link one two bare Ok."
+        <a href=x>link</a><ul><li>one<li>two</ul>bare<p>Ok.<pre><i class="comment"># why</i></pre></article>"""
+    assert main_text(page) == "A & B café bold 😀 link one two bare Ok. # why"
 
 
 def test_a_page_of_furniture_has_no_text():
