@@ -36,7 +36,9 @@ def whole_passages(texts: DataFrame) -> DataFrame:
 
 def narrowed(passages: DataFrame, spans: DataFrame, cut: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
     """The passages that ``cut`` takes from passages joined with their ``spans``. Both inputs are freed."""
-    parts = passages.join(spans, "id").mapInArrow(lambda batches: map(cut, chunks(batches)), PASSAGE)
+    # Stored spans are far smaller than they are in memory, so their file size must not decide on a broadcast.
+    marked = passages.join(spans.hint("merge"), "id")
+    parts = marked.mapInArrow(lambda batches: map(cut, chunks(batches)), PASSAGE)
     stored = materialize(parts.withColumn("id", F.monotonically_increasing_id()))
     discard(passages, spans)
     return stored

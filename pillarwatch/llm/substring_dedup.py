@@ -50,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, first_length: in
     windows = partial(_whole_windows, window)
     removed = repeated_spans(passages, windows, size // _BYTES_PER_WORD, exact=True, spare_lowest_id=True)
     discard(passages)
-    marked = texts.join(removed.select(F.col("id").alias("doc_id"), "spans"), "doc_id", "left")
+    marked = texts.join(removed.select(F.col("id").alias("doc_id"), "spans").hint("merge"), "doc_id", "left")
     return marked.mapInArrow(lambda batches: map(_without_spans, chunks(batches)), _RESULT)
 
 
