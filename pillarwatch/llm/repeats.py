@@ -78,6 +78,8 @@ def repeated_spans(
         for found in gathered(chain.from_iterable(map(list_occurrences, chunks(batches))), BUCKET_RECORDS):
             repeats, witnesses = _compare(found, spare_lowest_id)
             asked, settled = found.filter(witnesses), _as_runs(found.filter(repeats))
+            if spare_lowest_id:
+                asked = _merged_by_key(asked)
             yield _keyed(asked, asked["key"].to_numpy().astype(key_dtype), settled=False)
             yield _keyed(settled, np.zeros(len(settled), key_dtype), settled=True)
 
@@ -120,6 +122,15 @@ def _merged(places: pa.Table) -> tuple[np.ndarray, Spans]:
     return ids.dictionary.to_numpy(), Spans(ids.indices.to_numpy(), starts, starts + sizes).merged()
 
 
+def _merged_by_key(witnesses: pa.Table) -> pa.Table:
+    """Join the overlapping occurrences of each key, which lie in one text, so that a looping text sends few."""
+    keys, starts, sizes = numbers(witnesses, "key", "start", "size")
+    _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
+    runs = Spans(groups, starts, starts + sizes).merged()
+    ids, routes, keys = numbers(witnesses.take(firsts[runs.rows]), "id", "route", "key")
+    return pa.table(_places(ids, runs.starts, runs.ends - runs.starts) | {"route": routes, "key": keys})
+
+
 def _as_runs(places: pa.Table) -> pa.Table:
     ids, runs = _merged(places)
     return _routed_by_id(ids[runs.rows], runs.starts, runs.ends - runs.starts)
