@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -15,9 +16,12 @@ from pillarwatch.llm.arrays import offsets_of, ramps
 from pillarwatch.llm.batches import Batches, Texts, binaries, chunks, list_offsets
 from pillarwatch.llm.hashing import LANE
 
-# The more text shares one list of distinct words, the fewer are tokenized.
-_BYTES_PER_WORD_LIST = 16 << 20
-_WORDS_PER_CALL = 256
+# Some documents, all their ids, and each one's offset among those.
+Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
+
+_BYTES_PER_LOOKUP = 16 << 20
+_WORDS_PER_CALL = 1024
+_REMEMBERED_BYTES = 64 << 20
 
 _SPACING_PROBE = " It's  one\ttwo,\n3 four\x0bfive\x0csix\r\n(É) "
 
@@ -41,57 +45,89 @@ class Vocabulary:
 def tokenize(texts: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFrame, Vocabulary]:
     """For ``(doc_id, text)``: ``(doc_id, ids)``, without added special tokens and with ``end_id`` last.
 
-    The file is read here and sent to the executors. If the tokenizer ignores white space, a task
+    The file is read here and sent to the executors. If the tokenizer ignores white space, a worker
     tokenizes each distinct word once, which gives the same ids several times faster.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    tokenizer = _load(definition)
-    vocabulary = Vocabulary(max(end_id, *tokenizer.get_vocab().values()) + 1)
-    spaced, *alone = _ids(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
-    encode = _by_distinct_words if spaced == list(chain(*alone)) else _by_whole_texts
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
+    local = _TextEncoder(definition)
+    vocabulary = Vocabulary(max(end_id, *local.tokenizer.get_vocab().values()) + 1)
+    spaced, *alone = local.ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
+    by_words = spaced == list(chain(*alone))
+    encoder = _WordEncoder(definition, vocabulary.dtype) if by_words else _TextEncoder(definition)
+    shared = texts.sparkSession.sparkContext.broadcast(encoder)
 
     def tokenized(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for docs, ids, offsets in encode(_load(shared.value), batches):
-            ended = np.insert(ids.astype(vocabulary.dtype), offsets[1:], end_id)
+        for docs, ids, offsets in shared.value.encode(batches):
+            ended = np.insert(ids.astype(vocabulary.dtype, copy=False), offsets[1:], end_id)
             yield pa.record_batch({"doc_id": docs["doc_id"], "ids": binaries(offsets + np.arange(len(offsets)), ended)})
 
     return texts.mapInArrow(tokenized, "doc_id bigint, ids binary"), vocabulary
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _by_whole_texts(tokenizer: Tokenizer, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for docs in chunks(batches):
-        ids = _ids(tokenizer, docs["text"].to_pylist())
-        yield docs, np.fromiter(chain(*ids), np.uint32), offsets_of([len(each) for each in ids])
-
-
-def _by_distinct_words(
-    tokenizer: Tokenizer, batches: Batches
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    # No word holds a line feed, so as a token of its own it marks where each word's ids end.
-    tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-    for large in chunks(batches, size=_BYTES_PER_WORD_LIST):
-        words = pc.ascii_split_whitespace(large["text"])
-        word_offsets, words = list_offsets(words), words.flatten().dictionary_encode()
-        groups = (words.dictionary[n : n + _WORDS_PER_CALL] for n in range(0, len(words.dictionary), _WORDS_PER_CALL))
-        encoded = (_ids(tokenizer, ["\n".join(group.to_pylist()) + "\n"])[0] for group in groups)
-        listed = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        ends = np.flatnonzero(listed == tokenizer.token_to_id("\n"))
-        counts = np.diff(ends, prepend=-1) - 1
-        starts, entries = ends - counts, words.indices.to_numpy()
-        for docs in chunks([large]):
-            bounds, word_offsets = word_offsets[: len(docs) + 1], word_offsets[len(docs) :]
-            used = entries[bounds[0] : bounds[-1]]
-            lengths = counts[used]
-            yield docs, listed[ramps(lengths, starts[used])], offsets_of(lengths)[bounds - bounds[0]]
+class _TextEncoder:
+    """Passes whole texts to the tokenizer, which is built where it is first used."""
+
+    def __init__(self, definition: str):
+        self._definition = definition
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, batches: Batches) -> Iterator[Encoded]:
+        for docs in chunks(batches):
+            ids = self.ids(docs["text"].to_pylist())
+            yield docs, np.fromiter(chain(*ids), np.uint32), offsets_of([len(each) for each in ids])
+
+
+class _WordEncoder(_TextEncoder):
+    """Remembers the ids of the words that its worker has met, and starts afresh when they grow too many."""
+
+    def __init__(self, definition: str, dtype: np.dtype):
+        super().__init__(definition)
+        self._dtype = dtype
+        self._forget()
+
+    def encode(self, batches: Batches) -> Iterator[Encoded]:
+        for large in chunks(batches, size=_BYTES_PER_LOOKUP):
+            words = pc.ascii_split_whitespace(large["text"])
+            word_offsets, words = list_offsets(words), words.flatten().dictionary_encode()
+            ids, starts, counts = self._look_up(words.dictionary)
+            entries = words.indices.to_numpy()
+            for docs in chunks([large]):
+                bounds, word_offsets = word_offsets[: len(docs) + 1], word_offsets[len(docs) :]
+                used = entries[bounds[0] : bounds[-1]]
+                lengths = counts.take(used)
+                yield docs, ids.take(ramps(lengths, starts.take(used))), offsets_of(lengths)[bounds - bounds[0]]
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.string()), np.zeros(0, self._dtype), np.zeros(0, np.int32)
+
+    def _look_up(self, distinct: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where in it each word's start and how many they are."""
+        if sum(part.nbytes for part in self._known) > _REMEMBERED_BYTES:
+            self._forget()
+        words, ids, counts = self._known
+        places = pc.index_in(words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(words) + np.arange(len(new))
+        ids, counts = map(np.concatenate, zip((ids, counts), self._tokenized(new)))
+        self._known = pa.concat_arrays([words, new]), ids, counts
+        return ids, offsets_of(counts)[entries], counts[entries]
+
+    def _tokenized(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        # No word holds a line feed, so as a token of its own it marks where each word's ids end.
+        self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+        groups = (words[n : n + _WORDS_PER_CALL].to_pylist() for n in range(0, len(words), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(self.ids(["\n".join([*group, ""])])[0] for group in groups), np.uint32)
+        ends = ids == self.tokenizer.token_to_id("\n")
+        return ids[~ends].astype(self._dtype), np.diff(np.flatnonzero(ends), prepend=-1).astype(np.int32) - 1
