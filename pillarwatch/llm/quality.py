@@ -10,18 +10,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pillarwatch.llm.batches import elements, numbers
 from pillarwatch.llm.corpus import document_texts, one_per_id
+from pillarwatch.llm.lasso import fit_lasso
 from pillarwatch.llm.text_statistics import STATISTICS, text_statistics
 from pillarwatch.operators.joins import join_lookup
 from pillarwatch.sources.scratch import discard, materialize, scratch_folder
 
-_ITERATION_LIMIT = 10_000
-
 
 class Condition(NamedTuple):
     statistic: str
@@ -103,20 +104,11 @@ def _tree_paths(sample: DataFrame, trees: int, depth: int) -> list[Rule]:
 
 
 def _lasso(sample: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemble:
+    """Weigh the rules on the sample's distinct combinations of label and rules that hold."""
     holds = F.expr(f"array({', '.join(map(rule_sql, rules))})")
-    patterns = sample.select("quality", holds.alias("holds")).groupBy("quality", "holds").count()
-    examples = patterns.repartition(1).sortWithinPartitions("quality", "holds")
-    lasso = LogisticRegression(
-        labelCol="quality",
-        weightCol="count",
-        elasticNetParam=1.0,
-        regParam=penalty,
-        standardization=False,
-        tol=1e-5,
-        maxIter=_ITERATION_LIMIT,
-    )
-    fit = lasso.fit(examples.withColumn("features", array_to_vector(F.col("holds").cast("array<double>"))))
-    if fit.summary.totalIterations >= _ITERATION_LIMIT:
-        raise RuntimeError(f"the rule weights did not converge in {_ITERATION_LIMIT} iterations")
-    weights = zip(rules, fit.coefficients.toArray().tolist())
-    return RuleEnsemble(fit.intercept, {rule: weight for rule, weight in weights if weight})
+    patterns = sample.groupBy("quality", holds.alias("holds")).count().toArrow()
+    features = elements(patterns["holds"]).reshape(len(patterns), len(rules))
+    labels, counts = numbers(patterns, "quality", "count")
+    order = np.lexsort([labels, *np.packbits(features, axis=1).T])
+    intercept, weights = fit_lasso(features[order], labels[order], counts[order], penalty)
+    return RuleEnsemble(intercept, {rule: weight for rule, weight in zip(rules, weights.tolist()) if weight})

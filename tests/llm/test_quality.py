@@ -1,9 +1,13 @@
 import random
 import zlib
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 
 from pillarwatch.llm import queries
+from pillarwatch.llm.lasso import fit_lasso
 from pillarwatch.llm.quality import Condition, RuleEnsemble, score_quality, train_quality_model
 from pillarwatch.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm import corpora
@@ -44,6 +48,18 @@ def test_nothing_to_learn_gives_the_share_of_good_labels(frame, documents, label
     assert score_quality(documents({}), model).collect() == []
 
 
+def test_the_lasso_agrees_with_mllib(frame):
+    rng = np.random.default_rng(2)
+    features, counts = rng.random((300, 8)) < 0.4, rng.integers(1, 5, 300)
+    labels = (features @ [3, -2, 1, 0, 0, 0, 0, 0] + rng.logistic(size=300) > 0.5).astype(int)
+    rows = list(zip(features.astype(float).tolist(), labels.tolist(), counts.tolist()))
+    table = frame("holds array<double>, label int, count int", rows).withColumn("features", array_to_vector("holds"))
+    mllib = LogisticRegression(weightCol="count", regParam=0.02, elasticNetParam=1.0, standardization=False).fit(table)
+    intercept, weights = fit_lasso(features, labels, counts, 0.02)
+    assert [intercept, *weights] == pytest.approx([mllib.intercept, *mllib.coefficients], abs=0.01)
+    assert 0 < np.count_nonzero(weights) < 6
+
+
 def test_a_rule_counts_only_where_all_its_conditions_hold(documents):
     model = RuleEnsemble(0.0, {(Condition("digit_share", "<=", 0.0), Condition("words", ">", 1.0)): 50.0})
     scores = by_id(score_quality(documents({1: "a b", 2: "a", 3: "a 1"}), model), "score")
