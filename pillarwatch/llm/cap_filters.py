@@ -2,94 +2,138 @@
 
 The method is that of Becker, Ducas, Gama and Laarhoven, "New directions in nearest neighbor searching
 with applications to lattice sieving" (2016). A filter is a direction, and a unit vector passes it if
-their inner product reaches a fixed height. A code's directions are all sums of one word from each of
-a few small subcodes, so those that a vector passes can be listed without trying the millions of others.
+their cosine reaches a fixed height. A code splits the space into a few random orthogonal blocks, each
+with a small subcode of words. Its directions are all concatenations of one word per block, so those
+that a vector passes can be listed without trying the millions of others.
 """
 
 import math
-from dataclasses import dataclass, replace
-from functools import lru_cache
-from statistics import NormalDist
-from typing import Self
+from dataclasses import dataclass
+from functools import cache, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
-from pillarwatch.llm.hashing import GOLDEN, mix
+from pillarwatch.llm.hashing import mix
+
+SIGN_BITS = 128
 
 # How many unrelated vectors pass one filter, and how many filters of one code a vector passes, on average.
+# Directions of one code overlap, so many small codes need fewer filters in all than a few large ones.
 _STRANGERS_PER_FILTER = 1 / 16
-_FILTERS_PER_CODE = 0.5
+_FILTERS_PER_CODE = 1 / 8
 _LARGEST_CAP = 1e-3
 _MOST_WORDS = 256
 
-# Longer vectors are first projected to so many dimensions, which moves a cosine of 0.9 by about 0.01.
-_MOST_DIMENSIONS = 256
-_SCORES_AT_ONCE = 1 << 21
-_TUNING_PAIRS = 8000
+# Shorter vectors are padded. Longer ones are projected, which moves a cosine of 0.9 by about 0.01.
+_FEWEST_DIMENSIONS, _MOST_DIMENSIONS = 48, 256
+_SCORES_AT_ONCE = 1 << 18
+_TUNING_PAIRS, _TUNING_MEETINGS, _TUNING_TRIALS = 4096, 400, 500
 
 
-@dataclass(frozen=True)
-class CapFilters:
-    """So many independent ``codes``, each the product of ``subcodes`` sets of Gaussian ``words``."""
+class ProductCode(NamedTuple):
+    """``words`` unit vectors in each of so many ``blocks``. A vector's products with them must sum to ``height``."""
 
-    codes: int
-    subcodes: int
+    blocks: int
     words: int
     height: float
 
-    @classmethod
-    def tuned(cls, vectors: int, cosine: float, recall: float) -> Self:
-        """Caps that stay nearly empty among so many vectors, and enough codes to reach ``recall`` at ``cosine``.
-
-        Two unit vectors' products with a Gaussian word are normal and correlated by their cosine,
-        whatever the data and its dimension. So one code's success rate is measured on such numbers.
-        """
-        cap = min(_STRANGERS_PER_FILTER / max(vectors, 1), _LARGEST_CAP)
-        size = _FILTERS_PER_CODE / cap
-        subcodes = math.ceil(math.log(size, _MOST_WORDS))
-        one = cls(1, subcodes, math.ceil(size ** (1 / subcodes)), -NormalDist().inv_cdf(cap) * math.sqrt(subcodes))
-
-        scores, noise = np.random.default_rng(0).standard_normal((2, one.words, subcodes, _TUNING_PAIRS), np.float32)
-        partner_scores = cosine * scores + math.sqrt(1 - cosine**2) * noise
-        passed = [set(zip(*map(np.ndarray.tolist, one.decode(each)))) for each in (scores, partner_scores)]
-        met = len({pair for pair, _ in passed[0] & passed[1]})
-        cautious_rate = (met - 2 * math.sqrt(met)) / _TUNING_PAIRS
-        if cautious_rate <= 0:
-            raise ValueError(f"a cosine of {cosine} is too low to be told from chance among {vectors} vectors")
-        return replace(one, codes=math.ceil(math.log1p(-recall) / math.log1p(-cautious_rate)))
-
-    def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every filter that a row of ``units`` passes: that row, and the filter's id."""
-        dimensions = units.shape[1]
-        if dimensions > _MOST_DIMENSIONS:
-            units = units @ _gaussian(dimensions, _MOST_DIMENSIONS)
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
-        words = _gaussian(self.words * self.subcodes * self.codes, units.shape[1])
-        step, rows, filters = max(_SCORES_AT_ONCE // len(words), 1), [], []
-        for first in range(0, len(units), step):
-            part = units[first : first + step].astype(np.float32)
-            columns, directions = self.decode((words @ part.T).reshape(self.words, self.subcodes, -1))
-            codes, places = np.divmod(columns, len(part))
-            rows.append(first + places)
-            filters.append(mix((directions * self.codes + codes).view(np.uint64) * GOLDEN + np.uint64(dimensions)))
-        return np.concatenate(rows), np.concatenate(filters).view(np.int64)
+    def draw(self, rng: np.random.Generator, dimensions: int) -> np.ndarray:
+        """A random code, as an array by word, block and coordinate."""
+        axes, _ = np.linalg.qr(rng.standard_normal((dimensions, dimensions)))
+        subcodes = [_units(rng, self.words, len(block)) @ block for block in np.array_split(axes.T, self.blocks)]
+        return np.stack(subcodes, axis=1).astype(np.float32)
 
     def decode(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """List-decode ``scores[word, subcode, column]``: each column with each direction that reaches the height.
+        """List-decode ``scores[word, block, column]``: each column with each direction that reaches the height.
 
-        A choice of words is extended only while the best words of the remaining subcodes would suffice.
+        A choice of words is extended only while the best words of the remaining blocks would suffice.
         """
         best = scores.max(axis=0)
         columns = np.flatnonzero(best.sum(axis=0) >= self.height)
         sums, directions = np.zeros(len(columns), np.float32), np.zeros(len(columns), np.int64)
-        for subcode in range(self.subcodes):
-            extended = sums + scores[:, subcode, columns]
-            words, kept = np.nonzero(extended + best[subcode + 1 :, columns].sum(axis=0) >= self.height)
+        for block in range(self.blocks):
+            extended = sums + scores[:, block, columns]
+            words, kept = np.nonzero(extended + best[block + 1 :, columns].sum(axis=0) >= self.height)
             columns, sums, directions = columns[kept], extended[words, kept], directions[kept] * self.words + words
         return columns, directions
 
 
+@dataclass(frozen=True)
+class CapFilters:
+    """Filters that stay nearly empty among so many ``vectors``, yet catch a pair at ``cosine`` with ``recall``."""
+
+    vectors: int
+    cosine: float
+    recall: float
+
+    def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every filter that a row of ``units`` passes: that row, and the filter's id."""
+        length = units.shape[1]
+        if length > _MOST_DIMENSIONS:
+            units = units @ _gaussian(length, _MOST_DIMENSIONS)
+            units /= np.linalg.norm(units, axis=1, keepdims=True)
+        dimensions = max(units.shape[1], _FEWEST_DIMENSIONS)
+        code, count = _tuned(self, dimensions)
+        step = max(_SCORES_AT_ONCE // (code.words * code.blocks), 1)
+        # Every task draws the same codes, one after another, so none has to hold them all.
+        rng, columns, rows, filters = np.random.default_rng(length), units.T.astype(np.float32), [], []
+        for name in rng.integers(0, 2**64, count, np.uint64):
+            words = code.draw(rng, dimensions).reshape(-1, dimensions)[:, : len(columns)]
+            for first in range(0, len(units), step):
+                scores = words @ columns[:, first : first + step]
+                places, directions = code.decode(scores.reshape(code.words, code.blocks, -1))
+                rows.append(first + places)
+                filters.append(directions.view(np.uint64) + name)
+        return np.concatenate(rows), mix(np.concatenate(filters)).view(np.int64)
+
+
+def signs(units: np.ndarray) -> np.ndarray:
+    """Each row's sides of :data:`SIGN_BITS` random hyperplanes, as two longs. A bit differs by angle over pi."""
+    return np.packbits(units @ _gaussian(units.shape[1], SIGN_BITS) > 0, axis=1).view(np.int64)
+
+
+@cache
+def _tuned(filters: CapFilters, dimensions: int) -> tuple[ProductCode, int]:
+    """The shape of a code, and how many such codes give the recall."""
+    cap = min(_STRANGERS_PER_FILTER / max(filters.vectors, 1), _LARGEST_CAP)
+    size = _FILTERS_PER_CODE / cap
+    blocks = max(math.ceil(math.log(size, _MOST_WORDS)), 2)
+    code = ProductCode(blocks, math.ceil(size ** (1 / blocks)), _cap_height(cap, dimensions) * math.sqrt(blocks))
+    rate = _meeting_rate(code, dimensions, filters.cosine)
+    return code, math.ceil(math.log1p(-filters.recall) / math.log1p(-rate))
+
+
+def _cap_height(share: float, dimensions: int) -> float:
+    """The cosine to a pole above which lies ``share`` of a sphere."""
+    angles = np.linspace(0, math.pi, 20_000)
+    area = np.cumsum(np.sin(angles) ** (dimensions - 2))
+    return math.cos(angles[np.searchsorted(area, share * area[-1])])
+
+
+def _meeting_rate(code: ProductCode, dimensions: int, cosine: float) -> float:
+    """A cautious estimate of how often one code gives a pair at ``cosine`` a common filter.
+
+    A code's orientation is random, so this depends on the angle alone, and random pairs stand for any data.
+    """
+    rng, met = np.random.default_rng(0), 0
+    for trials in range(1, _TUNING_TRIALS + 1):
+        words = code.draw(rng, dimensions)
+        ones, aside = (_units(rng, _TUNING_PAIRS, dimensions) for _ in range(2))
+        aside -= (aside * ones).sum(axis=1, keepdims=True) * ones
+        others = cosine * ones + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+        passed = [set(zip(*map(np.ndarray.tolist, code.decode(words @ side.T)))) for side in (ones, others)]
+        met += len({pair for pair, _ in passed[0] & passed[1]})
+        if met >= _TUNING_MEETINGS:
+            return (met - 2 * math.sqrt(met)) / (trials * _TUNING_PAIRS)
+    raise ValueError(f"a cosine of {cosine} is too low to be told from chance among so many vectors")
+
+
+def _units(rng: np.random.Generator, count: int, dimensions: int) -> np.ndarray:
+    vectors = rng.standard_normal((count, dimensions), np.float32)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 @lru_cache(maxsize=2)
 def _gaussian(rows: int, columns: int) -> np.ndarray:
-    """The same random matrix on every machine."""
     return np.random.default_rng([rows, columns]).standard_normal((rows, columns), np.float32)

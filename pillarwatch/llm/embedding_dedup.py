@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found by joining on spherical-cap filters and verified exactly.
 
-The join moves only ids; a vector follows to the few filters that it shares with another. Vectors
-within half the threshold angle of one centre form a *ball*: all of them are linked, by the triangle
-inequality. So a crowd of near copies is counted in linear time, and only different balls are compared.
+The join moves ids and a few sign bits; a vector follows only to filters that it may share with a
+close one. Vectors within half the threshold angle of one centre form a *ball*: all of them are linked,
+by the triangle inequality. So a crowd of near copies is counted in linear time, and only different
+balls are compared.
 """
 
 import math
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 
 from pillarwatch.llm.arrays import owners_of, ramps
 from pillarwatch.llm.batches import Batches, elements, list_offsets, numbers
-from pillarwatch.llm.cap_filters import CapFilters
+from pillarwatch.llm.cap_filters import SIGN_BITS, CapFilters, signs
 from pillarwatch.llm.corpus import one_per_id
+from pillarwatch.llm.hashing import tolerated_differences
 from pillarwatch.llm.tiles import in_tiles, link_summary, overlaps, tile_links
 from pillarwatch.operators.joins import join_lookup
 from pillarwatch.sources.scratch import discard, materialize, supersede
 
+_ENTRIES = "id bigint, group bigint, signs bigint, more_signs bigint"
+
 # Keeps rounding from putting a pair just below the threshold into one ball.
 _BALL_MARGIN = 1e-9
 
@@ -40,8 +44,7 @@ def near_duplicate_vectors(
     is ``kept``, as that lowest one.
     """
     vectors = one_per_id(embeddings, "vec_id", "embedding").withColumnRenamed("vec_id", "id")
-    filters = CapFilters.tuned(vectors.count(), threshold, recall)
-    members = _in_balls(_sharing_filters(vectors, filters), threshold)
+    members = _in_balls(_sharing_filters(vectors, threshold, recall), threshold)
 
     ball_sizes = members.groupBy("ball").agg((F.count("*") - 1).alias("links")).where("links > 0")
     within = join_lookup(members.select("id", "ball"), ball_sizes, ["ball"]).select("id", "links", "ball")
@@ -60,10 +63,20 @@ def near_duplicate_vectors(
     )
 
 
-def _sharing_filters(vectors: DataFrame, filters: CapFilters) -> DataFrame:
-    """The vectors that share any filter, with those ``filters`` and the fullest of them as their ``home``."""
-    entries = materialize(vectors.mapInArrow(partial(_entries, filters), "id bigint, group bigint"))
-    shared = join_lookup(entries, entries.groupBy("group").count().where("count > 1"), ["group"])
+def _sharing_filters(vectors: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """The vectors that share any filter, with those ``filters`` and the fullest of them as their ``home``.
+
+    Nearly every filter that strangers share has just two of them, whose signs tell them apart. Half of the
+    misses that the recall allows go to that test and half to the filters.
+    """
+    risk = (1 - recall) / 2
+    filters = CapFilters(vectors.count(), threshold, 1 - risk)
+    entries = materialize(vectors.mapInArrow(partial(_entries, filters), _ENTRIES))
+    differences = F.bit_count(F.bit_xor("signs")) + F.bit_count(F.bit_xor("more_signs"))
+    alike = differences <= tolerated_differences(SIGN_BITS, math.acos(threshold) / math.pi, risk)
+    counted = entries.groupBy("group").agg(F.count("*").alias("count"), alike.alias("alike"))
+    promising = counted.where("count > 2 OR (count = 2 AND alike)").drop("alike")
+    shared = join_lookup(entries.select("id", "group"), promising, ["group"])
     per_vector = shared.groupBy("id").agg(
         F.collect_set("group").alias("filters"), F.max(F.struct("count", "group"))["group"].alias("home")
     )
@@ -74,8 +87,11 @@ def _entries(filters: CapFilters, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         units, lengths = _unit_vectors(batch["embedding"])
         for length in set(lengths.tolist()) - {0}:
-            rows, passed = filters.passed(units[lengths == length, :length])
-            yield pa.record_batch({"id": batch["id"].to_numpy()[lengths == length][rows], "group": passed})
+            ids, chosen = batch["id"].to_numpy()[lengths == length], units[lengths == length, :length]
+            rows, passed = filters.passed(chosen)
+            first, second = signs(chosen)[rows].T
+            entries = pa.record_batch({"id": ids[rows], "group": passed, "signs": first, "more_signs": second})
+            yield entries.sort_by("id")
 
 
 def _in_balls(members: DataFrame, threshold: float) -> DataFrame:

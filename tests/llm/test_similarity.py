@@ -1,12 +1,13 @@
 """Links between similar texts and between close vectors, against brute force."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pytest
 
-from pillarwatch.llm.cap_filters import CapFilters
+from pillarwatch.llm.cap_filters import CapFilters, ProductCode
 from pillarwatch.llm.embedding_dedup import near_duplicate_vectors
 from pillarwatch.llm.jaccard_join import similar_documents
 from pillarwatch.llm.lsh_forest import Forest
@@ -69,7 +70,7 @@ def test_close_vectors_equal_brute_force(frame):
 
 
 def test_list_decoding_finds_every_direction_above_the_height():
-    filters = CapFilters(codes=1, subcodes=3, words=6, height=3.0)
+    code = ProductCode(blocks=3, words=6, height=3.0)
     scores = np.random.default_rng(3).standard_normal((6, 3, 50), np.float32)
     expected = {
         (column, direction)
@@ -77,7 +78,17 @@ def test_list_decoding_finds_every_direction_above_the_height():
         for direction, words in enumerate(product(range(6), repeat=3))
         if scores[words, range(3), column].sum() >= 3.0
     }
-    assert expected and set(zip(*filters.decode(scores))) == expected
+    assert expected and set(zip(*code.decode(scores))) == expected
+
+
+@pytest.mark.parametrize("dimensions", [3, 64, 700])
+def test_filters_for_a_large_table_catch_pairs_at_the_threshold(dimensions):
+    rng = np.random.default_rng(4)
+    ones = rng.standard_normal((1500, dimensions)) + 1
+    vectors = np.vstack([ones, [at_cosine(rng, vector, 0.9) for vector in ones]])
+    rows, filters = CapFilters(100_000, 0.9, 0.99).passed(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    holders = Counter(zip((rows % len(ones)).tolist(), filters.tolist()))
+    assert len({pair for (pair, _), count in holders.items() if count == 2}) >= 0.98 * len(ones)
 
 
 def test_empty_tables(frame, documents):
