@@ -95,8 +95,9 @@ def write_files(
     rows: DataFrame, path: str, folders: Sequence[str], columns: Sequence[str], header: bool
 ) -> None:
     """Replace the files of the folders that ``rows`` has rows for, and no others."""
-    # Without folders an overwrite would wipe all of ``path``, whatever else is in it.
-    mode = "overwrite" if folders else "errorifexists"
+    # Without folders an overwrite would wipe all of ``path``, whatever else is in it. A first write
+    # needs none, and so saves moving every folder into place one by one.
+    mode = "overwrite" if folders and filesystem.exists(rows.sparkSession, path) else "errorifexists"
     writer = rows.select(*folders, *columns).write.mode(mode).partitionBy(*folders)
     writer.options(header=header, **_WRITE_OPTIONS).csv(path)
 
