@@ -1,7 +1,7 @@
 """Predicting an outside body's grade from a company's news scores."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,4 +32,7 @@ def predict_grades(scores: DataFrame, grades: DataFrame, year: int) -> DataFrame
         return present.select("corp", "grade", (sum(shares) / len(shares)).alias("probability"))
     floor = Matrices.dense(1, len(shares), [0.0] * len(shares))
     model = LogisticRegression(regParam=5 / graded, lowerBoundsOnCoefficients=floor).fit(past)
-    return model.transform(present).select("corp", "grade", vector_to_array("probability")[1].alias("probability"))
+    # Not the model's own transform: a fresh model holds its session, which Spark cannot send to the
+    # executors once any job has used an Observation.
+    margin = model.intercept + sum(share * float(weight) for share, weight in zip(shares, model.coefficients.toArray()))
+    return present.select("corp", "grade", (1 / (1 + F.exp(-margin))).alias("probability"))

@@ -4,6 +4,7 @@ import random
 import unicodedata
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from pillarwatch.learning import embeddings, grading, logistic, morphology, topics, validation
@@ -95,7 +96,10 @@ def test_predicted_grades_separate_about_as_well_as_the_best_pillar(spark, large
 
 
 @pytest.mark.parametrize("past_years", [[], [2019, 2020]])
-def test_grade_prediction_does_not_see_the_future(frame, past_years):
+def test_grade_prediction_does_not_see_the_future(spark, frame, past_years):
+    # As after a scoring job, which leaves the session impossible to serialize.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
     def beliefs(flip: bool) -> list[float]:
         years = [*past_years, 2021, *([2022] if flip else [])]
         scores = [(f"c{n}", year, 1, n, 9 - n, n, 9 - n, 0, 0) for n in range(10) for year in years]
