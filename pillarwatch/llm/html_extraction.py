@@ -5,7 +5,6 @@ points are discounted by the share of its text that is in links. The best contai
 those of its siblings that look like more of the same article.
 """
 
-import re
 from collections import Counter
 
 import pyarrow as pa
@@ -13,30 +12,22 @@ from pyspark.sql import DataFrame
 
 from pillarwatch.llm.batches import chunks
 from pillarwatch.llm.corpus import one_per_id
-from pillarwatch.llm.page_outline import HEADINGS, PARAGRAPHS, Block, Element, Outline
-
-# Tags, and words in classes, ids and roles, that mark a page's furniture or its content.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog discussion foot footer gdpr header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_CONTENT_TAGS = frozenset({"article", "main"})
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
-# Headings that open the furniture which follows an article, in English, German, French and Spanish.
-_FURNITURE_HEADING = re.compile(
-    r"[\W\d]*((reader )?comments?|replies|responses|leave a \w+|related( \w+)?"
-    r"|kommentare|commentaires|comentarios)[\W\d]*",
-    re.IGNORECASE,
+from pillarwatch.llm.page_furniture import FURNITURE_NAMES, declares_content, furniture
+from pillarwatch.llm.page_outline import (
+    HEADINGS,
+    LONG_PARAGRAPH,
+    PARAGRAPHS,
+    SHORTEST_PARAGRAPH,
+    Block,
+    Element,
+    Outline,
+    totals,
 )
 
 _COMMAS = ",،、，"
 # What a paragraph's parent, grandparent and so on get of its points.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 25
-_SHORTEST_PARAGRAPH, _LONG_PARAGRAPH = 25, 80
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 # Shares of a text in links.
 _HARDLY, _MOSTLY = 0.25, 0.5
@@ -63,7 +54,7 @@ def main_text(html: str) -> str:
     Character references are decoded, white space becomes single spaces, and the blocks are joined in page
     order. Broken markup is read as far as it goes, at any length and depth.
     """
-    page = _ScoredPage(Outline(html, _FURNITURE_NAMES))
+    page = _ScoredPage(Outline(html, FURNITURE_NAMES))
     kept = page.article()
     for box in page.boxes:
         if box.parent in kept and (box.tag in PARAGRAPHS or page.link_density(box) <= _MOSTLY):
@@ -75,11 +66,12 @@ class _ScoredPage:
     """The boxes and blocks outside a page's furniture, with each box's text, links and points."""
 
     def __init__(self, outline: Outline):
-        furniture = _furniture(outline)
-        self.boxes = [box for box in outline.boxes if box not in furniture]
-        self.blocks = [block for block in outline.blocks if block.box not in furniture]
-        self.characters = _totals(self.boxes, [(b.box, len(b.text)) for b in self.blocks])
-        self.linked = _totals(self.boxes, [(b.box, len(b.text) * b.link_share) for b in self.blocks])
+        unwanted = furniture(outline)
+        self.boxes = [box for box in outline.boxes if box not in unwanted]
+        self.blocks = [block for block in outline.blocks if block.box not in unwanted]
+        self.block_counts = totals(self.boxes, [(b.box, 1) for b in self.blocks])
+        self.characters = totals(self.boxes, [(b.box, len(b.text)) for b in self.blocks])
+        self.linked = totals(self.boxes, [(b.box, len(b.text) * b.link_share) for b in self.blocks])
         self.points: Counter[Element] = Counter()
         for block in filter(lambda block: block.link_share <= _MOSTLY, self.blocks):
             points, ancestor = _points(block), block.box.parent if block.box.tag in PARAGRAPHS else block.box
@@ -92,7 +84,7 @@ class _ScoredPage:
         return self.linked[box] / (self.characters[box] or 1)
 
     def score(self, box: Element, bonus: float = 0) -> float:
-        return (self.points[box] + bonus * _declares_content(box)) * (1 - self.link_density(box))
+        return (self.points[box] + bonus * declares_content(box)) * (1 - self.link_density(box))
 
     def article(self) -> set[Element]:
         """The best container and its kindred siblings. A part of an ``article`` element stands for the whole."""
@@ -109,57 +101,26 @@ class _ScoredPage:
         while wrapper.parent and self.characters[wrapper.parent] == self.characters[best]:
             wrapper = wrapper.parent
         siblings = [box for box in self.boxes if box.parent is wrapper.parent]
-        parts = [box for box in siblings if box is wrapper or self._continues(box, wrapper, enough)]
-        return {best, *parts, *(box for box in siblings[: siblings.index(parts[-1])] if box.tag in HEADINGS)}
+        places = [n for n, box in enumerate(siblings) if box is wrapper or self._continues(box, wrapper, enough)]
+        headings = (box for box in siblings[: places[-1]] if box.tag in HEADINGS)
+        between = (box for box in siblings[places[0] : places[-1]] if self.link_density(box) < _HARDLY)
+        return {best, *(siblings[n] for n in places), *headings, *between}
 
     def _continues(self, box: Element, best: Element, enough: float) -> bool:
         if self.score(box) >= enough:
             return True
-        same_kind = bool(box.names or box.tag == "section") and (box.tag, box.names) == (best.tag, best.names)
-        is_prose = box.tag in PARAGRAPHS and self.characters[box] >= _LONG_PARAGRAPH
+        alike = (box.tag, box.names) == (best.tag, best.names)
+        same_kind = alike and bool(box.names or box.tag == "section")
+        # Some pages put each paragraph in a container of its own.
+        one_each = self.block_counts[box] == self.block_counts[best] == 1
+        wrapped = alike and one_each and self.characters[box] >= _SIBLING_SHARE * self.characters[best]
+        is_prose = (box.tag in PARAGRAPHS or wrapped) and self.characters[box] >= LONG_PARAGRAPH
         return (same_kind or is_prose) and self.link_density(box) < _HARDLY
 
 
 def _points(block: Block) -> float:
     """A scrap of text gets just enough to be found on a page that has nothing longer."""
     for_length = min(len(block.text) / 100, 3)
-    if len(block.text) < _SHORTEST_PARAGRAPH:
+    if len(block.text) < SHORTEST_PARAGRAPH:
         return for_length
     return 1 + for_length + sum(map(block.text.count, _COMMAS))
-
-
-def _declares_content(box: Element) -> bool:
-    return box.tag in _CONTENT_TAGS or bool(box.names & _CONTENT_NAMES)
-
-
-def _furniture(outline: Outline) -> set[Element]:
-    """The boxes that their tag, their names or their opening heading mark as furniture, with all inside them."""
-    characters = _totals(outline.boxes, [(block.box, len(block.text)) for block in outline.blocks])
-    titles = _totals(outline.boxes, [(box, 1) for box in outline.boxes if box.tag in ("h1", "main")])
-    first_children = {box.parent: box for box in reversed(outline.boxes)}
-    telling = {b.box for b in outline.blocks if b.box.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(b.text)}
-
-    def is_marked(box: Element) -> bool:
-        return box.tag in _FURNITURE_TAGS or bool(box.names & _FURNITURE_NAMES) or first_children.get(box) in telling
-
-    def is_spared(box: Element) -> bool:
-        """The header with an article's own title, or a frame such as a form or a ``has-sidebar`` around the page."""
-        if box.tag == "header" or "header" in box.names:
-            return bool(titles[box]) and box.parent.tag == "article"
-        return bool(titles[box] or _declares_content(box)) and 2 * characters[box] > characters[outline.boxes[0]]
-
-    furniture: set[Element] = set()
-    for box in outline.boxes[1:]:
-        if box.parent in furniture or (is_marked(box) and not is_spared(box)):
-            furniture.add(box)
-    return furniture
-
-
-def _totals(boxes: list[Element], amounts: list[tuple[Element, float]]) -> Counter[Element]:
-    """For each box, the sum of the amounts at or below it."""
-    totals: Counter[Element] = Counter()
-    for box, amount in amounts:
-        totals[box] += amount
-    for box in reversed(boxes[1:]):
-        totals[box.parent] += totals[box]
-    return totals

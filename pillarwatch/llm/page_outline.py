@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple, Self
 
 # HTML elements by their part in a page.
@@ -29,11 +31,22 @@ _ENDED_BY = {
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Words by which a class says what an element has, or what state it is in, instead of what it is.
+_QUALIFIERS = frozenset("category has no tag topic with without".split())
+_STATES = frozenset("closed disabled enabled open".split())
+# Words for a container that are often run together with a name, as in "commentlist".
+_CONTAINER_ENDING = re.compile("(?:area|bar|block|box|container|list|section|slot|unit|wrap|wrapper)$")
+
+# Lengths of text in code points.
+SHORTEST_PARAGRAPH, LONG_PARAGRAPH = 25, 80
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``names`` are the words in its class, id and role. ``box`` is the nearest block around or at it."""
+    """``names`` are the words in its class, id and role. ``box`` is the nearest block around or at it.
+
+    It is ``closed`` if it did not just end with an ancestor or with the page.
+    """
 
     tag: str
     names: frozenset[str] = frozenset()
@@ -41,6 +54,7 @@ class Element:
     box: Self | None = None
     unseen: bool = False
     in_link: bool = False
+    closed: bool = False
 
 
 class Block(NamedTuple):
@@ -50,6 +64,10 @@ class Block(NamedTuple):
     text: str
     link_share: float
 
+    @property
+    def unlinked(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
 
 class Outline(HTMLParser):
     """``boxes``: the block elements, each after its ancestors. ``blocks``: the text, in page order.
@@ -88,7 +106,9 @@ class Outline(HTMLParser):
         while 0 <= still_open < self._open_tags[tag]:
             if self._open[-1].tag in _BLOCKS:
                 self._end_block()
-            self._open_tags[self._open.pop().tag] -= 1
+            ended = self._open.pop()
+            ended.closed = ended.tag == tag
+            self._open_tags[ended.tag] -= 1
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
@@ -105,8 +125,10 @@ class Outline(HTMLParser):
         element.in_link = outer.in_link or (tag == "a" and "href" in attributes)
         if attributes and tag not in ("html", "body"):
             named = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            element.names = frozenset(map(str.lower, _NAME_PART.findall(named)))
-            hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+            label = attributes.get("aria-label", "")
+            element.names = _names(f"{named} {label}" if label.isalpha() else named)
+            styled_away = _HIDING_STYLE.search(attributes.get("style", ""))
+            hidden = styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
             unwanted = element.names & self._unwanted and tag not in _BLOCKS and outer.box.tag != "pre"
             element.unseen |= bool(hidden or unwanted)
         if tag in _BLOCKS:
@@ -119,3 +141,32 @@ class Outline(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(Block(self._open[-1].box, text, min(self._linked / len(text), 1.0)))
         self._parts, self._linked = [], 0
+
+
+def totals(boxes: list[Element], amounts: list[tuple[Element, float]]) -> Counter[Element]:
+    """For each of a page's ``boxes``, the sum of the amounts at or below it."""
+    sums = dict.fromkeys(boxes, 0)
+    for box, amount in amounts:
+        sums[box] += amount
+    for box in reversed(boxes[1:]):
+        sums[box.parent] += sums[box]
+    return Counter(sums)
+
+
+def with_descendants(boxes: list[Element], chosen: set[Element]) -> set[Element]:
+    """The ``chosen`` among a page's ``boxes``, and all inside them."""
+    found: set[Element] = set()
+    for box in boxes[1:]:
+        if box in chosen or box.parent in found:
+            found.add(box)
+    return found
+
+
+@lru_cache(maxsize=1024)
+def _names(attributes: str) -> frozenset[str]:
+    names = set()
+    for name in attributes.split():
+        words = [word.lower() for word in _NAME_PART.findall(name)]
+        if _STATES.isdisjoint(words):
+            names.update(takewhile(lambda word: word not in _QUALIFIERS, words))
+    return frozenset(names | {_CONTAINER_ENDING.sub("", word) or word for word in names})

@@ -17,7 +17,11 @@ SECOND = "Nobody was hurt, the council said, although repairs to the bridge, the
 CHATTER = "<p>Well, I said so, years ago, and nobody, not one of them, listened to me, did they, at all?</p>" * 9
 LINKS = "<ul>" + '<li><a href="/x">Another story, with commas, that you might like to read</a>' * 9 + "</ul>"
 BODY = f"<p>{FIRST}<p>{SECOND}"
+REMARK = "Well, I said so, years ago, and nobody, not one of them, listened."
+SIGNED = f'<div><a href="/u">reader</a> 2 days ago</div><p>{REMARK}</p>'
+ANSWERABLE = f'<div><b>reader</b><p>{REMARK}</p><a href="#r">Reply</a></div>'
 FRAGMENTS = '< > </ <! <![ <!-- & &#99999999; a <p> </p> <a <li> <tr> </div> " = <br/> \0'.split()
+FRAGMENTS += ["<div>", "<h1>", "<h2>Comments</h2>", "<header>", "<main>", "<form>", FIRST, ANSWERABLE]
 
 LAYOUTS = {
     "semantic": f"<header>Site</header><nav>{LINKS}</nav><article>{BODY}</article><aside>{CHATTER}</aside>",
@@ -33,6 +37,25 @@ LAYOUTS = {
     "framed": f'<body class="menu-open"><form><div class="has-sidebar"><main>{BODY}</main></div></form>',
     "code": f'<title>T</title><style>p{{}}</style><script>a="</p>"</script><!-- <p>old --><![x]><DIV>{BODY}',
     "deep": "<div>" * 20_000 + BODY,
+    "a longer comment": f'<article>{BODY}</article><article class="comment">{CHATTER}</article>',
+    "comments of a post": f'<div class="post">{BODY}</div><div class="post-comments">{CHATTER}</div>',
+    "comments with a title": f'<article>{BODY}</article><section id="comments"><h1>Talk</h1>{CHATTER}</section>',
+    "content of a sidebar": f'<div id="content">{BODY}</div><div class="sidebar-content">{CHATTER}</div>',
+    "main footer": f'<div>{BODY}</div><footer class="main-footer">{CHATTER}</footer>',
+    "site title aside": f"<aside><h1>Site</h1>{CHATTER}</aside><div>{BODY}</div>",
+    "heading in the flow": f"<div>{BODY}<h3>Comments</h3><h4>First!</h4>{CHATTER}</div>",
+    "thread beside": f'<div class="a">{BODY}</div><div class="b"><h2>Your views</h2>{ANSWERABLE * 6}</div>',
+    "thread of articles": f"<div>{BODY}</div><section>" + f"<article>{SIGNED}</article>" * 4,
+    "thread inside": f"<article>{BODY}<section>{ANSWERABLE * 2}</section></article>",
+    "thread as a list": f"<main>{BODY}<ol>" + f"<li>{SIGNED}</li>" * 4,
+    "names run together": f'<div>{BODY}<div class="adbox">Buy</div></div><ol class="commentlist"><li>{CHATTER}</ol>',
+    "labelled": f'<article><div aria-label="Advertisement">Buy</div><p aria-hidden="true">x</p>{BODY}</article>',
+    "qualified": f'<div class="with-sidebar"><article class="tag-cookies comments-open">{BODY}</article></div>',
+    "unclosed menu": f"<nav>{LINKS}</nav><nav>{LINKS}<article>{BODY}</article>",
+    "unclosed header": f'<header><a href="/">Site</a><main>{BODY}</main><footer>Imprint</footer>',
+    "form around all": f"<form><div>{LINKS}</div><div>{BODY}</div></form>",
+    "wrapped paragraphs": f"<div>{LINKS}</div><div><div><p>{FIRST}</p></div><div><p>{SECOND}</p></div></div>",
+    "bare paragraphs": f"<div>{LINKS}</div><div><div>{FIRST}</div><div>{SECOND}</div></div>",
 }
 
 
@@ -47,8 +70,29 @@ def test_all_of_an_article_stays_in_order():
     assert main_text(page) == "A & B café bold 😀 link one two bare Ok. # why"
 
 
-def test_a_page_of_furniture_has_no_text():
-    assert main_text(f"<div>{LINKS}</div><footer>{FIRST}</footer>") == ""
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        (f"<article><h1>Comments</h1><p>{FIRST}</article>", f"Comments {FIRST}"),
+        (f"<main><p>{FIRST}<section><h2>Related work</h2><p>{SECOND}", f"{FIRST} Related work {SECOND}"),
+        (f"<main><p>{FIRST}<h2>Related stories</h2><p>Elsewhere<h2>Later</h2><p>{SECOND}", f"{FIRST} Later {SECOND}"),
+        (f"<main><p>{FIRST}" + f"<div><h2>Step</h2><p>{SECOND}<p>Ok</div>" * 3, FIRST + f" Step {SECOND} Ok" * 3),
+        ("<main>" + f"<div>{SIGNED}</div>" * 3, " ".join([f"reader 2 days ago {REMARK}"] * 3)),
+        (f"<div><div>{FIRST}</div><div>Why?</div><div>{SECOND}</div></div>", f"{FIRST} Why? {SECOND}"),
+        (f'<div class="content-sidebar"><div><h1>Flood</h1><p>{FIRST}</div></div>', f"Flood {FIRST}"),
+        (f'<div class="post"><header><h1>Flood</h1></header><p>{FIRST}</div>', f"Flood {FIRST}"),
+    ],
+    ids=["title", "section", "resumed", "steps", "forum", "short between", "columns", "own header"],
+)
+def test_content_that_resembles_furniture_stays(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize(
+    "rest", [f"<footer>{FIRST}</footer>", f'<div class="cookies">{FIRST}</div>', "<form><p>Get our letter</form>"]
+)
+def test_a_page_of_furniture_has_no_text(rest):
+    assert main_text(f"<div>{LINKS}</div>{rest}") == ""
 
 
 @settings(deadline=None)
