@@ -14,14 +14,14 @@ from pillarwatch.llm.decontamination import remove_contaminated_documents
 from pillarwatch.llm.jaccard_join import similar_documents
 from pillarwatch.llm.line_dedup import keep_bitmaps, kept_lines
 from pillarwatch.llm.packing import pack_documents
-from pillarwatch.llm.queries import piece_digests, quality_verdicts, read_table
+from pillarwatch.llm.quality import remove_low_quality
+from pillarwatch.llm.queries import LOWEST_GOOD_SCORE, piece_digests, quality_model, read_table
 from pillarwatch.sources.scratch import supersede
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that was trained on the folder's labelled documents."""
-    verdicts = quality_verdicts(docs, read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return without_ids(_documents(docs), verdicts.where("predicted = 0"))
+    return remove_low_quality(_documents(docs), quality_model(spark, sf_dir), LOWEST_GOOD_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """The input rules that all corpus operators share."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pillarwatch.llm.batches import chunks
 from pillarwatch.operators.joins import measured_bytes
 from pillarwatch.settings import broadcast_limit
 from pillarwatch.sources.scratch import materialize
@@ -15,11 +19,16 @@ def one_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
     find out whether there are any; a clean table is passed on as it is.
     """
     rows = rows.select(F.col(key).cast("long").alias(key), *values).where(F.col(key).isNotNull())
-    if not rows.groupBy(key).count().where("count > 1").count():
+    if is_unique(rows, key):
         return rows
     return rows.groupBy(key).agg(F.max(F.struct(*values)).alias("greatest")).select(key, "greatest.*")
 
 
+def is_unique(rows: DataFrame, key: str) -> bool:
+    """Whether no two rows share a ``key``, nulls aside."""
+    return not rows.select(F.col(key).cast("long").alias(key)).dropna().groupBy(key).count().where("count > 1").count()
+
+
 def document_texts(docs: DataFrame) -> DataFrame:
     """``(doc_id, text)`` with unique ids and no nulls."""
     return one_per_id(docs, "doc_id", "text").withColumn("text", F.coalesce("text", F.lit("")))
@@ -32,6 +41,16 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").join(ids.hint(strategy), "doc_id", "left_anti")
 
 
+def measure_text(text: Column, measure: Callable[[pa.Array], pa.RecordBatch], schema: str) -> Column:
+    """A struct of what ``measure`` finds in each text, null being empty. A filter on it needs no join."""
+
+    def measured(texts: pa.Array) -> pa.Array:
+        parts = chunks([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([measure(part["text"]).to_struct_array() for part in parts])
+
+    return F.arrow_udf(measured, schema)(F.coalesce(text, F.lit("")))
+
+
 def total_bytes(rows: DataFrame) -> int:
     """The size of the ``text`` column, from which operators choose how finely to split their work."""
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

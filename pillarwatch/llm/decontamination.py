@@ -12,12 +12,13 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.llm.arrays import offsets_of
 from pillarwatch.llm.batches import Batches, Texts, Words, binaries, chunks
-from pillarwatch.llm.corpus import document_texts, without_ids
+from pillarwatch.llm.corpus import document_texts, is_unique, measure_text, without_ids
 from pillarwatch.llm.hashing import LANE, hash_windows
 from pillarwatch.llm.spans import SPANS, Spans
 from pillarwatch.operators.joins import measured_bytes
@@ -25,7 +26,8 @@ from pillarwatch.settings import broadcast_limit
 from pillarwatch.sources.scratch import discard, materialize
 
 _NGRAMS = "length int, hash bigint, ngram binary, item_id string"
-_HITS = f"doc_id bigint, n_words bigint, spans {SPANS}, item_ids array<string>"
+_FINDINGS = f"n_words bigint, spans {SPANS}, item_ids array<string>"
+_HITS = f"doc_id bigint, {_FINDINGS}"
 
 # Slots of the bit table for each n-gram: about one window in so many gets past it by chance.
 _SLOTS_PER_NGRAM = 32
@@ -44,42 +46,68 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
     N-grams beyond the session's broadcast limit are split into parts that fit, with one scan for each.
     """
-    return _contamination(document_texts(docs), benchmark, window, percent)
+    return _judged(_hits(document_texts(docs), *_benchmark_ngrams(benchmark, window)), percent)
 
 
-def remove_contaminated_documents(docs: DataFrame, benchmark: DataFrame, **rule: int) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose id :func:`find_contamination` does not call contaminated."""
-    contaminated = find_contamination(docs, benchmark, **rule).where("contaminated")
-    return without_ids(docs, contaminated)
+def remove_contaminated_documents(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, that have an id which :func:`find_contamination` does not call contaminated.
+
+    With unique ids and n-grams that fit one broadcast, rows are dropped as they are scanned and no text is shuffled.
+    """
+    ngrams, parts = _benchmark_ngrams(benchmark, window)
+    if parts > 1 or not is_unique(docs, "doc_id"):
+        return without_ids(docs, _judged(_hits(document_texts(docs), ngrams, parts), percent).where("contaminated"))
+    known = _broadcast(ngrams)
+    discard(ngrams)
+    found = measure_text(F.col("text"), lambda text: known.value.hits(text), _FINDINGS)
+    scanned = docs.where("doc_id IS NOT NULL").select(F.struct("*").alias("row"), found.alias("found"))
+    return _judged(scanned.select("row", "found.*"), percent).where("NOT contaminated").select("row.*")
 
 
 def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """``(doc_id, text)`` with each quotation cut out, from its first word to its last."""
     texts = document_texts(docs)
-    quoting = _contamination(texts, benchmark, window, percent=0).where("contaminated").select("doc_id", "spans")
+    quoting = _hits(texts, *_benchmark_ngrams(benchmark, window)).where("size(spans) > 0").select("doc_id", "spans")
     marked = texts.join(materialize(quoting), "doc_id", "left")
     return marked.mapInArrow(lambda batches: map(_without_spans, chunks(batches)), "doc_id bigint, text string")
 
 
-def _contamination(texts: DataFrame, benchmark: DataFrame, window: int, percent: int) -> DataFrame:
+def _benchmark_ngrams(benchmark: DataFrame, window: int) -> tuple[DataFrame, int]:
+    """The distinct n-grams of all items, and how many broadcasts they need."""
+    if (limit := broadcast_limit(benchmark.sparkSession)) <= 0:
+        raise ValueError("the benchmark is broadcast in parts, so the broadcast limit must be positive")
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
     ngrams = materialize(items.mapInArrow(partial(_item_ngrams, window), _NGRAMS).distinct())
-    limit = max(broadcast_limit(texts.sparkSession), 1)
-    parts = measured_bytes(ngrams) // limit + 1
+    return ngrams, measured_bytes(ngrams) // limit + 1
+
+
+def _hits(texts: DataFrame, ngrams: DataFrame, parts: int) -> DataFrame:
     part = F.pmod(F.xxhash64("hash", "item_id"), F.lit(parts))
     scans = [_scan(texts, ngrams.where(part == number)) for number in range(parts)]
     discard(ngrams)
+    return scans[0] if parts == 1 else _combined(reduce(DataFrame.union, scans))
 
-    hits = scans[0] if parts == 1 else _combined(reduce(DataFrame.union, scans))
+
+def _judged(hits: DataFrame, percent: int) -> DataFrame:
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words"))
     return hits.withColumn("n_hit", n_hit).withColumn("contaminated", contaminated)
 
 
+def _broadcast(ngrams: DataFrame) -> Broadcast:
+    return ngrams.sparkSession.sparkContext.broadcast(_NgramSet(ngrams.collect()))
+
+
 def _scan(texts: DataFrame, ngrams: DataFrame) -> DataFrame:
     """Store the hits of n-grams that fit a broadcast, and release that."""
-    known = texts.sparkSession.sparkContext.broadcast(_NgramSet(ngrams.collect()))
-    hits = materialize(texts.mapInArrow(lambda batches: map(known.value.hits, chunks(batches)), _HITS))
+    known = _broadcast(ngrams)
+
+    def scanned(docs: pa.RecordBatch) -> pa.RecordBatch:
+        return known.value.hits(docs["text"]).add_column(0, "doc_id", docs["doc_id"])
+
+    hits = materialize(texts.mapInArrow(lambda batches: map(scanned, chunks(batches)), _HITS))
     known.unpersist()
     return hits
 
@@ -114,10 +142,10 @@ class _NgramSet:
         self.slots = np.zeros(1 << (len(hashes) * _SLOTS_PER_NGRAM).bit_length(), bool)
         self.slots[self.hashes & (len(self.slots) - 1)] = True
 
-    def hits(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        words = _normalised_words(docs["text"])
+    def hits(self, text: pa.Array) -> pa.RecordBatch:
+        words = _normalised_words(text)
         hashes = words.hashes()
-        found, item_ids = [], [set() for _ in range(len(docs))]
+        found, item_ids = [], [set() for _ in range(len(text))]
         for length in self.lengths:
             firsts = self._candidates(hash_windows(hashes, length).view(np.int64))
             rows = np.searchsorted(words.offsets, firsts, "right") - 1
@@ -128,9 +156,8 @@ class _NgramSet:
                     item_ids[row].update(items)
         rows, starts, ends = np.array(found, np.int64).reshape(-1, 3).T
         result = {
-            "doc_id": docs["doc_id"],
             "n_words": np.diff(words.offsets),
-            "spans": Spans(rows, starts - words.offsets[rows], ends - words.offsets[rows]).merged().column(len(docs)),
+            "spans": Spans(rows, starts - words.offsets[rows], ends - words.offsets[rows]).merged().column(len(text)),
             "item_ids": pa.array([sorted(ids - {None}) for ids in item_ids], pa.list_(pa.string())),
         }
         return pa.record_batch(result)

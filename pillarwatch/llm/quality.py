@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pillarwatch.llm.batches import elements, numbers
 from pillarwatch.llm.corpus import document_texts, one_per_id
 from pillarwatch.llm.lasso import fit_lasso
-from pillarwatch.llm.text_statistics import STATISTICS, text_statistics
+from pillarwatch.llm.text_statistics import STATISTICS, statistics_of, text_statistics
 from pillarwatch.operators.joins import join_lookup
 from pillarwatch.sources.scratch import discard, materialize, scratch_folder
 
@@ -84,6 +84,12 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     return text_statistics(document_texts(docs)).select("doc_id", model.probability().alias("score"))
 
 
+def remove_low_quality(docs: DataFrame, model: RuleEnsemble, lowest_score: float) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose own text scores at least ``lowest_score``: one scan and no shuffle."""
+    described = docs.select(F.struct("*").alias("row"), statistics_of(F.col("text")).alias("statistics"))
+    return described.select("row", "statistics.*").where(model.probability() >= lowest_score).select("row.*")
+
+
 def _tree_paths(sample: DataFrame, trees: int, depth: int) -> list[Rule]:
     """The distinct rules that lead to any node of a random forest."""
     forest = RandomForestClassifier(labelCol="quality", numTrees=trees, maxDepth=depth, maxBins=128, seed=0)

@@ -14,7 +14,7 @@ from pillarwatch.llm.html_extraction import extract_main_text
 from pillarwatch.llm.jaccard_join import similar_documents
 from pillarwatch.llm.line_dedup import remove_repeated_lines
 from pillarwatch.llm.packing import pack_documents
-from pillarwatch.llm.quality import score_quality, train_quality_model
+from pillarwatch.llm.quality import RuleEnsemble, score_quality, train_quality_model
 from pillarwatch.llm.substring_dedup import remove_repeated_passages
 from pillarwatch.llm.suffix_dedup import remove_repeated_strings
 from pillarwatch.sources.shipping import ship_library
@@ -51,18 +51,21 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return result.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def quality_verdicts(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score ``docs`` with a model that has not seen the labels of the fifth of all ids that is ``held_out``."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
-    scores = score_quality(docs, train_quality_model(labelled_docs, labels.where(~held_out)))
-    predicted = (F.col("score") >= LOWEST_GOOD_SCORE).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+def quality_model(spark: SparkSession, folder: str) -> RuleEnsemble:
+    """The classifier learnt from the folder's labels, without those of the fifth of all ids that is held out."""
+    labels = read_table(spark, folder, "labels").where(~_is_held_out())
+    return train_quality_model(read_table(spark, folder, "documents"), labels)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0
 
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out for measuring them."""
-    docs = read_table(spark, folder, "documents")
-    return quality_verdicts(docs, docs, read_table(spark, folder, "labels"))
+    scores = score_quality(read_table(spark, folder, "documents"), quality_model(spark, folder))
+    predicted = (F.col("score") >= LOWEST_GOOD_SCORE).cast("int")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,11 @@ import string
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from pillarwatch.llm.arrays import group_offsets, group_sums, owners_of
 from pillarwatch.llm.batches import Texts, Words, chunks, list_offsets
+from pillarwatch.llm.corpus import measure_text
 from pillarwatch.llm.hashing import hash_ranges, hash_windows
 
 STATISTICS = (
@@ -28,6 +29,7 @@ STATISTICS = (
     "repeated_line_share",
     "sentence_line_share",
 )
+_SCHEMA = ", ".join(f"{name} double" for name in STATISTICS)
 
 _SHORT_WORD_BYTES, _LONG_WORD_BYTES = 3, 24
 _PUNCTUATION = ".,;:?'\"()-"
@@ -46,14 +48,23 @@ _HASH_BITS = 40
 
 def text_statistics(texts: DataFrame) -> DataFrame:
     """For ``(doc_id, text)``: the id and the :data:`STATISTICS`, all 0 for an empty text."""
-    schema = ", ".join(["doc_id bigint", *(f"{name} double" for name in STATISTICS)])
-    return texts.select("doc_id", "text").mapInArrow(lambda batches: map(_statistics, chunks(batches)), schema)
 
+    def described(docs: pa.RecordBatch) -> pa.RecordBatch:
+        return _statistics(docs["text"]).add_column(0, "doc_id", docs["doc_id"])
 
-def _statistics(docs: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words.of(docs["text"])
-    values = _word_statistics(words) | _line_statistics(docs["text"], np.diff(words.offsets))
-    return pa.record_batch({"doc_id": docs["doc_id"]} | {name: values[name].astype(float) for name in STATISTICS})
+    schema = f"doc_id bigint, {_SCHEMA}"
+    return texts.select("doc_id", "text").mapInArrow(lambda batches: map(described, chunks(batches)), schema)
+
+
+def statistics_of(text: Column) -> Column:
+    """The :data:`STATISTICS` as a struct, for rows that keep their other columns. A null text is empty."""
+    return measure_text(text, _statistics, _SCHEMA)
+
+
+def _statistics(text: pa.Array) -> pa.RecordBatch:
+    words = Words.of(text)
+    values = _word_statistics(words) | _line_statistics(text, np.diff(words.offsets))
+    return pa.record_batch({name: values[name].astype(float) for name in STATISTICS})
 
 
 def _word_statistics(words: Words) -> dict[str, np.ndarray]:

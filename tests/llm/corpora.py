@@ -1,8 +1,11 @@
 """Small corpora of made-up words, with the copies and odd texts that the operators must handle."""
 
+import io
 import random
+from contextlib import redirect_stdout
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 CLASHING_COLUMNS = ("id", "count", "spans", "keep", "score", "n_words", "block", "offset", "root", "quality")
 
@@ -51,3 +54,11 @@ def with_repeats(seed: int) -> dict[int, str | None]:
 def given(folder: str, table: str, key: str = "doc_id", value: str = "text") -> dict:
     """Two columns of a sample table."""
     return dict(zip(*pq.read_table(f"{folder}/{table}.parquet", columns=[key, value]).to_pydict().values()))
+
+
+def is_one_pass(rows: DataFrame) -> bool:
+    """Whether the plan sends the texts to Python once, and neither joins nor shuffles them."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    plan = printed.getvalue()
+    return plan.count("measured(") == 1 and "Exchange" not in plan and "Join" not in plan

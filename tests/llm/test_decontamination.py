@@ -13,7 +13,7 @@ BENCHMARK = "item_id bigint, text string"
 
 
 @pytest.mark.parametrize("limit", ["100000000", "4000"], ids=["one broadcast", "several"])
-def test_hits_equal_brute_force(spark, frame, untidy, limit):
+def test_hits_equal_brute_force(spark, frame, untidy, documents, limit):
     rng = random.Random(1)
     long, other = corpora.words(rng, 40), corpora.prose(rng, 20)
     items = [(9, " ".join(long)), (10, " ".join(long[5:25])), (9, " ".join(long)), (None, other)]
@@ -24,14 +24,17 @@ def test_hits_equal_brute_force(spark, frame, untidy, limit):
     texts = corpora.numbered(rng, [*made, *corpora.ODD_TEXTS])
     with session_options(spark, {BROADCAST_BYTES: limit}):
         result = find_contamination(untidy(texts), frame(BENCHMARK, items))
-    assert by_id(result, "n_words", "n_hit", "item_ids", "contaminated") == brute_force.contamination(texts, items)
+        kept = remove_contaminated_documents(documents(texts), frame(BENCHMARK, items))
+    expected = brute_force.contamination(texts, items)
+    assert by_id(result, "n_words", "n_hit", "item_ids", "contaminated") == expected
+    assert by_id(kept).keys() == {doc_id for doc_id, (*_, contaminated) in expected.items() if not contaminated}
 
 
 def test_a_matching_hash_with_other_words_is_no_hit():
     quoting = pa.record_batch({"doc_id": [1], "item_id": ["7"], "text": ["red fox"]})
     (ngram,) = next(decontamination._item_ngrams(13, [quoting])).to_pylist()
     colliding = decontamination._NgramSet([(2, ngram["hash"], b"blue cat", "7")])
-    assert colliding.hits(quoting)["spans"].to_pylist() == [[]]
+    assert colliding.hits(quoting["text"])["spans"].to_pylist() == [[]]
 
 
 def test_spans_or_documents_are_removed(frame, documents):
@@ -42,6 +45,24 @@ def test_spans_or_documents_are_removed(frame, documents):
     assert by_id(remove_contaminated_documents(docs, benchmark)).keys() == {3, 4}
 
 
+def test_documents_are_dropped_within_one_scan(frame):
+    rows = [(1, "red fox", "a", "b"), (2, "blue cat", "c", None), (3, None, "e", "f"), (None, "no id", "g", "h")]
+    docs = frame("doc_id bigint, text string, row string, spans string", rows)
+    kept = remove_contaminated_documents(docs, frame(BENCHMARK, [(1, "red fox")]))
+    assert corpora.is_one_pass(kept)
+    assert kept.columns == docs.columns and sorted(kept.collect()) == rows[1:3]
+
+
+def test_rows_that_share_an_id_share_their_verdict(frame):
+    docs = frame("doc_id bigint, text string", [(1, "red fox"), (1, "blue cat"), (2, "owl"), (2, "owl")])
+    assert remove_contaminated_documents(docs, frame(BENCHMARK, [(1, "red fox")])).collect() == [(2, "owl")] * 2
+
+
+def test_a_session_without_broadcasts_is_refused(frame, documents, nothing_fits):
+    with pytest.raises(ValueError, match="must be positive"):
+        find_contamination(documents({1: "a b"}), frame(BENCHMARK, [(1, "a b")]))
+
+
 def test_empty_tables(frame, documents):
     assert by_id(find_contamination(documents({1: "a b"}), frame(BENCHMARK, [])), "n_words", "n_hit") == {1: (2, 0)}
     assert find_contamination(documents({}), frame(BENCHMARK, [(1, "a b")])).collect() == []

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 
 from pillarwatch.llm import queries
 from pillarwatch.llm.lasso import fit_lasso
-from pillarwatch.llm.quality import Condition, RuleEnsemble, score_quality, train_quality_model
+from pillarwatch.llm.quality import Condition, RuleEnsemble, remove_low_quality, score_quality, train_quality_model
 from pillarwatch.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm import corpora
 from tests.llm.brute_force import by_id
@@ -66,6 +66,15 @@ def test_a_rule_counts_only_where_all_its_conditions_hold(documents):
     assert scores == {1: (1.0,), 2: (0.5,), 3: (0.5,)}
 
 
+def test_poor_rows_are_dropped_within_one_scan(frame):
+    model = RuleEnsemble(-9.0, {(Condition("words", ">", 1.0),): 9.0, (Condition("digit_share", ">", 0.0),): -9.0})
+    rows = [(1, "a b", "0", None), (1, "a b", "0", None), (2, "a", "7", "x"), (3, None, "7", "x"), (4, "a 1", "7", "x")]
+    docs = frame("doc_id bigint, text string, words string, row string", rows)
+    kept = remove_low_quality(docs, model, 0.5)
+    assert corpora.is_one_pass(kept)
+    assert kept.columns == docs.columns and kept.collect() == rows[:2]
+
+
 def test_statistics_by_hand(documents):
     rows = by_id(text_statistics(documents({1: "Go go go.\n\n #1 word\nGo go go.", 2: ""})), *STATISTICS)
     assert set(rows[2]) == {0}
