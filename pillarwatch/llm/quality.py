@@ -21,8 +21,12 @@ from pillarwatch.llm.corpus import document_texts, one_per_id
 from pillarwatch.llm.lasso import fit_lasso
 from pillarwatch.llm.text_statistics import STATISTICS, statistics_of, text_statistics
 from pillarwatch.operators.joins import join_lookup
+from pillarwatch.settings import session_options
 from pillarwatch.sources.scratch import discard, materialize, scratch_folder
 
+# Fused into one method, a forest's hundreds of rules can exceed what the JVM compiles.
+_UNFUSED = {"spark.sql.codegen.wholeStage": "false"}
+
 
 class Condition(NamedTuple):
     statistic: str
@@ -112,7 +116,8 @@ def _tree_paths(sample: DataFrame, trees: int, depth: int) -> list[Rule]:
 def _lasso(sample: DataFrame, rules: list[Rule], penalty: float) -> RuleEnsemble:
     """Weigh the rules on the sample's distinct combinations of label and rules that hold."""
     holds = F.expr(f"array({', '.join(map(rule_sql, rules))})")
-    patterns = sample.groupBy("quality", holds.alias("holds")).count().toArrow()
+    with session_options(sample.sparkSession, _UNFUSED):
+        patterns = sample.groupBy("quality", holds.alias("holds")).count().toArrow()
     features = elements(patterns["holds"]).reshape(len(patterns), len(rules))
     labels, counts = numbers(patterns, "quality", "count")
     order = np.lexsort([labels, *np.packbits(features, axis=1).T])
