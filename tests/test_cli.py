@@ -5,8 +5,11 @@ from datetime import date
 import pytest
 
 from pillarwatch import cli
+from pillarwatch.jobs.catch_up import run_scores
 from pillarwatch.jobs.delivered_scores import unmatched_files
 from pillarwatch.jobs.deliveries import record_quarantine
+from pillarwatch.schemas import COUNTERS
+from pillarwatch.streaming.scores import monthly_scores, running_scores
 from tests.comparison import assert_rows
 from tests.examples import BAD_NEWS, FIRST, GOOD_NEWS, LABELLED, SECOND, article, csv_rows, write_lines
 
@@ -97,6 +100,24 @@ def test_verdicts_are_stored_apart_and_published_cells_can_be_fetched(spark, fra
     assert_rows(spark.read.parquet(f"{tmp_path}/fetched"), expected)
 
 
+@pytest.mark.parametrize(
+    "line, table",
+    [
+        ("stream-monthly-scores --landing @/noun_articles.parquet", monthly_scores),
+        ("stream-running-scores --landing @/noun_articles.parquet", running_scores),
+        ("catch-up --runs 2021-12-02T05:23Z 2021-12-03T00:00Z", run_scores),
+    ],
+    ids=["stream-monthly-scores", "stream-running-scores", "catch-up"],
+)
+def test_streams_and_missed_runs_count_the_same_news_alike(spark, frame, command, tmp_path, line, table):
+    news = [article(1, FIRST, "202111", GOOD_NEWS), article(2, FIRST, "202111", BAD_NEWS)]
+    frame("noun_articles", news).write.parquet(f"{tmp_path}/noun_articles.parquet")
+    command("train --models @/models")
+    command(f"{line} --models @/models --output @/results")
+    scores = table(spark, f"{tmp_path}/results").read()
+    assert_rows(scores.where("eg > 0").select("corp", *COUNTERS), [(FIRST, 3, 1, 0, 1, 0, 3)])
+
+
 @pytest.mark.parametrize(
     "lines",
     [
