@@ -164,4 +164,5 @@ def append_score_files(scores: DataFrame, path: str) -> None:
 
 def _spread(rows: DataFrame, folder: str) -> DataFrame:
     """For many folders of few rows: one task per folder, and no coalescing into a single writer."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), folder)
+    # After a join on the same column, Spark would skip a shuffle by that column and coalesce the join's tasks.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(folder))

@@ -1,12 +1,16 @@
 """The properties of the physical plans that large and skewed data depends on."""
 
 import re
+from collections import Counter
+from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.periods import MonthRange
+from pillarwatch.jobs import ingest
 from pillarwatch.jobs.scoring import history_scores
 from pillarwatch.operators import cleaning, pages
 from pillarwatch.operators.features import with_buckets
@@ -14,7 +18,7 @@ from pillarwatch.operators.joins import join_lookup
 from pillarwatch.operators.lexicon import Lexicon
 from pillarwatch.plans import collection, corpus, models, reports, steps
 from pillarwatch.sources.tables import Tables
-from tests.examples import GOOD_NEWS, article
+from tests.examples import GOOD_NEWS, article, page
 
 
 @pytest.fixture
@@ -105,3 +109,21 @@ def test_the_number_of_spark_jobs_does_not_grow_with_months_or_companies(spark,
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{companies} companies"))
 
     assert 0 < jobs(30, MonthRange("201501", "202110")) == jobs(2, MonthRange("201501", "201503"))
+
+
+@pytest.fixture
+def quiet_month(frame) -> tuple[DataFrame, DataFrame]:
+    """Pages with news of one company, and a registry of sixty."""
+    registry = frame("companies", [(f"c{n}", f"c{n}", True) for n in range(60)])
+    return frame("search_pages", [page(1, "c0", "2021.11.01", 1, "ab")]), registry
+
+
+def _files_per_task(folder: Path) -> list[int]:
+    written = {(file.parent, file.name[: len("part-00000")]) for file in folder.rglob("*.csv")}
+    return list(Counter(task for company, task in written if company.name != "corp=c0").values())
+
+
+def test_files_of_companies_without_news_are_written_by_many_tasks(quiet_month, nothing_fits, tmp_path):
+    ingest.ingest_month(*quiet_month, date(2021, 12, 2), str(tmp_path))
+    files = _files_per_task(tmp_path / "files")
+    assert sum(files) == 59 and max(files) < 30
