@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.periods import MonthRange
-from pillarwatch.jobs import ingest
+from pillarwatch.jobs import chains, ingest
 from pillarwatch.jobs.scoring import history_scores
 from pillarwatch.operators import cleaning, pages
 from pillarwatch.operators.features import with_buckets
 from pillarwatch.operators.joins import join_lookup
 from pillarwatch.operators.lexicon import Lexicon
 from pillarwatch.plans import collection, corpus, models, reports, steps
+from pillarwatch.sources.models import ModelStore
 from pillarwatch.sources.tables import Tables
 from tests.examples import GOOD_NEWS, article, page
 
@@ -127,3 +128,13 @@ def test_files_of_companies_without_news_are_written_by_many_tasks(quiet_month,
     ingest.ingest_month(*quiet_month, date(2021, 12, 2), str(tmp_path))
     files = _files_per_task(tmp_path / "files")
     assert sum(files) == 59 and max(files) < 30
+
+
+def test_a_refresh_leaves_no_task_most_of_the_files(quiet_month, dictionary, terms, model, nothing_fits, tmp_path):
+    stored, registry = quiet_month
+    store = ModelStore(stored.sparkSession, str(tmp_path / "models"))
+    store.save("example", model)
+    chains.refresh_month(stored, dictionary, terms, registry, date(2021, 12, 2), store, "example", str(tmp_path))
+    for output in ("runs/202111-1/raw/files", "monthly"):
+        files = _files_per_task(tmp_path / output)
+        assert sum(files) >= 59 and max(files) < 30
