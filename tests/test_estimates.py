@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pillarwatch.analytics import clusters, peers, publishers, sketches, stories
 from pillarwatch.operators.graph import component_roots
@@ -126,6 +127,19 @@ def test_the_pairs_scored_grow_about_linearly_with_many_equal_profiles(frame, mo
     assert scored[2000] < 5.5 * scored[500], "all pairs would be 16 times as many"
 
 
+def test_the_peer_search_broadcasts_neither_profiles_nor_neighbours(frame, monkeypatch):
+    broadcast, sent = F.broadcast, []
+
+    def counting(rows):
+        sent.append(rows.count())
+        return broadcast(rows)
+
+    monkeypatch.setattr(F, "broadcast", counting)
+    profiles, table = _random_profiles(frame, 200)
+    _assert_good_peers(peers.nearest_peers(table), profiles)
+    assert sum(sent) < len(profiles)
+
+
 def _ridge(rows: list[tuple], penalty: float) -> list[tuple]:
     corps, corp_index = np.unique([row[0] for row in rows], return_inverse=True)
     _, news_index = np.unique([row[1] for row in rows], return_inverse=True)
