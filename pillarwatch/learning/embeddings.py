@@ -4,6 +4,9 @@ The vectors are a low-rank factor of the matrix of smoothed pointwise mutual inf
 nearby tokens (Levy and Goldberg, 2014), found by randomized subspace iteration (Halko et al., 2011).
 Unlike Word2Vec this is all joins and sums: no machine ever holds the vocabulary, and the result
 doesn't depend on the number of partitions.
+
+Most of the matrix belongs to a few common tokens. Their values are broadcast, so that those rows stay
+where they are, and only the rows of the many rare tokens are shuffled.
 """
 
 from collections.abc import Iterator
@@ -14,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.analytics.vocabulary import neighbour_weights
-from pillarwatch.operators.joins import join_lookup, lookup_joiner, measured_bytes
 from pillarwatch.operators.lexicon import Lexicon
 from pillarwatch.operators.ranking import top_per_group
+from pillarwatch.settings import broadcast_limit
 from pillarwatch.sources.scratch import discard, materialize, supersede
 
 _TERMS_PER_PASS = 2048
@@ -25,26 +28,46 @@ _MEETINGS_TO_BELIEVE = 2
 
 def word_vectors(articles: DataFrame, dimensions: int = 24, reach: int = 3, iterations: int = 2) -> DataFrame:
     """A unit ``vector`` for every ``token`` that has any other token within ``reach``."""
-    matrix = materialize(_mutual_information(articles, reach))
+    edges = materialize(neighbour_weights(articles, reach))
+    sizes = F.sum("weight").cast("double").alias("degree"), F.count("*").alias("links")
+    degrees = materialize(edges.groupBy("token").agg(*sizes))
+    common = _common_tokens(degrees, dimensions)
+    matrix = supersede(edges, _mutual_information(edges, degrees.drop("links"), common))
     random_signs = [F.signum(F.xxhash64(F.lit(axis), "neighbour")) for axis in range(dimensions)]
     vectors = materialize(_multiply(matrix, random_signs))
-    join_vectors = lookup_joiner(matrix, ["neighbour"], measured_bytes(vectors))
     for _ in range(iterations):
         basis = vectors.select(F.col("token").alias("neighbour"), _whitened(vectors, dimensions).alias("basis"))
         axes = [F.col("basis")[axis] for axis in range(dimensions)]
-        vectors = supersede(vectors, _multiply(join_vectors(basis), axes))
-    discard(matrix)
+        vectors = supersede(vectors, _multiply(_join_by_token(matrix, basis, "neighbour", common), axes))
+    discard(matrix, degrees)
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     unit = F.transform("vector", lambda value: value / F.col("norm"))
     return vectors.withColumn("norm", norm).where("norm > 0").select("token", unit.alias("vector"))
 
 
-def _mutual_information(articles: DataFrame, reach: int) -> DataFrame:
-    edges = materialize(neighbour_weights(articles, reach))
-    degrees = materialize(edges.groupBy("token").agg(F.sum("weight").cast("double").alias("degree")))
+def _common_tokens(degrees: DataFrame, dimensions: int) -> DataFrame:
+    """The tokens whose share of all links is at least their vector's share of the broadcast limit.
+
+    So their vectors fit that limit together, and no other token has enough links to be a hot key.
+    """
+    links = degrees.agg(F.sum("links")).first()[0] or 1
+    allowance = F.col("links") / links * broadcast_limit(degrees.sparkSession)
+    return degrees.where(F.octet_length("token") + 8 * (dimensions + 2) <= allowance).select("token")
+
+
+def _join_by_token(pairs: DataFrame, lookup: DataFrame, key: str, common: DataFrame) -> DataFrame:
+    """Join a table with one row per token: by broadcast for the ``common`` ones, by shuffle for the rest."""
+    listed = F.broadcast(common.toDF(key))
+    in_place = pairs.join(F.broadcast(lookup.join(listed, key, "left_semi")), key)
+    rare_pairs, rare_lookup = (rows.join(listed, key, "left_anti") for rows in (pairs, lookup))
+    return in_place.unionByName(rare_pairs.join(rare_lookup.hint("merge"), key))
+
+
+def _mutual_information(edges: DataFrame, degrees: DataFrame, common: DataFrame) -> DataFrame:
     total = degrees.agg(F.sum("degree")).first()[0] or 0.0
-    pairs = join_lookup(edges, degrees, ["token"])
-    pairs = join_lookup(pairs, degrees.toDF("neighbour", "neighbour_degree"), ["neighbour"])
+    pairs = _join_by_token(edges, degrees.toDF("neighbour", "neighbour_degree"), "neighbour", common)
+    # This join comes last, as it leaves each rare token's rows together, to be summed within one task.
+    pairs = _join_by_token(pairs, degrees, "token", common)
     seen, by_chance = F.col("weight"), F.col("degree") * F.col("neighbour_degree") / total
     # Every pair keeps a positive value. A single meeting of two rare tokens would have the highest
     # information of all, so a pair is believed only as far as it recurs.

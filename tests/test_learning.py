@@ -14,6 +14,7 @@ from pillarwatch.operators.nouns import NounDictionary
 from pillarwatch.operators.sentiment import train
 from pillarwatch.plans import collection, collection_sql, corpus, models, models_sql, reports, reports_sql, shared_sql
 from pillarwatch.schemas import COUNTER_COLUMNS
+from pillarwatch.settings import BROADCAST_BYTES, session_options
 from pillarwatch.sources.models import ModelStore
 from tests.comparison import assert_rows, rows_of
 from tests.examples import BAD_NEWS, GOOD_NEWS, article
@@ -137,6 +138,23 @@ def test_every_term_with_a_neighbour_gets_nearest_words(frame, themed):
     assert_rows(found.groupBy("term").count(), [("oil0", 10), ("once", 10)])
 
 
+def test_a_vocabulary_too_large_to_broadcast_sends_one_sum_per_rare_token(spark, frame, monkeypatch):
+    chance, multiply, sums = random.Random(7), embeddings._multiply, []
+    texts = [[*chance.sample(THEMES["spill"], 3), f"rare{n}", *chance.sample(THEMES["fraud"], 3)] for n in range(400)]
+    articles = frame("noun_articles", [article(n, "c", "202001", " ".join(text)) for n, text in enumerate(texts)])
+    expected = dict(embeddings.word_vectors(articles, dimensions=4).collect())
+
+    def counting(matrix, axes):
+        sums.append(matrix.select("token", F.spark_partition_id()).distinct().where("token LIKE 'rare%'").count())
+        return multiply(matrix, axes)
+
+    monkeypatch.setattr(embeddings, "_multiply", counting)
+    with session_options(spark, {BROADCAST_BYTES: "10000", "spark.sql.adaptive.enabled": "false"}):
+        vectors = dict(embeddings.word_vectors(articles, dimensions=4).collect())
+    assert sums == [len(texts)] * 3
+    assert vectors == {token: pytest.approx(vector, abs=1e-9) for token, vector in expected.items()}
+
+
 def test_nearest_words_share_the_terms_theme(frame, themed):
     lexicon = Lexicon(frame("esg_terms", [("oil0", "E"), ("oil1", "E"), ("bank0", "G"), ("unused", "S")]))
     rows = embeddings.term_neighbours(embeddings.word_vectors(themed, dimensions=4), lexicon, count=11).collect()
