@@ -90,6 +90,14 @@ def test_monthly_runs_keep_earlier_months_and_never_double_one(spark, news, term
     assert_rows(scoring.score_table(spark, str(tmp_path)).read().drop("slug", "articles"), expected)
 
 
+def test_a_backfill_and_a_monthly_run_make_one_file_per_company(spark, labelled, news, terms, companies, tmp_path):
+    models, output = ModelStore(spark, str(tmp_path / "models")), str(tmp_path)
+    scoring.backfill(labelled, news, terms, companies, MonthRange("202109", "202110"), models, "example", output)
+    scoring.score_month(news, terms, companies, RUN_DATE, models, "example", output)
+    for files, expected in (("series/slug=*/*", 3), ("monthly/slug=*/time=*/*", 2)):
+        assert [file.suffix for file in tmp_path.glob(files)] == [".csv"] * expected
+
+
 def test_a_backfill_of_one_company_leaves_the_others(spark, labelled, news, terms, companies, tmp_path):
     store, months = ModelStore(spark, f"{tmp_path}/models"), MonthRange("202111", "202111")
     both = news.union(news.withColumn("corp", F.lit(SECOND)))
