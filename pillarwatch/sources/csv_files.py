@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pillarwatch.functions.text import folder_name, from_folder_name
 from pillarwatch.schemas import ARTICLE_COLUMNS, ARTICLE_FIELDS, COUNTER_COLUMNS, COUNTERS, NOUN_PREFIX, RAW_PREFIX
-from pillarwatch.settings import shuffle_partitions
+from pillarwatch.settings import session_options, shuffle_partitions
 from pillarwatch.sources import filesystem
 
 _SCORE_FIELDS = ("corp", "year", "month", *COUNTERS)
@@ -88,9 +88,15 @@ def unescaped(path: Column | str) -> Column:
 
 
 def read_published_files(spark: SparkSession, path: str, header: bool) -> DataFrame:
-    """Read the score files that this module writes, as ``corp, year, month`` and the counters."""
-    reader = spark.read.options(header=header, recursiveFileLookup=True, **_READ_OPTIONS)
-    return reader.schema(f"corp string, year string, month string, {COUNTER_COLUMNS}").csv(path)
+    """Read the score files that this module writes, as ``corp, year, month`` and the counters.
+
+    They are many and tiny. Left alone, Spark would start a task to list each folder and another to read
+    every few dozen files, and give each file a buffer of a million characters.
+    """
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    reader = spark.read.options(header=header, recursiveFileLookup=True, inputBufferSize=16_384, **_READ_OPTIONS)
+    with session_options(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
+        return reader.schema(f"corp string, year string, month string, {COUNTER_COLUMNS}").csv(path).coalesce(tasks)
 
 
 def write_files(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pillarwatch.operators.sentiment import train
+from pillarwatch.schemas import COUNTER_COLUMNS
 from pillarwatch.sources import csv_files, scratch
 from pillarwatch.sources.models import ModelStore
 from pillarwatch.sources.stored import KeyedTable, StoredTable
@@ -83,6 +84,22 @@ def test_a_large_company_is_written_by_several_tasks_in_order(frame, tmp_path):
     assert csv_rows(tmp_path / "corp=large") == [list(row[1:]) for row in rows[:-1]]
 
 
+def test_many_small_score_files_are_listed_and_read_by_few_tasks(spark, frame, tmp_path):
+    rows = [(f"c{n}", "2021", "11", n, 0, 0, 0, 0, 0) for n in range(100)]
+    scores = frame(f"corp string, year string, month string, {COUNTER_COLUMNS}", rows).withColumn("slug", F.col("corp"))
+    for _ in range(2):
+        csv_files.append_score_files(scores, str(tmp_path))
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "score files")
+    found = csv_files.read_published_files(spark, str(tmp_path), header=True)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    (job,) = tracker.getJobIdsForGroup("score files")
+    (listing,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(listing).numTasks == found.rdd.getNumPartitions() == 4
+    assert_rows(found, rows * 2)
+
+
 def test_delivered_raw_files_name_their_company(spark, tmp_path):
     content = 'time,news,title,summary\r\n202101,,"a, ""b""","line\nbreak"\r\n'
     (tmp_path / "raw_A+B 가%.csv").write_text(content, encoding="utf-8-sig", newline="")
