@@ -17,6 +17,7 @@ from pillarwatch.operators.features import with_buckets
 from pillarwatch.operators.joins import join_lookup
 from pillarwatch.operators.lexicon import Lexicon
 from pillarwatch.plans import collection, corpus, models, reports, steps
+from pillarwatch.settings import session_options
 from pillarwatch.sources.models import ModelStore
 from pillarwatch.sources.tables import Tables
 from tests.examples import GOOD_NEWS, article, page
@@ -138,3 +139,16 @@ def test_a_refresh_leaves_no_task_most_of_the_files(quiet_month, dictionary, ter
     for output in ("runs/202111-1/raw/files", "monthly"):
         files = _files_per_task(tmp_path / output)
         assert sum(files) >= 59 and max(files) < 30
+
+
+def test_more_companies_get_more_writers_instead_of_longer_ones(spark, frame, dictionary, terms, models, tmp_path):
+    names = [f"firm{n}" for n in range(800)]
+    registry = frame("companies", [(corp, corp, True) for corp in names])
+    stored = frame("search_pages", [page(n, corp, "2021.11.01", 1, "ab") for n, corp in enumerate(names[::2])])
+    with session_options(spark, {"spark.sql.shuffle.partitions": "1"}):
+        chains.refresh_month(stored, dictionary, terms, registry, date(2021, 12, 2), models, "example", str(tmp_path))
+    for output, folders in {"runs/202111-1/raw/files": 800, "runs/202111-1/nouns/files": 400, "monthly": 800}.items():
+        files = list((tmp_path / output).rglob("*.csv"))
+        assert len({file.parent for file in files}) == folders
+        # All the files of one task have the same name.
+        assert max(Counter(file.name for file in files).values()) < 300
