@@ -56,7 +56,7 @@ def load_article_records(records: DataFrame, output: str) -> DataFrame:
     # Ranges give a small company one file and spread a large one over many tasks.
     tasks = shuffle_partitions(records.sparkSession)
     sound = parsed.where("reason IS NULL").repartitionByRange(tasks, "layout", "corp", "record_id")
-    loaded = table.replace(sound.withColumn("company", folder_name("corp"))).count()
+    loaded = table.replace_and_count(sound.withColumn("company", folder_name("corp")))
     quarantined = quarantine_records(parsed, output).count()
 
     delivery = records.where(F.col("layout").isin(*ARTICLE_LAYOUTS))

@@ -10,7 +10,8 @@ import math
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pillarwatch.operators.dedup import latest_per_key
@@ -54,6 +55,12 @@ class StoredTable:
         """Make ``rows``, which may derive from the table, its whole content and return it."""
         return self._rows([self._write(rows, "replace", "")])
 
+    def replace_and_count(self, rows: DataFrame) -> int:
+        """Like :meth:`replace`, but return how many rows were written. No new file is listed or opened again."""
+        written = Observation()
+        self._write(rows.observe(written, F.count("*").alias("rows")), "replace", "")
+        return written.get["rows"]
+
     def exists(self) -> bool:
         """Whether the table was ever written."""
         return bool(self._live_commits())

@@ -266,6 +266,26 @@ def test_loads_set_bad_records_aside_with_a_reason(spark, frame, tmp_path):
     assert_rows(quarantine.read().select("record_text"), [('a"b',)])
 
 
+def test_an_article_load_adds_up_with_odd_records_and_with_none(spark, frame, tmp_path, caplog):
+    # Made up for the test: a repeated record, one without a file name, and two without readable text.
+    sound = [(1, 1, "nouns", "x.csv", 1, "t,n,h,s")] * 2 + [(2, 2, "nouns", None, 1, "t,n,h,")]
+    broken = [(3, 1, "nouns", "x.csv", 2, None), (4, 1, "nouns", "x.csv", 3, "")]
+    header, output = (5, 3, "raw", "raw_x.csv", 1, "time,news,title,summary"), str(tmp_path)
+
+    def load(rows: list[tuple], balance: str):
+        with caplog.at_level("INFO", deliveries.log.name):
+            deliveries.load_article_records(frame("csv_records", rows), output)
+        assert caplog.messages[-1] == balance
+        return deliveries.loaded_articles(spark, output).read().select("record_id", "company", "status")
+
+    stored = load([*sound, *broken, header], "6 records: 3 loaded, 2 quarantined, 1 headers")
+    assert_rows(stored, [(1, "x", "ok"), (1, "x", "ok"), (2, None, "incomplete")])
+    assert_rows(load(broken, "2 records: 0 loaded, 2 quarantined, 0 headers"), [])
+    assert_rows(load([], "0 records: 0 loaded, 0 quarantined, 0 headers"), [])
+    with pytest.raises(RuntimeError, match="does not add up; 4 records: 3 loaded"):
+        deliveries.load_article_records(frame("csv_records", [*sound, (6, 3, "raw", "raw_x.csv", None, "")]), output)
+
+
 def test_merging_scores_reports_each_action_and_is_repeatable(spark, frame, tmp_path):
     months = [("a", 10), ("a", 11), ("b", 11), ("b", 13)]
     log = [(n, corp, 2021, month, *BOTH) for n, (corp, month) in enumerate(months)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.periods import MonthRange
-from pillarwatch.jobs import chains, ingest
+from pillarwatch.jobs import chains, deliveries, ingest
 from pillarwatch.jobs.scoring import history_scores
 from pillarwatch.operators import cleaning, pages
 from pillarwatch.operators.features import with_buckets
@@ -113,6 +113,21 @@ def test_the_number_of_spark_jobs_does_not_grow_with_months_or_companies(spark,
     assert 0 < jobs(30, MonthRange("201501", "202110")) == jobs(2, MonthRange("201501", "201503"))
 
 
+def test_a_load_starts_no_tasks_to_list_or_reopen_company_folders(spark, frame, fixed_partitions, tmp_path):
+    def tasks(companies: int) -> int:
+        records = frame("csv_records", [(n, n, "nouns", f"c{n % companies}.csv", n, "t,n,h,s") for n in range(80)])
+        group, output = f"load of {companies}", tmp_path / str(companies)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        deliveries.load_article_records(records, str(output))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(list(output.glob("articles/*/layout=nouns/company=*"))) == companies
+        tracker = spark.sparkContext.statusTracker()
+        stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+        return sum(tracker.getStageInfo(stage).numTasks for stage in stages)
+
+    assert 0 < tasks(80) == tasks(2)
+
+
 @pytest.fixture
 def quiet_month(frame) -> tuple[DataFrame, DataFrame]:
     """Pages with news of one company, and a registry of sixty."""
