Shuffle one row per six cells in stream_score_cells

Symptom: Mirroring 3.5 MB of scores as cells wrote and read 80 MB of shuffle, 23 times the input.
Evidence: 63 MB of it came from reading the table back, which shuffled all 1.5 million stored cells to find the newest of each, although the six cells of a score row always win or lose together.
Fix: Each task folds those six cells into one row before the shuffle, and the winning row is expanded after it. The stored files are the same, lookups by row key still filter in the scan, and nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 312 -> 256 s, shuffle 1.05 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.20 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 122 MB; at 6 GB of input CPU 988 -> 705 s, shuffle 6.38 -> 2.28 GB, spill 1.54 -> 0.00 GB, read 1.28 -> 1.20 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 872 -> 487 MB; with hot keys, at 1 GB of input CPU 292 -> 267 s, shuffle 1.05 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 122 MB.

@@ -1,6 +1,7 @@
 """Stored tables of key-value cells: published scores, and bulk-loaded ratings."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pillarwatch.operators.cells import (
     CELL_KEY,
     as_wide_rows,
     fetch_cells,
+    latest_score_cells,
     names_a_cell,
     ratings_to_cells,
     scores_to_cells,
@@ -42,10 +44,28 @@ def rejected_ratings(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/rejected_ratings", TABLES["rating_writes"], ["write_id"])
 
 
-def mirrored_cells(spark: SparkSession, output: str) -> KeyedTable:
-    """The score log as cells, where the highest ``row_id`` wins whenever it came."""
+class _MirroredCells(KeyedTable):
+    """Cells that are written six to a score row, and so can be merged a score row at a time."""
+
+    def read(self) -> DataFrame:
+        commits = self._live_commits()
+        by_cell = self._rows(commits)
+        if len(commits) < 2:
+            return by_cell
+        # A score row without a year or month gives cells without a key, which cannot be traced back to it.
+        keyed = latest_score_cells(self._scan(commits).where("row_key IS NOT NULL"), self.version)
+        return keyed.unionByName(by_cell.where("row_key IS NULL"))
+
+
+def mirrored_cells(spark: SparkSession, output: str, for_lookup: bool = False) -> KeyedTable:
+    """The score log as cells, where the highest ``row_id`` wins whenever it came.
+
+    ``for_lookup`` reads the same cells, but merges each on its own. That shuffles more for the whole
+    table, and lets a filter on ``row_key`` skip most of the files' pages.
+    """
     schema = "corp string, row_key string, family string, qualifier string, value bigint, row_id bigint"
-    return KeyedTable(spark, f"{output}/cells", schema, ["row_key", "corp"], version="row_id")
+    table = KeyedTable if for_lookup else _MirroredCells
+    return table(spark, f"{output}/cells", schema, ["row_key", "corp"], version="row_id")
 
 
 def rejected_scores(spark: SparkSession, output: str) -> StoredTable:
@@ -55,7 +75,7 @@ def rejected_scores(spark: SparkSession, output: str) -> StoredTable:
 
 # The tables that can be served, each with the column that tells which write made a cell.
 CELL_TABLES = {
-    "scores": (mirrored_cells, "row_id"),
+    "scores": (partial(mirrored_cells, for_lookup=True), "row_id"),
     "ratings": (rating_cells, "write_id"),
     "published": (score_cells, None),
 }

@@ -34,6 +34,27 @@ def scores_to_cells(
     )
 
 
+def latest_score_cells(cells: DataFrame, version: str) -> DataFrame:
+    """The cell with the highest ``version`` for each ``corp`` and row key.
+
+    For cells with a key that :func:`scores_to_cells` made of all metrics. Those of one score row share
+    its version, so each task folds them back into that row, and one row is shuffled instead of six.
+    """
+    slug_and_metric = F.rtrim("row_key", F.lit("-0123456789"))
+    parts = cells.withColumn("head", slug_and_metric).withColumns(
+        {
+            "slug": F.left("head", F.length("head") - 2),
+            "metric": F.right("head", F.lit(2)),
+            "time": F.substr("row_key", F.length("head") + 1),
+        }
+    )
+    counters = [F.max_by("value", F.when(F.col("metric") == m, F.col(version))).alias(m.lower()) for m in METRICS]
+    scores = parts.groupBy("corp", "slug", "time").agg(*counters, F.max(version).alias(version))
+    # As in any keyed table, a key that no write gave a version holds nothing but nulls.
+    versioned = {name: F.when(F.col(version).isNotNull(), F.col(name)) for name in ("family", "qualifier")}
+    return scores_to_cells(scores, keep=[version]).withColumns(versioned)
+
+
 def names_a_cell() -> Column:
     """Whether a rating has both parts of its key."""
     return F.col("user_id").isNotNull() & F.col("item_id").isNotNull()

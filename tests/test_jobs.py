@@ -13,6 +13,7 @@ from pillarwatch.schemas import ARTICLE_FIELDS, COUNTER_COLUMNS, COUNTERS
 from pillarwatch.sources import csv_files
 from pillarwatch.sources.csv_deliveries import read_labelled_files
 from pillarwatch.sources.models import ModelStore
+from pillarwatch.sources.stored import KeyedTable
 from tests.comparison import assert_rows, rows_of
 from tests.examples import BAD_NEWS, FIRST, GOOD_NEWS, INACTIVE, SECOND, article, company_folder, csv_rows, page, utc
 
@@ -286,6 +287,30 @@ def test_an_article_load_adds_up_with_odd_records_and_with_none(spark, frame, tm
         deliveries.load_article_records(frame("csv_records", [*sound, (6, 3, "raw", "raw_x.csv", None, "")]), output)
 
 
+def test_odd_score_rows_are_mirrored_as_if_each_cell_were_merged_alone(spark, frame, tmp_path):
+    slugs = [("a", "aEG2021"), ("a", "a-"), ("twin", "a-"), ("twin", "a-"), ("blank", ""), (None, "가\n9")]
+    registry, output = frame("companies", slugs), str(tmp_path)
+    table = cells.mirrored_cells(spark, output)
+    by_cell = KeyedTable(spark, table.path, table.schema, table.keys, table.version)
+    repeated = (5, "twin", 2021, 1, *BOTH)
+    first = [(1, "a", 2021, 1, *BOTH), (2, "blank", -7, 2, *BOTH), (30, None, 12345, 3, *BOTH), repeated, repeated]
+    first += [(4, "a", None, 1, *BOTH), (None, "a", 2021, 5, *BOTH), (None, "a", 2021, 6, *BOTH)]
+    second = [(11, "a", 2021, 1, None, *NOTHING[1:]), (13, None, 12345, 3, *NOTHING), repeated]
+    second += [(14, "a", 2021, None, *NOTHING), (None, "blank", -7, 2, *NOTHING)]
+
+    def mirror(rows: list[tuple], count: int) -> None:
+        cells.mirror_scores(frame("score_history", rows), registry, output)
+        stored = rows_of(table.read())
+        assert len(stored) == count and stored == rows_of(by_cell.read())
+
+    mirror([], 0)
+    mirror([], 0)
+    mirror(first, 55)
+    mirror(second, 55)
+    by_cell.replace(by_cell.read())
+    mirror([(20, "a", 2021, 5, *NOTHING)], 55)
+
+
 def test_merging_scores_reports_each_action_and_is_repeatable(spark, frame, tmp_path):
     months = [("a", 10), ("a", 11), ("b", 11), ("b", 13)]
     log = [(n, corp, 2021, month, *BOTH) for n, (corp, month) in enumerate(months)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pillarwatch.functions.periods import MonthRange
-from pillarwatch.jobs import chains, deliveries, ingest
+from pillarwatch.jobs import cells, chains, deliveries, ingest
 from pillarwatch.jobs.scoring import history_scores
 from pillarwatch.operators import cleaning, pages
 from pillarwatch.operators.features import with_buckets
@@ -20,7 +20,7 @@ from pillarwatch.plans import collection, corpus, models, reports, steps
 from pillarwatch.settings import session_options
 from pillarwatch.sources.models import ModelStore
 from pillarwatch.sources.tables import Tables
-from tests.examples import GOOD_NEWS, article, page
+from tests.examples import FIRST, GOOD_NEWS, article, page
 
 
 @pytest.fixture
@@ -128,6 +128,34 @@ def test_a_load_starts_no_tasks_to_list_or_reopen_company_folders(spark, frame,
     assert 0 < tasks(80) == tasks(2)
 
 
+@pytest.fixture
+def mirrored_twice(frame, companies, tmp_path) -> str:
+    """The output folder of two loads that score the same twelve months."""
+    for load in range(2):
+        year = [(12 * load + month, FIRST, 2021, month, 1, 2, 3, 4, 5, 6) for month in range(1, 13)]
+        cells.mirror_scores(frame("score_history", year), companies, str(tmp_path))
+    return str(tmp_path)
+
+
+def _shuffled_rows(node) -> int:
+    """The rows that a physical plan without adaptive stages wrote to its shuffles."""
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(_shuffled_rows(children.apply(index)) for index in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_reading_mirrored_cells_shuffles_one_row_for_six(spark, mirrored_twice, fixed_partitions):
+    stored = cells.mirrored_cells(spark, mirrored_twice).read()
+    assert len(stored.collect()) == 6 * 12
+    assert 12 <= _shuffled_rows(stored._jdf.queryExecution().executedPlan()) <= 2 * 12
+
+
+def test_fetching_mirrored_cells_filters_in_the_scan(spark, mirrored_twice, plan):
+    fetched = cells.fetch_stored_cells(spark, mirrored_twice, "scores", ["ganaSG202103"])
+    assert "EqualTo(row_key,ganaSG202103)" in plan(fetched)
+    assert [(row.value, row.version) for row in fetched.collect()] == [("3", 15)]
+
+
 @pytest.fixture
 def quiet_month(frame) -> tuple[DataFrame, DataFrame]:
     """Pages with news of one company, and a registry of sixty."""
